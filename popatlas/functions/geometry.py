@@ -1,6 +1,8 @@
 """Planar measures of points, lines and polygons."""
 
-from popatlas.functions.sql import all_but_first, all_but_last, let, total
+from collections.abc import Sequence
+
+from popatlas.functions.sql import all_but_first, all_but_last, double, let, total
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
@@ -30,6 +32,15 @@ def polygon_box(polygon: str = "way") -> list[str]:
     return line_box(f"flatten({polygon})")
 
 
+def widened_box(corners: Sequence[str], distance: float) -> list[str]:
+    """The four box columns that hold everything within ``distance`` of two or more points, despite rounding."""
+    margin = double(distance + 0.001)
+    return [
+        f"{extreme}({', '.join(f'{corner}.{side[0]}' for corner in corners)}) {sign} {margin} AS {side}"
+        for side, extreme, sign in zip(BOX, ("least", "least", "greatest", "greatest"), "--++")
+    ]
+
+
 def per_edge(line: str, formula: str) -> str:
     """An array with ``formula`` for each edge of a line; the formula calls the ends ``a`` and ``b``."""
     return f"zip_with({all_but_last(line)}, {all_but_first(line)}, (a, b) -> {formula})"
@@ -44,6 +55,11 @@ def line_length(line: str = "way") -> str:
     return let("path", line, total(per_edge("path", "hypot(b.x - a.x, b.y - a.y)")))
 
 
+def perimeter(polygon: str = "way") -> str:
+    """The length of all rings of a polygon."""
+    return total(f"transform({polygon}, ring -> {line_length('ring')})")
+
+
 def signed_area(ring: str) -> str:
     """The area of a closed ring, positive if it runs anticlockwise.
 

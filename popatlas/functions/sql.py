@@ -6,6 +6,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def literal(value: str | int | bool | None) -> str:
+    """A literal for one of the library's own constants; texts from users go through ``F.lit`` instead."""
+    return "NULL" if value is None else repr(value)
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"

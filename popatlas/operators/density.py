@@ -46,7 +46,10 @@ def country_polygons(polygons: DataFrame, country: str) -> DataFrame:
 def as_places(points: DataFrame) -> DataFrame:
     """Give points the column names under which they are matched with polygons."""
     return points.selectExpr(
-        "osm_id AS point_id", "name", "place", "population AS point_population", "way.x AS x", "way.y AS y"
+        "* EXCEPT (osm_id, admin_level, boundary, population, way)",
+        "osm_id AS point_id",
+        "population AS point_population",
+        "way.*",
     )
 
 
@@ -96,16 +99,15 @@ def ring_areas(parts: DataFrame, centre: tuple[float, float] = EUROPE_CENTRE) ->
 
 
 def summarise_boundaries(parts: DataFrame, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:
-    """Reduce polygons to one row per boundary, with its tags, counts, true area and Mercator area.
+    """Reduce polygons to one row per boundary, with its tags, counts, true area and Mercator area."""
+    return sum_rings(ring_areas(parts.drop("boundary", "place"), centre))
 
-    Rings are added as decimals, so that the area does not depend on the order in which they arrive.
-    """
-    rings = ring_areas(
-        parts.select("polygon_id", "osm_id", "name", "admin_level", "population", "way_area", "way"), centre
-    )
+
+def sum_rings(rings: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
+    """Add up measured rings per boundary; as decimals, so the area does not depend on their order."""
     return aggregate(
         rings,
-        ["osm_id"],
+        keys,
         "max(name) AS name",
         "max(admin_level) AS admin_level",
         "max(population) AS own_tag",

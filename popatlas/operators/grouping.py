@@ -13,13 +13,18 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
-def newest(rows: DataFrame, keys: Sequence[str] = ("id",), order: str = "version DESC") -> DataFrame:
-    """Keep one row per key, by default that of the highest version.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Keep each key's first row in the SQL ``order``.
 
     Spark applies the limit before the shuffle too, so a key with very many rows sends one per task.
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS recency").where("recency = 1").drop("recency")
+    return rows.selectExpr("*", f"{rank} AS turn").where("turn = 1").drop("turn")
+
+
+def newest(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Keep the row of each key's highest version, once."""
+    return first_per_key(rows, keys, "version DESC")
 
 
 def cumulative(rows: DataFrame, value: str, weight: str = "1", keys: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,9 @@ adaptive skew handling.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from popatlas.functions.geometry import BOX, edges, polygon_box
+from popatlas.functions.geometry import BOX, edges, polygon_box, widened_box
 from popatlas.functions.projection import HALF_WORLD
 from popatlas.functions.sql import double
 from popatlas.operators.grouping import aggregate
@@ -18,6 +19,11 @@ CELL_SIZES = (512, 8192, 131072)
 CELLS_ACROSS = 3
 EDGES_PER_BAND = 8
 
+# Conditions on the pairs that ``boxes_meeting`` returns.
+BOXES_MEET = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
+BOXES_OVERLAP = BOXES_MEET.replace("<=", "<")
+HOLDS_OTHER_BOX = "xmin <= other_xmin AND other_xmax <= xmax AND ymin <= other_ymin AND other_ymax <= ymax"
+
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 
 
@@ -35,6 +41,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(splittable(table), on, how)
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, with null equal to null."""
+    same = " AND ".join(f"{column} <=> wanted_{column}" for column in keys.columns)
+    return rows.join(keys.toDF(*(f"wanted_{column}" for column in keys.columns)), F.expr(same), how)
+
+
 def boxes_meeting(
     left: DataFrame, right: DataFrame, on: Sequence[str] = (), sizes: Sequence[int] = CELL_SIZES
 ) -> DataFrame:
@@ -50,7 +62,7 @@ def boxes_meeting(
         _in_cells(left, sizes, left_grids)
         .join(others, [*on, "grid", "grid_x", "grid_y"])
         .where(
-            f"""xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax
+            f"""{BOXES_MEET}
             AND grid_x = {_cell("greatest(xmin, other_xmin)")} AND grid_y = {_cell("greatest(ymin, other_ymin)")}"""
         )
         .drop("grid", "grid_x", "grid_y")
@@ -69,6 +81,17 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ())
     )
 
 
+def points_near(left: DataFrame, right: DataFrame, distance: float, on: Sequence[str] = ()) -> DataFrame:
+    """Pair the positions ``x, y`` of two tables that are at most ``distance`` apart, and add ``distance_m``."""
+    around = right.selectExpr("* EXCEPT (x, y)", "struct(x, y) AS centre")
+    boxes = around.selectExpr("*", *widened_box(["centre", "centre"], distance))
+    return (
+        points_in_boxes(left, boxes, on)
+        .selectExpr(f"* EXCEPT (x, y, centre, {', '.join(BOX)})", "hypot(x - centre.x, y - centre.y) AS distance_m")
+        .where(f"distance_m <= {double(distance)}")
+    )
+
+
 def points_in_polygons(
     points: DataFrame, polygons: DataFrame, on: Sequence[str] = (), key: Sequence[str] = ("polygon_id",)
 ) -> DataFrame:

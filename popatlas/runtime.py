@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from popatlas.sources.files import Files
 
@@ -60,15 +63,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read it back.
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read it back, by default in their own session.
 
     Unlike a checkpoint, a table has a measured size. Spark can then tell whether it is small enough to
     broadcast, and size estimates do not compound from one pass of a loop to the next.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -77,6 +80,13 @@ def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame,
     return staged, staged.where(condition).count()
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Make a table of a few constant rows. Going through Arrow keeps it in the plan, with a known size."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
 def task_count(spark: SparkSession) -> int:
     """Return the number of partitions for a step whose cost lies in computing rather than in bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -41,4 +41,5 @@ TABLES = {
         "polygon_id bigint, osm_id bigint, name string, way_area float, population int, area_km2 double, "
         f"population_per_km2 double, flags string, way {POLYGON}"
     ),
+    "map_pixels": "px int, py int, osm_id bigint, population int, fill string",
 }

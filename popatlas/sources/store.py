@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from popatlas.runtime import in_parallel, scratch_folder
+from popatlas.operators.joins import matching_rows
+from popatlas.runtime import in_parallel, scratch_folder, small_table
 from popatlas.sources.files import Files
 
 SNAPSHOT = "snapshot="
@@ -73,6 +74,14 @@ class Store:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return reader.schema(declared).parquet(*paths).select(declared.names)
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Read a table that a stream may not have written to yet."""
+        return self.read(name, schema) if self.snapshot(name) else small_table(self.spark, [], schema)
+
+    def new_artifact(self, name: str) -> str:
+        """Name a new folder for something that is no table, such as a model; later ones sort last."""
+        return self._path(name, self._new_snapshot())
+
     def snapshot(self, name: str) -> str | None:
         """Return the id of a table's newest snapshot, or None if it was never written."""
         return next(self._committed(name), None)
@@ -112,45 +121,42 @@ class Store:
 
 
 class KeyedTable:
-    """A stored table in hash buckets of its key, so that a merge rewrites only the buckets it touches."""
+    """A stored table in hash buckets of its key, so that a merge rewrites only the buckets it touches.
+
+    A new table gets ``buckets``, by default one per core of the cluster, and keeps that number.
+    """
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]):
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], buckets: int | None = None):
         self._store, self._name, self._schema, self._keys = store, name, schema, list(keys)
+        self._buckets = len(store.partitions(name)) or buckets or store.spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
-        return self._store.snapshot(self._name) is not None
+        """Tell whether the table has been written in buckets."""
+        return bool(self._store.partitions(self._name))
 
-    def create(self, rows: DataFrame | None = None, buckets: int | None = None) -> None:
-        """Write the first state, by default empty and with one bucket per core of the cluster."""
-        spark = self._store.spark
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        if rows is None:
-            rows = spark.createDataFrame([], self._schema).limit(0)
-        self._write(self._with_bucket(rows, buckets), range(buckets), keep_others=False)
+    def create(self, rows: DataFrame) -> None:
+        self._write(self._with_bucket(rows), range(self._buckets), keep_others=False)
 
     def read(self) -> DataFrame:
-        return self._store.read(self._name, self._schema)
+        return self._store.read_or_empty(self._name, self._schema)
 
     def merge(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Remove the rows with a key in ``stale`` and add ``rows``, in one commit.
 
         ``stale`` must include the keys of ``rows``, and defaults to them. Merging twice changes nothing.
         """
-        buckets = len(self._store.partitions(self._name))
+        if not self.exists():
+            self.create(rows)
+            return
         stale = (rows if stale is None else stale).select(self._keys)
-        touched = self._with_bucket(stale, buckets).agg(F.collect_set("bucket")).first()[0]
-        if touched:
-            stored = self._store.read(self._name, f"{self._schema}, bucket int")
-            kept = stored.where(F.col("bucket").isin(touched)).join(stale, _same(stored, stale, self._keys), "anti")
-            self._write(kept.unionByName(self._with_bucket(rows, buckets)), touched, keep_others=True)
+        if touched := self._with_bucket(stale).agg(F.collect_set("bucket")).first()[0]:
+            stored = self._store.read(self._name, f"{self._schema}, bucket int").where(F.col("bucket").isin(touched))
+            merged = matching_rows(stored, stale, "anti").unionByName(self._with_bucket(rows))
+            self._write(merged, touched, keep_others=True)
 
-    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("int"))
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(self._keys)}), {self._buckets})) AS bucket")
 
     def _write(self, rows: DataFrame, buckets: Iterable[int], keep_others: bool) -> None:
         balanced = rows.hint("rebalance", "bucket")
         self._store.replace_partitions(self._name, balanced, "bucket", buckets, keep_others=keep_others)
-
-
-def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> list:
-    return [left[key].eqNullSafe(right[key]) for key in keys]
