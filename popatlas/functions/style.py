@@ -1,7 +1,10 @@
 """How the map looks: density classes, colours, captions and the stack of layers."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from popatlas.functions.sql import literal
+
 # Lower bounds of density classes 1 to 13 in inhabitants per km², and the fills of classes 0 to 13.
 CLASS_BREAKS = (10, 20, 40, 80, 160, 320, 640, 1200, 2400, 4800, 9600, 19200, 38400)
 CLASS_FILLS = (
@@ -60,16 +63,19 @@ def legend_entries() -> list[LegendEntry]:
 
 def density_class(density: str = "population_per_km2") -> str:
     """The number of class breaks at or below a density; null for an unknown density."""
-    below = " ".join(f"WHEN {density} < {limit} THEN {number}" for number, limit in enumerate(CLASS_BREAKS))
-    return f"CASE {below} WHEN {density} IS NOT NULL THEN {len(CLASS_BREAKS)} END"
+    return _by_class(density, range(len(CLASS_FILLS)), None)
 
 
 def density_fill(density: str = "population_per_km2") -> str:
-    fills = ", ".join(f"'{fill}'" for fill in CLASS_FILLS)
-    return f"coalesce(array({fills})[{density_class(density)}], '{UNKNOWN_FILL}')"
+    return _by_class(density, CLASS_FILLS, UNKNOWN_FILL)
 
 
 def label_text(unit: str = "") -> str:
     """The name above the density in plain digits; a null leaves its line empty."""
     digits = "CAST(CAST(population_per_km2 AS DECIMAL(38, 0)) AS STRING)"
     return rf"concat(coalesce(name, ''), '\n', coalesce(concat({digits}, '{unit}'), ''))"
+
+
+def _by_class(density: str, values: Sequence, unknown: str | None) -> str:
+    below = " ".join(f"WHEN {density} < {limit} THEN {literal(value)}" for limit, value in zip(CLASS_BREAKS, values))
+    return f"CASE WHEN {density} IS NULL THEN {literal(unknown)} {below} ELSE {literal(values[-1])} END"

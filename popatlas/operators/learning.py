@@ -66,7 +66,7 @@ def classify_held_out(rows: DataFrame, feature: str, label: str) -> DataFrame:
         .selectExpr("*", f"sort_array(transform(classes, c -> struct({score} AS score, c.label AS label)), false) AS ranked")
         .selectExpr(
             *rows.columns,
-            "ranked[0].label AS predicted",
+            "get(ranked, 0).label AS predicted",
             f"1 / {total('transform(ranked, c -> exp(c.score - ranked[0].score))')} AS confidence",
         )
     )

@@ -11,9 +11,9 @@ from popatlas.operators import layers
 from popatlas.operators.declutter import DECLUTTER_ZOOM, label_boxes, with_shown
 from popatlas.operators.density import DEFAULT_COUNTRY
 from popatlas.operators.grouping import aggregate
-from popatlas.plans.density import read_density
 from popatlas.runtime import in_parallel
 from popatlas.schemas import TABLES
+from popatlas.sources.density import read_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
 

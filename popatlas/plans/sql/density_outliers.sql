@@ -1,7 +1,7 @@
 -- Municipalities ten times denser or sparser than the median of at least three neighbours.
-WITH known AS (
+WITH known AS MATERIALIZED (
     SELECT * FROM $boundary_population WHERE admin_level = '8' AND n_values = 1
-), links AS (
+), links AS MATERIALIZED (
     SELECT unnest([osm_id_a, osm_id_b]) AS a, unnest([osm_id_b, osm_id_a]) AS b FROM $boundary_adjacency
 )
 SELECT own.osm_id, own.name, own.population_per_km2, count(*)::INT AS n_neighbours,

@@ -16,8 +16,8 @@ from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import HOLDS_OTHER_BOX, lookup
 from popatlas.operators.maps import top_rows
 from popatlas.operators.overlay import SLIVER_M2
-from popatlas.plans.density import read_density
 from popatlas.runtime import spread, stage
+from popatlas.sources.density import read_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
 

@@ -11,8 +11,8 @@ from popatlas.operators.density import ALL_LEVELS, COUNTRY, DISTRICT, MUNICIPALI
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.hierarchy import common_borders, containment
 from popatlas.operators.joins import points_in_polygons
-from popatlas.plans.density import read_density
 from popatlas.runtime import checkpoint, stage
+from popatlas.sources.density import read_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 

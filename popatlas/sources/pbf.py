@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -69,7 +70,7 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    file_system, location = FileSystem.from_uri(path)
+    file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe="/:@"))
     return file_system.open_input_file(location)
 
 

@@ -2,32 +2,46 @@
 
 import math
 from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from popatlas.statements import statement
 
+job = pytest.mark.job.with_args
+
 
 def table(source: str, name: str) -> list[dict]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+@cache
 def stated_table(source: str, name: str) -> pa.Table:
     """Run one of the library's SQL statements on the tables of a folder."""
     with duckdb.connect() as database:
         for path in Path(source).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return database.execute(statement(name)).to_arrow_table()
+        return database.sql(statement(name)).to_arrow_table()
 
 
 def stated(source: str, name: str) -> list[dict]:
     return stated_table(source, name).to_pylist()
 
 
+def known_municipalities(source: str) -> dict[int, dict]:
+    boundaries = stated(source, "boundary_population")
+    return {row["osm_id"]: row for row in boundaries if row["admin_level"] == "8" and row["n_values"] == 1}
+
+
+def pick(row: dict, *columns: str) -> dict:
+    return {column: row[column] for column in columns}
+
+
 def rows(frame) -> list[dict]:
     return frame.toArrow().to_pylist(maps_as_pydicts="strict")
 
