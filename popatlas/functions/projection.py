@@ -6,6 +6,8 @@ are therefore measured in the Lambert azimuthal equal-area projection, by defaul
 
 import math
 
+import numpy as np
+
 from popatlas.functions.geometry import point
 from popatlas.functions.sql import double
 
@@ -25,6 +27,9 @@ MAX_LATITUDE = 85.05112877980659
 _E2 = FLATTENING * (2 - FLATTENING)
 _E = math.sqrt(_E2)
 
+# Keeps the point opposite the projection's centre from dividing by zero.
+_ANTIPODE = 1e-30
+
 
 def on_map(lat: str = "lat") -> str:
     """Whether a latitude lies within the Mercator world square."""
@@ -48,54 +53,53 @@ def to_mercator(line: str) -> str:
     return f"transform({line}, v -> {mercator_point('v.x', 'v.y')})"
 
 
-def to_lonlat(line: str) -> str:
-    """Mercator vertices as longitude ``x`` and latitude ``y``."""
-    radius = double(RADIUS)
-    return f"transform({line}, v -> {point(f'degrees(v.x / {radius})', f'degrees(atan(sinh(v.y / {radius})))')})"
-
-
-def equal_area_steps(v: str, centre: tuple[float, float] = EUROPE_CENTRE) -> list[str]:
-    """The move from Mercator to the equal-area projection around ``centre``, as a chain of formulas.
-
-    The first formula reads the Mercator point ``v``, each later one expects its predecessor's result under
-    that name, and the last gives the projected point. In one piece the formula would repeat its terms.
-    """
-    lon0, lat0 = map(math.radians, centre)
-    polar_q = _authalic_q(1.0)
-    sin0 = _authalic_q(math.sin(lat0)) / polar_q
-    cos0 = math.sqrt(1 - sin0**2)
-    sphere = RADIUS * math.sqrt(polar_q / 2)
-    parallel = RADIUS * math.cos(lat0) / math.sqrt(1 - _E2 * math.sin(lat0) ** 2)
-    stretch = parallel / (sphere * cos0) if cos0 else 1.0
-
-    sine_of_latitude = f"1D - 2D / (exp({v}.y / {double(RADIUS / 2)}) + 1D)"
-    e_sine = f"{double(_E)} * {v}.sine"
-    q = f"{v}.sine / (1D - {e_sine} * {e_sine}) + ln((1D + {e_sine}) / (1D - {e_sine})) / {double(2 * _E)}"
-    cosine = f"sqrt(1D - {v}.sine * {v}.sine)"
-    closeness = f"greatest(1D + {double(sin0)} * {v}.sine + {double(cos0)} * {v}.near, 1E-30D)"
-    north = f"{double(cos0)} * {v}.sine - {double(sin0)} * {v}.near"
-    return [
-        f"struct({v}.x / {double(RADIUS)} - {double(lon0)} AS lon, {sine_of_latitude} AS sine)",
-        f"struct({v}.lon AS lon, {double((1 - _E2) / polar_q)} * ({q}) AS sine)",
-        f"struct({v}.sine AS sine, {cosine} * sin({v}.lon) AS east, {cosine} * cos({v}.lon) AS near)",
-        f"struct({v}.east AS east, {north} AS north, sqrt(2D / {closeness}) AS k)",
-        point(
-            f"{double(FALSE_EASTING)} + {double(sphere * stretch)} * {v}.k * {v}.east",
-            f"{double(FALSE_NORTHING)} + {double(sphere / stretch)} * {v}.k * {v}.north",
-        ),
-    ]
-
-
-def to_equal_area(line: str, centre: tuple[float, float] = EUROPE_CENTRE) -> str:
-    """Mercator vertices moved to the equal-area projection; none are added."""
-    for formula in equal_area_steps("v", centre):
-        line = f"transform({line}, v -> {formula})"
-    return line
-
-
-def equal_area_polygon(polygon: str = "way", centre: tuple[float, float] = EUROPE_CENTRE) -> str:
-    return f"transform({polygon}, stored -> {to_equal_area('stored', centre)})"
-
-
-def _authalic_q(sine: float) -> float:
-    return (1 - _E2) * (sine / (1 - _E2 * sine**2) + math.atanh(_E * sine) / _E)
+def longitude(x: str = "x") -> str:
+    return f"degrees({x} / {double(RADIUS)})"
+
+
+def latitude(y: str = "y") -> str:
+    return f"degrees(atan(sinh({y} / {double(RADIUS)})))"
+
+
+class EqualArea:
+    """The equal-area projection around a centre, given as longitude and latitude, applied to Mercator positions."""
+
+    def __init__(self, centre: tuple[float, float] = EUROPE_CENTRE):
+        self._lon0, lat0 = map(math.radians, centre)
+        self._sin0 = _authalic_q(math.sin(lat0)) / _authalic_q(1.0)
+        self._cos0 = math.sqrt(1 - self._sin0**2)
+        sphere = RADIUS * math.sqrt(_authalic_q(1.0) / 2)
+        parallel = RADIUS * math.cos(lat0) / math.sqrt(1 - _E2 * math.sin(lat0) ** 2)
+        stretch = parallel / (sphere * self._cos0) if self._cos0 else 1.0
+        self._east_scale, self._north_scale = sphere * stretch, sphere / stretch
+
+    def columns(self, v: str) -> list[str]:
+        """Columns that end in ``<v>_east`` and ``<v>_north``, the metres from the centre of the point column ``v``.
+
+        Each refers to earlier ones by name, so that every term is computed once.
+        """
+        sin0, cos0, e_sine = double(self._sin0), double(self._cos0), f"{double(_E)} * {v}_sine"
+        q = f"{v}_sine / (1D - {e_sine} * {e_sine}) + ln((1D + {e_sine}) / (1D - {e_sine})) / {double(2 * _E)}"
+        lon, cosine = f"({v}.x / {double(RADIUS)} - {double(self._lon0)})", f"sqrt(1D - {v}_up * {v}_up)"
+        k = f"sqrt(2D / greatest(1D + {sin0} * {v}_up + {cos0} * {v}_near, {double(_ANTIPODE)}))"
+        return [
+            f"1D - 2D / (exp({v}.y / {double(RADIUS / 2)}) + 1D) AS {v}_sine",
+            f"{double((1 - _E2) / _authalic_q(1.0))} * ({q}) AS {v}_up",
+            f"{cosine} * cos({lon}) AS {v}_near",
+            f"{double(self._east_scale)} * {k} * {cosine} * sin({lon}) AS {v}_east",
+            f"{double(self._north_scale)} * {k} * ({cos0} * {v}_up - {sin0} * {v}_near) AS {v}_north",
+        ]
+
+    def project(self, positions: np.ndarray) -> np.ndarray:
+        """Turn an array of positions x + iy into eastings and northings."""
+        lon = positions.real / RADIUS - self._lon0
+        up = _authalic_q(np.tanh(positions.imag / RADIUS)) / _authalic_q(1.0)
+        cosine = np.sqrt(1 - up**2)
+        near = cosine * np.cos(lon)
+        k = np.sqrt(2 / np.maximum(1 + self._sin0 * up + self._cos0 * near, _ANTIPODE))
+        east = FALSE_EASTING + self._east_scale * k * cosine * np.sin(lon)
+        return east + 1j * (FALSE_NORTHING + self._north_scale * k * (self._cos0 * up - self._sin0 * near))
+
+
+def _authalic_q(sine):
+    return (1 - _E2) * (sine / (1 - _E2 * sine**2) + np.arctanh(_E * sine) / _E)

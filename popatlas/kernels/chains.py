@@ -1,5 +1,7 @@
 """Following links within one batch."""
 
+from collections import defaultdict
+
 import numpy as np
 
 
@@ -45,3 +47,18 @@ def simple_loops(walk: list[complex]) -> list[list[complex]]:
             index[vertex] = len(path)
             path.append(vertex)
     return [*loops, path] if len(path) > 1 else loops
+
+
+def close_paths(paths: list[list[complex]]) -> list[list[complex]]:
+    """Join directed paths, each of which starts where another ends, into simple rings."""
+    leaving, rings = defaultdict(list), []
+    for path in sorted(paths, key=lambda path: (path[0].real, path[0].imag)):
+        leaving[path[0]].append(path)
+    for start in list(leaving):
+        walk = [start]
+        while leaving[walk[-1]]:
+            walk += leaving[walk[-1]].pop()[1:]
+        if walk[-1] != start:
+            raise ArithmeticError(f"An outline breaks off at the side of a cell, at {walk[-1]}")
+        rings += simple_loops(walk)
+    return rings

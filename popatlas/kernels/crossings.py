@@ -6,14 +6,18 @@ from typing import NamedTuple
 import numpy as np
 
 from popatlas.kernels.chains import components
-from popatlas.kernels.ragged import Rings, cross, expand_in_portions
+from popatlas.kernels.ragged import Rings, cross, expand_in_portions, order_by
 
 # Positions closer than this many metres are the same; doubles resolve about 4e-9 m at the map's edge.
 TOLERANCE = 1e-7
 
 
 class Edges(NamedTuple):
-    """Directed edges of many independent cells; ``weight`` has one column for each operand."""
+    """Directed edges of many independent cells.
+
+    An edge of the first operand has weight 1 and one of the second weight i, so that a sum of weights counts
+    the rings of both.
+    """
 
     a: np.ndarray
     b: np.ndarray
@@ -22,31 +26,31 @@ class Edges(NamedTuple):
 
     @classmethod
     def of(cls, *operands: Rings) -> "Edges":
-        units = np.eye(len(operands), dtype=np.int64)
         parts = [
-            (rings.points, rings.following(), np.repeat(rings.shape, rings.sizes), np.tile(unit, (len(rings.points), 1)))
-            for rings, unit in zip(operands, units)
+            (rings.points, rings.following(), np.repeat(rings.shape, rings.sizes), np.full_like(rings.points, unit))
+            for rings, unit in zip(operands, (1, 1j))
         ]
         return cls(*map(np.concatenate, zip(*parts)))
 
     def only(self, wanted: np.ndarray) -> "Edges":
-        return Edges(*(column[wanted] for column in self))
+        rows = np.flatnonzero(wanted)
+        return Edges(*(column[rows] for column in self))
 
     def eastward(self) -> "Edges":
         """Turn every edge east, or north if it is vertical, and negate the weights of those turned."""
-        turn = self.a > self.b
-        weight = np.where(turn[:, None], -self.weight, self.weight)
-        return Edges(np.where(turn, self.b, self.a), np.where(turn, self.a, self.b), self.cell, weight)
+        a, b, cell, weight = self
+        turn = a > b
+        return Edges(np.where(turn, b, a), np.where(turn, a, b), cell, np.where(turn, -weight, weight))
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sweep from west to east for the pairs of segments in one cell whose boxes meet."""
-    west = cell + 1j * np.minimum(a.real, b.real)
-    order = np.argsort(west)
-    reach = np.searchsorted(west[order], (cell + 1j * (np.maximum(a.real, b.real) + TOLERANCE))[order], "right")
+    west, east = np.minimum(a.real, b.real), np.maximum(a.real, b.real) + TOLERANCE
+    order = order_by(cell, west)
+    reach = np.searchsorted((cell + 1j * west)[order], (cell + 1j * east)[order], "right")
     south, north = np.minimum(a.imag, b.imag)[order], np.maximum(a.imag, b.imag)[order] + TOLERANCE
     for i, j in expand_in_portions(np.arange(1, len(a) + 1), reach):
-        meet = (south[i] <= north[j]) & (south[j] <= north[i])
+        meet = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]))
         yield order[i[meet]], order[j[meet]]
 
 
@@ -102,15 +106,14 @@ def winding_on_right(edges: Edges) -> np.ndarray:
     middle = (a + b) / 2
     x = np.where(middle.real < b.real, middle.real, a.real)
     rays = cell + 1j * x
-    order = np.argsort(rays)
+    order = order_by(cell, x)
     first, stop = (np.searchsorted(rays[order], cell + 1j * end.real) for end in (a, b))
     winding = np.zeros_like(weight)
     for other, ray in expand_in_portions(first, stop):
         edge = order[ray]
         below = (edge != other) & (cross((b - a)[other], x[edge] + 1j * middle.imag[edge] - a[other]) > 0)
-        for operand in range(weight.shape[1]):
-            winding[:, operand] += np.bincount(edge[below], weight[other[below], operand], len(a)).astype(np.int64)
-    return winding + np.where((edges.a > edges.b)[:, None], weight, 0)
+        np.add.at(winding, edge[below], weight[other[below]])
+    return winding + np.where(edges.a > edges.b, weight, 0)
 
 
 def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

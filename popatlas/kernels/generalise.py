@@ -3,7 +3,7 @@
 import numpy as np
 
 from popatlas.kernels.crossings import segment_distance
-from popatlas.kernels.ragged import PAIR_BUDGET, cross
+from popatlas.kernels.ragged import PAIR_BUDGET, Rings, cross, expand_in_portions
 
 _QUADRANTS = np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j])
 
@@ -41,30 +41,43 @@ def corner_pins(ring: np.ndarray, pinned: np.ndarray) -> np.ndarray:
     return np.unique(ring[kept & ~pinned])
 
 
-def pole(a: np.ndarray, b: np.ndarray, seed: complex, accuracy: float) -> tuple[complex, float]:
-    """Find a position in a polygon whose clearance is at least ``accuracy`` times the greatest there is.
+def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray, np.ndarray]:
+    """Find in each polygon a position whose clearance is at least ``accuracy`` times the greatest there is.
 
-    ``a`` and ``b`` are the ends of its edges and ``seed`` lies inside. Squares are quartered for as long as
-    they might hold a position that is enough better than the best one known.
+    ``seeds`` lie inside the polygons. Squares are quartered for as long as they might hold a position that
+    is enough better than the best one known.
     """
-    low, high = complex(a.real.min(), a.imag.min()), complex(a.real.max(), a.imag.max())
-    best, clearance = seed, _signed_clearance(np.array([seed]), a, b)[0]
-    pending = [(np.array([(low + high) / 2]), max((high - low).real, (high - low).imag) / 2)]
-    squares_at_once = max(PAIR_BUDGET // (4 * len(a)), 1)
-    while pending:
-        parents, half_side = pending.pop()
-        half_side /= 2
-        centres = (parents[:, None] + half_side * _QUADRANTS).ravel()
-        found = _signed_clearance(centres, a, b)
-        if found.max() > clearance:
-            best, clearance = centres[found.argmax()], found.max()
-        order = np.argsort(found, kind="stable")
-        hopeful = centres[order[accuracy * (found[order] + half_side * np.sqrt(2)) > clearance]]
-        pending += [(hopeful[i : i + squares_at_once], half_side) for i in range(0, len(hopeful), squares_at_once)]
-    return best, clearance
+    a, b = rings.points, rings.following()
+    stop = np.cumsum(np.bincount(rings.shape, rings.sizes)).astype(np.int64)
+    first = np.append(0, stop[:-1])
 
+    def signed_clearance(points: np.ndarray, shape: np.ndarray) -> np.ndarray:
+        found = []
+        for point, edge in expand_in_portions(first[shape], stop[shape]):
+            p, start, end = points[point], a[edge], b[edge]
+            level = np.flatnonzero((start.imag > p.imag) != (end.imag > p.imag))
+            rise = end[level] - start[level]
+            crossed = point[level[(cross(rise, p[level] - start[level]) > 0) == (rise.imag > 0)]] - point[0]
+            nearest = np.minimum.reduceat(segment_distance(p, start, end), np.flatnonzero(np.diff(point, prepend=-1)))
+            found.append(np.where(np.bincount(crossed, minlength=len(nearest)) % 2, nearest, -nearest))
+        return np.concatenate(found)
 
-def _signed_clearance(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    p = points[:, None]
-    crossed = ((a.imag > p.imag) != (b.imag > p.imag)) & ((cross(b - a, p - a) > 0) == (b.imag > a.imag))
-    return np.where(crossed.sum(axis=1) % 2, 1, -1) * segment_distance(p, a, b).min(axis=1)
+    low, high = (
+        extreme.reduceat(a.real, first) + 1j * extreme.reduceat(a.imag, first) for extreme in (np.minimum, np.maximum)
+    )
+    shape = np.arange(len(seeds))
+    best, clearance = seeds.copy(), signed_clearance(seeds, shape)
+    pending = [((low + high) / 2, np.maximum((high - low).real, (high - low).imag) / 2, shape)]
+    while pending:
+        centre, half_side, shape = pending.pop()
+        centre = (centre[:, None] + half_side[:, None] / 2 * _QUADRANTS).ravel()
+        half_side, shape = half_side.repeat(4) / 2, shape.repeat(4)
+        found = signed_clearance(centre, shape)
+        np.maximum.at(clearance, shape, found)
+        leading = found == clearance[shape]
+        best[shape[leading]] = centre[leading]
+        hopeful = np.flatnonzero(accuracy * (found + half_side * np.sqrt(2)) > clearance[shape])
+        for start in range(0, len(hopeful), PAIR_BUDGET):
+            part = hopeful[start : start + PAIR_BUDGET]
+            pending.append((centre[part], half_side[part], shape[part]))
+    return best, clearance

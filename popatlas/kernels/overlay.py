@@ -16,17 +16,17 @@ from popatlas.kernels.crossings import (
     split_at_contacts,
     winding_on_right,
 )
-from popatlas.kernels.ragged import Rings, expand
+from popatlas.kernels.ragged import Rings, dense_ranks, expand, order_by
 
 Rule = Callable[[np.ndarray], np.ndarray]
 
 
 def in_first_only(winding: np.ndarray) -> np.ndarray:
-    return (winding[:, 0] > 0) & (winding[:, 1] <= 0)
+    return (winding.real > 0) & (winding.imag <= 0)
 
 
 def in_odd_number(winding: np.ndarray) -> np.ndarray:
-    return winding[:, 0] % 2 == 1
+    return winding.real % 2 == 1
 
 
 def common_areas(edges: Edges, n_cells: int) -> np.ndarray:
@@ -35,20 +35,25 @@ def common_areas(edges: Edges, n_cells: int) -> np.ndarray:
     Vertical lines through all vertices and crossings divide a cell into trapezoids that are wholly in or
     out. Those thinner than the tolerance are left out, so a common border gives exactly zero.
     """
-    edges = edges.only(edges.a.real != edges.b.real).eastward()
-    a, b, cell, weight = edges
-    stops = [cell + 1j * a.real, cell + 1j * b.real]
+    west, east = _common_range(edges, n_cells)
+    low = np.maximum(np.minimum(edges.a.real, edges.b.real), west)
+    high = np.minimum(np.maximum(edges.a.real, edges.b.real), east)
+    a, b, cell, weight = edges = edges.only(low < high).eastward()
+    stops = [(cell, low[low < high]), (cell, high[low < high])]
     for i, j in close_pairs(a, b, cell):
         i, _, point = crossing_points(edges, i, j)
-        stops.append(cell[i] + 1j * point.real)
-    lines, line_of_stop = np.unique(np.concatenate(stops), return_inverse=True)
-    edge, strip = expand(line_of_stop[: len(a)], line_of_stop[len(a) : 2 * len(a)])
+        stops.append((cell[i], point.real))
+    stop_cell, stop_x = map(np.concatenate, zip(*stops))
+    line, line_x = dense_ranks(stop_cell, stop_x), np.zeros(len(stop_x))
+    line_x[line] = stop_x
+    edge, strip = expand(line[: len(a)], line[len(a) : 2 * len(a)])
 
-    width = np.diff(lines.imag)
+    width = np.diff(line_x)
     slope = (b - a).imag / (b - a).real
-    height = a.imag[edge] + (lines.imag[strip] - a.real[edge] + width[strip] / 2) * slope[edge]
-    order = np.lexsort((height, strip))
-    floor = np.flatnonzero((np.cumsum(weight[edge[order]], axis=0) > 0).all(axis=1))
+    height = a.imag[edge] + (line_x[strip] - a.real[edge] + width[strip] / 2) * slope[edge]
+    order = order_by(strip, height)
+    winding = np.cumsum(weight[edge[order]])
+    floor = np.flatnonzero((winding.real > 0) & (winding.imag > 0))
     floor, roof = order[floor], order[floor + 1]
     gap, strip = height[roof] - height[floor], strip[floor]
     steepness = 1 + np.minimum(abs(slope[edge[floor]]), abs(slope[edge[roof]]))
@@ -65,14 +70,16 @@ def outlines(edges: Edges, low: np.ndarray, high: np.ndarray, rule: Rule) -> Ite
     point, start, end, source = split_at_contacts(edges)
     sign = np.where(start < end, 1, -1)
     _, first, merged = np.unique(_unordered(start, end, len(point)), return_index=True, return_inverse=True)
-    weight = np.zeros((len(first), edges.weight.shape[1]), np.int64)
-    np.add.at(weight, merged, (sign * sign[first][merged])[:, None] * edges.weight[source])
-    first, weight = first[weight.any(axis=1)], weight[weight.any(axis=1)]
+    weight = np.zeros(len(first), complex)
+    np.add.at(weight, merged, sign * sign[first][merged] * edges.weight[source])
+    first, weight = first[weight != 0], weight[weight != 0]
     start, end, cell = start[first], end[first], edges.cell[source[first]]
 
     winding = winding_on_right(Edges(point[start], point[end], cell, weight))
     right, left = rule(winding), rule(winding + weight)
-    start, end, cell = (column[left != right] for column in (np.where(left, start, end), np.where(left, end, start), cell))
+    start, end, cell = (
+        column[left != right] for column in (np.where(left, start, end), np.where(left, end, start), cell)
+    )
 
     a, b = point[start], point[end]
     on_side = np.zeros(len(a), bool)
@@ -100,7 +107,7 @@ def invalid_shapes(rings: Rings, shape_of_polygon: np.ndarray) -> np.ndarray:
 
     faulty = _repeated(ring * len(point) + start) | _repeated(_unordered(start, end, len(point)))
     for scope in (polygon, shape_of_polygon[polygon]):
-        faulty |= winding_on_right(Edges(point[start], point[end], scope, by_polygon.weight[source]))[:, 0] != 0
+        faulty |= winding_on_right(Edges(point[start], point[end], scope, by_polygon.weight[source])) != 0
 
     # Rings of a polygon that touch each other in a circuit cut its interior in two.
     nodes, node = np.unique(polygon * len(point) + start, return_inverse=True)
@@ -111,6 +118,15 @@ def invalid_shapes(rings: Rings, shape_of_polygon: np.ndarray) -> np.ndarray:
     return shape_of_polygon[rings.shape[bad_ring]]
 
 
+def _common_range(edges: Edges, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge, the limits of x between which its cell has both operands."""
+    slot = edges.cell + n_cells * (edges.weight.imag != 0)
+    west, east = np.full(2 * n_cells, np.inf), np.full(2 * n_cells, -np.inf)
+    np.minimum.at(west, slot, edges.a.real)
+    np.maximum.at(east, slot, edges.a.real)
+    return np.maximum(*west.reshape(2, -1))[edges.cell], np.minimum(*east.reshape(2, -1))[edges.cell]
+
+
 def _sharpest_left_turns(start: np.ndarray, end: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """Choose each edge's successor so that areas touching at a point keep separate outlines."""
     out_angle, in_angle = np.angle(direction), np.angle(0 - direction)

@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PAIR_BUDGET = 500_000
+# Small enough for the arrays of one portion to stay in the processor's cache.
+PAIR_BUDGET = 50_000
 
 
 def expand(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +30,20 @@ def expand_in_portions(first: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np
         yield owner + part.start, member
 
 
+def order_by(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Sort by a small whole number and then by value. Two plain sorts are much faster than ``np.lexsort``."""
+    by_value, bits = np.argsort(value), len(value).bit_length()
+    return by_value[np.sort(group[by_value] << bits | np.arange(len(value))) & (2**bits - 1)]
+
+
+def dense_ranks(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of group and value in their order, from 0."""
+    order = order_by(group, value)
+    ranks = np.zeros(len(order), np.int64)
+    ranks[order[1:]] = np.cumsum((np.diff(value[order]) != 0) | (np.diff(group[order]) != 0))
+    return ranks
+
+
 def cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u.real * v.imag - u.imag * v.real
 

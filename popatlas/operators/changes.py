@@ -38,7 +38,9 @@ def stale_elements(ways: DataFrame, relations: DataFrame, winners: DataFrame) ->
     """List the ways and relations whose features the winning changes affect, with the most direct ``cause``."""
     edited = winners.selectExpr(*ELEMENT, "if(action = 'delete', 'deleted', 'edited') AS cause")
 
-    def with_dependants(elements: DataFrame, element_type: str, parts: str, stale_parts: DataFrame, cause: str) -> DataFrame:
+    def with_dependants(
+        elements: DataFrame, element_type: str, parts: str, stale_parts: DataFrame, cause: str
+    ) -> DataFrame:
         own = edited.where(f"element_type = '{element_type}'")
         uses = newest(elements).selectExpr("id", f"explode({parts}) AS part")
         dependants = uses.join(stale_parts.selectExpr("id AS part"), "part", "semi").select("id").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from popatlas.functions.geometry import BOX
 from popatlas.functions.sql import double
-from popatlas.operators.graph import with_component
+from popatlas.operators.graph import connected_components, with_component
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import lookup, points_near
 from popatlas.runtime import stage, stage_counted
@@ -19,7 +19,9 @@ from popatlas.runtime import stage, stage_counted
 CROWDED_CELL = 32
 
 
-def cluster_points(points: DataFrame, reach_m: float, min_neighbours: int, crowded_cell: int = CROWDED_CELL) -> DataFrame:
+def cluster_points(
+    points: DataFrame, reach_m: float, min_neighbours: int, crowded_cell: int = CROWDED_CELL
+) -> DataFrame:
     """Give each point ``osm_id, x, y`` its ``role`` and ``cluster_id``, the cluster's lowest core point.
 
     A 'core' point has ``min_neighbours`` others within ``reach_m``. An 'edge' point is within reach of a core
@@ -30,7 +32,9 @@ def cluster_points(points: DataFrame, reach_m: float, min_neighbours: int, crowd
     cells = aggregate(filed, ["cell_x", "cell_y"], "count(*) AS n_points", "min(osm_id) AS crowd")
     crowds = cells.where(f"n_points > {max(crowded_cell, min_neighbours)}")
     members, n_crowded = stage_counted(
-        lookup(filed, crowds, ["cell_x", "cell_y"], "left").selectExpr("osm_id", "x", "y", "crowd", "coalesce(crowd, osm_id) AS node"),
+        lookup(filed, crowds, ["cell_x", "cell_y"], "left").selectExpr(
+            "osm_id", "x", "y", "crowd", "coalesce(crowd, osm_id) AS node"
+        ),
         "crowd IS NOT NULL",
     )
     sparse, crowded = members.where("crowd IS NULL"), members.where("crowd IS NOT NULL")
@@ -44,7 +48,9 @@ def cluster_points(points: DataFrame, reach_m: float, min_neighbours: int, crowd
         links = links.unionByName(_linked_crowds(crowded, reach_m, side))
     clusters = stage(with_component(cores, "node", links, "cluster_id"))
 
-    reached = aggregate(near.join(clusters.toDF("b", "cluster_id"), "b"), ["a AS node"], "min(cluster_id) AS nearby_cluster")
+    reached = aggregate(
+        near.join(clusters.toDF("b", "cluster_id"), "b"), ["a AS node"], "min(cluster_id) AS nearby_cluster"
+    )
     return (
         members.join(clusters, "node", "left")
         .join(reached.withColumnRenamed("node", "osm_id"), "osm_id", "left")
@@ -57,10 +63,10 @@ def cluster_points(points: DataFrame, reach_m: float, min_neighbours: int, crowd
 
 
 def _linked_crowds(crowded: DataFrame, reach_m: float, side: str) -> DataFrame:
-    """Find the pairs of crowded cells that have two points within reach.
+    """Link the crowded cells that are connected through points within reach of each other.
 
-    A pair of squares is settled if one point of each is within reach, or if their boxes are not. Only the
-    squares of pairs that are still open are quartered for another look.
+    A pair of squares is settled if one point of each is within reach, if their boxes are not, or if their
+    cells are connected anyway. Only the squares of pairs that are still open are quartered for another look.
     """
 
     def squares(depth: int, end: str) -> DataFrame:
@@ -79,12 +85,19 @@ def _linked_crowds(crowded: DataFrame, reach_m: float, side: str) -> DataFrame:
     while True:
         pairs = stage(pairs.where(may_reach))
         links.append(pairs.where(do_reach).select("a", "b").distinct())
-        pairs, n_open = stage_counted(pairs.join(links[-1], ["a", "b"], "anti"))
+        joined = stage(connected_components(reduce(DataFrame.union, links)))
+        for end in "ab":
+            pairs = pairs.join(joined.toDF(end, f"{end}_cluster"), end, "left")
+        pairs, n_open = stage_counted(pairs.where("(a_cluster = b_cluster) IS NOT TRUE").drop("a_cluster", "b_cluster"))
         if not n_open:
-            return reduce(DataFrame.union, links)
+            return joined.toDF("a", "b")
         involved = pairs.selectExpr("explode(array(a, b)) AS crowd").distinct()
         crowded = stage(lookup(crowded, involved, "crowd", "semi"))
         for end in "ab":
-            parents = pairs.selectExpr(f"* EXCEPT ({end}_square)", *(f"{end}_square.square_{v} AS parent_{v}" for v in "xy"))
-            quarters = squares(len(links), end).selectExpr("*", *(f"shiftright({end}_square.square_{v}, 1) AS parent_{v}" for v in "xy"))
+            parents = pairs.selectExpr(
+                f"* EXCEPT ({end}_square)", *(f"{end}_square.square_{v} AS parent_{v}" for v in "xy")
+            )
+            quarters = squares(len(links), end).selectExpr(
+                "*", *(f"shiftright({end}_square.square_{v}, 1) AS parent_{v}" for v in "xy")
+            )
             pairs = parents.join(quarters, [end, "parent_x", "parent_y"]).drop("parent_x", "parent_y")

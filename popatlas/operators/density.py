@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from popatlas.functions.geometry import edges
 from popatlas.functions.population import all_digits, population_number, rounded_density
-from popatlas.functions.projection import EUROPE_CENTRE, equal_area_steps
+from popatlas.functions.projection import EUROPE_CENTRE, EqualArea
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import points_in_polygons
 from popatlas.runtime import stage
@@ -33,6 +33,15 @@ DENSITY_COLUMNS = (
     "polygon_id", "osm_id", "name", "way_area", "population", "area_km2", "population_per_km2", "flags",
 )
 
+# What ``resolve_populations`` needs to know of a boundary, as aggregates over its polygons and their areas.
+BOUNDARY_FACTS = (
+    "max(name) AS name",
+    "max(admin_level) AS admin_level",
+    "max(population) AS own_tag",
+    "int(count(way_area)) AS n_polygons",
+    "greatest(double(sum(area_km2)), 0D) AS area_km2",
+)
+
 
 def admin_features(features: DataFrame, levels: Sequence[str] = DENSITY_LEVELS) -> DataFrame:
     """Keep the administrative polygons or lines of some levels, which compare as text."""
@@ -83,38 +92,38 @@ def with_matches(parts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def ring_areas(parts: DataFrame, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:
-    """Replace ``way`` by one row per ring with its area on the ground, ``ring_km2``, negative for holes.
+    """Return the ``area_km2`` on the ground of each ring, negative for holes, with its polygon's ids.
 
     The shoelace sum runs over edge rows, which Spark compiles and adds up before the shuffle; lambdas over
-    the arrays would be interpreted and several times slower.
+    the arrays would be interpreted and several times slower. The areas are decimals, so that their sums do
+    not depend on the order in which they arrive.
     """
-    columns = [column for column in parts.columns if column != "way"]
-    ring = [*columns, "ring_no"]
-    ends = parts.selectExpr(*columns, "posexplode(way) AS (ring_no, ring)").selectExpr(*ring, edges("ring"))
-    for a, b in zip(equal_area_steps("a", centre), equal_area_steps("b", centre)):
-        ends = ends.selectExpr("* EXCEPT (a, b)", f"{a} AS a", f"{b} AS b")
-    strip = "(a.x - b.x) * (a.y + b.y) / 2E6D"
-    enclosed = f"if(abs(sum({strip})) > 1E-14D * sum(abs({strip})), abs(sum({strip})), 0D)"
-    return ends.groupBy(ring).agg(F.expr(f"if(ring_no = 0, 1, -1) * {enclosed} AS ring_km2"))
+    ring, projection = ["osm_id", "polygon_id", "ring_no"], EqualArea(centre)
+    strip = "(a_east - b_east) * (a_north + b_north) / 2E6D AS strip"
+    strips = (
+        parts.selectExpr("osm_id", "polygon_id", "posexplode(way) AS (ring_no, ring)")
+        .selectExpr(*ring, edges("ring"))
+        .selectExpr("*", *projection.columns("a"), *projection.columns("b"), strip)
+    )
+    # The strips of a ring that doubles back on itself cancel, but for rounding.
+    enclosed = "if(abs(sum(strip)) > 1E-14D * sum(abs(strip)), abs(sum(strip)), 0D)"
+    return aggregate(strips, ring, f"CAST(if(ring_no = 0, 1, -1) * {enclosed} AS DECIMAL(28, 18)) AS area_km2")
 
 
-def summarise_boundaries(parts: DataFrame, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:
-    """Reduce polygons to one row per boundary, with its tags, counts, true area and Mercator area."""
-    return sum_rings(ring_areas(parts.drop("boundary", "place"), centre))
+def polygon_areas(parts: DataFrame) -> DataFrame:
+    """Return the ``area_km2`` on the ground of each ``polygon_id``, less its holes."""
+    return aggregate(ring_areas(parts), ["polygon_id"], "sum(area_km2) AS area_km2")
 
 
-def sum_rings(rings: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
-    """Add up measured rings per boundary; as decimals, so the area does not depend on their order."""
+def summarise_boundaries(parts: DataFrame, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:
+    """Reduce polygons to one row per boundary, with its tags, counts, true area and Mercator area."""
+    # Stacking the rings' areas under the polygons' tags saves a join; the aggregates skip the nulls.
     return aggregate(
-        rings,
-        keys,
-        "max(name) AS name",
-        "max(admin_level) AS admin_level",
-        "max(population) AS own_tag",
-        "int(count_if(ring_no = 0)) AS n_polygons",
+        parts.unionByName(ring_areas(parts, centre), allowMissingColumns=True),
+        ["osm_id"],
+        *BOUNDARY_FACTS,
         "int(count_if(ring_no > 0)) AS n_holes",
-        "greatest(double(sum(CAST(ring_km2 AS DECIMAL(28, 18)))), 0D) AS area_km2",
-        "sum(if(ring_no = 0, double(way_area), 0D)) / 1E6D AS mercator_km2",
+        "sum(way_area) / 1E6D AS mercator_km2",
     )
 
 
@@ -140,7 +149,7 @@ def resolve_populations(
         boundaries.selectExpr("*", f"{population_number('own_tag')} AS own_population")
         .join(offers, F.expr(f"{same_boundary} AND {accepted}"), "left")
         .selectExpr(
-            *boundaries.columns,
+            *keys, "name", "admin_level", "own_tag", "n_polygons", "area_km2",
             "if(area_km2 > 0, coalesce(own_population, offer), NULL) AS population",
             "if(n_polygons = 1, any_point, sole_point) AS point_id",
         )
@@ -201,9 +210,20 @@ def flag_extremes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extremes", extremes).withColumn("flags", F.expr(flags)).drop("extremes")
 
 
+def density_polygons(polygons: DataFrame, levels: Sequence[str] = DENSITY_LEVELS) -> DataFrame:
+    """Keep the columns that boundary polygons bring into the density table."""
+    return admin_features(polygons, levels).selectExpr("polygon_id", "osm_id", "name", "way_area", "way")
+
+
 def attach_polygons(populations: DataFrame, parts: DataFrame) -> DataFrame:
-    """Repeat each boundary's rows for its polygons, which bring their id, name, weight and geometry."""
-    return parts.select("polygon_id", "osm_id", "name", "way_area", "way").join(populations.drop("name"), "osm_id")
+    """Repeat each boundary's rows for its polygons."""
+    return parts.join(populations.drop("name"), "osm_id")
+
+
+def top_rows(density: DataFrame) -> DataFrame:
+    """Keep each polygon once, in its row of the highest population, which is drawn over the others."""
+    highest = stage(aggregate(density, ["osm_id"], "max(population) AS highest"))
+    return density.join(highest, "osm_id").where("population <=> highest").drop("highest")
 
 
 def density_rows(
@@ -215,5 +235,5 @@ def density_rows(
 ) -> DataFrame:
     """Build the density table: one row per polygon and population of its boundary, with geometry."""
     populations = stage(shown_on_map(boundary_populations(polygons, points, levels, place_kinds, centre)))
-    rows = attach_polygons(flag_extremes(populations), admin_features(polygons, levels))
+    rows = attach_polygons(flag_extremes(populations), density_polygons(polygons, levels))
     return rows.select(*DENSITY_COLUMNS, "way")

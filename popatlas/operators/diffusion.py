@@ -39,12 +39,16 @@ def harmonic_fill(values: DataFrame, links: DataFrame, patch_links: int = PATCH_
             "collect_list(if(value IS NULL, b, NULL)) AS others",
         )
     )
-    in_patches = stage(with_component(equations, "node", equations.selectExpr("node AS a", "explode(others) AS b"), "patch"))
+    in_patches = stage(
+        with_component(equations, "node", equations.selectExpr("node AS a", "explode(others) AS b"), "patch")
+    )
     patches = aggregate(in_patches, ["patch"], f"sum(degree) > {patch_links} AS large", "any(anchored) AS solvable")
     equations, n_large = stage_counted(lookup(in_patches, patches.where("solvable"), "patch"), "large")
 
     small = aggregate(
-        equations.where("NOT large"), ["patch"], "collect_list(struct(node, degree, anchored, known_sum, others)) AS nodes"
+        equations.where(
+            "NOT large"
+        ), ["patch"], "collect_list(struct(node, degree, anchored, known_sum, others)) AS nodes"
     )
     solved = map_batches(small, _solve_in_task, small.columns, "node bigint, hops int, value double")
     if n_large:
@@ -79,7 +83,9 @@ def _solve_by_joins(equations: DataFrame) -> DataFrame:
     )
     first_error = None
     while True:
-        received = aggregate(state.selectExpr("explode(others) AS node", "direction"), ["node"], "sum(direction) AS inflow")
+        received = aggregate(
+            state.selectExpr("explode(others) AS node", "direction"), ["node"], "sum(direction) AS inflow"
+        )
         state = stage(
             state.join(received, "node", "left").selectExpr("*", "degree * direction - coalesce(inflow, 0D) AS effect")
         )
@@ -102,10 +108,14 @@ def _solve_by_joins(equations: DataFrame) -> DataFrame:
 
 
 def _hops_by_joins(equations: DataFrame) -> DataFrame:
-    state, n_unreached = stage_counted(equations.selectExpr("node", "others", "if(anchored, 1, NULL) AS hops"), "hops IS NULL")
+    state, n_unreached = stage_counted(
+        equations.selectExpr("node", "others", "if(anchored, 1, NULL) AS hops"), "hops IS NULL"
+    )
     distance = 1
     while n_unreached:
-        frontier = state.where(f"hops = {distance}").selectExpr("explode(others) AS node", "hops + 1 AS reached").distinct()
+        frontier = state.where(f"hops = {distance}").selectExpr(
+            "explode(others) AS node", "hops + 1 AS reached"
+        ).distinct()
         state, n_unreached = stage_counted(
             state.join(frontier, "node", "left").selectExpr("node", "others", "coalesce(hops, reached) AS hops"),
             "hops IS NULL",

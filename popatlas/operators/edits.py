@@ -20,7 +20,9 @@ VERSION_BLOCK = 2**14
 
 def apply_edits(features: DataFrame, kind: str, winners: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
     """Apply each feature's one winning edit: a modification replaces all tags, a delete removes the feature."""
-    edits = winners.where(f"feature_kind = '{kind}'").selectExpr(*keys, f"struct(action, {', '.join(TAG_KEYS)}) AS edit")
+    edits = winners.where(f"feature_kind = '{kind}'").selectExpr(
+        *keys, f"struct(action, {', '.join(TAG_KEYS)}) AS edit"
+    )
     return (
         features.join(edits, list(keys), "left")
         .where("NOT edit.action <=> 'delete'")
@@ -39,14 +41,16 @@ def density_update(
     """
     moved_points = points.join(touched.where("feature_kind = 'point'"), "osm_id", "semi").select("way.*")
     polygons, points = apply_edits(polygons, "polygon", winners), apply_edits(points, "point", winners)
-    dependent = density.admin_features(polygons).where(f"{population_number()} IS NULL").selectExpr("osm_id", *polygon_box())
+    dependent = density.admin_features(polygons).where(f"{population_number()} IS NULL").selectExpr(
+        "osm_id", *polygon_box()
+    )
     affected = points_in_boxes(moved_points, dependent).select("osm_id")
     affected = stage(affected.union(touched.where("feature_kind = 'polygon'").select("osm_id")).distinct())
 
     parts = stage(density.admin_features(polygons).join(affected, "osm_id", "semi"))
     populations = stage(density.shown_on_map(density.boundary_populations(parts, points)))
     kept = stored.join(affected, "osm_id", "anti").selectExpr("*", "flags AS old_flags", "false AS fresh")
-    fresh = density.attach_polygons(populations, parts).selectExpr("*", "true AS fresh")
+    fresh = density.attach_polygons(populations, density.density_polygons(parts)).selectExpr("*", "true AS fresh")
     flagged = density.flag_extremes(kept.unionByName(fresh, allowMissingColumns=True))
     rows = stage(flagged.where("fresh OR NOT flags <=> old_flags").select(stored.columns))
 
@@ -71,7 +75,12 @@ def density_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         old.join(new, ["polygon_id", "number"], "full")
         .selectExpr("polygon_id", f"{change} AS change", "coalesce(new, old) AS latest")
         .where("change IS NOT NULL")
-        .select("polygon_id", "latest.population", "change", *(f"latest.{c}" for c in ("osm_id", "name", "population_per_km2", "flags")))
+        .select(
+            "polygon_id",
+            "latest.population",
+            "change",
+            *(f"latest.{c}" for c in ("osm_id", "name", "population_per_km2", "flags")),
+        )
     )
 
 
@@ -87,10 +96,14 @@ def population_runs(edits: DataFrame, version_block: int = VERSION_BLOCK) -> Dat
         f"if(action = 'delete', NULL, {population_number()}) AS population",
         "edited_at AS valid_from",
     ).distinct()
-    in_blocks = single.selectExpr("*", "1L AS n_edits", "timestamp(NULL) AS valid_to", f"floor(first_version / {version_block}) AS block")
+    in_blocks = single.selectExpr(
+        "*", "1L AS n_edits", "timestamp(NULL) AS valid_to", f"floor(first_version / {version_block}) AS block"
+    )
     runs = _merge_runs(in_blocks, [*FEATURE, "block"]).drop("block")
     at_rim = "run_no = 1 OR valid_to IS NULL"
-    return runs.where(f"NOT ({at_rim})").unionByName(_merge_runs(runs.where(at_rim).drop("run_no"), FEATURE)).drop("run_no")
+    return runs.where(f"NOT ({at_rim})").unionByName(
+        _merge_runs(runs.where(at_rim).drop("run_no"), FEATURE)
+    ).drop("run_no")
 
 
 def _merge_runs(runs: DataFrame, keys: list[str]) -> DataFrame:

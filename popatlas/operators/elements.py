@@ -1,11 +1,11 @@
 """Raw map elements: their tags, their references, and the three types in one table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from popatlas.operators.grouping import stacked
 from popatlas.runtime import stage
 from popatlas.schemas import ELEMENT_TABLES, TAG_KEYS
 
@@ -32,11 +32,10 @@ def member_ids(member_type: str) -> str:
 
 def stack_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
     """Put the three tables into one, told apart by ``element_type``."""
-    typed = (
+    return stacked(
         rows.selectExpr(f"'{element_type}' AS element_type", "*")
         for element_type, rows in zip(ELEMENT_TABLES, (nodes, ways, relations))
     )
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), typed)
 
 
 def readable_elements(elements: DataFrame, *extra: str) -> DataFrame:

@@ -32,4 +32,6 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         .selectExpr("*", f"{fault} AS fault")
         .selectExpr("* EXCEPT (drawn)", f"{polygons} AS polygons")
     )
-    return with_validity(parsed).selectExpr("* EXCEPT (fault, valid)", "coalesce(fault, if(valid, 'ok', 'invalid')) AS status")
+    return with_validity(parsed).selectExpr(
+        "* EXCEPT (fault, valid)", "coalesce(fault, if(valid, 'ok', 'invalid')) AS status"
+    )

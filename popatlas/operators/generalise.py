@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from popatlas.functions.geometry import interior_point
 from popatlas.functions.sql import all_but_first, all_but_last, let, without_repeats
-from popatlas.kernels.generalise import corner_pins, douglas_peucker, pole
+from popatlas.kernels.generalise import corner_pins, douglas_peucker, poles
 from popatlas.kernels.ragged import Rings, expand, lengths, nest, point_array, positions, with_columns
 from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate
@@ -27,7 +27,9 @@ def simplify_rings(polygons: DataFrame, tolerance_m: float = SIMPLIFY_TOLERANCE_
     """
     rings = polygons.selectExpr("polygon_id", "posexplode(way) AS (ring_no, ring)")
     triples = f"arrays_zip(path, concat(slice(path, 1, 1), {all_but_last('path')}), {all_but_first('path')})"
-    vertices = rings.selectExpr(*_RING, f"inline({let('path', without_repeats('ring'), triples)}) AS (v, before, after)")
+    vertices = rings.selectExpr(
+        *_RING, f"inline({let('path', without_repeats('ring'), triples)}) AS (v, before, after)"
+    )
     neighbours = "xxhash64(least(before, after), greatest(before, after))"
     junctions = aggregate(
         vertices,
@@ -45,7 +47,9 @@ def simplify_rings(polygons: DataFrame, tolerance_m: float = SIMPLIFY_TOLERANCE_
         points = positions(batch["ring"].flatten())
         ring, place = expand(np.zeros(batch.num_rows, int), lengths(batch["ring"]))
         kept = douglas_peucker(points, np.isin(points, positions(batch["pins"].flatten())), tolerance_m)
-        yield batch.drop_columns(["pins"]).append_column("kept", nest(np.bincount(ring[kept]), place[kept].astype(np.int32)))
+        yield batch.drop_columns(["pins"]).append_column(
+            "kept", nest(np.bincount(ring[kept]), place[kept].astype(np.int32))
+        )
 
     loose = _with_pins(rings, pins).where("size(pins) < 3")
     corners = map_batches(loose, more_pins, loose.columns, "x double, y double")
@@ -60,12 +64,10 @@ def with_poles(polygons: DataFrame, accuracy: float = POLE_ACCURACY) -> DataFram
 
     def work(batch):
         batch = batch.filter(batch["seed"].is_valid())
-        rings = Rings.from_arrow(batch["way"])
-        stops = np.cumsum(np.bincount(rings.shape, rings.sizes)).astype(int)
-        shapes = zip(np.split(rings.points, stops), np.split(rings.following(), stops), positions(batch["seed"]))
-        found = np.array([pole(a, b, seed, accuracy) for a, b, seed in shapes], complex).reshape(-1, 2)
-        columns = {"x": found[:, 0].real.copy(), "y": found[:, 0].imag.copy(), "clearance_m": found[:, 1].real.copy()}
-        yield with_columns(batch, np.arange(batch.num_rows), ["way", "seed"], **columns)
+        if batch.num_rows:
+            pole, clearance = poles(Rings.from_arrow(batch["way"]), positions(batch["seed"]), accuracy)
+            columns = {"x": pole.real.copy(), "y": pole.imag.copy(), "clearance_m": clearance}
+            yield with_columns(batch, np.arange(batch.num_rows), ["way", "seed"], **columns)
 
     seeded = spread(polygons).selectExpr("*", f"{interior_point()} AS seed")
     return map_batches(seeded, work, ["way", "seed"], "x double, y double, clearance_m double")

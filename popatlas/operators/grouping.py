@@ -1,6 +1,7 @@
 """Grouping and ordering that never gather a whole group, or the whole table, in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """Put tables one below the other; columns that a table lacks are null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep each key's first row in the SQL ``order``.
 

@@ -56,7 +56,9 @@ def containment(
 
 def municipality_parents(polygons: DataFrame, parent_levels: Sequence[str]) -> DataFrame:
     """Pair each municipality, ``osm_id``, with every ``parent_id`` of the given levels that holds all of it."""
-    return containment(polygons, [MUNICIPALITY], parent_levels).where("whole").selectExpr("child_id AS osm_id", "parent_id")
+    return containment(polygons, [MUNICIPALITY], parent_levels).where("whole").selectExpr(
+        "child_id AS osm_id", "parent_id"
+    )
 
 
 def common_borders(parts: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ CELL_SIZES = (512, 8192, 131072)
 CELLS_ACROSS = 3
 EDGES_PER_BAND = 8
 
-# Conditions on the pairs that ``boxes_meeting`` returns.
+# The second box of the pairs that ``boxes_meeting`` returns, and conditions on such a pair.
+OTHER_BOX = tuple(f"other_{side}" for side in BOX)
 BOXES_MEET = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
 BOXES_OVERLAP = BOXES_MEET.replace("<=", "<")
 HOLDS_OTHER_BOX = "xmin <= other_xmin AND other_xmax <= xmax AND ymin <= other_ymin AND other_ymax <= ymax"
@@ -57,7 +58,7 @@ def boxes_meeting(
     """
     left_grids = [[own, *(-size for size in sizes if size > own)] for own in sizes]
     right_grids = [[-own] * (own > sizes[0]) + [size for size in sizes if size >= own] for own in sizes]
-    others = _in_cells(right, sizes, right_grids).withColumnsRenamed({side: f"other_{side}" for side in BOX})
+    others = _in_cells(right, sizes, right_grids).withColumnsRenamed(dict(zip(BOX, OTHER_BOX)))
     return (
         _in_cells(left, sizes, left_grids)
         .join(others, [*on, "grid", "grid_x", "grid_y"])

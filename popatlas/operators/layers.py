@@ -10,7 +10,7 @@ from popatlas.operators.clipping import as_pieces
 from popatlas.operators.density import COUNTRY, admin_features, country_polygons
 from popatlas.operators.grouping import aggregate, with_draw_rank
 from popatlas.operators.overlay import combine
-from popatlas.runtime import small_table, spread
+from popatlas.runtime import checkpoint, small_table, spread
 
 # The mask covers longitude and latitude up to these limits.
 MASK_LONGITUDE, MASK_LATITUDE = 180, 80
@@ -55,7 +55,9 @@ def outlines(density: DataFrame) -> DataFrame:
 
 
 def borders(lines: DataFrame) -> DataFrame:
-    return national_lines(lines).selectExpr("line_id", "osm_id", f"'{style.BORDER_STROKE}' AS stroke", "way", *line_box())
+    return national_lines(lines).selectExpr(
+        "line_id", "osm_id", f"'{style.BORDER_STROKE}' AS stroke", "way", *line_box()
+    )
 
 
 def mask(polygons: DataFrame, country: str) -> DataFrame:
@@ -71,27 +73,36 @@ def mask(polygons: DataFrame, country: str) -> DataFrame:
     return outside.selectExpr(f"'{style.BACKGROUND}' AS fill", "way", *polygon_box())
 
 
-def extreme_labels(density: DataFrame) -> DataFrame:
-    return label_points(with_draw_rank(flagged_rows(density)), style.DENSITY_UNIT).selectExpr(
-        "polygon_id", "population", "flags", "label", "true AS marker", "way.*", "draw_rank", "way", *point_box()
-    )
+def label_points(polygons: DataFrame) -> DataFrame:
+    """Replace each polygon ``way`` by a point inside it, null if it has no area."""
+    return spread(polygons).selectExpr("* EXCEPT (way)", f"{interior_point()} AS way")
+
 
+def boxes(polygons: DataFrame) -> DataFrame:
+    """Replace each polygon ``way`` by its box."""
+    return polygons.selectExpr("* EXCEPT (way)", *polygon_box())
 
-def labels(density: DataFrame) -> DataFrame:
-    return label_points(with_draw_rank(density)).selectExpr(
-        "polygon_id", "population", "label", "way.*", "draw_rank", "way", *point_box()
+
+def extreme_labels(density: DataFrame) -> DataFrame:
+    label = f"{style.label_text(style.DENSITY_UNIT)} AS label"
+    return with_draw_rank(checkpoint(label_points(flagged_rows(density)))).selectExpr(
+        "polygon_id", "population", "flags", label, "true AS marker", "way.*", "draw_rank", "way", *point_box()
     )
 
 
-def label_points(density: DataFrame, unit: str = "") -> DataFrame:
-    """Add each row's ``label`` and replace its polygon by a point inside, null if it has no area."""
-    return spread(density).selectExpr("* EXCEPT (way)", f"{style.label_text(unit)} AS label", f"{interior_point()} AS way")
+def labels(located: DataFrame) -> DataFrame:
+    """Make the label layer from density rows whose polygons ``label_points`` has replaced."""
+    return with_draw_rank(located).selectExpr(
+        "polygon_id", "population", f"{style.label_text()} AS label", "way.*", "draw_rank", "way", *point_box()
+    )
 
 
 def legend(density: DataFrame) -> DataFrame:
     """Return every class of the map, empty ones too, with its number of rows and of boundaries."""
     columns = "class_id int, fill string, lo double, hi double, caption string"
     classes = small_table(density.sparkSession, style.legend_entries(), columns)
-    usage = aggregate(density, [f"{style.density_fill()} AS fill"], "count(*) AS n_rows", "count(DISTINCT osm_id) AS n_boundaries")
+    usage = aggregate(
+        density, [f"{style.density_fill()} AS fill"], "count(*) AS n_rows", "count(DISTINCT osm_id) AS n_boundaries"
+    )
     counts = ["n_rows", "n_boundaries"]
     return classes.join(usage, "fill", "left").fillna(0, counts).select(*classes.columns, *counts)

@@ -1,13 +1,13 @@
 """Cross-validated models, and optimal one-dimensional classes."""
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from popatlas.functions.sql import total
-from popatlas.operators.grouping import aggregate, cumulative
+from popatlas.operators.grouping import aggregate, cumulative, stacked
 from popatlas.runtime import in_parallel, stage
 
 FOLDS = 5
@@ -40,8 +40,7 @@ def fit_folds(estimator: Estimator, rows: DataFrame) -> dict[int | None, Model |
 def predict_held_out(models: dict[int | None, Model | None], rows: DataFrame) -> DataFrame:
     """Score each fold with the model that has not seen it, and the unlabelled rows with the full model."""
     parts = ((model, rows.where(rows["fold"].eqNullSafe(fold))) for fold, model in models.items())
-    scored = (model.transform(part) if model else part for model, part in parts)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scored)
+    return stacked(model.transform(part) if model else part for model, part in parts)
 
 
 def classify_held_out(rows: DataFrame, feature: str, label: str) -> DataFrame:
@@ -63,7 +62,9 @@ def classify_held_out(rows: DataFrame, feature: str, label: str) -> DataFrame:
     return (
         rows.selectExpr("*", f"coalesce(fold, {FOLDS}) AS model")
         .join(models, "model", "left")
-        .selectExpr("*", f"sort_array(transform(classes, c -> struct({score} AS score, c.label AS label)), false) AS ranked")
+        .selectExpr(
+            "*", f"sort_array(transform(classes, c -> struct({score} AS score, c.label AS label)), false) AS ranked"
+        )
         .selectExpr(
             *rows.columns,
             "get(ranked, 0).label AS predicted",

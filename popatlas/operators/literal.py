@@ -31,7 +31,9 @@ def tagged_multi_parts(parts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def matched_multi_parts(parts: DataFrame, areas: DataFrame, places: DataFrame) -> DataFrame:
     """The polygons of the other multi-polygon boundaries, once per matched place and at least once."""
-    return with_matches(multi_part(parts, areas).where(f"NOT {all_digits()}"), places).select(*_POLYGON, "point_population")
+    return with_matches(
+        multi_part(parts, areas).where(f"NOT {all_digits()}"), places
+    ).select(*_POLYGON, "point_population")
 
 
 def unique_values(matched: DataFrame) -> DataFrame:
@@ -42,9 +44,8 @@ def unique_values(matched: DataFrame) -> DataFrame:
 
 def multi_tag_branch(tagged: DataFrame, areas: DataFrame) -> DataFrame:
     """Each polygon comes as often as its boundary has polygons."""
-    return tagged.join(areas, "osm_id").selectExpr(
-        *_POLYGON, "area_km2", "explode(array_repeat(population, n_polygons)) AS chosen"
-    )
+    repeated = tagged.join(areas, "osm_id").selectExpr("*", "explode(sequence(1, n_polygons))")
+    return repeated.selectExpr(*_POLYGON, "area_km2", "population AS chosen")
 
 
 def multi_place_branch(matched: DataFrame, values: DataFrame, areas: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def repair_outlines(members: DataFrame, max_gap_share: float = MAX_GAP_SHARE) ->
         "sort_array(collect_list(struct(way_id, first_node, last_node, way[0] AS head, element_at(way, -1) AS tail))) AS ends",
     )
     planned = map_batches(
-        ends, _plan_batch, ["ends"], f"spurs array<bigint>, bridges array<struct<first_node:bigint,last_node:bigint,way:{LINE}>>"
+        ends, _plan_batch, [
+            "ends"
+        ], f"spurs array<bigint>, bridges array<struct<first_node:bigint,last_node:bigint,way:{LINE}>>"
     )
     gap_m = f"aggregate(bridges, 0D, (length, bridge) -> length + {line_length('bridge.way')}) AS gap_m"
     plans = stage(planned.selectExpr("*", gap_m))
@@ -67,12 +69,20 @@ def repair_outlines(members: DataFrame, max_gap_share: float = MAX_GAP_SHARE) ->
     kept = (
         ways.join(accepted, "relation_id", "semi")
         .join(spurs, ["relation_id", "way_id"], "anti")
-        .selectExpr("relation_id", "way_id", "first_node", "last_node", "concat(slice(way, 1, 1), way, slice(way, -1, 1)) AS way")
+        .selectExpr(
+            "relation_id",
+            "way_id",
+            "first_node",
+            "last_node",
+            "concat(slice(way, 1, 1), way, slice(way, -1, 1)) AS way",
+        )
     )
     bridges = accepted.selectExpr("relation_id", "posexplode(bridges)").selectExpr("relation_id", "-1L - pos", "col.*")
     rings = stitch_rings(stage(kept.union(bridges)), "relation_id", "way_id").where("size(ring) >= 4")
     return Repairs(
-        plans.selectExpr("relation_id", "n_nodes_skipped", "size(spurs) AS n_spurs", "size(bridges) AS n_gaps", "gap_m"),
+        plans.selectExpr(
+            "relation_id", "n_nodes_skipped", "size(spurs) AS n_spurs", "size(bridges) AS n_gaps", "gap_m"
+        ),
         combine(rings.selectExpr("relation_id", "array(ring) AS rings"), ["relation_id"], rule=in_odd_number),
     )
 

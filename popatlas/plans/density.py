@@ -52,7 +52,8 @@ def boundary_areas(spark: SparkSession, source: str) -> DataFrame:
     """Measure each boundary's area on the ground, and the factor by which Mercator overstates it."""
     parts = density.admin_features(read_table(spark, source, "map_polygons"))
     return density.summarise_boundaries(parts).selectExpr(
-        "* EXCEPT (own_tag)", "try_divide(mercator_km2, area_km2) AS inflation"
+        "osm_id", "name", "admin_level", "n_polygons", "n_holes", "area_km2", "mercator_km2",
+        "try_divide(mercator_km2, area_km2) AS inflation",
     )
 
 

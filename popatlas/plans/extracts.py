@@ -26,8 +26,12 @@ SKETCH_BITS = 14
 def dangling_references(spark: SparkSession, source: str) -> DataFrame:
     """Find every reference from a way or relation to an element that the extract lacks."""
     nodes, ways, relations = read_elements(spark, source)
-    from_ways = newest(ways).selectExpr("'way' AS from_type", "id AS from_id", "posexplode(refs) AS (pos, to_id)", "'node' AS to_type")
-    from_relations = newest(relations).selectExpr("id", "posexplode(members)").selectExpr("'relation'", "id", "pos", "col.ref", "col.type")
+    from_ways = newest(ways).selectExpr(
+        "'way' AS from_type", "id AS from_id", "posexplode(refs) AS (pos, to_id)", "'node' AS to_type"
+    )
+    from_relations = newest(relations).selectExpr("id", "posexplode(members)").selectExpr(
+        "'relation'", "id", "pos", "col.ref", "col.type"
+    )
     present = stack_elements(nodes, ways, relations).selectExpr("element_type AS to_type", "id AS to_id").distinct()
     return aggregate(
         lookup(from_ways.union(from_relations), present, ["to_type", "to_id"], "anti"),
@@ -72,7 +76,9 @@ def clip_extract(
     relations = stage(relations.join(reaching, "id", "semi"))
 
     way_ids = relations.where(IS_AREA_RELATION).selectExpr(f"explode({member_ids('way')})")
-    nodes, ways = with_needed_elements(nodes, with_flag(ways, direct_ways.select("ref"), "direct"), way_ids, None, "direct")
+    nodes, ways = with_needed_elements(
+        nodes, with_flag(ways, direct_ways.select("ref"), "direct"), way_ids, None, "direct"
+    )
     stored = _write_extract(Store(spark, output), [nodes, ways, relations], "direct")
     return stack_elements(
         stored.where("element_type = 'node'").selectExpr("id", "version", in_region),
@@ -92,7 +98,9 @@ def boundary_contributors(spark: SparkSession, source: str) -> DataFrame:
     )
     mappers = aggregate(nodes, ["id"], "max_by(user_id, version) AS user_id")
     border_nodes = lookup(border_ways.selectExpr("boundary_id", "explode(array_distinct(refs)) AS id"), mappers, "id")
-    uses = stack_elements(*(rows.select("boundary_id", "id", "user_id") for rows in (border_nodes, border_ways, boundaries)))
+    uses = stack_elements(
+        *(rows.select("boundary_id", "id", "user_id") for rows in (border_nodes, border_ways, boundaries))
+    )
     credits = uses.selectExpr("user_id", "stack(2, element_type, id, 'boundary', boundary_id) AS (kind, id)").distinct()
     return aggregate(
         credits,
@@ -129,7 +137,9 @@ def node_coverage_by_tile(spark: SparkSession, source: str, *, zooms: Sequence[i
     """
     finest = str(checked_zooms(zooms)[-1])
     columns = ("lon", "lat", "edited_at", "user_id")
-    nodes = aggregate(read_table(spark, source, "osm_nodes"), ["id"], *(f"max_by({c}, version) AS {c}" for c in columns))
+    nodes = aggregate(
+        read_table(spark, source, "osm_nodes"), ["id"], *(f"max_by({c}, version) AS {c}" for c in columns)
+    )
     tiles = aggregate(
         nodes.where(on_map()),
         [f"{tile_x(mercator_x(), finest)} AS fine_x", f"{tile_y(mercator_y(), finest)} AS fine_y"],

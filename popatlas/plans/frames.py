@@ -9,7 +9,7 @@ from popatlas.operators.density import DEFAULT_COUNTRY, MUNICIPALITY
 from popatlas.operators.frames import parse_frames
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import lookup
-from popatlas.runtime import checkpoint, stage
+from popatlas.runtime import checkpoint, in_parallel, stage
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
@@ -45,19 +45,27 @@ def frame_masks(
 def frame_population(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many people live in each frame, assuming that they spread evenly over their municipality."""
     polygons, points = read_features(spark, source)
-    frames = checkpoint(_sound(parse_frames(read_table(spark, source, "map_frames"))))
-    known = stage(density.known_boundaries(polygons, points, [MUNICIPALITY]).selectExpr("osm_id", "population / area_km2 AS per_km2"))
-    parts = density.admin_features(polygons, [MUNICIPALITY]).join(known, "osm_id")
+    parts = density.admin_features(polygons, [MUNICIPALITY])
 
-    rings = density.ring_areas(parts.selectExpr("polygon_id", "osm_id", "per_km2", f"{polygon_area()} AS own_m2", "way"))
-    rates = aggregate(rings, ["polygon_id", "osm_id"], "sum(try_divide(ring_km2 * per_km2, own_m2)) AS per_m2")
-    pairs = overlay.piece_pairs(
-        overlay.small_pieces(parts.select("polygon_id", "way")),
-        overlay.small_pieces(frames.selectExpr("frame_id", "explode(polygons) AS way")),
-    )
-    overlaps = aggregate(overlay.piece_overlaps(pairs), ["frame_id", "polygon_id"], "sum(area_m2) AS overlap_m2")
+    def people_per_mercator_m2() -> DataFrame:
+        known = density.known_boundaries(polygons, points, [MUNICIPALITY])
+        sizes = parts.selectExpr("polygon_id", "osm_id", f"{polygon_area()} AS own_m2")
+        sizes = sizes.join(density.polygon_areas(parts), "polygon_id")
+        rates = lookup(sizes, known.selectExpr("osm_id", "population / area_km2 AS per_km2"), "osm_id")
+        return stage(rates.selectExpr("polygon_id", "osm_id", "try_divide(per_km2 * area_km2, own_m2) AS per_m2"))
+
+    def frames_and_overlaps() -> tuple[DataFrame, DataFrame]:
+        frames = checkpoint(_sound(parse_frames(read_table(spark, source, "map_frames"))))
+        pairs = overlay.piece_pairs(
+            overlay.small_pieces(parts.select("polygon_id", "way")),
+            overlay.small_pieces(frames.selectExpr("frame_id", "explode(polygons) AS way")),
+        )
+        overlaps = aggregate(overlay.piece_overlaps(pairs), ["frame_id", "polygon_id"], "sum(area_m2) AS overlap_m2")
+        return frames, stage(overlaps.where(f"overlap_m2 > {double(overlay.SLIVER_M2)}"))
+
+    rates, (frames, overlaps) = in_parallel(spark, people_per_mercator_m2, frames_and_overlaps)
     estimates = aggregate(
-        lookup(overlaps.where(f"overlap_m2 > {double(overlay.SLIVER_M2)}"), rates, "polygon_id"),
+        overlaps.join(rates, "polygon_id"),
         ["frame_id"],
         "int(count(DISTINCT osm_id)) AS n_municipalities",
         "sum(overlap_m2 * per_m2) AS population",

@@ -12,7 +12,6 @@ from popatlas.operators.edits import FEATURE, apply_edits, population_runs
 from popatlas.operators.grouping import aggregate, newest
 from popatlas.operators.joins import points_in_polygons
 from popatlas.runtime import stage
-from popatlas.schemas import TAG_KEYS
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
@@ -37,13 +36,13 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
     edits = read_table(spark, source, "tag_edits").selectExpr("*", each_date).where(f"{utc_date('edited_at')} < as_of")
     winners = stage(newest(edits, ["as_of", *FEATURE]))
 
-    tagged = polygons.select("polygon_id", "osm_id", *TAG_KEYS).selectExpr("*", each_date)
+    tagged = polygons.selectExpr("* EXCEPT (way)", each_date)
     parts = stage(density.admin_features(apply_edits(tagged, "polygon", winners, _STATE)))
     places = stage(density.populated_places(apply_edits(points.selectExpr("*", each_date), "point", winners, _STATE)))
 
-    shapes = polygons.select("polygon_id", "way_area", "way")
-    rings = density.ring_areas(shapes.join(parts, "polygon_id", "semi"))
-    boundaries = density.sum_rings(parts.join(rings, "polygon_id"), _STATE)
+    shapes = polygons.select("polygon_id", "way")
+    areas = density.polygon_areas(polygons.join(parts, "polygon_id", "semi"))
+    boundaries = aggregate(parts.join(areas, "polygon_id"), _STATE, *density.BOUNDARY_FACTS)
 
     seeking = parts.where(f"{population_number()} IS NULL")
     inside = points_in_polygons(

@@ -75,7 +75,7 @@ def import_points(spark: SparkSession, source: str, output: str | None = None) -
 def assemble_ways(spark: SparkSession, source: str) -> DataFrame:
     """Resolve the node ids of every way to a line, and tell which ways cannot be built."""
     ways, nodes = newest(read_table(spark, source, "osm_ways")), read_table(spark, source, "osm_nodes")
-    return assembly.trace_ways(ways, nodes, assembly.LONLAT).selectExpr(
+    return assembly.trace_ways(ways, nodes, assembly.DEGREES).selectExpr(
         "way_id", "status", "n_vertices", "n_missing", "closed",
         "if(status = 'ok', way.x, NULL) AS lons",
         "if(status = 'ok', way.y, NULL) AS lats",

@@ -41,7 +41,7 @@ def publish_map_layers(
             "layer_borders": layers.borders(read_table(spark, source, "map_lines")),
             "layer_mask": mask,
             "layer_extreme_labels": layers.extreme_labels(density),
-            "layer_labels": layers.labels(density),
+            "layer_labels": layers.labels(layers.label_points(density)),
             "legend": layers.legend(density),
         }
     )
@@ -60,7 +60,9 @@ def layer_choropleth(spark: SparkSession, source: str) -> DataFrame:
 
 def layer_outlines(spark: SparkSession, source: str) -> DataFrame:
     """Make the white outlines, ring by ring, that close zooms draw around polygons with a density."""
-    rings = layers.outlines(read_density(spark, source)).selectExpr("* EXCEPT (way)", "posexplode(way) AS (ring_no, ring)")
+    rings = layers.outlines(read_density(spark, source)).selectExpr(
+        "* EXCEPT (way)", "posexplode(way) AS (ring_no, ring)"
+    )
     return rings.selectExpr(
         "polygon_id", "population", "ring_no", "size(ring) AS n_vertices", f"{line_length('ring')} AS length_m",
         "stroke", "draw_rank",
@@ -102,12 +104,12 @@ def layer_extreme_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def layer_labels(spark: SparkSession, source: str) -> DataFrame:
     """Place a label with name and density inside every polygon of the density table."""
-    return layers.labels(read_density(spark, source)).drop("way", *BOX)
+    return layers.labels(read_density(spark, source, layers.label_points)).drop("way", *BOX)
 
 
 def declutter_labels(spark: SparkSession, source: str, *, zoom: int = DECLUTTER_ZOOM) -> DataFrame:
     """Choose once, for the whole map, which labels are shown, so that none collide and all tiles agree."""
-    labels = with_shown(label_boxes(read_density(spark, source), zoom))
+    labels = with_shown(label_boxes(read_density(spark, source, layers.label_points), zoom))
     return labels.select("polygon_id", "population", "label", "x", "y", "shown")
 
 

@@ -29,7 +29,9 @@ def learn_population(spark: SparkSession, source: str, output: str | None = None
     median error in ln(1 + population), beside that of simply assuming the median density.
     """
     store = Store(spark, output)
-    rows = stage(with_folds(stage(_municipality_features(*read_features(spark, source))), "osm_id", "label IS NOT NULL"))
+    rows = stage(
+        with_folds(stage(_municipality_features(*read_features(spark, source))), "osm_id", "label IS NOT NULL")
+    )
     models = fit_folds(LinearRegression(regParam=1e-4, solver="normal"), rows)
     if models[None]:
         path = store.new_artifact("population_model")
@@ -38,7 +40,9 @@ def learn_population(spark: SparkSession, source: str, output: str | None = None
     else:
         scored = rows.selectExpr("*", "double(NULL) AS prediction")
     estimate = "expm1(least(greatest(prediction, 0D), ln(2147483648))) AS predicted"
-    estimates = store.replace("population_estimates", scored.selectExpr("osm_id", "population", "fold", estimate, "area_km2"))
+    estimates = store.replace(
+        "population_estimates", scored.selectExpr("osm_id", "population", "fold", estimate, "area_km2")
+    )
 
     held_out = estimates.where("fold IS NOT NULL")
     typical = held_out.selectExpr("percentile_approx(population / area_km2, 0.5)").scalar()
@@ -58,11 +62,16 @@ def learn_place_kind(spark: SparkSession, source: str, output: str | None = None
     kinds are predicted by a model that has not seen their ``fold``; ``place_kind_confusion`` counts the outcomes.
     """
     store = Store(spark, output)
-    sizes = read_table(spark, source, "map_points").selectExpr("osm_id", "place", f"log1p({population_number()}) AS size")
+    sizes = read_table(spark, source, "map_points").selectExpr(
+        "osm_id", "place", f"log1p({population_number()}) AS size"
+    )
     rows = stage(with_folds(sizes.where("size IS NOT NULL"), "osm_id", f"place IN {SETTLEMENT_KINDS}"))
     scored = classify_held_out(rows, "size", "place").select("osm_id", "place", "fold", "predicted", "confidence")
     kinds = store.replace("place_kinds", scored)
-    store.replace("place_kind_confusion", aggregate(kinds.where("fold IS NOT NULL"), ["place", "predicted"], "count(*) AS n_points"))
+    store.replace(
+        "place_kind_confusion",
+        aggregate(kinds.where("fold IS NOT NULL"), ["place", "predicted"], "count(*) AS n_points"),
+    )
     return kinds
 
 
@@ -74,10 +83,16 @@ def learn_density_breaks(
     Writes ``density_classes`` and returns the class of each boundary that has exactly one population.
     """
     known = stage(density.known_boundaries(*read_features(spark, source)).select("osm_id", "population_per_km2"))
-    classes = [(class_id, *bounds) for class_id, bounds in enumerate(natural_breaks(known, "population_per_km2", n_classes))]
-    table = Store(spark, output).replace("density_classes", small_table(spark, classes, "class_id int, class_lo double, class_hi double"))
+    classes = [
+        (class_id, *bounds) for class_id, bounds in enumerate(natural_breaks(known, "population_per_km2", n_classes))
+    ]
+    table = Store(spark, output).replace(
+        "density_classes", small_table(spark, classes, "class_id int, class_lo double, class_hi double")
+    )
     class_id = " + ".join(["0", *(f"int(population_per_km2 >= {double(lo)})" for _, lo, _ in classes[1:])])
-    return known.selectExpr("*", f"{class_id} AS class_id").join(table, "class_id").select(*known.columns, *table.columns)
+    return known.selectExpr("*", f"{class_id} AS class_id").join(table, "class_id").select(
+        *known.columns, *table.columns
+    )
 
 
 def _municipality_features(polygons: DataFrame, points: DataFrame) -> DataFrame:
@@ -93,6 +108,8 @@ def _municipality_features(polygons: DataFrame, points: DataFrame) -> DataFrame:
         .where("area_km2 > 0")
         .join(counts, "osm_id", "left")
         .fillna(0, list(kinds))
-        .selectExpr("osm_id", "population", "area_km2", "log1p(population) AS label", f"array({', '.join(terms)}) AS features")
+        .selectExpr(
+            "osm_id", "population", "area_km2", "log1p(population) AS label", f"array({', '.join(terms)}) AS features"
+        )
         .withColumn("features", array_to_vector("features"))
     )

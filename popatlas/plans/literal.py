@@ -24,7 +24,9 @@ def density_table_literal(spark: SparkSession, source: str, output: str | None =
     polygons, points = read_features(spark, source)
     parts, places = density.admin_features(polygons), density.numbered_places(points)
 
-    areas = store.replace("boundary_areas", density.summarise_boundaries(parts).select("osm_id", "n_polygons", "area_km2"))
+    areas = store.replace(
+        "boundary_areas", density.summarise_boundaries(parts).select("osm_id", "n_polygons", "area_km2")
+    )
     tagged, matched, single = in_parallel(
         spark,
         lambda: store.replace("multi_polygon_tags", literal.tagged_multi_parts(parts, areas)),
@@ -38,7 +40,9 @@ def density_table_literal(spark: SparkSession, source: str, output: str | None =
         "multi_place": literal.multi_place_branch(matched, values, areas),
         "single": single,
     }
-    failing = store.replace("rejected_boundaries", literal.failing_boundaries(reduce(DataFrame.union, branches.values())))
+    failing = store.replace(
+        "rejected_boundaries", literal.failing_boundaries(reduce(DataFrame.union, branches.values()))
+    )
     for number, (part, rows) in enumerate(branches.items()):
         result = store.append(RESULT, literal.with_densities(rows, failing), part, first=number == 0)
     settled = result.select("osm_id").union(failing.select("osm_id"))

@@ -173,7 +173,9 @@ def density_outliers(spark: SparkSession, source: str, *, factor: float = 10, mi
     return (
         known.join(surroundings, "osm_id")
         .where(f"n_neighbours >= {min_neighbours} AND greatest({own}, {around}) >= {double(factor)} * least({own}, {around})")
-        .selectExpr("osm_id", "name", "population_per_km2", "n_neighbours", "neighbour_median", f"{own} / {around} AS ratio")
+        .selectExpr(
+            "osm_id", "name", "population_per_km2", "n_neighbours", "neighbour_median", f"{own} / {around} AS ratio"
+        )
     )
 
 

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.functions.population import population_number
-from popatlas.functions.projection import equal_area_polygon
 from popatlas.functions.sql import double
 from popatlas.operators import density
 from popatlas.operators.clipping import cut_to_cells
@@ -20,7 +19,8 @@ from popatlas.operators.grouping import aggregate, cumulative
 from popatlas.operators.hierarchy import municipality_links, municipality_parents
 from popatlas.operators.joins import lookup
 from popatlas.operators.overlay import SLIVER_M2
-from popatlas.runtime import in_parallel, spread, stage
+from popatlas.operators.reprojection import to_equal_area
+from popatlas.runtime import in_parallel, stage
 from popatlas.sources.tables import read_features, read_table
 
 PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
@@ -101,8 +101,10 @@ def density_quantiles(spark: SparkSession, source: str, *, percentiles: Sequence
 def population_grid(spark: SparkSession, source: str, *, cell_m: float = 1000) -> DataFrame:
     """Spread known populations evenly over the European equal-area grid, so densities compare everywhere."""
     polygons, points = read_features(spark, source)
-    shapes = spread(density.admin_features(polygons, [MUNICIPALITY])).selectExpr("osm_id", f"{equal_area_polygon()} AS way")
-    overlaps = aggregate(cut_to_cells(shapes, double(cell_m)), ["osm_id", "cell_x", "cell_y"], "sum(piece_m2) AS overlap_m2")
+    shapes = to_equal_area(density.admin_features(polygons, [MUNICIPALITY]).select("osm_id", "way"))
+    overlaps = aggregate(
+        cut_to_cells(shapes, double(cell_m)), ["osm_id", "cell_x", "cell_y"], "sum(piece_m2) AS overlap_m2"
+    )
     known = density.known_boundaries(polygons, points, [MUNICIPALITY])
     return aggregate(
         lookup(overlaps.where(f"overlap_m2 > {double(SLIVER_M2)}"), known, "osm_id"),
@@ -118,7 +120,9 @@ def urban_clusters(spark: SparkSession, source: str, *, min_density: float = 320
     polygons, points = read_features(spark, source)
     known = density.known_boundaries(polygons, points, [MUNICIPALITY])
     dense = stage(known.where(f"population_per_km2 >= {double(min_density)}"))
-    members = stage(with_component(dense, "osm_id", municipality_links(polygons.join(dense, "osm_id", "semi")), "cluster_id"))
+    members = stage(
+        with_component(dense, "osm_id", municipality_links(polygons.join(dense, "osm_id", "semi")), "cluster_id")
+    )
     clusters = aggregate(
         members,
         ["cluster_id"],
@@ -145,10 +149,14 @@ def fill_density_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
     known_range = values.selectExpr("struct(min(value) AS lo, max(value) AS hi)").scalar()
     within_range = "if(value IS NULL, NULL, least(greatest(value, known.lo), known.hi)) AS log_density"
-    return harmonic_fill(values, links).withColumn("known", known_range).selectExpr("node AS osm_id", "hops", within_range)
+    return harmonic_fill(values, links).withColumn("known", known_range).selectExpr(
+        "node AS osm_id", "hops", within_range
+    )
 
 
-def settlement_clusters(spark: SparkSession, source: str, *, reach_m: float = 200, min_neighbours: int = 4) -> DataFrame:
+def settlement_clusters(
+    spark: SparkSession, source: str, *, reach_m: float = 200, min_neighbours: int = 4
+) -> DataFrame:
     """Outline settlements as crowds of mapped points, to show where inside the boundaries people live."""
     return cluster_points(read_table(spark, source, "map_points").select("osm_id", "way.*"), reach_m, min_neighbours)
 

@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.functions.geometry import BOX, line_box, line_length, point_box, polygon_box, ring_area
-from popatlas.functions.projection import EUROPE_CENTRE, to_equal_area, to_lonlat
+from popatlas.functions.projection import EUROPE_CENTRE, latitude, longitude
 from popatlas.functions.sql import double
 from popatlas.operators.density import ALL_LEVELS, admin_features
 from popatlas.operators.generalise import SIMPLIFY_TOLERANCE_M, simplify_rings, with_poles
 from popatlas.operators.graph import with_component
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.layers import national_lines
+from popatlas.operators.reprojection import to_equal_area
 from popatlas.runtime import spread, stage
 from popatlas.schemas import TABLES
 from popatlas.sources.store import Store
@@ -62,15 +63,16 @@ def features_in_window(store: Store, window: Sequence[float]) -> DataFrame:
 
 def reproject_lonlat(spark: SparkSession, source: str) -> DataFrame:
     """Convert every ring of every polygon to longitude and latitude, for use in other tools."""
-    return _moved_rings(read_table(spark, source, "map_polygons"), to_lonlat("ring")).selectExpr(
-        "* EXCEPT (moved)", "moved.x AS lons", "moved.y AS lats"
+    return _rings(spread(read_table(spark, source, "map_polygons"))).selectExpr(
+        "* EXCEPT (ring)", f"transform(ring.x, x -> {longitude()}) AS lons", f"transform(ring.y, y -> {latitude()}) AS lats"
     )
 
 
 def reproject_equal_area(spark: SparkSession, source: str, *, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:
     """Convert every ring to the equal-area projection around ``centre`` (longitude, latitude) and measure it."""
-    return _moved_rings(read_table(spark, source, "map_polygons"), to_equal_area("ring", centre)).selectExpr(
-        "* EXCEPT (moved)", "moved.x AS eastings", "moved.y AS northings", f"{ring_area('moved')} / 1E6D AS ring_km2"
+    polygons = read_table(spark, source, "map_polygons").select("polygon_id", "osm_id", "way")
+    return _rings(to_equal_area(spread(polygons), centre)).selectExpr(
+        "* EXCEPT (ring)", "ring.x AS eastings", "ring.y AS northings", f"{ring_area('ring')} / 1E6D AS ring_km2"
     )
 
 
@@ -115,6 +117,6 @@ def merge_border_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _moved_rings(polygons: DataFrame, projection: str) -> DataFrame:
-    rings = spread(polygons).selectExpr("polygon_id", "osm_id", "posexplode(way) AS (ring_no, ring)")
-    return rings.selectExpr("polygon_id", "ring_no", "osm_id", f"{projection} AS moved")
+def _rings(polygons: DataFrame) -> DataFrame:
+    rings = polygons.selectExpr("polygon_id", "osm_id", "posexplode(way) AS (ring_no, ring)")
+    return rings.select("polygon_id", "ring_no", "osm_id", "ring")

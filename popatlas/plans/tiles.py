@@ -14,10 +14,9 @@ from popatlas.operators import layers, windows
 from popatlas.operators.clipping import cut_to_cells
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import HOLDS_OTHER_BOX, lookup
-from popatlas.operators.maps import top_rows
 from popatlas.operators.overlay import SLIVER_M2
 from popatlas.runtime import spread, stage
-from popatlas.sources.density import read_density
+from popatlas.sources.density import read_density, read_top_rows
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
 
@@ -30,7 +29,9 @@ def build_tile_index(
     The index has one folder per zoom; a run replaces only the ``zooms`` given and returns the whole index.
     """
     zooms = checked_zooms(zooms)
-    polygons = _polygon_boxes(read_density(spark, source)).selectExpr("'polygon' AS kind", "polygon_id AS feature_id", *BOX)
+    polygons = read_top_rows(spark, source, layers.boxes).selectExpr(
+        "'polygon' AS kind", "polygon_id AS feature_id", *BOX
+    )
     lines = layers.borders(read_table(spark, source, "map_lines")).selectExpr("'line'", "line_id", *BOX)
     index = windows.in_tiles(polygons.union(lines), zooms).selectExpr(
         "*", f"int(x DIV {METATILE}) AS meta_x", f"int(y DIV {METATILE}) AS meta_y"
@@ -43,8 +44,10 @@ def clip_to_tiles(
 ) -> DataFrame:
     """Cut the map's polygons at tile edges, so that a tile carries only its own share of a large shape."""
     zooms = checked_zooms(zooms)
-    shapes = spread(top_rows(read_density(spark, source))).selectExpr("polygon_id", "way", each_zoom(zooms))
-    pieces = cut_to_cells(shapes, tile_metres(), complex(-HALF_WORLD, HALF_WORLD)).where(f"piece_m2 > {double(SLIVER_M2)}")
+    shapes = spread(read_top_rows(spark, source)).selectExpr("polygon_id", "way", each_zoom(zooms))
+    pieces = cut_to_cells(
+        shapes, tile_metres(), complex(-HALF_WORLD, HALF_WORLD)
+    ).where(f"piece_m2 > {double(SLIVER_M2)}")
     clipped = pieces.selectExpr(
         "polygon_id", "z", "int(cell_x) AS x", "int(-1 - cell_y) AS y", "piece_m2 AS area_m2", "rings AS way"
     )
@@ -60,7 +63,7 @@ def viewport_features(spark: SparkSession, source: str, output: str | None = Non
     requests = stage(read_table(spark, source, "viewports").distinct())
     Store(spark, output).replace("rejected_viewports", windows.invalid_requests(requests))
     views = windows.with_window(windows.valid_requests(requests)).select("viewport_id", *BOX)
-    pairs = windows.features_in_windows(views, _polygon_boxes(read_density(spark, source)))
+    pairs = windows.features_in_windows(views, read_top_rows(spark, source, layers.boxes))
     found = stage(pairs.selectExpr("viewport_id", "polygon_id", "osm_id", f"{HOLDS_OTHER_BOX} AS whole"))
     empty = views.select("viewport_id").join(found.select("viewport_id").distinct(), "viewport_id", "anti")
     return found.unionByName(empty, allowMissingColumns=True)
@@ -68,7 +71,11 @@ def viewport_features(spark: SparkSession, source: str, output: str | None = Non
 
 def viewport_layers(spark: SparkSession, source: str) -> DataFrame:
     """Work out each map request's window and scale, the layers that it shows and their numbers of features."""
-    density = stage(read_density(spark, source).selectExpr("*", *polygon_box()))
+    density = stage(
+        read_density(spark, source, lambda polygons: polygons.selectExpr("*", *polygon_box())).selectExpr(
+            "* EXCEPT (way)", "if(population IS NULL, way, NULL) AS way"
+        )
+    )
     members = {
         "unknown": layers.unknown_shapes(density).selectExpr(*polygon_box()),
         "choropleth": layers.known_rows(density),
@@ -82,14 +89,12 @@ def viewport_layers(spark: SparkSession, source: str) -> DataFrame:
 
     views = windows.with_window(windows.valid_requests(read_table(spark, source, "viewports").distinct()))
     counts = windows.sum_in_windows(views.select(*BOX).distinct(), weighted, [f"n_{name}" for name in members])
-    stack = ", ".join(f"{layer.number}, int({literal(layer.max_scale)}), n_{layer.name}" for layer in LAYERS if layer.enabled)
+    stack = ", ".join(
+        f"{layer.number}, int({literal(layer.max_scale)}), n_{layer.name}" for layer in LAYERS if layer.enabled
+    )
     return (
         lookup(views, counts, list(BOX), "left")
         .selectExpr("*", f"stack({len(members)}, {stack}) AS (layer_no, max_scale, n_features)")
         .where("max_scale IS NULL OR scale_denominator < max_scale")
         .selectExpr("viewport_id", "layer_no", "scale_denominator", *BOX, "coalesce(n_features, 0) AS n_features")
     )
-
-
-def _polygon_boxes(density: DataFrame) -> DataFrame:
-    return density.selectExpr("polygon_id", "osm_id", *polygon_box()).distinct()

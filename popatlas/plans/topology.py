@@ -12,7 +12,7 @@ from popatlas.operators.grouping import aggregate
 from popatlas.operators.hierarchy import common_borders, containment
 from popatlas.operators.joins import points_in_polygons
 from popatlas.runtime import checkpoint, stage
-from popatlas.sources.density import read_density
+from popatlas.sources.density import read_top_rows
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
@@ -49,7 +49,9 @@ def boundary_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find boundaries of one level that claim the same land, and so count its people twice."""
     parts = admin_features(read_table(spark, source, "map_polygons")).select("osm_id", "admin_level", "way")
     pieces = checkpoint(overlay.small_pieces(parts))
-    pairs = overlay.piece_pairs(*(pieces.withColumnRenamed("osm_id", f"osm_id_{side}") for side in "ab"), on=["admin_level"])
+    pairs = overlay.piece_pairs(
+        *(pieces.withColumnRenamed("osm_id", f"osm_id_{side}") for side in "ab"), on=["admin_level"]
+    )
     overlaps = aggregate(
         overlay.piece_overlaps(pairs.where("osm_id_a < osm_id_b")),
         ["osm_id_a", "osm_id_b"],
@@ -79,12 +81,12 @@ def coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
     """Tell how much of each polygon without a density the map paints over with polygons that have one."""
-    density = read_density(spark, source)
-    unknown = density.where("population_per_km2 IS NULL")
-    known = read_table(spark, source, "map_polygons").join(density.where("population_per_km2 IS NOT NULL"), "polygon_id", "semi")
-
+    density = read_top_rows(spark, source)
+    unknown, known = density.where("population_per_km2 IS NULL"), density.where("population_per_km2 IS NOT NULL")
     pieces = overlay.numbered_pieces(unknown.select("polygon_id", "way"))
-    pairs = checkpoint(overlay.piece_pairs(pieces, overlay.small_pieces(known.selectExpr("polygon_id AS cover_id", "way"))))
+    pairs = checkpoint(
+        overlay.piece_pairs(pieces, overlay.small_pieces(known.selectExpr("polygon_id AS cover_id", "way")))
+    )
     overlaps = aggregate(overlay.piece_overlaps(pairs), ["polygon_id", "cover_id"], "sum(area_m2) AS overlap_m2")
     covers = stage(overlaps.where(f"overlap_m2 > {_SLIVER}"))
     hidden = overlay.covered_areas(pieces, pairs.join(covers, ["polygon_id", "cover_id"], "semi"), "polygon_id")
@@ -109,10 +111,14 @@ def merge_countries(spark: SparkSession, source: str, output: str | None = None)
 def dissolve_density_classes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge touching municipalities of one colour class into single shapes, for a lighter overview map."""
     polygons, points = read_features(spark, source)
-    classes = stage(known_boundaries(polygons, points, [MUNICIPALITY]).selectExpr("osm_id", f"{density_class()} AS class_id"))
+    classes = stage(
+        known_boundaries(polygons, points, [MUNICIPALITY]).selectExpr("osm_id", f"{density_class()} AS class_id")
+    )
     parts = admin_features(polygons, [MUNICIPALITY]).join(classes, "osm_id").select("class_id", "way")
     return _describe(Store(spark, output).replace("class_areas", overlay.combine(as_pieces(parts), ["class_id"])))
 
 
 def _describe(polygons: DataFrame) -> DataFrame:
-    return polygons.selectExpr("* EXCEPT (way)", f"{perimeter()} AS perimeter_m", "size(way) - 1 AS n_holes", *polygon_box())
+    return polygons.selectExpr(
+        "* EXCEPT (way)", f"{perimeter()} AS perimeter_m", "size(way) - 1 AS n_holes", *polygon_box()
+    )

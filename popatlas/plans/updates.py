@@ -37,7 +37,10 @@ def apply_osm_changes(spark: SparkSession, source: str, output: str | None = Non
 
     versions = stack_elements(*stored.values()).select(*ELEMENT, "version").union(applied.drop("outcome"))
     winners = winning_changes(read_table(spark, source, "osm_changes"), versions)
-    merged = {ELEMENT_TABLES[element_type]: apply_changes(rows, element_type, winners) for element_type, rows in stored.items()}
+    merged = {
+        ELEMENT_TABLES[element_type]: apply_changes(rows, element_type, winners)
+        for element_type, rows in stored.items()
+    }
     applied = applied.join(winners, ELEMENT, "anti").union(winners.select(applied.columns))
     tables = store.replace_all(merged | {"applied_changes": applied})
 

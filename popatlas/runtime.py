@@ -70,7 +70,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     broadcast, and size estimates do not compound from one pass of a loop to the next.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

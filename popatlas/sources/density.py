@@ -1,13 +1,36 @@
-"""The density table as the input of the map jobs."""
+"""The density table as the input of the map jobs.
+
+It is read from the source folder if that has one, and otherwise derived from the features. ``shape`` reduces
+the geometry to what the job needs, such as a box or a label point. When the table is derived, that happens
+once per polygon and before any join, so the polygons themselves are never shuffled.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.operators.density import density_rows
+from popatlas.operators import density
+from popatlas.operators.grouping import first_per_key
+from popatlas.runtime import stage
 from popatlas.sources.tables import has_table, read_features, read_table
 
+Shape = Callable[[DataFrame], DataFrame]
+
+
+def read_density(spark: SparkSession, source: str, shape: Shape = lambda polygons: polygons) -> DataFrame:
+    """Return all rows of the density table."""
+    if has_table(spark, source, "density"):
+        return shape(read_table(spark, source, "density"))
+    polygons, points = read_features(spark, source)
+    populations = stage(density.shown_on_map(density.boundary_populations(polygons, points)))
+    return density.attach_polygons(density.flag_extremes(populations), shape(density.density_polygons(polygons)))
+
 
-def read_density(spark: SparkSession, source: str) -> DataFrame:
-    """Read the source folder's density table, or derive it from the features if the folder has none."""
+def read_top_rows(spark: SparkSession, source: str, shape: Shape = lambda polygons: polygons) -> DataFrame:
+    """Return each polygon of the density table once, with its highest population, which is drawn on top."""
     if has_table(spark, source, "density"):
-        return read_table(spark, source, "density")
-    return density_rows(*read_features(spark, source))
+        return shape(density.top_rows(read_table(spark, source, "density")))
+    polygons, points = read_features(spark, source)
+    populations = density.shown_on_map(density.boundary_populations(polygons, points))
+    highest = stage(first_per_key(populations, ["osm_id"], "population DESC"))
+    return density.attach_polygons(highest, shape(density.density_polygons(polygons)))

@@ -53,7 +53,9 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             try:
                 groups = [
-                    as_batch({"element_type": pa.repeat(element_type, len(columns["id"])), **columns}, len(columns["id"]))
+                    as_batch(
+                        {"element_type": pa.repeat(element_type, len(columns["id"])), **columns}, len(columns["id"])
+                    )
                     for element_type, columns in decode_block(block["payload"])
                 ]
             except DECODE_ERRORS as error:

@@ -10,10 +10,11 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import matching_rows
 from popatlas.runtime import in_parallel, scratch_folder, small_table
 from popatlas.sources.files import Files
@@ -35,23 +36,23 @@ class Store:
         return self.replace_all({name: rows})[name]
 
     def replace_all(self, tables: dict[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
-        """Replace several tables in one commit; ``label`` becomes the end of the snapshot's id."""
-        snapshot = self._new_snapshot() + label
+        """Replace several tables in one commit; see ``has_label`` for the label."""
+        snapshot = self._new_snapshot(label)
         paths = {name: self._path(name, snapshot) for name in tables}
-        in_parallel(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        in_parallel(self.spark, *(partial(_writer(rows).parquet, paths[name]) for name, rows in tables.items()))
         self._commit(snapshot)
         return {name: self.spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Iterable, *, keep_others: bool = True
+        self, name: str, rows: DataFrame, column: str, values: Iterable, *, keep_others: bool = True, label: str = ""
     ) -> DataFrame:
         """Replace the partitions where ``column`` has one of ``values``, and return the whole table.
 
         A listed partition that gets no rows becomes empty.
         """
-        snapshot = self._new_snapshot() + (PARTIAL if keep_others else "")
+        snapshot = self._new_snapshot(label) + (PARTIAL if keep_others else "")
         path = self._path(name, snapshot)
-        rows.write.partitionBy(column).parquet(path)
+        _writer(rows).partitionBy(column).parquet(path)
         for value in values:
             self._files.make_folder(f"{path}/{column}={value}")
         self._commit(snapshot)
@@ -86,6 +87,10 @@ class Store:
         """Return the id of a table's newest snapshot, or None if it was never written."""
         return next(self._committed(name), None)
 
+    def has_label(self, name: str, label: str) -> bool:
+        """Tell whether a table's newest write carried a label, a word that names the work it stands for."""
+        return label in (self.snapshot(name) or "").split("-")
+
     def partitions(self, name: str) -> dict[str, str]:
         """Map each partition of a table, such as ``z=7``, to the folder that holds its current rows."""
         current = {}
@@ -109,9 +114,9 @@ class Store:
             if self._files.exists(f"{self.folder}/_commits/{snapshot}"):
                 yield snapshot
 
-    def _new_snapshot(self) -> str:
+    def _new_snapshot(self, label: str = "") -> str:
         number = len(self._files.names(f"{self.folder}/_commits")) + 1
-        return f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
 
     def _commit(self, snapshot: str) -> None:
         self._files.touch(f"{self.folder}/_commits/{snapshot}")
@@ -134,29 +139,40 @@ class KeyedTable:
         """Tell whether the table has been written in buckets."""
         return bool(self._store.partitions(self._name))
 
-    def create(self, rows: DataFrame) -> None:
-        self._write(self._with_bucket(rows), range(self._buckets), keep_others=False)
+    def create(self, rows: DataFrame, label: str = "") -> None:
+        self._write(self._with_bucket(rows), range(self._buckets), keep_others=False, label=label)
 
     def read(self) -> DataFrame:
         return self._store.read_or_empty(self._name, self._schema)
 
-    def merge(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, stale: DataFrame | None = None, label: str = "") -> None:
         """Remove the rows with a key in ``stale`` and add ``rows``, in one commit.
 
         ``stale`` must include the keys of ``rows``, and defaults to them. Merging twice changes nothing.
         """
         if not self.exists():
-            self.create(rows)
+            self.create(rows, label)
             return
         stale = (rows if stale is None else stale).select(self._keys)
         if touched := self._with_bucket(stale).agg(F.collect_set("bucket")).first()[0]:
             stored = self._store.read(self._name, f"{self._schema}, bucket int").where(F.col("bucket").isin(touched))
             merged = matching_rows(stored, stale, "anti").unionByName(self._with_bucket(rows))
-            self._write(merged, touched, keep_others=True)
+            self._write(merged, touched, label=label)
+
+    def accumulate(self, increments: DataFrame, label: str, *totals: str) -> None:
+        """Fold rows into those with their key by the aggregates ``totals``, unless ``label`` was just folded in."""
+        if not self._store.has_label(self._name, label):
+            earlier = matching_rows(self.read(), increments.select(self._keys), "semi")
+            self.merge(aggregate(earlier.unionByName(increments), self._keys, *totals), increments, label)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(self._keys)}), {self._buckets})) AS bucket")
 
-    def _write(self, rows: DataFrame, buckets: Iterable[int], keep_others: bool) -> None:
+    def _write(self, rows: DataFrame, buckets: Iterable[int], **options) -> None:
         balanced = rows.hint("rebalance", "bucket")
-        self._store.replace_partitions(self._name, balanced, "bucket", buckets, keep_others=keep_others)
+        self._store.replace_partitions(self._name, balanced, "bucket", buckets, **options)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Coordinates hardly repeat, and trying a dictionary on them takes a third of a polygon table's writing time."""
+    return rows.write.options(**{f"parquet.enable.dictionary#way.list.element.list.element.{v}": False for v in "xy"})

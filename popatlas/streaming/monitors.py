@@ -1,7 +1,7 @@
 """Streams that watch edits and map requests: stale tiles, alerts, activity and demand.
 
-Totals live in the stream's state and are merged into the tables as absolute values, so a batch that is
-repeated after a stop counts nothing twice.
+A batch that is repeated after a stop counts nothing twice: totals either come from the stream's state as
+absolute values, or are committed together with the number of their batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from popatlas.operators.edits import FEATURE
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import matching_rows, points_in_polygons
 from popatlas.runtime import in_parallel, stage
-from popatlas.schemas import TABLES
 from popatlas.sources.store import KeyedTable, Store
 from popatlas.sources.tables import read_features, stream_table
 from popatlas.streaming.runner import drain
@@ -38,10 +37,14 @@ def stream_expired_tiles(
         points.selectExpr("'point'", "osm_id", *point_box())
     )
     tiles = stage(windows.in_tiles(boxes, [zoom]).distinct())
-    touches = _distinct_edits(spark, source, files_per_batch).join(tiles, FEATURE)
-    totals = aggregate(touches, ["x", "y"], "count(*) AS n_edits", "max(edited_at) AS last_edited_at")
     table = KeyedTable(store, "stale_tiles", "x int, y int, n_edits bigint, last_edited_at timestamp", ["x", "y"])
-    drain(totals, store, "stale_tiles", "update", lambda batch, _: table.merge(batch))
+    totals = ("sum(n_edits) AS n_edits", "max(last_edited_at) AS last_edited_at")
+
+    def expire(edits: DataFrame, number: int) -> None:
+        per_feature = stage(aggregate(edits, FEATURE, "count(*) AS n_edits", "max(edited_at) AS last_edited_at"))
+        table.accumulate(aggregate(per_feature.join(tiles, FEATURE), ["x", "y"], *totals), f"batch{number}", *totals)
+
+    drain(_distinct_edits(spark, source, files_per_batch), store, "stale_tiles", "append", expire)
     return table.read()
 
 
@@ -62,11 +65,25 @@ def stream_population_jumps(
         .where("action = 'modify'")
         .selectExpr("*", f"{population_number()} AS number")
         .join(stage(imported.where("old_population IS NOT NULL")), FEATURE)
-        .selectExpr(*FEATURE, "version", f"{alert} AS alert", "edited_at", "user_id", "old_population", "population AS new_population")
+        .selectExpr(
+            *FEATURE,
+            "version",
+            f"{alert} AS alert",
+            "edited_at",
+            "user_id",
+            "old_population",
+            "population AS new_population",
+        )
         .where("alert IS NOT NULL")
         .dropDuplicates([*FEATURE, "version"])
     )
-    drain(alerts, store, "population_alerts", "append", lambda batch, number: store.append("population_alerts", batch, f"batch-{number}"))
+    drain(
+        alerts,
+        store,
+        "population_alerts",
+        "append",
+        lambda batch, number: store.append("population_alerts", batch, f"batch{number}"),
+    )
     return store.read_or_empty("population_alerts", _ALERTS)
 
 
@@ -82,7 +99,9 @@ def stream_edits_by_district(
     store, keys = Store(spark, output), ["edit_day", "district_id"]
     polygons, points = read_features(spark, source)
     districts = admin_features(polygons, [DISTRICT]).selectExpr("polygon_id", "osm_id AS district_id", "way")
-    homes = stage(points_in_polygons(points.select("osm_id", "way.*"), districts).select("osm_id", "district_id").distinct())
+    homes = stage(
+        points_in_polygons(points.select("osm_id", "way.*"), districts).select("osm_id", "district_id").distinct()
+    )
     edits = _distinct_edits(spark, source, files_per_batch, "feature_kind = 'point'").join(homes, "osm_id", "left")
     totals = aggregate(
         edits,
@@ -113,13 +132,15 @@ def stream_tile_demand(
     """
     store, keys = Store(spark, output), ["request_day", "z", "meta_x", "meta_y"]
     requests = stream_table(spark, source, "viewports", files_per_batch)
-    valid, invalid = (part(requests).dropDuplicates(["viewport_id"]) for part in (windows.valid_requests, windows.invalid_requests))
+    valid, invalid = (
+        part(requests).dropDuplicates(["viewport_id"]) for part in (windows.valid_requests, windows.invalid_requests)
+    )
     views = windows.with_window(valid).selectExpr(f"{utc_date('requested_at')} AS request_day", "zoom AS z", *BOX)
     totals = aggregate(windows.tile_ranges(views, METATILE).toDF(*keys), keys, "count(*) AS n_requests")
     table = KeyedTable(store, "tile_demand", "request_day date, z int, meta_x int, meta_y int, n_requests bigint", keys)
 
     def quarantine(batch: DataFrame, number: int) -> None:
-        store.append("rejected_requests", batch, f"batch-{number}")
+        store.append("rejected_requests", batch, f"batch{number}")
 
     in_parallel(
         spark,
@@ -129,5 +150,9 @@ def stream_tile_demand(
     return table.read()
 
 
-def _distinct_edits(spark: SparkSession, source: str, files_per_batch: int | None, condition: str = "true") -> DataFrame:
-    return stream_table(spark, source, "tag_edits", files_per_batch).where(condition).dropDuplicates([*FEATURE, "version"])
+def _distinct_edits(
+    spark: SparkSession, source: str, files_per_batch: int | None, condition: str = "true"
+) -> DataFrame:
+    return stream_table(
+        spark, source, "tag_edits", files_per_batch
+    ).where(condition).dropDuplicates([*FEATURE, "version"])

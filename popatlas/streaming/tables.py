@@ -35,7 +35,13 @@ def stream_points_upsert(
         table.merge(assembly.point_features(tagged, TAG_KEYS, "version"), winners.selectExpr("id AS osm_id"))
 
     feed = stream_table(spark, source, "osm_changes", files_per_batch).where("element_type = 'node'")
-    drain(_highest_so_far(feed.select("id", "version", "action", "lon", "lat", "tags"), ["id"]), store, "points", "update", upsert)
+    drain(
+        _highest_so_far(feed.select("id", "version", "action", "lon", "lat", "tags"), ["id"]),
+        store,
+        "points",
+        "update",
+        upsert,
+    )
     return describe_points(table.read())
 
 
@@ -56,9 +62,17 @@ def stream_density_refresh(
         winners.merge(edits)
         density.merge(*density_update(density.read(), polygons, points, winners.read(), edits))
 
-    drain(_highest_so_far(stream_table(spark, source, "tag_edits", files_per_batch), FEATURE), store, "density", "update", refresh)
+    drain(
+        _highest_so_far(stream_table(spark, source, "tag_edits", files_per_batch), FEATURE),
+        store,
+        "density",
+        "update",
+        refresh,
+    )
     return density.read().drop("way")
 
 
 def _highest_so_far(stream: DataFrame, keys: list[str]) -> DataFrame:
-    return aggregate(stream, keys, f"max_by(struct({', '.join(stream.columns)}), version) AS highest").select("highest.*")
+    return aggregate(
+        stream, keys, f"max_by(struct({', '.join(stream.columns)}), version) AS highest"
+    ).select("highest.*")

@@ -62,7 +62,9 @@ def strips(shapes: dict):
             starting[bx] += []
 
     def heights(active: list[tuple], west: float, east: float) -> list[tuple]:
-        sides = [([ay + (by - ay) * (x - ax) / (bx - ax) for x in (west, east)], label) for ax, ay, bx, by, label in active]
+        sides = [
+            ([ay + (by - ay) * (x - ax) / (bx - ax) for x in (west, east)], label) for ax, ay, bx, by, label in active
+        ]
         return sorted(((y0, y1, label) for (y0, y1), label in sides), key=lambda edge: edge[0] + edge[1])
 
     active = []

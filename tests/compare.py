@@ -55,7 +55,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], relative: float =
     for row in sorted(actual, key=_floats):
         candidates = waiting[_exact_part(row)]
         for index, candidate in enumerate(candidates):
-            if all(math.isclose(a, b, rel_tol=relative, abs_tol=absolute) for a, b in zip(_floats(row), _floats(candidate))):
+            if all(
+                math.isclose(a, b, rel_tol=relative, abs_tol=absolute) for a, b in zip(_floats(row), _floats(candidate))
+            ):
                 del candidates[index]
                 break
         else:

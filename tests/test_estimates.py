@@ -33,15 +33,25 @@ def test_near_names(outcome):
         return re.sub(" +", " ", unicodedata.normalize("NFC", unicodedata.normalize("NFC", name).casefold())).strip(" ")
 
     def one_edit(a: str, b: str) -> bool:
-        return any(a[:i] == b[:i] and (a[i + 1 :] in (b[i:], b[i + 1 :]) or a[i:] == b[i + 1 :]) for i in range(len(a) + 1))
+        return any(
+            a[:i] == b[:i] and (a[i + 1 :] in (b[i:], b[i + 1 :]) or a[i:] == b[i + 1 :]) for i in range(len(a) + 1)
+        )
 
     names = {row["osm_id"]: row["name"] for row in stated(outcome.source, "unresolved_boundaries")}
-    owners = {row["polygon_id"]: row["osm_id"] for row in stated(outcome.source, "density_table") if row["osm_id"] in names}
-    places = {row["point_id"]: row for row in stated(outcome.source, "settlements") if None not in (row["name"], row["number"])}
+    owners = {
+        row["polygon_id"]: row["osm_id"] for row in stated(outcome.source, "density_table") if row["osm_id"] in names
+    }
+    places = {
+        row["point_id"]: row
+        for row in stated(outcome.source, "settlements")
+        if None not in (row["name"], row["number"])
+    }
     expected = []
     for pair in stated(outcome.source, "points_inside"):
         osm_id, place = owners.get(pair["polygon_id"]), places.get(pair["point_id"])
-        if osm_id and place and names[osm_id] != place["name"] and one_edit(a := fold(names[osm_id]), b := fold(place["name"])):
+        if osm_id and place and names[osm_id] != place["name"] and one_edit(
+            a := fold(names[osm_id]), b := fold(place["name"])
+        ):
             values = osm_id, place["point_id"], names[osm_id], place["name"], int(a != b), place["number"]
             expected.append(dict(zip(outcome.columns, values)))
     assert_same_rows(outcome.rows, expected)
@@ -71,7 +81,9 @@ def test_node_coverage(outcome):
     assert len(outcome.rows) == len(tiles)
     for row in outcome.rows:
         nodes = tiles[row["z"], row["x"], row["y"]]
-        assert (row["n_nodes"], row["last_edited_at"].timestamp()) == (len(nodes), max(n["edited_at"] for n in nodes).timestamp())
+        assert (row["n_nodes"], row["last_edited_at"].timestamp()) == (
+            len(nodes), max(n["edited_at"] for n in nodes).timestamp()
+        )
         assert row["n_mappers"] == pytest.approx(len({node["user_id"] for node in nodes} - {None}), rel=0.05, abs=2)
 
 
@@ -107,7 +119,9 @@ def test_population_grid(outcome):
 
 @job(regions.fill_density_gaps)
 def test_gaps_solve_the_neighbour_equations(outcome):
-    known = {n: math.log1p(row["population"] / row["area_km2"]) for n, row in known_municipalities(outcome.source).items()}
+    known = {
+        n: math.log1p(row["population"] / row["area_km2"]) for n, row in known_municipalities(outcome.source).items()
+    }
     areas = stated(outcome.source, "boundary_areas")
     neighbours = {row["osm_id"]: set() for row in areas if row["admin_level"] == "8" and row["area_km2"] > 0}
     for a, b in (pick(row, "osm_id_a", "osm_id_b").values() for row in stated(outcome.source, "boundary_adjacency")):
@@ -119,7 +133,9 @@ def test_gaps_solve_the_neighbour_equations(outcome):
         hops |= dict.fromkeys(frontier, max(hops.values()) + 1)
     solvable = [node for node in hops if node not in known]
     matrix = [[len(neighbours[a]) * (a == b) - (b in neighbours[a]) for b in solvable] for a in solvable]
-    values = dict(zip(solvable, np.linalg.solve(matrix, [sum(known.get(b, 0) for b in neighbours[a]) for a in solvable])))
+    values = dict(
+        zip(solvable, np.linalg.solve(matrix, [sum(known.get(b, 0) for b in neighbours[a]) for a in solvable]))
+    )
     expected = [{"osm_id": n, "hops": hops.get(n), "log_density": values.get(n)} for n in neighbours if n not in known]
     assert_same_rows(outcome.rows, expected)
 
@@ -128,7 +144,9 @@ def test_gaps_solve_the_neighbour_equations(outcome):
 def test_learned_populations_beat_the_median_density(outcome):
     known = known_municipalities(outcome.source)
     areas = stated(outcome.source, "boundary_areas")
-    assert sorted(r["osm_id"] for r in outcome.rows) == sorted(r["osm_id"] for r in areas if r["admin_level"] == "8" and r["area_km2"])
+    assert sorted(r["osm_id"] for r in outcome.rows) == sorted(
+        r["osm_id"] for r in areas if r["admin_level"] == "8" and r["area_km2"]
+    )
     assert all(0 <= row["predicted"] < math.inf for row in outcome.rows)
     labelled = [row for row in outcome.rows if row["population"] is not None]
     assert {row["osm_id"]: row["population"] for row in labelled} == {n: row["population"] for n, row in known.items()}
@@ -154,9 +172,13 @@ def test_learned_kinds_halve_the_errors_of_the_commonest_kind(outcome):
     labelled = [row for row in outcome.rows if row["place"] in kinds]
     assert_equal_folds(labelled, [row for row in outcome.rows if row["place"] not in kinds])
     confusion = Counter((row["place"], row["predicted"]) for row in labelled)
-    assert {(row["place"], row["predicted"]): row["n_points"] for row in outcome.stored("place_kind_confusion")} == confusion
+    assert {
+        (row["place"], row["predicted"]): row["n_points"] for row in outcome.stored("place_kind_confusion")
+    } == confusion
     naive_errors = len(labelled) - max(Counter(row["place"] for row in labelled).values())
-    assert len(labelled) < ENOUGH_TO_LEARN or sum(row["place"] != row["predicted"] for row in labelled) <= naive_errors / 2
+    assert len(labelled) < ENOUGH_TO_LEARN or sum(
+        row["place"] != row["predicted"] for row in labelled
+    ) <= naive_errors / 2
 
 
 @job(learning.learn_density_breaks)
@@ -166,13 +188,17 @@ def test_learned_classes_are_nearly_optimal(outcome):
     classes = [[] for _ in range(min(14, len(set(densities.values()))))]
     for row in outcome.rows:
         classes[row["class_id"]].append(densities[row["osm_id"]])
-    assert all((row["class_lo"], row["class_hi"]) == (min(c := classes[row["class_id"]]), max(c)) for row in outcome.rows)
+    assert all(
+        (row["class_lo"], row["class_hi"]) == (min(c := classes[row["class_id"]]), max(c)) for row in outcome.rows
+    )
     assert all(max(lower) < min(upper) for lower, upper in zip(classes, classes[1:]))
 
     v = np.log1p(sorted(densities.values()))
     sums, squares = np.cumsum([0, *v]), np.cumsum([0, *v**2])
     least = np.array([0] + [np.inf] * len(v))
     for _ in classes:
-        spreads = (squares[j] - squares[:j] - (sums[j] - sums[:j]) ** 2 / (j - np.arange(j)) for j in range(1, len(v) + 1))
+        spreads = (
+            squares[j] - squares[:j] - (sums[j] - sums[:j]) ** 2 / (j - np.arange(j)) for j in range(1, len(v) + 1)
+        )
         least = np.array([0] + [(least[: len(spread)] + spread).min() for spread in spreads])
     assert sum(np.log1p(members).var() * len(members) for members in classes) <= 1.01 * least[-1] + 1e-9

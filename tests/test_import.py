@@ -44,7 +44,9 @@ def test_updated_polygons_equal_a_new_import(outcome):
     feed, survivors = table(outcome.source, "osm_changes"), []
     for name in ELEMENT_TABLES:
         own = [change for change in feed if name == f"osm_{change['element_type']}s"]
-        survivors.append([row for row in current(own + table(outcome.source, name)).values() if row.get("action") != "delete"])
+        survivors.append(
+            [row for row in current(own + table(outcome.source, name)).values() if row.get("action") != "delete"]
+        )
     stale = {-row["id"] for row in stated(outcome.source, "changed_features") if row["element_type"] == "relation"}
     expected = [row | {"rebuilt": row["osm_id"] in stale} for row in Extract(*survivors).polygon_rows()]
     assert_same_rows(outcome.rows, expected, absolute=1e-4)
@@ -101,7 +103,9 @@ def test_blocks_decode_to_the_elements_that_were_encoded(spark, handmade, tmp_pa
 @pytest.mark.parametrize("kept_bytes", [2, 9, 60])
 def test_a_file_that_breaks_off_keeps_its_whole_blocks(spark, tmp_path, kept_bytes):
     nodes = world.raw_elements()["osm_nodes"]
-    (tmp_path / "cut.osm.pbf").write_bytes(pbf_writer.block("node", nodes[:5]) + pbf_writer.block("node", nodes)[:kept_bytes])
+    (tmp_path / "cut.osm.pbf").write_bytes(
+        pbf_writer.block("node", nodes[:5]) + pbf_writer.block("node", nodes)[:kept_bytes]
+    )
     decoded = decode_blocks(read_blocks(spark, str(tmp_path)))
     assert (decoded["osm_nodes"].count(), decoded["damaged_blocks"].count()) == (5, 1)
 
@@ -110,21 +114,27 @@ def test_tag_keys_choose_features_and_columns(spark, handmade):
     report = importing.import_extract(spark, handmade, tag_keys=["amenity", "name:de", "place"], polygon_keys=[])
     assert report.columns[2:5] == ["amenity", "name:de", "place"]
     found = {(row["kind"], row["amenity"], row["place"]) for row in rows(report)}
-    assert found == {("point", "bench", None), ("point", None, "village"), ("line", None, "suburb"), ("line", None, "square")}
+    assert found == {
+        ("point", "bench", None), ("point", None, "village"), ("line", None, "suburb"), ("line", None, "square")
+    }
 
 
 @job(importing.repair_boundaries)
 def test_repairs_cover_every_reject_and_give_valid_polygons(outcome):
     reasons = {row["relation_id"]: row["reason"] for row in outcome.rows if row["reason"] != "crossing"}
     assert reasons == {row["relation_id"]: row["reason"] for row in stated(outcome.source, "broken_boundaries")}
-    checked = rows(with_validity(outcome.store.read("repaired_polygons").selectExpr("osm_id", "array(way) AS polygons")))
+    checked = rows(
+        with_validity(outcome.store.read("repaired_polygons").selectExpr("osm_id", "array(way) AS polygons"))
+    )
     assert all(row["valid"] for row in checked)
     assert {-row["osm_id"] for row in checked} == {row["relation_id"] for row in outcome.rows if row["repaired"]}
 
 
 def test_repairs_restore_the_intended_shapes(spark, handmade):
     found = {
-        row["name"]: (row["n_nodes_skipped"], row["n_spurs"], row["n_gaps"], row["n_polygons"], round(row["area_m2"] / 1e6))
+        row["name"]: (
+            row["n_nodes_skipped"], row["n_spurs"], row["n_gaps"], row["n_polygons"], round(row["area_m2"] / 1e6)
+        )
         for row in rows(importing.repair_boundaries(spark, handmade))
     }
     assert found == {

@@ -24,7 +24,9 @@ def geometry(source: str) -> dict[int, list]:
 def label_rows(density: list[dict], unit: str = "") -> list[dict]:
     return [
         row | {
-            "label": f"{row['name'] or ''}\n" + ("" if row["population"] is None else f"{row['population_per_km2']:.0f}{unit}"),
+            "label": f"{row['name'] or ''}\n" + (
+                "" if row["population"] is None else f"{row['population_per_km2']:.0f}{unit}"
+            ),
             "draw_rank": 1 + sum(other["way_area"] > row["way_area"] for other in density),
         }
         for row in density
@@ -45,11 +47,15 @@ def painted(source: str, zoom: int) -> dict[tuple[int, int], str]:
     """Map the (column, row) of each painted pixel of the world at a zoom to its fill."""
     ways, size, fills = geometry(source), 2 * HALF_WORLD / 2 ** (zoom + 8), {}
     density = stated(source, "coloured_density")
-    for row in sorted(density, key=lambda r: (r["class_id"] is not None, -r["way_area"], r["osm_id"], r["population"] or 0)):
+    for row in sorted(
+        density, key=lambda r: (r["class_id"] is not None, -r["way_area"], r["osm_id"], r["population"] or 0)
+    ):
         xmin, ymin, xmax, ymax = bounds(ways[row["polygon_id"]][0]).values()
         columns = np.arange(int((xmin + HALF_WORLD) / size), int((xmax + HALF_WORLD) / size) + 1)
         lines = np.arange(int((HALF_WORLD - ymax) / size), int((HALF_WORLD - ymin) / size) + 1)
-        covered = inside(ways[row["polygon_id"]], (columns + 0.5) * size - HALF_WORLD, HALF_WORLD - (lines[:, None] + 0.5) * size)
+        covered = inside(
+            ways[row["polygon_id"]], (columns + 0.5) * size - HALF_WORLD, HALF_WORLD - (lines[:, None] + 0.5) * size
+        )
         fills |= {(int(columns[i]), int(lines[j])): row["fill"] for j, i in zip(*np.nonzero(covered))}
     return fills
 
@@ -90,7 +96,9 @@ def test_shown_labels_are_those_of_one_pass_over_the_map(outcome):
     assert len(outcome.rows) == sum(world.area(ways[polygon_id]) > 0 for polygon_id, _ in weights)
     assert_placed_inside(outcome)
     placed = []
-    for row in sorted(outcome.rows, key=lambda r: (-weights[r["polygon_id"], r["population"]], r["polygon_id"], r["population"])):
+    for row in sorted(
+        outcome.rows, key=lambda r: (-weights[r["polygon_id"], r["population"]], r["polygon_id"], r["population"])
+    ):
         half = 3.5 * pixel * max(map(len, row["label"].split("\n")))
         free = not any(abs(row["x"] - x) < half + other and abs(row["y"] - y) < 24 * pixel for x, y, other in placed)
         assert row["shown"] == free
@@ -151,7 +159,9 @@ def test_images_show_the_fills_under_lines_and_text(outcome):
         request, image = requests.pop(row["viewport_id"]), decode_png(images[f"viewport/{row['viewport_id']}"])
         assert image.shape == (request["height"] * request["scale"], request["width"] * request["scale"])
         if min(request["width"], request["height"]) >= 200:
-            assert {int(colour[1:], 16) for colour in PALETTE} - {red} <= set(image[:, : 30 * request["scale"]].ravel().tolist())
+            assert {int(colour[1:], 16) for colour in PALETTE} - {red} <= set(
+                image[:, : 30 * request["scale"]].ravel().tolist()
+            )
     assert sorted(row["viewport_id"] for row in outcome.stored("rejected_viewports")) == sorted(requests)
 
 
@@ -171,11 +181,15 @@ def test_tile_pieces(outcome):
 
 @job(extract_to_map)
 def test_whole_run_equals_its_stages(outcome, tmp_path):
-    features = world.write_tables(tmp_path, map_lines=[], **{name: outcome.stored(name) for name in ("map_polygons", "map_points")})
+    features = world.write_tables(
+        tmp_path, map_lines=[], **{name: outcome.stored(name) for name in ("map_polygons", "map_points")}
+    )
     density = stated(features, "coloured_density")
     pixels = Counter(row["osm_id"] for row in stated(features, "render_density_map"))
     sizes = Counter((row["osm_id"], row["population"]) for row in density)
-    once = {(row["osm_id"], row["population"]): row for row in sorted(density, key=lambda row: -(row["population"] or 0))}
+    once = {
+        (row["osm_id"], row["population"]): row for row in sorted(density, key=lambda row: -(row["population"] or 0))
+    }
     expected = [row | {"n_polygons": sizes[key], "n_pixels": pixels.pop(key[0], 0)} for key, row in once.items()]
     assert_same_rows(outcome.rows, [pick(row, *outcome.columns) for row in expected])
 
@@ -196,7 +210,9 @@ def test_poles_are_nearly_the_roomiest_spots(outcome):
 @job(shapes.simplify_boundaries)
 def test_simplified_rings_stay_close_and_keep_common_borders(outcome):
     polygons = administrative(table(outcome.source, "map_polygons"), "2468")
-    rings = {(p["polygon_id"], n): [(v["x"], v["y"]) for v in ring] for p in polygons for n, ring in enumerate(p["way"])}
+    rings = {
+        (p["polygon_id"], n): [(v["x"], v["y"]) for v in ring] for p in polygons for n, ring in enumerate(p["way"])
+    }
     assert sorted((row["polygon_id"], row["ring_no"]) for row in outcome.rows) == sorted(rings)
 
     def deviations(line: list[tuple]) -> np.ndarray:
@@ -220,5 +236,7 @@ def test_simplified_rings_stay_close_and_keep_common_borders(outcome):
     assert not kept & dropped
 
     pins = {ring[0] for ring in rings.values()} | {vertex for vertex, others in neighbours.items() if len(others) >= 3}
-    stretches = (ring[i : j + 1] for ring in rings.values() for i, j in pairwise(n for n, v in enumerate(ring) if v in pins))
+    stretches = (
+        ring[i : j + 1] for ring in rings.values() for i, j in pairwise(n for n, v in enumerate(ring) if v in pins)
+    )
     assert len(kept) <= 1.5 * len(set().union(*map(needed, stretches)))

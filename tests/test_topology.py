@@ -46,7 +46,9 @@ def boundary_m2(source: str) -> Counter:
 def hierarchy(source: str) -> list[dict]:
     owner = {number: (p["osm_id"], p["admin_level"]) for number, p in boundaries(source).items()}
     sizes = Counter(owner[child] for child in containers(source))
-    pairs = Counter((owner[child], parent) for child, hosts in containers(source).items() for parent in {owner[h] for h in hosts})
+    pairs = Counter(
+        (owner[child], parent) for child, hosts in containers(source).items() for parent in {owner[h] for h in hosts}
+    )
     return [
         {"child_id": child[0], "parent_id": parent[0], "child_level": child[1], "parent_level": parent[1]}
         | {"n_within": n, "whole": n == sizes[child]}
@@ -59,7 +61,9 @@ def members_by_region(source: str, levels: str, known_only: bool = True) -> list
     population = {row["osm_id"]: row for row in stated(source, "boundary_population")}
     members, tags = defaultdict(list), defaultdict(lambda: dict.fromkeys(["name", "population"]))
     for pair in hierarchy(source):
-        if pair["whole"] and pair["child_level"] == "8" and (population[pair["child_id"]]["n_values"] == 1 or not known_only):
+        if pair["whole"] and pair["child_level"] == "8" and (
+            population[pair["child_id"]]["n_values"] == 1 or not known_only
+        ):
             members[pair["parent_id"]].append(population[pair["child_id"]])
     for polygon in administrative(boundaries(source).values(), levels):
         tags[polygon["osm_id"]] |= {key: value for key, value in polygon.items() if value is not None}
@@ -102,7 +106,11 @@ def test_hierarchy(outcome):
 @job(density_table_country)
 def test_country_keeps_the_polygons_within_it(outcome):
     borders = set(shapes(outcome.source, admin_level="2", name="Testland"))
-    kept = [row for row in stated(outcome.source, "density_table") if containers(outcome.source).get(row["polygon_id"], set()) & borders]
+    kept = [
+        row
+        for row in stated(outcome.source, "density_table")
+        if containers(outcome.source).get(row["polygon_id"], set()) & borders
+    ]
     densities = {row["population_per_km2"] for row in kept} - {None}
     flags = {max(densities, default=0): "max", min(densities, default=0): "min"}
     assert_same_rows(outcome.rows, [row | {"flags": flags.get(row["population_per_km2"])} for row in kept])
@@ -115,7 +123,14 @@ def test_overlaps(outcome):
         for (a, level), (b, other_level) in combinations(sorted({(p["osm_id"], p["admin_level"]) for p in over}), 2):
             common[a, b, level] += size * (level == other_level != "2")
     expected = [
-        {"osm_id_a": a, "osm_id_b": b, "admin_level": level, "overlap_m2": m2, "share_a": m2 / own[a], "share_b": m2 / own[b]}
+        {
+            "osm_id_a": a,
+            "osm_id_b": b,
+            "admin_level": level,
+            "overlap_m2": m2,
+            "share_a": m2 / own[a],
+            "share_b": m2 / own[b],
+        }
         for (a, b, level), m2 in common.items()
         if m2 > 1
     ]
@@ -149,7 +164,10 @@ def test_hidden_areas(outcome):
     for number, parts in under.items():
         covers = {cover for over, _ in parts for cover in over if sum(size for o, size in parts if cover in o) > 1}
         share = sum(size for over, size in parts if over & covers) / sum(size for _, size in parts)
-        expected.append(pick(density[number], "polygon_id", "osm_id", "name") | {"n_covers": len(covers), "hidden_share": round(share, 4)})
+        expected.append(
+            pick(density[number], "polygon_id", "osm_id", "name")
+            | {"n_covers": len(covers), "hidden_share": round(share, 4)}
+        )
     assert_same_rows(outcome.rows, expected)
 
 
@@ -207,15 +225,22 @@ def test_frame_population(outcome, spark):
 @job(frames.load_frames)
 def test_frames_are_stored_or_quarantined(outcome):
     drawn = {row["frame_id"]: row for row in table(outcome.source, "map_frames")}
-    expected = [dict.fromkeys(outcome.columns) | pick(row, "frame_id", "status") for row in outcome.stored("rejected_frames")]
+    expected = [
+        dict.fromkeys(outcome.columns) | pick(row, "frame_id", "status") for row in outcome.stored("rejected_frames")
+    ]
     for frame in outcome.stored("frames"):
         text, srid = pick(drawn[frame["frame_id"]], "wkt", "srid").values()
-        pairs = [map(float, pair.replace("(", "").replace(")", "").split()) for pair in text[text.index("(") :].split(",")]
+        pairs = [
+            map(float, pair.replace("(", "").replace(")", "").split()) for pair in text[text.index("(") :].split(",")
+        ]
         vertices = [mercator(x, y) if srid == 4326 else {"x": x, "y": y} for x, y in pairs]
         n_polygons = "".join(text.split()).count("))")
         expected.append(
             {"frame_id": frame["frame_id"], "status": "ok", "n_polygons": n_polygons, "n_vertices": len(vertices)}
-            | {"n_holes": sum(map(len, frame["polygons"])) - n_polygons, "area_m2": sum(map(world.area, frame["polygons"]))}
+            | {
+                "n_holes": sum(map(len, frame["polygons"])) - n_polygons,
+                "area_m2": sum(map(world.area, frame["polygons"])),
+            }
             | bounds(vertices)
         )
     assert len(expected) == len(drawn)
@@ -235,7 +260,10 @@ def test_coverage(outcome):
         known_km2 = sum(member["area_km2"] for member in members if member["n_values"])
         expected.append(
             pick(region, "osm_id", "name", "admin_level")
-            | {"n_municipalities": len(members), **{f"n_{source}": sources[source] for source in ("tag", "place", "none")}}
+            | {
+                "n_municipalities": len(members),
+                **{f"n_{source}": sources[source] for source in ("tag", "place", "none")},
+            }
             | {"known_share": known_km2 / sum(member["area_km2"] for member in members) if members else None}
         )
     assert_same_rows(outcome.rows, expected)
@@ -268,7 +296,9 @@ def test_ranking(outcome):
         for region, members in members_by_region(outcome.source, "24")
         for side, sign in (("max", 1), ("min", -1))
         for member in members
-        if (ahead := sum(sign * other["population_per_km2"] > sign * member["population_per_km2"] for other in members)) < 10
+        if (
+            ahead := sum(sign * other["population_per_km2"] > sign * member["population_per_km2"] for other in members)
+        ) < 10
     ]
     assert_same_rows(outcome.rows, expected)
 

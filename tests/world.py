@@ -30,11 +30,15 @@ SCHEMAS = {
     "osm_relations": {"id": _LONG} | _RELATION | _STATE,
     "osm_changes": {"id": _LONG, "element_type": _TEXT} | _EDIT | _NODE | _WAY | _RELATION | _STATE,
     "pbf_blocks": {"block_id": _LONG, "file_name": _TEXT, "block_no": _INT, "payload": pa.binary()},
-    "map_polygons": {"polygon_id": _LONG, "osm_id": _LONG, **_TAGS, "way_area": pa.float32(), "way": pa.list_(pa.list_(_POINT))},
+    "map_polygons": {
+        "polygon_id": _LONG, "osm_id": _LONG, **_TAGS, "way_area": pa.float32(), "way": pa.list_(pa.list_(_POINT))
+    },
     "map_points": {"osm_id": _LONG, **_TAGS, "way": _POINT},
     "map_lines": {"line_id": _LONG, "osm_id": _LONG, **_TAGS, "way": pa.list_(_POINT)},
     "tag_edits": {"osm_id": _LONG, "feature_kind": _TEXT} | _EDIT | _TAGS,
-    "viewports": {"viewport_id": _LONG, "requested_at": _TIME} | _NODE | dict.fromkeys(("zoom", "width", "height", "scale"), _INT),
+    "viewports": {"viewport_id": _LONG, "requested_at": _TIME} | _NODE | dict.fromkeys(
+        ("zoom", "width", "height", "scale"), _INT
+    ),
     "map_frames": {"frame_id": _LONG, "name": _TEXT, "srid": _INT, "wkt": _TEXT},
 }
 
@@ -83,7 +87,9 @@ def box(x0: float, y0: float, x1: float, y1: float) -> list[dict]:
 
 def ring_area(vertices: list[dict]) -> float:
     base = vertices[0]["y"]
-    return abs(math.fsum((a["x"] - b["x"]) * (a["y"] - base + (b["y"] - base)) for a, b in itertools.pairwise(vertices))) / 2
+    return abs(
+        math.fsum((a["x"] - b["x"]) * (a["y"] - base + (b["y"] - base)) for a, b in itertools.pairwise(vertices))
+    ) / 2
 
 
 def area(way: list[list[dict]]) -> float:
@@ -100,11 +106,15 @@ class Features:
         osm_id = -1 - len(self.polygons)
         tags = {"admin_level": level, "boundary": boundary, "population": population, "name": name}
         for way in parts:
-            self.polygons.append({"polygon_id": len(self.polygons), "osm_id": osm_id, **tags, "way_area": area(way), "way": way})
+            self.polygons.append(
+                {"polygon_id": len(self.polygons), "osm_id": osm_id, **tags, "way_area": area(way), "way": way}
+            )
         return osm_id
 
     def place(self, name, population, position: dict, kind="village") -> None:
-        self.points.append({"osm_id": len(self.points) + 1, "name": name, "population": population, "place": kind, "way": position})
+        self.points.append(
+            {"osm_id": len(self.points) + 1, "name": name, "population": population, "place": kind, "way": position}
+        )
 
 
 def features() -> tuple[list[dict], list[dict]]:
@@ -129,7 +139,9 @@ def features() -> tuple[list[dict], list[dict]]:
     for number, tag in enumerate(tags):
         x, y = 10 * (number % 6), 10 * (number // 6)
         boundary(f"Town {number}", tag, [box(x, y, x + 10, y + 10)])
-    for number, population in [(1, "15600"), (2, "10"), (2, "39000"), (3, "780"), (3, "2340"), (4, "31200"), (4, "31200")]:
+    for number, population in [
+        (1, "15600"), (2, "10"), (2, "39000"), (3, "780"), (3, "2340"), (4, "31200"), (4, "31200")
+    ]:
         place(f"Town {number}", population, 10 * number + 2 + len(population), 5)
     for number in (5, 7, 8, 10):
         place(f"Town {number}", "15600", 10 * (number % 6) + 5, 10 * (number // 6) + 5, "town")
@@ -163,7 +175,9 @@ def features() -> tuple[list[dict], list[dict]]:
     boundary("Dash", None, [ring((1, 1), (2, 3), (1, 1))])
     boundary(None, "40", [box(12, 32, 14, 34)])
     boundary(None, None, [box(14, 34, 16, 36)])
-    star = [(25 + (3 + i % 2 / 5) * math.cos(i * math.pi / 100), 50 + 3 * math.sin(i * math.pi / 100)) for i in range(200)]
+    star = [
+        (25 + (3 + i % 2 / 5) * math.cos(i * math.pi / 100), 50 + 3 * math.sin(i * math.pi / 100)) for i in range(200)
+    ]
     boundary("N" * 255, "5", [ring(*star)])
     for level, kind in [("7", "administrative"), ("08", "administrative"), ("8", "postal_code"), (None, None)]:
         boundary("Other", "100", [box(0, 0, 5, 5)], level=level, boundary=kind)
@@ -182,24 +196,38 @@ def lines() -> list[dict]:
     drawn = [
         (1, "2", [(0, 0), (60, 0)]), (2, "2", [(60, 40), (60, 20), (60, 0)]), (3, "2", [(60, 0), (75, -10)]),
         (4, "2", [(70, 0), (80, 0), (80, 10), (70, 0)]), (5, "2", [(60, 20), (65, 20)]), (6, "2", [(9, 9), (9, 9)]),
-        (-1, "2", [(0, 0), (60, 0)]), (7, "2;4", [(0, 0), (0, 40)]), (8, None, [(1, 1), (2, 2)]), (9, "10", [(1, 1), (2, 3)]),
+        (-1, "2", [(0, 0), (60, 0)]), (7, "2;4", [(0, 0), (0, 40)]), (8, None, [(1, 1), (2, 2)]), (
+            9, "10", [(1, 1), (2, 3)]
+        ),
     ]
     return [
-        {"line_id": n, "osm_id": osm_id, "admin_level": level, "boundary": "administrative", "way": [at(*p) for p in path]}
+        {
+            "line_id": n,
+            "osm_id": osm_id,
+            "admin_level": level,
+            "boundary": "administrative",
+            "way": [at(*p) for p in path],
+        }
         for n, (osm_id, level, path) in enumerate(drawn)
     ]
 
 
 def tag_edits(polygons: list[dict], points: list[dict]) -> list[dict]:
     chance, edits = random.Random(2), {}
-    targets = [("polygon", p) for p in polygons[::3]] + [("point", p) for p in points[:24]] + [("point", {"osm_id": 9999})]
+    targets = [("polygon", p) for p in polygons[::3]] + [("point", p) for p in points[:24]] + [
+        ("point", {"osm_id": 9999})
+    ]
     for kind, feature in chance.choices(targets, k=70):
         version, moment = chance.randrange(2, 12), NEW_YEAR + timedelta(hours=chance.randrange(180 * 24))
         edit = {"feature_kind": kind, "osm_id": feature["osm_id"], "version": version, "action": "delete"}
         if chance.random() < 0.85:
             key, values = chance.choice(
                 [("population", ["0", "7", "007", "1560", "9000000", "many", None])] * 3
-                + [("name", ["Town 1", "Town 11", None]), ("admin_level", ["6", "8", "9"]), ("place", ["town", "hamlet"])]
+                + [
+                    ("name", ["Town 1", "Town 11", None]),
+                    ("admin_level", ["6", "8", "9"]),
+                    ("place", ["town", "hamlet"]),
+                ]
             )
             edit |= {tag: feature.get(tag) for tag in _TAGS} | {"action": "modify", key: chance.choice(values)}
         edit |= {"edited_at": moment, "published_at": moment, "user_id": chance.choice([1, 2, None])}
@@ -208,7 +236,14 @@ def tag_edits(polygons: list[dict], points: list[dict]) -> list[dict]:
 
 
 def viewports() -> list[dict]:
-    usual = {"requested_at": NEW_YEAR + timedelta(hours=20), **degrees(20, 20), "zoom": 11, "width": 400, "height": 300, "scale": 1}
+    usual = {
+        "requested_at": NEW_YEAR + timedelta(hours=20),
+        **degrees(20, 20),
+        "zoom": 11,
+        "width": 400,
+        "height": 300,
+        "scale": 1,
+    }
     variants = [
         {}, {}, {"scale": 2}, {"zoom": 0}, {"zoom": 7}, {"zoom": 9}, {"zoom": 22}, {"width": 1, "height": 1},
         {"lon": 180.0}, {"lat": 85.05}, {"requested_at": NEW_YEAR + timedelta(days=1)},
@@ -267,13 +302,21 @@ def raw_elements() -> dict[str, list[dict]]:
     nodes, ways, relations = {}, [], []
 
     def state(number: int, tags: dict | None) -> dict:
-        return {"id": number, "tags": tags, "version": 2, "edited_at": NEW_YEAR - timedelta(days=number), "user_id": number % 4 or None}
+        return {
+            "id": number,
+            "tags": tags,
+            "version": 2,
+            "edited_at": NEW_YEAR - timedelta(days=number),
+            "user_id": number % 4 or None,
+        }
 
     def node(spot: tuple, **tags) -> int:
         return nodes.setdefault(spot, state(len(nodes) + 1, tags or None) | degrees(*spot))["id"]
 
     def way(*spots, **tags) -> int:
-        ways.append(state(len(ways) + 1, tags) | {"refs": [spot if isinstance(spot, int) else node(spot) for spot in spots]})
+        ways.append(
+            state(len(ways) + 1, tags) | {"refs": [spot if isinstance(spot, int) else node(spot) for spot in spots]}
+        )
         return len(ways)
 
     def loop(x0, y0, x1, y1, **tags) -> int:
@@ -287,10 +330,20 @@ def raw_elements() -> dict[str, list[dict]]:
         relations.append(state(len(relations) + 1, tags) | {"members": members})
 
     shared = way((10, 0), (10, 5), (10, 5), (10, 10))
-    relation("Left", way((10, 0), (0, 0), (0, 10)), shared, way((10, 10), (0, 10)), shared, population="7800", subareas=[2, 2])
+    relation(
+        "Left",
+        way((10, 0), (0, 0), (0, 10)),
+        shared,
+        way((10, 10), (0, 10)),
+        shared,
+        population="7800",
+        subareas=[2, 2],
+    )
     relation("Right", shared, way((10, 0), (20, 0), (20, 10), (10, 10)), subareas=[3, 777])
     relation("Nested", loop(34, 4, 36, 6), loop(30, 0, 40, 10), loop(32, 2, 38, 8), loop(50, 0, 52, 2), subareas=[4])
-    relation("Touching", loop(0, 20, 10, 30), way((5, 25), (10, 30), (5, 28), (5, 25)), type="multipolygon", subareas=[5])
+    relation(
+        "Touching", loop(0, 20, 10, 30), way((5, 25), (10, 30), (5, 28), (5, 25)), type="multipolygon", subareas=[5]
+    )
     relation("No ways", subareas=[1, 6])
     relation("Missing way", way((20, 20), (30, 20), (30, 30), (20, 30)), 888, subareas=[6])
     relation("Bad way", way((40, 20), (50, 20), 9999, (50, 30), (40, 30), (40, 20)))
@@ -318,7 +371,9 @@ def raw_elements() -> dict[str, list[dict]]:
 
 def changes(elements: dict[str, list[dict]]) -> list[dict]:
     def change(element_type: str, number: int, version: int, action: str = "modify", **state) -> dict:
-        stored = next((row for row in elements[f"osm_{element_type}s"] if row["id"] == number and action != "delete"), {})
+        stored = next(
+            (row for row in elements[f"osm_{element_type}s"] if row["id"] == number and action != "delete"), {}
+        )
         header = {"id": number, "element_type": element_type, "version": version, "action": action}
         return stored | header | {"edited_at": NEW_YEAR, "published_at": NEW_YEAR} | state
 
