@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from popatlas.jobs import all_jobs
@@ -38,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output = options.pop("job"), options["output"]
     if "output" not in inspect.signature(job).parameters:
         del options["output"]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("popatlas").setLevel(logging.INFO)
     spark = start_session(f"popatlas {job.__name__}")
     report = job(spark, **options)
     if output:

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from popatlas.functions.sql import all_but_first, all_but_last, double, let, total
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
+ENCLOSING_BOX = ("min(xmin) AS xmin", "min(ymin) AS ymin", "max(xmax) AS xmax", "max(ymax) AS ymax")
 
 # Widths (m) and areas (m²) below this are rounding noise, as left by a ring that doubles back on itself.
 NOISE = "1E-6D"
 
+# Pieces, holes and overlaps of at most this many m² are slivers from imprecise borders.
+SLIVER_M2 = 1
+
 
 def point(x: str, y: str) -> str:
     return f"named_struct('x', {x}, 'y', {y})"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from popatlas.functions.sql import literal
+from popatlas.functions.sql import double, literal
 
 # Lower bounds of density classes 1 to 13 in inhabitants per km², and the fills of classes 0 to 13.
 CLASS_BREAKS = (10, 20, 40, 80, 160, 320, 640, 1200, 2400, 4800, 9600, 19200, 38400)
@@ -47,35 +47,44 @@ LAYERS = (
 class LegendEntry(NamedTuple):
     class_id: int | None
     fill: str
-    lo: int | None
-    hi: int | None
+    lo: float | None
+    hi: float | None
     caption: str
 
 
-def legend_entries() -> list[LegendEntry]:
+def legend_entries(breaks: Sequence[float] = CLASS_BREAKS) -> list[LegendEntry]:
     """Describe every density class, and last the unknown density."""
     entries = []
-    for class_id, (fill, lo, hi) in enumerate(zip(CLASS_FILLS, (None, *CLASS_BREAKS), (*CLASS_BREAKS, None))):
-        caption = f"<{hi}" if lo is None else f"≥ {lo}" if hi is None else f"[{lo}-{hi}["
+    for class_id, (fill, lo, hi) in enumerate(zip(class_fills(breaks), (None, *breaks), (*breaks, None))):
+        caption = f"<{hi:.0f}" if lo is None else f"≥ {lo:.0f}" if hi is None else f"[{lo:.0f}-{hi:.0f}["
         entries.append(LegendEntry(class_id, fill, lo, hi, caption))
     return [*entries, LegendEntry(None, UNKNOWN_FILL, None, None, UNKNOWN_CAPTION)]
 
 
-def density_class(density: str = "population_per_km2") -> str:
-    """The number of class breaks at or below a density; null for an unknown density."""
-    return _by_class(density, range(len(CLASS_FILLS)), None)
+def class_fills(breaks: Sequence[float]) -> Sequence[str]:
+    """Return the fill of each class, or raise if the breaks do not rise or there are more classes than fills."""
+    if not 0 < len(breaks) < len(CLASS_FILLS) or list(breaks) != sorted(set(breaks)):
+        raise ValueError(f"Give 1 to {len(CLASS_BREAKS)} rising class breaks, not {list(breaks)}")
+    return CLASS_FILLS[: len(breaks) + 1]
 
 
-def density_fill(density: str = "population_per_km2") -> str:
-    return _by_class(density, CLASS_FILLS, UNKNOWN_FILL)
+def density_class(breaks: Sequence[float] = CLASS_BREAKS) -> str:
+    """The number of class breaks at or below ``population_per_km2``; null for an unknown density."""
+    return by_class(breaks, range(len(breaks) + 1), None)
+
+
+def density_fill(breaks: Sequence[float] = CLASS_BREAKS) -> str:
+    return by_class(breaks, class_fills(breaks), UNKNOWN_FILL)
+
+
+def by_class(breaks: Sequence[float], values: Sequence, unknown: str | int | None) -> str:
+    """The one of ``values`` that belongs to the class of ``population_per_km2``."""
+    cases = (f"WHEN population_per_km2 < {double(hi)} THEN {literal(value)}" for hi, value in zip(breaks, values))
+    return f"""CASE WHEN population_per_km2 IS NULL THEN {literal(unknown)}
+        {" ".join(cases)} ELSE {literal(values[-1])} END"""
 
 
 def label_text(unit: str = "") -> str:
     """The name above the density in plain digits; a null leaves its line empty."""
     digits = "CAST(CAST(population_per_km2 AS DECIMAL(38, 0)) AS STRING)"
     return rf"concat(coalesce(name, ''), '\n', coalesce(concat({digits}, '{unit}'), ''))"
-
-
-def _by_class(density: str, values: Sequence, unknown: str | None) -> str:
-    below = " ".join(f"WHEN {density} < {limit} THEN {literal(value)}" for limit, value in zip(CLASS_BREAKS, values))
-    return f"CASE WHEN {density} IS NULL THEN {literal(unknown)} {below} ELSE {literal(values[-1])} END"

@@ -26,11 +26,10 @@ def cut(
         rings, source, low, high = pending.pop()
         if not len(rings.sizes):
             continue
-        present, first_ring, shape = np.unique(rings.shape, return_index=True, return_inverse=True)
+        present, shape = np.unique(rings.shape, return_inverse=True)
         rings, source, low, high = rings._replace(shape=shape), source[present], low[present], high[present]
 
-        offsets = (rings.points - origin).view(float).reshape(-1, 2)
-        corners = (extreme.reduceat(offsets, rings.starts()[first_ring]) for extreme in (np.minimum, np.maximum))
+        corners = [(corner - origin).view(float).reshape(-1, 2) for corner in rings.boxes()]
         low, high = [np.clip(np.floor(c / size[source, None]).astype(np.int64) + _BIAS, low, high) for c in corners]
 
         done = (low == high).all(axis=1) | (np.bincount(shape, rings.sizes) <= max_vertices)

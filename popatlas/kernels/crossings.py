@@ -116,6 +116,20 @@ def winding_on_right(edges: Edges) -> np.ndarray:
     return winding + np.where(edges.a > edges.b, weight, 0)
 
 
+def signed_distances(points: np.ndarray, shape: np.ndarray, edges: Edges) -> np.ndarray:
+    """Return each point's distance to the edges of its shape, negative outside; ``edges`` are in shape order."""
+    distances = []
+    for point, edge in expand_in_portions(*(np.searchsorted(edges.cell, shape, side) for side in ("left", "right"))):
+        p, a, b = points[point], edges.a[edge], edges.b[edge]
+        nearest = np.minimum.reduceat(segment_distance(p, a, b), np.flatnonzero(np.diff(point, prepend=-1)))
+        level = np.flatnonzero((a.imag > p.imag) != (b.imag > p.imag))
+        along = b[level] - a[level]
+        to_the_east = level[(cross(along, p[level] - a[level]) > 0) == (along.imag > 0)]
+        inside = np.bincount(point[to_the_east] - point[0], minlength=len(nearest)) % 2
+        distances.append(np.where(inside, nearest, -nearest))
+    return np.concatenate(distances)
+
+
 def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     along, offset = b - a, point - a
     squared = along.real**2 + along.imag**2

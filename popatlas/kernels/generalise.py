@@ -2,8 +2,10 @@
 
 import numpy as np
 
-from popatlas.kernels.crossings import segment_distance
-from popatlas.kernels.ragged import PAIR_BUDGET, Rings, cross, expand_in_portions
+from popatlas.kernels.crossings import Edges, segment_distance, signed_distances
+from popatlas.kernels.ragged import Rings
+
+SQUARES_AT_ONCE = 1024
 
 _QUADRANTS = np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j])
 
@@ -32,13 +34,14 @@ def douglas_peucker(points: np.ndarray, pinned: np.ndarray, tolerance: float) ->
     return kept
 
 
-def corner_pins(ring: np.ndarray, pinned: np.ndarray) -> np.ndarray:
-    """Return the further vertices that a ring needs pinned so that it keeps three corners."""
-    kept = pinned.copy()
-    while len(np.unique(ring[kept])) < 3 and not kept.all():
-        chosen, greatest = farthest_vertices(ring, kept)
-        kept |= ring == ring[np.argmax(np.where(chosen, greatest, -1))]
-    return np.unique(ring[kept & ~pinned])
+def corner_pins(points: np.ndarray, ring: np.ndarray, pinned: np.ndarray) -> np.ndarray:
+    """Return the further positions to pin so that each of the closed rings keeps three corners."""
+    kept, starts = pinned.copy(), np.flatnonzero(np.diff(ring, prepend=-1))
+    for _ in range(2):
+        chosen, greatest = farthest_vertices(points, kept)
+        chosen &= greatest == np.maximum.reduceat(greatest, starts)[ring]
+        kept |= chosen & (np.bincount(ring[kept]) < 4)[ring]
+    return points[kept & ~pinned]
 
 
 def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray, np.ndarray]:
@@ -47,37 +50,22 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
     ``seeds`` lie inside the polygons. Squares are quartered for as long as they might hold a position that
     is enough better than the best one known.
     """
-    a, b = rings.points, rings.following()
-    stop = np.cumsum(np.bincount(rings.shape, rings.sizes)).astype(np.int64)
-    first = np.append(0, stop[:-1])
-
-    def signed_clearance(points: np.ndarray, shape: np.ndarray) -> np.ndarray:
-        found = []
-        for point, edge in expand_in_portions(first[shape], stop[shape]):
-            p, start, end = points[point], a[edge], b[edge]
-            level = np.flatnonzero((start.imag > p.imag) != (end.imag > p.imag))
-            rise = end[level] - start[level]
-            crossed = point[level[(cross(rise, p[level] - start[level]) > 0) == (rise.imag > 0)]] - point[0]
-            nearest = np.minimum.reduceat(segment_distance(p, start, end), np.flatnonzero(np.diff(point, prepend=-1)))
-            found.append(np.where(np.bincount(crossed, minlength=len(nearest)) % 2, nearest, -nearest))
-        return np.concatenate(found)
-
-    low, high = (
-        extreme.reduceat(a.real, first) + 1j * extreme.reduceat(a.imag, first) for extreme in (np.minimum, np.maximum)
-    )
-    shape = np.arange(len(seeds))
-    best, clearance = seeds.copy(), signed_clearance(seeds, shape)
+    edges, shape = Edges.of(rings), np.arange(len(seeds))
+    best, clearance = seeds.copy(), signed_distances(seeds, shape, edges)
+    low, high = rings.boxes()
     pending = [((low + high) / 2, np.maximum((high - low).real, (high - low).imag) / 2, shape)]
     while pending:
         centre, half_side, shape = pending.pop()
         centre = (centre[:, None] + half_side[:, None] / 2 * _QUADRANTS).ravel()
         half_side, shape = half_side.repeat(4) / 2, shape.repeat(4)
-        found = signed_clearance(centre, shape)
+        found = signed_distances(centre, shape, edges)
         np.maximum.at(clearance, shape, found)
         leading = found == clearance[shape]
         best[shape[leading]] = centre[leading]
+
         hopeful = np.flatnonzero(accuracy * (found + half_side * np.sqrt(2)) > clearance[shape])
-        for start in range(0, len(hopeful), PAIR_BUDGET):
-            part = hopeful[start : start + PAIR_BUDGET]
+        # Squares queue by their place within their polygon, so its result does not depend on the batch.
+        turn = (np.arange(len(hopeful)) - np.searchsorted(shape[hopeful], shape[hopeful])) // SQUARES_AT_ONCE
+        for part in (hopeful[turn == number] for number in np.unique(turn)):
             pending.append((centre[part], half_side[part], shape[part]))
     return best, clearance

@@ -13,6 +13,7 @@ from popatlas.kernels.crossings import (
     Edges,
     close_pairs,
     crossing_points,
+    signed_distances,
     split_at_contacts,
     winding_on_right,
 )
@@ -61,31 +62,30 @@ def common_areas(edges: Edges, n_cells: int) -> np.ndarray:
     return np.bincount(cell[edge[floor]], solid * gap * width[strip], n_cells).astype(float)
 
 
+def lines_entering(lines: Rings, areas: Rings) -> np.ndarray:
+    """List the cells in which some point of ``lines``, rings without area, lies strictly inside ``areas``."""
+    edges, n_own = Edges.of(lines, areas), len(lines.points)
+    point, start, end, source = split_at_contacts(edges)
+    own = source < n_own
+    probes = np.concatenate([lines.points, (point[start[own]] + point[end[own]]) / 2])
+    cell = np.concatenate([edges.cell[:n_own], edges.cell[source[own]]])
+    return cell[signed_distances(probes, cell, Edges.of(areas)) > TOLERANCE]
+
+
 def outlines(edges: Edges, low: np.ndarray, high: np.ndarray, rule: Rule) -> Iterator[tuple[int, list[complex]]]:
     """Trace the result in each cell as (cell, vertices), with the interior on the left.
 
     ``low`` and ``high`` are the cells' corners. Stretches along a cell's sides are left out, so a path is
     either a closed simple ring or runs from side to side and continues in the neighbouring cell.
     """
-    point, start, end, source = split_at_contacts(edges)
-    sign = np.where(start < end, 1, -1)
-    _, first, merged = np.unique(_unordered(start, end, len(point)), return_index=True, return_inverse=True)
-    weight = np.zeros(len(first), complex)
-    np.add.at(weight, merged, sign * sign[first][merged] * edges.weight[source])
-    first, weight = first[weight != 0], weight[weight != 0]
-    start, end, cell = start[first], end[first], edges.cell[source[first]]
-
-    winding = winding_on_right(Edges(point[start], point[end], cell, weight))
-    right, left = rule(winding), rule(winding + weight)
-    start, end, cell = (
-        column[left != right] for column in (np.where(left, start, end), np.where(left, end, start), cell)
-    )
-
+    point, start, end, cell = _result_edges(edges, rule)
     a, b = point[start], point[end]
     on_side = np.zeros(len(a), bool)
     for corner in (low[cell], high[cell]):
         on_side |= (a.real == corner.real) & (b.real == corner.real) | (a.imag == corner.imag) & (b.imag == corner.imag)
     successor = _sharpest_left_turns(start, end, b - a)
+
+    # Open paths begin where a stretch along a side ends; every edge left over after them lies on a ring.
     heads = [*successor[on_side].tolist(), *range(len(a))]
     successor, used, vertex = successor.tolist(), on_side.tolist(), b.tolist()
     for head in heads:
@@ -118,6 +118,23 @@ def invalid_shapes(rings: Rings, shape_of_polygon: np.ndarray) -> np.ndarray:
     return shape_of_polygon[rings.shape[bad_ring]]
 
 
+def _result_edges(edges: Edges, rule: Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the nodes' positions, and (start, end, cell) of the segments that have the result on their left only."""
+    point, start, end, source = split_at_contacts(edges)
+
+    # Coinciding segments become one that carries their net weight; a common border cancels.
+    _, first, merged = np.unique(_unordered(start, end, len(point)), return_index=True, return_inverse=True)
+    weight = np.zeros(len(first), complex)
+    np.add.at(weight, merged, np.where(start == start[first][merged], 1, -1) * edges.weight[source])
+    first, weight = first[weight != 0], weight[weight != 0]
+    start, end, cell = start[first], end[first], edges.cell[source[first]]
+
+    winding = winding_on_right(Edges(point[start], point[end], cell, weight))
+    on_left = rule(winding + weight)
+    bounding = on_left != rule(winding)
+    return point, np.where(on_left, start, end)[bounding], np.where(on_left, end, start)[bounding], cell[bounding]
+
+
 def _common_range(edges: Edges, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """For each edge, the limits of x between which its cell has both operands."""
     slot = edges.cell + n_cells * (edges.weight.imag != 0)

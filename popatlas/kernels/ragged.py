@@ -105,6 +105,11 @@ class Rings(NamedTuple):
         after[starts + self.sizes - 1] = self.points[starts]
         return after
 
+    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the south-west and north-east corner of each shape that has a ring."""
+        x, y, first = self.points.real, self.points.imag, self.starts()[np.diff(self.shape, prepend=-1) != 0]
+        return tuple(limit.reduceat(x, first) + 1j * limit.reduceat(y, first) for limit in (np.minimum, np.maximum))
+
     def signed_areas(self) -> np.ndarray:
         ring = self.ring_of_point()
         base = self.points[self.starts()][ring]

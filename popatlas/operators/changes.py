@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from popatlas.operators.elements import member_ids
-from popatlas.operators.grouping import aggregate, newest
+from popatlas.operators.grouping import aggregate, newest, stacked
 from popatlas.runtime import stage
 
 ELEMENT = ["element_type", "id"]
@@ -17,7 +17,7 @@ def winning_changes(changes: DataFrame, stored_versions: DataFrame) -> DataFrame
     """
     highest = stage(newest(changes, ELEMENT))
     stored = aggregate(stored_versions.join(highest, ELEMENT, "semi"), ELEMENT, "max(version) AS stored_version")
-    outcome = "CASE WHEN action = 'delete' THEN 'deleted' WHEN stored_version IS NULL THEN 'inserted' ELSE 'updated' END"
+    outcome = "if(action = 'delete', 'deleted', if(stored_version IS NULL, 'inserted', 'updated'))"
     return stage(
         highest.join(stored, ELEMENT, "left")
         .where("stored_version IS NULL OR version > stored_version")
@@ -37,14 +37,19 @@ def apply_changes(elements: DataFrame, element_type: str, winners: DataFrame) ->
 def stale_elements(ways: DataFrame, relations: DataFrame, winners: DataFrame) -> DataFrame:
     """List the ways and relations whose features the winning changes affect, with the most direct ``cause``."""
     edited = winners.selectExpr(*ELEMENT, "if(action = 'delete', 'deleted', 'edited') AS cause")
-
-    def with_dependants(
-        elements: DataFrame, element_type: str, parts: str, stale_parts: DataFrame, cause: str
-    ) -> DataFrame:
+    stale = edited.where("element_type = 'node'")
+    levels = []
+    for element_type, elements, parts in (("way", ways, "refs"), ("relation", relations, member_ids("way"))):
         own = edited.where(f"element_type = '{element_type}'")
-        uses = newest(elements).selectExpr("id", f"explode({parts}) AS part")
-        dependants = uses.join(stale_parts.selectExpr("id AS part"), "part", "semi").select("id").distinct()
-        return own.union(dependants.join(own, "id", "anti").selectExpr(f"'{element_type}'", "id", f"'{cause}'"))
-
-    stale_ways = stage(with_dependants(ways, "way", "refs", edited.where("element_type = 'node'"), "node"))
-    return stale_ways.union(with_dependants(relations, "relation", member_ids("way"), stale_ways, "way"))
+        uses = newest(elements).selectExpr(f"'{element_type}' AS element_type", "id", f"explode({parts}) AS part")
+        dependants = uses.join(stale.selectExpr("id AS part", "element_type AS cause"), "part").drop("part").distinct()
+        stale = stage(own.unionByName(dependants.join(own, "id", "anti")))
+        levels.append(stale)
+    return stacked(levels)
+
+
+def elements_under(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Reduce nodes and ways to those that a few relations consist of, so that the rest is never shuffled."""
+    relations = stage(relations)
+    ways = stage(ways.join(relations.selectExpr(f"explode({member_ids('way')}) AS id").distinct(), "id", "semi"))
+    return nodes.join(ways.selectExpr("explode(refs) AS id").distinct(), "id", "semi"), ways, relations

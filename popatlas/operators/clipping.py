@@ -11,12 +11,15 @@ from popatlas.functions.geometry import NOISE, oriented, polygon_box
 from popatlas.kernels import clipping
 from popatlas.kernels.ragged import Rings, with_columns
 from popatlas.operators.batches import map_batches
-from popatlas.runtime import task_count
+from popatlas.runtime import spread, task_count
 from popatlas.schemas import POLYGON
 
 PIECE_VERTICES = 64
 BLOCK_CELLS = 128
 
+# Cuts made only for size avoid round coordinates, so that no mapped point comes to lie on one.
+_UNEVEN_ORIGIN = complex(np.pi, np.pi)
+
 
 def as_pieces(polygons: DataFrame) -> DataFrame:
     """Turn each polygon ``way`` into a single piece."""
@@ -46,10 +49,15 @@ def cut(pieces: DataFrame, origin: complex = 0j, max_vertices: int = 0) -> DataF
 
 def subdivide(pieces: DataFrame, max_vertices: int = PIECE_VERTICES) -> DataFrame:
     """Cut pieces until they are small, and add their boxes, so that joins move only the geometry needed."""
-    small = cut(pieces.selectExpr("*", "1D AS cell_size"), max_vertices=max_vertices).where(f"piece_m2 >= {NOISE}")
+    small = cut(pieces.selectExpr("*", "1D AS cell_size"), _UNEVEN_ORIGIN, max_vertices).where(f"piece_m2 >= {NOISE}")
     return small.selectExpr("* EXCEPT (cell_size, cell_x, cell_y, piece_m2)", *polygon_box("rings"))
 
 
+def small_pieces(polygons: DataFrame) -> DataFrame:
+    """Replace each polygon ``way`` by its small pieces; one without area has none."""
+    return subdivide(as_pieces(spread(polygons)))
+
+
 def cut_to_cells(polygons: DataFrame, cell_size: str, origin: complex = 0j) -> DataFrame:
     """Cut polygons into one piece per grid cell; see ``cut`` for the columns.
 

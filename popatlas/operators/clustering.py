@@ -5,14 +5,11 @@ revisited", 2015). Pairs are listed only where one side's cell has few points, s
 linearly. The points of a crowded cell are core points of one cluster, and count as a single node.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from popatlas.functions.geometry import BOX
 from popatlas.functions.sql import double
 from popatlas.operators.graph import connected_components, with_component
-from popatlas.operators.grouping import aggregate
+from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.joins import lookup, points_near
 from popatlas.runtime import stage, stage_counted
 
@@ -27,17 +24,15 @@ def cluster_points(
     A 'core' point has ``min_neighbours`` others within ``reach_m``. An 'edge' point is within reach of a core
     point and joins the lowest such cluster. The rest is 'noise'.
     """
-    side = double(reach_m / 1.5)
-    filed = points.selectExpr("*", f"floor(x / {side}) AS cell_x", f"floor(y / {side}) AS cell_y")
+    side = reach_m / 1.5
+    filed = points.selectExpr("*", f"floor(x / {double(side)}) AS cell_x", f"floor(y / {double(side)}) AS cell_y")
     cells = aggregate(filed, ["cell_x", "cell_y"], "count(*) AS n_points", "min(osm_id) AS crowd")
     crowds = cells.where(f"n_points > {max(crowded_cell, min_neighbours)}")
-    members, n_crowded = stage_counted(
-        lookup(filed, crowds, ["cell_x", "cell_y"], "left").selectExpr(
-            "osm_id", "x", "y", "crowd", "coalesce(crowd, osm_id) AS node"
-        ),
-        "crowd IS NOT NULL",
-    )
+    members = lookup(filed, crowds, ["cell_x", "cell_y"], "left").selectExpr("*", "coalesce(crowd, osm_id) AS node")
+    members, n_crowded = stage_counted(members, "crowd IS NOT NULL")
     sparse, crowded = members.where("crowd IS NULL"), members.where("crowd IS NOT NULL")
+
+    # For each sparse point a, the nodes b within reach, itself among them, and how many of their points are.
     pairs = points_near(members.selectExpr("node AS b", "x", "y"), sparse.selectExpr("node AS a", "x", "y"), reach_m)
     near = stage(aggregate(pairs, ["a", "b"], "count(*) AS n_points"))
 
@@ -48,56 +43,61 @@ def cluster_points(
         links = links.unionByName(_linked_crowds(crowded, reach_m, side))
     clusters = stage(with_component(cores, "node", links, "cluster_id"))
 
-    reached = aggregate(
-        near.join(clusters.toDF("b", "cluster_id"), "b"), ["a AS node"], "min(cluster_id) AS nearby_cluster"
-    )
+    beside_cores = near.join(clusters.withColumnRenamed("node", "b"), "b")
+    reached = aggregate(beside_cores, ["a AS osm_id"], "min(cluster_id) AS nearby_cluster")
     return (
         members.join(clusters, "node", "left")
-        .join(reached.withColumnRenamed("node", "osm_id"), "osm_id", "left")
+        .join(reached, "osm_id", "left")
         .selectExpr(
             "osm_id",
-            "CASE WHEN cluster_id IS NOT NULL THEN 'core' WHEN nearby_cluster IS NOT NULL THEN 'edge' ELSE 'noise' END AS role",
+            "if(cluster_id IS NOT NULL, 'core', if(nearby_cluster IS NOT NULL, 'edge', 'noise')) AS role",
             "coalesce(cluster_id, nearby_cluster) AS cluster_id",
         )
     )
 
 
-def _linked_crowds(crowded: DataFrame, reach_m: float, side: str) -> DataFrame:
+def _linked_crowds(crowded: DataFrame, reach_m: float, side: float) -> DataFrame:
     """Link the crowded cells that are connected through points within reach of each other.
 
     A pair of squares is settled if one point of each is within reach, if their boxes are not, or if their
     cells are connected anyway. Only the squares of pairs that are still open are quartered for another look.
     """
-
-    def squares(depth: int, end: str) -> DataFrame:
-        numbers = [f"floor({axis} / {side} * {double(2**depth)}) AS square_{axis}" for axis in "xy"]
-        box = ", ".join(f"{limit[1:]}({limit[0]}) AS {limit}" for limit in BOX)
-        summary = f"struct(square_x, square_y, min_by(x, osm_id) AS x, min_by(y, osm_id) AS y, {box}) AS {end}_square"
-        return aggregate(crowded, [f"crowd AS {end}", *numbers], summary).drop("square_x", "square_y")
-
-    first, second = (squares(0, end).selectExpr("*", f"{end}_square.x", f"{end}_square.y") for end in "ab")
-    pairs = points_near(first, second, 3 * reach_m).where("a < b").drop("distance_m")
     gaps = (f"greatest(a_square.{v}min - b_square.{v}max, b_square.{v}min - a_square.{v}max, 0D)" for v in "xy")
     may_reach = f"hypot({', '.join(gaps)}) <= {double(reach_m)}"
     do_reach = f"hypot(a_square.x - b_square.x, a_square.y - b_square.y) <= {double(reach_m)}"
 
+    cells = _squares(crowded, side)
+    ends = (cells.selectExpr(f"crowd AS {end}", f"square AS {end}_square", "square.x", "square.y") for end in "ab")
+    pairs = points_near(*ends, 3 * reach_m).where("a < b").drop("distance_m")
     links = []
     while True:
         pairs = stage(pairs.where(may_reach))
         links.append(pairs.where(do_reach).select("a", "b").distinct())
-        joined = stage(connected_components(reduce(DataFrame.union, links)))
+        joined = stage(connected_components(stacked(links)))
         for end in "ab":
             pairs = pairs.join(joined.toDF(end, f"{end}_cluster"), end, "left")
         pairs, n_open = stage_counted(pairs.where("(a_cluster = b_cluster) IS NOT TRUE").drop("a_cluster", "b_cluster"))
         if not n_open:
             return joined.toDF("a", "b")
-        involved = pairs.selectExpr("explode(array(a, b)) AS crowd").distinct()
-        crowded = stage(lookup(crowded, involved, "crowd", "semi"))
+
+        side /= 2
+        crowded = stage(lookup(crowded, pairs.selectExpr("explode(array(a, b)) AS crowd").distinct(), "crowd", "semi"))
+        quarters = _squares(crowded, side)
         for end in "ab":
-            parents = pairs.selectExpr(
-                f"* EXCEPT ({end}_square)", *(f"{end}_square.square_{v} AS parent_{v}" for v in "xy")
-            )
-            quarters = squares(len(links), end).selectExpr(
-                "*", *(f"shiftright({end}_square.square_{v}, 1) AS parent_{v}" for v in "xy")
-            )
-            pairs = parents.join(quarters, [end, "parent_x", "parent_y"]).drop("parent_x", "parent_y")
+            parents = pairs.selectExpr(f"* EXCEPT ({end}_square)", f"{end}_square.number AS parent")
+            children = quarters.selectExpr(f"crowd AS {end}", "parent", f"square AS {end}_square")
+            pairs = parents.join(children, [end, "parent"]).drop("parent")
+
+
+def _squares(crowded: DataFrame, side: float) -> DataFrame:
+    """Describe each occupied square of a grid by its number, one of its points and the box of them all."""
+    return aggregate(
+        crowded,
+        ["crowd", f"floor(x / {double(side)}) AS i", f"floor(y / {double(side)}) AS j"],
+        "min_by(x, osm_id) AS x", "min_by(y, osm_id) AS y",
+        "min(x) AS xmin", "min(y) AS ymin", "max(x) AS xmax", "max(y) AS ymax",
+    ).selectExpr(
+        "crowd",
+        "array(shiftright(i, 1), shiftright(j, 1)) AS parent",
+        "struct(array(i, j) AS number, x, y, xmin, ymin, xmax, ymax) AS square",
+    )

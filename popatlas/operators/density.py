@@ -13,7 +13,7 @@ from popatlas.functions.geometry import edges
 from popatlas.functions.population import all_digits, population_number, rounded_density
 from popatlas.functions.projection import EUROPE_CENTRE, EqualArea
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import points_in_polygons
+from popatlas.operators.joins import lookup, points_in_polygons
 from popatlas.runtime import stage
 
 # Values of the admin_level tag.
@@ -30,7 +30,7 @@ PLACE_KINDS = ("municipality", "borough", "suburb", "city", "town", "village")
 DEFAULT_COUNTRY = "Testland"
 
 DENSITY_COLUMNS = (
-    "polygon_id", "osm_id", "name", "way_area", "population", "area_km2", "population_per_km2", "flags",
+    "polygon_id", "osm_id", "name", "way_area", "population", "area_km2", "population_per_km2", "flags", "way",
 )
 
 # What ``resolve_populations`` needs to know of a boundary, as aggregates over its polygons and their areas.
@@ -128,15 +128,18 @@ def summarise_boundaries(parts: DataFrame, centre: tuple[float, float] = EUROPE_
 
 
 def resolve_populations(
-    boundaries: DataFrame, matches: DataFrame, keys: Sequence[str] = ("osm_id",)
+    boundaries: DataFrame, matches: DataFrame, keys: Sequence[str] = ("osm_id",), *, one_place: bool = False
 ) -> DataFrame:
     """Give each boundary one row per population that it gets, or one row with null.
 
     A usable tag of its own wins. Otherwise a boundary of one polygon takes the value of every matched
-    place, and one of several polygons only the texts that were matched exactly once. A boundary without
-    area gets nothing. ``point_id`` is the first of the places that supplied the value.
+    place, and one of several polygons only the texts that were matched exactly once or, with ``one_place``,
+    only a sole match. A boundary without area gets nothing. ``point_id`` is the first of the places that
+    supplied the value.
     """
     texts = aggregate(matches, [*keys, "point_population"], "count(*) AS n_matches", "min(point_id) AS point_id")
+    if one_place:
+        texts = lookup(texts.drop("n_matches"), aggregate(texts, keys, "sum(n_matches) AS n_matches"), list(keys))
     offers = aggregate(
         texts,
         [*(f"{key} AS offer_{key}" for key in keys), f"{population_number('point_population')} AS offer"],
@@ -163,11 +166,12 @@ def boundary_populations(
     levels: Sequence[str] = DENSITY_LEVELS,
     place_kinds: Sequence[str] = PLACE_KINDS,
     centre: tuple[float, float] = EUROPE_CENTRE,
+    one_place: bool = False,
 ) -> DataFrame:
     """Measure the boundaries of some levels and settle their populations; see ``resolve_populations``."""
     parts = admin_features(polygons, levels)
     matches = match_places(parts.where(f"{population_number()} IS NULL"), populated_places(points, place_kinds))
-    return resolve_populations(summarise_boundaries(parts, centre), matches)
+    return resolve_populations(summarise_boundaries(parts, centre), matches, one_place=one_place)
 
 
 def one_row_per_boundary(populations: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
@@ -226,14 +230,7 @@ def top_rows(density: DataFrame) -> DataFrame:
     return density.join(highest, "osm_id").where("population <=> highest").drop("highest")
 
 
-def density_rows(
-    polygons: DataFrame,
-    points: DataFrame,
-    levels: Sequence[str] = DENSITY_LEVELS,
-    place_kinds: Sequence[str] = PLACE_KINDS,
-    centre: tuple[float, float] = EUROPE_CENTRE,
-) -> DataFrame:
-    """Build the density table: one row per polygon and population of its boundary, with geometry."""
-    populations = stage(shown_on_map(boundary_populations(polygons, points, levels, place_kinds, centre)))
-    rows = attach_polygons(flag_extremes(populations), density_polygons(polygons, levels))
-    return rows.select(*DENSITY_COLUMNS, "way")
+def density_rows(polygons: DataFrame, points: DataFrame, levels: Sequence[str] = DENSITY_LEVELS, **rules) -> DataFrame:
+    """Build the density table, one row per polygon and population; ``rules`` go to ``boundary_populations``."""
+    populations = stage(shown_on_map(boundary_populations(polygons, points, levels, **rules)))
+    return attach_polygons(flag_extremes(populations), density_polygons(polygons, levels)).select(*DENSITY_COLUMNS)

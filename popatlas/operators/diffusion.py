@@ -4,69 +4,56 @@ The equations of each connected patch of unknown nodes are independent of all ot
 conjugate gradients: within a task for patches of bounded size, and by passes of joins for larger ones.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from popatlas.functions.sql import double
-from popatlas.kernels.ragged import owners
 from popatlas.operators.batches import map_batches
-from popatlas.operators.graph import both_ways, with_component
+from popatlas.operators.graph import TASK_LINKS, both_ways, with_component
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import lookup
 from popatlas.runtime import stage, stage_counted
 
-PATCH_LINKS = 200_000
-
 # The solver stops when the squared residual has fallen by this factor.
-CONVERGENCE = 1e-24
+CONVERGENCE = 1e-22
 
 
-def harmonic_fill(values: DataFrame, links: DataFrame, patch_links: int = PATCH_LINKS) -> DataFrame:
+def harmonic_fill(values: DataFrame, links: DataFrame, patch_links: int = TASK_LINKS) -> DataFrame:
     """Return ``value`` and ``hops`` to the nearest known node for each ``node`` whose value is null.
 
     ``links`` has each pair of neighbours ``a``-``b`` once. Both results are null where no known node is reachable.
     """
     unknown = values.where("value IS NULL").select("node")
-    neighbours = both_ways(links).join(unknown.toDF("a"), "a", "semi").join(values.toDF("b", "value"), "b")
-    equations = stage(
-        aggregate(
-            neighbours,
-            ["a AS node"],
-            "count(*) AS degree",
-            "count(value) > 0 AS anchored",
-            "coalesce(sum(value), 0D) AS known_sum",
-            "collect_list(if(value IS NULL, b, NULL)) AS others",
-        )
-    )
-    in_patches = stage(
-        with_component(equations, "node", equations.selectExpr("node AS a", "explode(others) AS b"), "patch")
-    )
-    patches = aggregate(in_patches, ["patch"], f"sum(degree) > {patch_links} AS large", "any(anchored) AS solvable")
-    equations, n_large = stage_counted(lookup(in_patches, patches.where("solvable"), "patch"), "large")
-
-    small = aggregate(
-        equations.where(
-            "NOT large"
-        ), ["patch"], "collect_list(struct(node, degree, anchored, known_sum, others)) AS nodes"
-    )
-    solved = map_batches(small, _solve_in_task, small.columns, "node bigint, hops int, value double")
+    # One row for each unknown node a and each neighbour b, with the value of b.
+    terms = stage(both_ways(links).join(unknown.toDF("a"), "a", "semi").join(values.toDF("b", "value"), "b"))
+    terms = stage(with_component(terms, "a", terms.where("value IS NULL AND a < b"), "patch"))
+    sizes = aggregate(terms, ["patch"], f"count(*) > {patch_links} AS large", "count(value) AS n_known")
+    patches, n_large = stage_counted(sizes.where("n_known > 0"), "large")
+
+    small = terms.join(patches.where("NOT large"), "patch", "semi")
+    gathered = aggregate(small, ["patch"], "collect_list(struct(a, b, value)) AS terms")
+    solved = map_batches(gathered, _solve_in_task, gathered.columns, "node bigint, hops int, value double")
     if n_large:
-        large = equations.where("large")
+        large = stage(terms.join(patches.where("large"), "patch", "semi"))
         solved = solved.unionByName(_hops_by_joins(large).join(_solve_by_joins(large), "node"))
     return unknown.join(solved, "node", "left")
 
 
 def _solve_in_task(batch):
-    *columns, others = batch["nodes"].flatten().sort(by="node").flatten()
-    node, degree, anchored, known_sum = (column.to_numpy(zero_copy_only=False) for column in columns)
-    own, other = owners(others), np.searchsorted(node, others.flatten().to_numpy())
+    a, b, given = (column.to_numpy(zero_copy_only=False) for column in batch["terms"].flatten().flatten())
+    node, equation, degree = np.unique(a, return_inverse=True, return_counts=True)
+    known = ~np.isnan(given)
+    own, other = equation[~known], np.searchsorted(node, b[~known])
 
-    hops = anchored.astype(np.int32)
+    hops = np.zeros(len(node), np.int32)
+    hops[equation[known]] = 1
     while not hops.all():
         hops[own[(hops[own] == 0) & (hops[other] > 0)]] = hops.max() + 1
 
-    value, residual, direction = np.zeros(len(node)), known_sum, known_sum / degree
+    value, residual = np.zeros(len(node)), np.bincount(equation[known], given[known], len(node))
+    direction = residual / degree
     error = first_error = residual @ direction
     while error > CONVERGENCE * first_error:
         effect = degree * direction - np.bincount(own, direction[other], len(node))
@@ -77,48 +64,45 @@ def _solve_in_task(batch):
     yield pa.record_batch({"node": node, "hops": hops, "value": value})
 
 
-def _solve_by_joins(equations: DataFrame) -> DataFrame:
-    state = equations.selectExpr(
-        "node", "degree", "others", "0D AS value", "known_sum AS residual", "known_sum / degree AS direction"
-    )
+def _solve_by_joins(terms: DataFrame) -> DataFrame:
+    """Run the same iteration on tables. A pass writes the state once and reads four sums from it."""
+    links = terms.where("value IS NULL").selectExpr("a", "b AS node")
+    state = aggregate(terms, ["a AS node"], "count(*) AS degree", "coalesce(sum(value), 0D) AS residual")
+    state = state.selectExpr("*", "0D AS value", "residual / degree AS direction")
     first_error = None
     while True:
-        received = aggregate(
-            state.selectExpr("explode(others) AS node", "direction"), ["node"], "sum(direction) AS inflow"
-        )
-        state = stage(
-            state.join(received, "node", "left").selectExpr("*", "degree * direction - coalesce(inflow, 0D) AS effect")
-        )
+        inflow = aggregate(links.join(state, "node"), ["a AS node"], "sum(direction) AS inflow")
+        effect = "degree * direction - coalesce(inflow, 0D) AS effect"
+        state = stage(state.join(inflow, "node", "left").selectExpr("*", effect))
         error, curvature, mixed, strength = state.selectExpr(
-            "sum(residual * residual / degree)", "sum(direction * effect)",
-            "sum(residual * effect / degree)", "sum(effect * effect / degree)",
+            "sum(residual * residual / degree)",
+            "sum(direction * effect)",
+            "sum(residual * effect / degree)",
+            "sum(effect * effect / degree)",
         ).first()
         first_error = first_error or error
         if error <= CONVERGENCE * first_error:
             return state.select("node", "value")
+
         step = error / curvature
         next_error = max(error - 2 * step * mixed + step**2 * strength, 0)
         residual = f"(residual - {double(step)} * effect)"
         state = state.selectExpr(
-            "node", "degree", "others",
+            "node",
+            "degree",
             f"value + {double(step)} * direction AS value",
             f"{residual} AS residual",
             f"{residual} / degree + {double(next_error / error)} * direction AS direction",
         )
 
 
-def _hops_by_joins(equations: DataFrame) -> DataFrame:
-    state, n_unreached = stage_counted(
-        equations.selectExpr("node", "others", "if(anchored, 1, NULL) AS hops"), "hops IS NULL"
-    )
-    distance = 1
-    while n_unreached:
-        frontier = state.where(f"hops = {distance}").selectExpr(
-            "explode(others) AS node", "hops + 1 AS reached"
-        ).distinct()
-        state, n_unreached = stage_counted(
-            state.join(frontier, "node", "left").selectExpr("node", "others", "coalesce(hops, reached) AS hops"),
-            "hops IS NULL",
-        )
-        distance += 1
-    return state.select("node", "hops")
+def _hops_by_joins(terms: DataFrame) -> DataFrame:
+    links = terms.where("value IS NULL").selectExpr("a", "b AS node")
+    state = aggregate(terms, ["a AS node"], "if(count(value) > 0, 1, NULL) AS hops")
+    for distance in count(1):
+        state, n_unreached = stage_counted(state, "hops IS NULL")
+        if not n_unreached:
+            return state
+        from_frontier = links.join(state.where(f"hops = {distance}"), "node")
+        reached = aggregate(from_frontier, ["a AS node"], "min(hops) + 1 AS further")
+        state = state.join(reached, "node", "left").selectExpr("node", "coalesce(hops, further) AS hops")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from popatlas.functions.geometry import polygon_box
 from popatlas.functions.population import population_number
 from popatlas.operators import density
-from popatlas.operators.grouping import aggregate
+from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.joins import points_in_boxes
 from popatlas.runtime import stage
 from popatlas.schemas import TAG_KEYS
@@ -20,9 +20,8 @@ VERSION_BLOCK = 2**14
 
 def apply_edits(features: DataFrame, kind: str, winners: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
     """Apply each feature's one winning edit: a modification replaces all tags, a delete removes the feature."""
-    edits = winners.where(f"feature_kind = '{kind}'").selectExpr(
-        *keys, f"struct(action, {', '.join(TAG_KEYS)}) AS edit"
-    )
+    edit = f"struct(action, {', '.join(TAG_KEYS)}) AS edit"
+    edits = winners.where(f"feature_kind = '{kind}'").selectExpr(*keys, edit)
     return (
         features.join(edits, list(keys), "left")
         .where("NOT edit.action <=> 'delete'")
@@ -39,24 +38,19 @@ def density_update(
     ``touched`` lists the features edited since ``stored`` was built. Only the boundaries that these can affect
     are computed again; others are replaced only if a new extreme changes their flags.
     """
-    moved_points = points.join(touched.where("feature_kind = 'point'"), "osm_id", "semi").select("way.*")
-    polygons, points = apply_edits(polygons, "polygon", winners), apply_edits(points, "point", winners)
-    dependent = density.admin_features(polygons).where(f"{population_number()} IS NULL").selectExpr(
-        "osm_id", *polygon_box()
-    )
-    affected = points_in_boxes(moved_points, dependent).select("osm_id")
-    affected = stage(affected.union(touched.where("feature_kind = 'polygon'").select("osm_id")).distinct())
-
-    parts = stage(density.admin_features(polygons).join(affected, "osm_id", "semi"))
-    populations = stage(density.shown_on_map(density.boundary_populations(parts, points)))
-    kept = stored.join(affected, "osm_id", "anti").selectExpr("*", "flags AS old_flags", "false AS fresh")
-    fresh = density.attach_polygons(populations, density.density_polygons(parts)).selectExpr("*", "true AS fresh")
-    flagged = density.flag_extremes(kept.unionByName(fresh, allowMissingColumns=True))
-    rows = stage(flagged.where("fresh OR NOT flags <=> old_flags").select(stored.columns))
+    touched_points = points.join(touched.where("feature_kind = 'point'"), "osm_id", "semi").select("way.*")
+    parts = density.admin_features(apply_edits(polygons, "polygon", winners))
+    without_own_tag = parts.where(f"{population_number()} IS NULL").selectExpr("osm_id", *polygon_box())
+    around_points = points_in_boxes(touched_points, without_own_tag)
+    affected = stage(stacked([around_points, touched.where("feature_kind = 'polygon'")]).select("osm_id").distinct())
 
-    replaced = affected.union(rows.select("osm_id")).distinct()
-    siblings = kept.join(rows, "osm_id", "semi").join(rows, ["polygon_id", "population"], "anti").select(stored.columns)
-    return rows.union(siblings), replaced
+    parts = stage(parts.join(affected, "osm_id", "semi"))
+    populations = density.boundary_populations(parts, apply_edits(points, "point", winners))
+    fresh = density.attach_polygons(stage(density.shown_on_map(populations)), density.density_polygons(parts))
+    kept = stored.join(affected, "osm_id", "anti").withColumnRenamed("flags", "old_flags")
+    rows = density.flag_extremes(stacked([kept, fresh]))
+    replaced = stage(affected.union(rows.where("NOT flags <=> old_flags").select("osm_id")).distinct())
+    return rows.join(replaced, "osm_id", "semi").select(stored.columns), replaced
 
 
 def density_differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -75,12 +69,7 @@ def density_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         old.join(new, ["polygon_id", "number"], "full")
         .selectExpr("polygon_id", f"{change} AS change", "coalesce(new, old) AS latest")
         .where("change IS NOT NULL")
-        .select(
-            "polygon_id",
-            "latest.population",
-            "change",
-            *(f"latest.{c}" for c in ("osm_id", "name", "population_per_km2", "flags")),
-        )
+        .selectExpr("polygon_id", "latest.population", "change", "latest.* EXCEPT (population)")
     )
 
 
@@ -101,9 +90,8 @@ def population_runs(edits: DataFrame, version_block: int = VERSION_BLOCK) -> Dat
     )
     runs = _merge_runs(in_blocks, [*FEATURE, "block"]).drop("block")
     at_rim = "run_no = 1 OR valid_to IS NULL"
-    return runs.where(f"NOT ({at_rim})").unionByName(
-        _merge_runs(runs.where(at_rim).drop("run_no"), FEATURE)
-    ).drop("run_no")
+    across_blocks = _merge_runs(runs.where(at_rim).drop("run_no"), FEATURE)
+    return runs.where(f"NOT ({at_rim})").unionByName(across_blocks).drop("run_no")
 
 
 def _merge_runs(runs: DataFrame, keys: list[str]) -> DataFrame:

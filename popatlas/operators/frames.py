@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from popatlas.functions.projection import HALF_WORLD, on_map, to_mercator
 from popatlas.functions.sql import double, let
 from popatlas.functions.wkt import compact_text, polygons_from_text
-from popatlas.operators.overlay import with_validity
+from popatlas.operators.intersection import with_validity
 from popatlas.runtime import spread
 
 LONLAT_SRID, MERCATOR_SRID = 4326, 3857

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from popatlas.functions.geometry import interior_point
 from popatlas.functions.sql import all_but_first, all_but_last, let, without_repeats
 from popatlas.kernels.generalise import corner_pins, douglas_peucker, poles
-from popatlas.kernels.ragged import Rings, expand, lengths, nest, point_array, positions, with_columns
+from popatlas.kernels.ragged import Rings, expand, lengths, nest, owners, point_array, positions, with_columns
 from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate
 from popatlas.runtime import spread, stage
@@ -26,34 +26,18 @@ def simplify_rings(polygons: DataFrame, tolerance_m: float = SIMPLIFY_TOLERANCE_
     gap opens. Rings with fewer than three pins get more, which their neighbours then keep as well.
     """
     rings = polygons.selectExpr("polygon_id", "posexplode(way) AS (ring_no, ring)")
-    triples = f"arrays_zip(path, concat(slice(path, 1, 1), {all_but_last('path')}), {all_but_first('path')})"
-    vertices = rings.selectExpr(
-        *_RING, f"inline({let('path', without_repeats('ring'), triples)}) AS (v, before, after)"
-    )
-    neighbours = "xxhash64(least(before, after), greatest(before, after))"
-    junctions = aggregate(
-        vertices,
-        ["v.x AS x", "v.y AS y"],
-        f"any(after IS NULL OR before = after) OR min({neighbours}) != max({neighbours}) AS pinned",
-    )
-    pins = stage(junctions.where("pinned").select("x", "y"))
-
-    def more_pins(batch):
-        shapes = ((positions(ring.values), positions(own.values)) for ring, own in zip(batch["ring"], batch["pins"]))
-        added = np.concatenate([corner_pins(ring, np.isin(ring, own)) for ring, own in shapes])
-        yield pa.RecordBatch.from_struct_array(point_array(added))
+    pins = stage(_junctions(rings))
+    loose = _with_pins(rings, pins).where("size(pins) < 3")
+    corners = stage(map_batches(loose, _corner_pins, loose.columns, "x double, y double").distinct())
 
     def thin_out(batch):
         points = positions(batch["ring"].flatten())
         ring, place = expand(np.zeros(batch.num_rows, int), lengths(batch["ring"]))
         kept = douglas_peucker(points, np.isin(points, positions(batch["pins"].flatten())), tolerance_m)
-        yield batch.drop_columns(["pins"]).append_column(
-            "kept", nest(np.bincount(ring[kept]), place[kept].astype(np.int32))
-        )
+        places = nest(np.bincount(ring[kept]), place[kept].astype(np.int32))
+        yield batch.drop_columns(["pins"]).append_column("kept", places)
 
-    loose = _with_pins(rings, pins).where("size(pins) < 3")
-    corners = map_batches(loose, more_pins, loose.columns, "x double, y double")
-    return map_batches(_with_pins(rings, pins.union(stage(corners.distinct()))), thin_out, ["pins"], "kept array<int>")
+    return map_batches(_with_pins(rings, pins.union(corners)), thin_out, ["pins"], "kept array<int>")
 
 
 def with_poles(polygons: DataFrame, accuracy: float = POLE_ACCURACY) -> DataFrame:
@@ -73,6 +57,21 @@ def with_poles(polygons: DataFrame, accuracy: float = POLE_ACCURACY) -> DataFram
     return map_batches(seeded, work, ["way", "seed"], "x double, y double, clearance_m double")
 
 
+def _junctions(rings: DataFrame) -> DataFrame:
+    """Find the positions where a ring starts or turns back, or that do not always have the same two neighbours."""
+    triples = f"arrays_zip(path, concat(slice(path, 1, 1), {all_but_last('path')}), {all_but_first('path')})"
+    vertices = rings.selectExpr(f"inline({let('path', without_repeats('ring'), triples)}) AS (v, before, after)")
+    neighbours = "xxhash64(least(before, after), greatest(before, after))"
+    pinned = f"any(after IS NULL OR before = after) OR min({neighbours}) != max({neighbours}) AS pinned"
+    return aggregate(vertices, ["v.x AS x", "v.y AS y"], pinned).where("pinned").select("x", "y")
+
+
+def _corner_pins(batch):
+    points = positions(batch["ring"].flatten())
+    corners = corner_pins(points, owners(batch["ring"]), np.isin(points, positions(batch["pins"].flatten())))
+    yield pa.RecordBatch.from_struct_array(point_array(corners))
+
+
 def _with_pins(rings: DataFrame, pins: DataFrame) -> DataFrame:
     pinned = rings.selectExpr(*_RING, "inline(ring)").join(pins, ["x", "y"], "semi")
     return rings.join(aggregate(pinned, _RING, "collect_set(struct(x, y)) AS pins"), _RING)

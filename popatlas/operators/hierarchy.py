@@ -10,22 +10,36 @@ from popatlas.operators.density import (
     DENSITY_COLUMNS,
     MUNICIPALITY,
     admin_features,
+    attach_polygons,
+    boundary_populations,
     country_polygons,
+    density_polygons,
     flag_extremes,
+    shown_on_map,
 )
 from popatlas.operators.grouping import aggregate
+from popatlas.operators.intersection import polygons_within
 from popatlas.operators.joins import lookup
-from popatlas.operators.overlay import polygons_within
-from popatlas.runtime import spread, stage
+from popatlas.runtime import in_parallel, spread, stage
 
 
-def restrict_to_country(density: DataFrame, polygons: DataFrame, country: str) -> DataFrame:
-    """Keep the density rows whose polygon lies within one polygon of a country, and flag them afresh."""
-    shapes = polygons.select("polygon_id", "way")
+def polygons_in_country(parts: DataFrame, polygons: DataFrame, country: str) -> DataFrame:
+    """Pair the ``polygon_id`` of each part with the ``border_id`` of every polygon of a country that holds it."""
     borders = country_polygons(polygons, country).selectExpr("polygon_id AS border_id", "way")
-    inside = polygons_within(shapes.join(density, "polygon_id", "semi"), borders)
-    kept = stage(density.drop("way").join(inside, "polygon_id", "semi"))
-    return flag_extremes(kept).join(shapes, "polygon_id").select(*DENSITY_COLUMNS, "way")
+    return polygons_within(parts.select("polygon_id", "way"), borders, flat_too=True)
+
+
+def country_density_rows(polygons: DataFrame, points: DataFrame, country: str) -> DataFrame:
+    """Build the density table from the polygons that lie within one polygon of a country."""
+    parts = density_polygons(polygons)
+    populations, inside = in_parallel(
+        polygons.sparkSession,
+        lambda: stage(shown_on_map(boundary_populations(polygons, points))),
+        lambda: stage(polygons_in_country(parts, polygons, country)),
+    )
+    kept = parts.join(inside, "polygon_id", "semi")
+    present = populations.join(kept.select("osm_id").distinct(), "osm_id", "semi")
+    return attach_polygons(flag_extremes(present), kept).select(*DENSITY_COLUMNS)
 
 
 def containment(

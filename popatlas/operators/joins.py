@@ -21,6 +21,7 @@ EDGES_PER_BAND = 8
 
 # The second box of the pairs that ``boxes_meeting`` returns, and conditions on such a pair.
 OTHER_BOX = tuple(f"other_{side}" for side in BOX)
+BOTH_BOXES = (*BOX, *OTHER_BOX)
 BOXES_MEET = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
 BOXES_OVERLAP = BOXES_MEET.replace("<=", "<")
 HOLDS_OTHER_BOX = "xmin <= other_xmin AND other_xmax <= xmax AND ymin <= other_ymin AND other_ymax <= ymax"

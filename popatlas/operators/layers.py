@@ -1,20 +1,23 @@
 """The map's layers and legend as tables, each with its geometry, style and drawing order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from popatlas.functions import style
-from popatlas.functions.geometry import interior_point, line_box, point_box, polygon_box, rectangle
+from popatlas.functions.geometry import BOX, interior_point, line_box, point_box, polygon_box, rectangle
 from popatlas.functions.projection import mercator_x, mercator_y
-from popatlas.functions.sql import double
 from popatlas.operators.clipping import as_pieces
 from popatlas.operators.density import COUNTRY, admin_features, country_polygons
-from popatlas.operators.grouping import aggregate, with_draw_rank
+from popatlas.operators.grouping import aggregate, stacked, with_draw_rank
 from popatlas.operators.overlay import combine
 from popatlas.runtime import checkpoint, small_table, spread
 
 # The mask covers longitude and latitude up to these limits.
 MASK_LONGITUDE, MASK_LATITUDE = 180, 80
 
+_ROW = ("polygon_id", "population")
+
 
 def known_rows(density: DataFrame) -> DataFrame:
     return density.where("population_per_km2 IS NOT NULL")
@@ -36,39 +39,39 @@ def national_lines(lines: DataFrame) -> DataFrame:
 
 
 def unknown(density: DataFrame) -> DataFrame:
+    """Make the orange layer of shapes without a density."""
+    fill = f"'{style.UNKNOWN_FILL}' AS fill"
     return with_draw_rank(unknown_shapes(density)).selectExpr(
-        "polygon_id", "name", "way_area", "n_merged", f"'{style.UNKNOWN_FILL}' AS fill", "draw_rank", "way", *polygon_box()
+        "polygon_id", "name", "way_area", "n_merged", fill, "draw_rank", "way", *polygon_box()
     )
 
 
-def choropleth(density: DataFrame) -> DataFrame:
+def choropleth(density: DataFrame, breaks: Sequence[float] = style.CLASS_BREAKS) -> DataFrame:
+    """Make the green layer of polygons with a density."""
+    class_id, fill = f"{style.density_class(breaks)} AS class_id", f"{style.density_fill(breaks)} AS fill"
     return with_draw_rank(known_rows(density)).selectExpr(
-        "polygon_id", "population", "name", "way_area", "population_per_km2",
-        f"{style.density_class()} AS class_id", f"{style.density_fill()} AS fill", "draw_rank", "way", *polygon_box(),
+        *_ROW, "name", "way_area", "population_per_km2", class_id, fill, "draw_rank", "way", *polygon_box()
     )
 
 
 def outlines(density: DataFrame) -> DataFrame:
-    return with_draw_rank(known_rows(density)).selectExpr(
-        "polygon_id", "population", f"'{style.OUTLINE_STROKE}' AS stroke", "draw_rank", "way", *polygon_box()
-    )
+    """Make the layer of white lines around the polygons with a density."""
+    stroke = f"'{style.OUTLINE_STROKE}' AS stroke"
+    return with_draw_rank(known_rows(density)).selectExpr(*_ROW, stroke, "draw_rank", "way", *polygon_box())
 
 
 def borders(lines: DataFrame) -> DataFrame:
-    return national_lines(lines).selectExpr(
-        "line_id", "osm_id", f"'{style.BORDER_STROKE}' AS stroke", "way", *line_box()
-    )
+    """Make the layer of red national borders."""
+    stroke = f"'{style.BORDER_STROKE}' AS stroke"
+    return national_lines(lines).selectExpr("line_id", "osm_id", stroke, "way", *line_box())
 
 
 def mask(polygons: DataFrame, country: str) -> DataFrame:
     """Return the world less a country; there are no rows if there is no such country."""
     land = country_polygons(polygons, country).select("name", "way")
-    corners = (
-        project(double(sign * limit))
-        for sign in (-1, 1)
-        for project, limit in ((mercator_x, MASK_LONGITUDE), (mercator_y, MASK_LATITUDE))
-    )
-    frame = land.select("name").distinct().selectExpr("name", f"array({rectangle(*corners)}) AS rings")
+    west, east = mercator_x(f"-{MASK_LONGITUDE}"), mercator_x(f"{MASK_LONGITUDE}")
+    south, north = mercator_y(f"-{MASK_LATITUDE}"), mercator_y(f"{MASK_LATITUDE}")
+    frame = land.select("name").distinct().selectExpr("name", f"array({rectangle(west, south, east, north)}) AS rings")
     outside = combine(frame, ["name"], as_pieces(land), sliver_m2=0)
     return outside.selectExpr(f"'{style.BACKGROUND}' AS fill", "way", *polygon_box())
 
@@ -84,25 +87,47 @@ def boxes(polygons: DataFrame) -> DataFrame:
 
 
 def extreme_labels(density: DataFrame) -> DataFrame:
+    """Make the layer that marks and names the densest and sparsest boundaries."""
     label = f"{style.label_text(style.DENSITY_UNIT)} AS label"
-    return with_draw_rank(checkpoint(label_points(flagged_rows(density)))).selectExpr(
-        "polygon_id", "population", "flags", label, "true AS marker", "way.*", "draw_rank", "way", *point_box()
-    )
+    ranked = with_draw_rank(checkpoint(label_points(flagged_rows(density))))
+    return ranked.selectExpr(*_ROW, "flags", label, "true AS marker", "way.*", "draw_rank", "way", *point_box())
 
 
 def labels(located: DataFrame) -> DataFrame:
     """Make the label layer from density rows whose polygons ``label_points`` has replaced."""
-    return with_draw_rank(located).selectExpr(
-        "polygon_id", "population", f"{style.label_text()} AS label", "way.*", "draw_rank", "way", *point_box()
-    )
+    label = f"{style.label_text()} AS label"
+    return with_draw_rank(located).selectExpr(*_ROW, label, "way.*", "draw_rank", "way", *point_box())
 
 
-def legend(density: DataFrame) -> DataFrame:
+def legend(density: DataFrame, breaks: Sequence[float] = style.CLASS_BREAKS) -> DataFrame:
     """Return every class of the map, empty ones too, with its number of rows and of boundaries."""
     columns = "class_id int, fill string, lo double, hi double, caption string"
-    classes = small_table(density.sparkSession, style.legend_entries(), columns)
+    classes = small_table(density.sparkSession, style.legend_entries(breaks), columns)
     usage = aggregate(
-        density, [f"{style.density_fill()} AS fill"], "count(*) AS n_rows", "count(DISTINCT osm_id) AS n_boundaries"
+        density,
+        [f"{style.density_fill(breaks)} AS fill"],
+        "count(*) AS n_rows",
+        "count(DISTINCT osm_id) AS n_boundaries",
     )
     counts = ["n_rows", "n_boundaries"]
     return classes.join(usage, "fill", "left").fillna(0, counts).select(*classes.columns, *counts)
+
+
+def counts_by_box(density: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each distinct box, count the rows of every enabled layer that have it, as ``n_<layer>``.
+
+    The density rows need both their polygon and its box. A label counts by the box of its polygon.
+    """
+    memberships = [
+        unknown_shapes(density).selectExpr(*polygon_box(), "true AS `unknown`"),
+        borders(lines).selectExpr(*BOX, "true AS borders"),
+        density.selectExpr(
+            *BOX,
+            "population_per_km2 IS NOT NULL AS choropleth",
+            "population_per_km2 IS NOT NULL AS outlines",
+            "flags IS NOT NULL AS extreme_labels",
+            "true AS labels",
+        ),
+    ]
+    counts = (f"count_if(`{layer.name}`) AS n_{layer.name}" for layer in style.LAYERS if layer.enabled)
+    return aggregate(stacked(memberships), BOX, *counts)

@@ -12,17 +12,20 @@ from popatlas.runtime import in_parallel, stage
 
 FOLDS = 5
 
+# Keeps a feature that never varies within a label from ruling that label out altogether.
+MIN_VARIANCE = 0.1
+
 # Classes are fitted to a histogram of at most twice this many bins.
 HISTOGRAM_BINS = 1024
 
 
 def with_folds(rows: DataFrame, key: str, labelled: str) -> DataFrame:
     """Deal the rows that meet the condition ``labelled`` into equal folds, in the order of a hash of the key."""
-    shuffled = rows.selectExpr("*", f"exp(pmod(xxhash64({key}), {2**48}) / {2**45}) AS lot")
-    examples = shuffled.where(labelled)
+    # The lots are spread evenly on a logarithmic scale, the one on which ``cumulative`` divides its work.
+    drawn = stage(rows.selectExpr("*", f"exp(pmod(xxhash64({key}), {2**48}) / {2**45}) AS lot"))
+    examples, others = drawn.where(labelled), drawn.where(f"({labelled}) IS NOT TRUE")
     folds = cumulative(examples, "lot").selectExpr("lot", f"int((up_to - 1) % {FOLDS}) AS fold")
-    others = shuffled.where(f"NOT coalesce({labelled}, false)")
-    return examples.join(folds, "lot").unionByName(others, allowMissingColumns=True).drop("lot")
+    return stage(stacked([examples.join(folds, "lot"), others]).drop("lot"))
 
 
 def fit_folds(estimator: Estimator, rows: DataFrame) -> dict[int | None, Model | None]:
@@ -39,37 +42,40 @@ def fit_folds(estimator: Estimator, rows: DataFrame) -> dict[int | None, Model |
 
 def predict_held_out(models: dict[int | None, Model | None], rows: DataFrame) -> DataFrame:
     """Score each fold with the model that has not seen it, and the unlabelled rows with the full model."""
-    parts = ((model, rows.where(rows["fold"].eqNullSafe(fold))) for fold, model in models.items())
-    return stacked(model.transform(part) if model else part for model, part in parts)
+    scored = []
+    for fold, model in models.items():
+        part = rows.where(rows["fold"].eqNullSafe(fold))
+        scored.append(model.transform(part) if model else part.selectExpr("*", "double(NULL) AS prediction"))
+    return stacked(scored)
 
 
-def classify_held_out(rows: DataFrame, feature: str, label: str) -> DataFrame:
+def classify_held_out(rows: DataFrame, label: str) -> DataFrame:
     """Add the most probable of a few labels, ``predicted``, and its probability, ``confidence``.
 
-    The feature is taken to be normally distributed within each label. Such a model is only counts, means and
-    variances, so a single aggregation fits those of all folds; a fold's model has not seen that fold.
+    The items of the array ``features`` are taken to be independent and normal within each label. Such a model
+    is only counts, means and variances, so one aggregation fits those of all folds, each without its own fold.
     """
-    uses = f"explode(array_remove(sequence(0, {FOLDS}), fold)) AS model"
-    classes = aggregate(
-        rows.where("fold IS NOT NULL").selectExpr(feature, label, uses),
-        ["model", f"{label} AS label"],
+    models_trained = f"explode(array_remove(sequence(0, {FOLDS}), fold)) AS model"
+    examples = rows.where("fold IS NOT NULL").selectExpr(f"{label} AS label", "features", models_trained)
+    moments = aggregate(
+        examples.selectExpr("model", "label", "posexplode(features) AS (feature, value)"),
+        ["model", "label", "feature"],
         "count(*) AS n",
-        f"avg({feature}) AS mean",
-        f"(var_pop({feature}) * count(*) + 1) / (count(*) + 1) AS variance",
+        "avg(value) AS mean",
+        f"var_pop(value) + {MIN_VARIANCE} AS variance",
     )
-    models = stage(aggregate(classes, ["model"], "collect_list(struct(label, n, mean, variance)) AS classes"))
-    score = f"ln(c.n) - ln(c.variance) / 2 - pow({feature} - c.mean, 2) / (2 * c.variance)"
+    fit = "sort_array(collect_list(struct(feature, mean, variance))) AS fit"
+    classes = aggregate(moments, ["model", "label", "n"], fit)
+    models = stage(aggregate(classes, ["model"], "collect_list(struct(label, n, fit)) AS classes"))
+
+    surprise = total("zip_with(features, c.fit, (value, f) -> ln(f.variance) + pow(value - f.mean, 2) / f.variance)")
+    scores = f"transform(classes, c -> struct(ln(c.n) - {surprise} / 2 AS score, c.label AS label)) AS scores"
+    odds = total("transform(scores.score, score -> exp(score - array_max(scores.score)))")
     return (
         rows.selectExpr("*", f"coalesce(fold, {FOLDS}) AS model")
         .join(models, "model", "left")
-        .selectExpr(
-            "*", f"sort_array(transform(classes, c -> struct({score} AS score, c.label AS label)), false) AS ranked"
-        )
-        .selectExpr(
-            *rows.columns,
-            "get(ranked, 0).label AS predicted",
-            f"1 / {total('transform(ranked, c -> exp(c.score - ranked[0].score))')} AS confidence",
-        )
+        .selectExpr("*", scores)
+        .selectExpr(*rows.columns, "array_max(scores).label AS predicted", f"1 / {odds} AS confidence")
     )
 
 

@@ -1,27 +1,29 @@
 """Rescuing the outlines of relations that do not close, or whose rings cross."""
 
-from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from popatlas.functions.geometry import line_length
-from popatlas.functions.sql import double
+from popatlas.functions.sql import double, total
+from popatlas.kernels.mending import Step, nearest_pairs, surplus_ways
 from popatlas.kernels.overlay import in_odd_number
 from popatlas.operators.assembly import Outlines
 from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.overlay import combine, with_validity
+from popatlas.operators.intersection import with_validity
+from popatlas.operators.overlay import combine
 from popatlas.operators.rings import stitch_rings
 from popatlas.runtime import stage
 from popatlas.schemas import LINE
 
 MAX_GAP_SHARE = 0.5
 
-_POINT = pa.struct({"x": pa.float64(), "y": pa.float64()})
-_BRIDGES = pa.list_(pa.struct({"first_node": pa.int64(), "last_node": pa.int64(), "way": pa.list_(_POINT)}))
+_BRIDGES = f"array<struct<way_id:bigint,first_node:bigint,last_node:bigint,way:{LINE}>>"
 
 
 class Repairs(NamedTuple):
@@ -48,98 +50,49 @@ def repair_outlines(members: DataFrame, max_gap_share: float = MAX_GAP_SHARE) ->
     given up if its bridges would be longer than ``max_gap_share`` of its ways, as the shape would be a guess.
     """
     ways = members.where("size(way) > 0")
-    ends = aggregate(
-        ways,
-        ["relation_id"],
-        f"sum({line_length()}) AS length_m",
-        "sum(n_missing) AS n_nodes_skipped",
-        "sort_array(collect_list(struct(way_id, first_node, last_node, way[0] AS head, element_at(way, -1) AS tail))) AS ends",
-    )
-    planned = map_batches(
-        ends, _plan_batch, [
-            "ends"
-        ], f"spurs array<bigint>, bridges array<struct<first_node:bigint,last_node:bigint,way:{LINE}>>"
-    )
-    gap_m = f"aggregate(bridges, 0D, (length, bridge) -> length + {line_length('bridge.way')}) AS gap_m"
-    plans = stage(planned.selectExpr("*", gap_m))
+    plans = stage(_repair_plans(ways))
     accepted = plans.where(f"gap_m <= {double(max_gap_share)} * length_m")
 
-    spurs = accepted.selectExpr("relation_id", "explode(spurs) AS way_id")
     # Stitching drops the vertex at a junction, which two ways no longer share if that node is missing.
+    with_spare_ends = "concat(slice(way, 1, 1), way, slice(way, -1, 1)) AS way"
     kept = (
         ways.join(accepted, "relation_id", "semi")
-        .join(spurs, ["relation_id", "way_id"], "anti")
-        .selectExpr(
-            "relation_id",
-            "way_id",
-            "first_node",
-            "last_node",
-            "concat(slice(way, 1, 1), way, slice(way, -1, 1)) AS way",
-        )
+        .join(accepted.selectExpr("relation_id", "explode(spurs) AS way_id"), ["relation_id", "way_id"], "anti")
+        .selectExpr("relation_id", "way_id", "first_node", "last_node", with_spare_ends)
     )
-    bridges = accepted.selectExpr("relation_id", "posexplode(bridges)").selectExpr("relation_id", "-1L - pos", "col.*")
-    rings = stitch_rings(stage(kept.union(bridges)), "relation_id", "way_id").where("size(ring) >= 4")
+    bridges = accepted.selectExpr("relation_id", "inline(bridges)")
+    rings = stitch_rings(stage(kept.unionByName(bridges)), "relation_id", "way_id").where("size(ring) >= 4")
     return Repairs(
-        plans.selectExpr(
-            "relation_id", "n_nodes_skipped", "size(spurs) AS n_spurs", "size(bridges) AS n_gaps", "gap_m"
-        ),
+        plans.selectExpr("* EXCEPT (spurs, bridges)", "size(spurs) AS n_spurs", "size(bridges) AS n_gaps"),
         combine(rings.selectExpr("relation_id", "array(ring) AS rings"), ["relation_id"], rule=in_odd_number),
     )
 
 
-def _plan_batch(batch: pa.RecordBatch):
-    spurs, bridges = zip(*map(_plan, batch["ends"].to_pylist()))
-    planned = batch.drop_columns(["ends"]).append_column("spurs", pa.array(spurs, pa.list_(pa.int64())))
-    yield planned.append_column("bridges", pa.array(bridges, _BRIDGES))
+def _repair_plans(ways: DataFrame) -> DataFrame:
+    """Choose for each relation the ``spurs`` to drop and the ``bridges`` to add, looking only at the ways' ends."""
+    ends = "struct(way_id, first_node, last_node, way[0] AS head, element_at(way, -1) AS tail)"
+    relations = aggregate(
+        ways,
+        ["relation_id"],
+        f"sum({line_length()}) AS length_m",
+        "sum(n_missing) AS n_nodes_skipped",
+        f"sort_array(collect_list({ends})) AS ends",
+    )
+    bridge_list = to_arrow_type(DataType.fromDDL(_BRIDGES))
+
+    def work(batch):
+        spurs, bridges = zip(*map(_plan, batch["ends"].to_pylist()))
+        planned = batch.drop_columns(["ends"]).append_column("spurs", pa.array(spurs, pa.list_(pa.int64())))
+        yield planned.append_column("bridges", pa.array(bridges, bridge_list))
+
+    gap_m = total(f"transform(bridges, bridge -> {line_length('bridge.way')})")
+    plans = map_batches(relations, work, ["ends"], f"spurs array<bigint>, bridges {_BRIDGES}")
+    return plans.selectExpr("*", f"{gap_m} AS gap_m")
 
 
 def _plan(ways: list[dict]) -> tuple[list[int], list[tuple]]:
-    """Choose the ways to drop and the bridges to add so that every node has an even number of ends."""
-    exits, position = defaultdict(list), {}
-    for way in ways:
-        first, last = way["first_node"], way["last_node"]
-        exits[first].append((way["way_id"], last))
-        exits[last].append((way["way_id"], first))
-        position[first], position[last] = way["head"], way["tail"]
-
-    dropped = []
-
-    def drop(node: int, way_id: int, far_node: int) -> None:
-        exits[node].remove((way_id, far_node))
-        exits[far_node].remove((way_id, node))
-        dropped.append(way_id)
-
-    def follow(node: int, way_id: int, far_node: int) -> list[tuple]:
-        trail = [(node, way_id, far_node)]
-        while len(exits[far_node]) == 2:
-            node, (way_id, far_node) = far_node, next(exit for exit in exits[far_node] if exit[0] != way_id)
-            trail.append((node, way_id, far_node))
-        return trail
-
-    # At an odd junction, drop the shortest trail to a loose end or, failing that, to another odd junction.
-    for junction in list(exits):
-        if len(exits[junction]) >= 3 and len(exits[junction]) % 2:
-            trails = [follow(junction, *exit) for exit in exits[junction]]
-            surplus = [trail for trail in trails if trail[-1][2] != junction and len(exits[trail[-1][2]]) % 2]
-            for step in min(surplus, key=lambda trail: (len(exits[trail[-1][2]]), len(trail)), default=[]):
-                drop(*step)
-
-    loose = [node for node in exits if len(exits[node]) % 2]
+    spurs, loose = surplus_ways([Step(way["way_id"], way["first_node"], way["last_node"]) for way in ways])
+    position = {way["first_node"]: way["head"] for way in ways} | {way["last_node"]: way["tail"] for way in ways}
     places = np.array([complex(position[node]["x"], position[node]["y"]) for node in loose])
-    pairs = [(loose[i], loose[j]) for i, j in _nearest_pairs(places)]
-    return dropped, [(a, b, [position[a], position[b]]) for a, b in pairs]
-
-
-def _nearest_pairs(places: np.ndarray) -> list[tuple[int, int]]:
-    """Pair up an even number of positions, always two that are each other's nearest."""
-    free, trail, pairs = np.ones(len(places), bool), [], []
-    while free.any():
-        trail = trail or [int(free.argmax())]
-        distance = np.where(free, np.abs(places - places[trail[-1]]), np.inf)
-        distance[trail[-1]] = np.inf
-        if len(trail) > 1 and distance[trail[-2]] <= distance.min():
-            pairs.append((trail.pop(), trail.pop()))
-            free[list(pairs[-1])] = False
-        else:
-            trail.append(int(distance.argmin()))
-    return pairs
+    gaps = [(loose[i], loose[j]) for i, j in nearest_pairs(places)]
+    return spurs, [(-number, a, b, [position[a], position[b]]) for number, (a, b) in enumerate(gaps, 1)]

@@ -8,7 +8,7 @@ from popatlas.functions.projection import EUROPE_CENTRE
 from popatlas.operators import density
 from popatlas.operators.density import DEFAULT_COUNTRY, DENSITY_LEVELS, PLACE_KINDS
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.hierarchy import restrict_to_country
+from popatlas.operators.hierarchy import country_density_rows
 from popatlas.operators.joins import lookup
 from popatlas.runtime import stage
 from popatlas.sources.store import Store
@@ -23,15 +23,18 @@ def density_table(
     levels: Sequence[str] = DENSITY_LEVELS,
     place_kinds: Sequence[str] = PLACE_KINDS,
     centre: tuple[float, float] = EUROPE_CENTRE,
+    one_place: bool = False,
 ) -> DataFrame:
     """Compute inhabitants per km² for every administrative boundary, and flag the densest and sparsest.
 
-    A population comes from the boundary's own tag, or else from a place of the same name inside it. Areas
-    are measured in the equal-area projection around ``centre``. Writes ``density``, one row per polygon and
-    population with the polygon's geometry. Named districts and municipalities without a population stay,
+    A population comes from the boundary's own tag, or else from a place of the same name inside it. With
+    ``one_place``, a boundary of several polygons takes a place's population only if no other place matches.
+    Areas are measured in the equal-area projection around ``centre``. Writes ``density``, one row per polygon
+    and population with the polygon's geometry. Named districts and municipalities without a population stay,
     with nulls.
     """
-    rows = density.density_rows(*read_features(spark, source), levels, place_kinds, centre)
+    polygons, points = read_features(spark, source)
+    rows = density.density_rows(polygons, points, levels, place_kinds=place_kinds, centre=centre, one_place=one_place)
     return Store(spark, output).replace("density", rows).drop("way")
 
 
@@ -43,8 +46,7 @@ def density_table_country(
     Keeps the polygons that lie wholly within a polygon of the country and replaces ``density`` by them.
     Nothing is clipped: populations and areas remain those of the whole boundaries.
     """
-    polygons, points = read_features(spark, source)
-    rows = restrict_to_country(density.density_rows(polygons, points), polygons, country)
+    rows = country_density_rows(*read_features(spark, source), country)
     return Store(spark, output).replace("density", rows).drop("way")
 
 

@@ -26,15 +26,14 @@ SKETCH_BITS = 14
 def dangling_references(spark: SparkSession, source: str) -> DataFrame:
     """Find every reference from a way or relation to an element that the extract lacks."""
     nodes, ways, relations = read_elements(spark, source)
-    from_ways = newest(ways).selectExpr(
-        "'way' AS from_type", "id AS from_id", "posexplode(refs) AS (pos, to_id)", "'node' AS to_type"
-    )
-    from_relations = newest(relations).selectExpr("id", "posexplode(members)").selectExpr(
-        "'relation'", "id", "pos", "col.ref", "col.type"
+    refs = newest(ways).selectExpr("id AS from_id", "posexplode(refs)")
+    members = newest(relations).selectExpr("id AS from_id", "posexplode(members)")
+    uses = refs.selectExpr("'way' AS from_type", "from_id", "pos", "'node' AS to_type", "col AS to_id").union(
+        members.selectExpr("'relation' AS from_type", "from_id", "pos", "col.type AS to_type", "col.ref AS to_id")
     )
     present = stack_elements(nodes, ways, relations).selectExpr("element_type AS to_type", "id AS to_id").distinct()
     return aggregate(
-        lookup(from_ways.union(from_relations), present, ["to_type", "to_id"], "anti"),
+        lookup(uses, present, ["to_type", "to_id"], "anti"),
         ["from_type", "from_id", "to_type", "to_id"],
         "int(count(*)) AS n_refs",
         "min(pos) AS first_position",
@@ -51,9 +50,8 @@ def filter_extract(spark: SparkSession, source: str, output: str | None = None)
     relations = relations.where("wanted")
     way_ids, node_ids = (relations.selectExpr(f"explode({member_ids(kind)})") for kind in ("way", "node"))
     nodes, ways = with_needed_elements(nodes, ways, way_ids, node_ids, "wanted")
-    return _write_extract(Store(spark, output), [nodes, ways, relations], "wanted").selectExpr(
-        "element_type", "id", "version", wanted
-    )
+    stored = _write_extract(Store(spark, output), [nodes, ways, relations], "wanted")
+    return stored.selectExpr("element_type", "id", "version", wanted)
 
 
 def clip_extract(
@@ -76,9 +74,8 @@ def clip_extract(
     relations = stage(relations.join(reaching, "id", "semi"))
 
     way_ids = relations.where(IS_AREA_RELATION).selectExpr(f"explode({member_ids('way')})")
-    nodes, ways = with_needed_elements(
-        nodes, with_flag(ways, direct_ways.select("ref"), "direct"), way_ids, None, "direct"
-    )
+    ways = with_flag(ways, direct_ways.select("ref"), "direct")
+    nodes, ways = with_needed_elements(nodes, ways, way_ids, None, "direct")
     stored = _write_extract(Store(spark, output), [nodes, ways, relations], "direct")
     return stack_elements(
         stored.where("element_type = 'node'").selectExpr("id", "version", in_region),
@@ -91,16 +88,12 @@ def boundary_contributors(spark: SparkSession, source: str) -> DataFrame:
     """Credit each mapper with the relations, ways and nodes on which administrative boundaries rest."""
     nodes, ways, relations = read_elements(spark, source)
     boundaries = newest(relations).where("tags['boundary'] = 'administrative'").selectExpr("*", "id AS boundary_id")
-    border_ways = stage(
-        lookup(boundaries.selectExpr("boundary_id", f"explode({member_ids('way')}) AS id"), newest(ways), "id").select(
-            "boundary_id", "id", "user_id", "refs"
-        )
-    )
+    members = boundaries.selectExpr("boundary_id", f"explode({member_ids('way')}) AS id")
+    border_ways = stage(lookup(members, newest(ways), "id").select("boundary_id", "id", "user_id", "refs"))
     mappers = aggregate(nodes, ["id"], "max_by(user_id, version) AS user_id")
     border_nodes = lookup(border_ways.selectExpr("boundary_id", "explode(array_distinct(refs)) AS id"), mappers, "id")
-    uses = stack_elements(
-        *(rows.select("boundary_id", "id", "user_id") for rows in (border_nodes, border_ways, boundaries))
-    )
+
+    uses = stack_elements(border_nodes, border_ways, boundaries)
     credits = uses.selectExpr("user_id", "stack(2, element_type, id, 'boundary', boundary_id) AS (kind, id)").distinct()
     return aggregate(
         credits,
@@ -136,10 +129,8 @@ def node_coverage_by_tile(spark: SparkSession, source: str, *, zooms: Sequence[i
     Nodes are aggregated once, at the finest zoom; coarser tiles merge those counts and sketches.
     """
     finest = str(checked_zooms(zooms)[-1])
-    columns = ("lon", "lat", "edited_at", "user_id")
-    nodes = aggregate(
-        read_table(spark, source, "osm_nodes"), ["id"], *(f"max_by({c}, version) AS {c}" for c in columns)
-    )
+    current = (f"max_by({column}, version) AS {column}" for column in ("lon", "lat", "edited_at", "user_id"))
+    nodes = aggregate(read_table(spark, source, "osm_nodes"), ["id"], *current)
     tiles = aggregate(
         nodes.where(on_map()),
         [f"{tile_x(mercator_x(), finest)} AS fine_x", f"{tile_y(mercator_y(), finest)} AS fine_y"],

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.functions.geometry import polygon_area, polygon_box
-from popatlas.functions.sql import double, total
-from popatlas.operators import density, overlay
+from popatlas.functions.geometry import SLIVER_M2, polygon_area, polygon_box
+from popatlas.functions.sql import total
+from popatlas.operators import density
+from popatlas.operators.clipping import small_pieces
 from popatlas.operators.density import DEFAULT_COUNTRY, MUNICIPALITY
 from popatlas.operators.frames import parse_frames
 from popatlas.operators.grouping import aggregate
+from popatlas.operators.intersection import piece_overlaps, piece_pairs
 from popatlas.operators.joins import lookup
+from popatlas.operators.overlay import subtract
 from popatlas.runtime import checkpoint, in_parallel, stage
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
@@ -38,7 +41,7 @@ def frame_masks(
     """Subtract a country from each frame, giving the frame's white-out mask. No such country, no masks."""
     land = density.country_polygons(read_table(spark, source, "map_polygons"), country)
     frames = checkpoint(_sound(parse_frames(read_table(spark, source, "map_frames"))).where(land.exists()))
-    masks = Store(spark, output).replace("frame_masks", overlay.subtract(frames, "frame_id", land))
+    masks = Store(spark, output).replace("frame_masks", subtract(frames, "frame_id", land))
     return masks.selectExpr("frame_id", "area_m2", "size(way) - 1 AS n_holes", *polygon_box())
 
 
@@ -56,12 +59,12 @@ def frame_population(spark: SparkSession, source: str) -> DataFrame:
 
     def frames_and_overlaps() -> tuple[DataFrame, DataFrame]:
         frames = checkpoint(_sound(parse_frames(read_table(spark, source, "map_frames"))))
-        pairs = overlay.piece_pairs(
-            overlay.small_pieces(parts.select("polygon_id", "way")),
-            overlay.small_pieces(frames.selectExpr("frame_id", "explode(polygons) AS way")),
+        pairs = piece_pairs(
+            small_pieces(parts.select("polygon_id", "way")),
+            small_pieces(frames.selectExpr("frame_id", "explode(polygons) AS way")),
         )
-        overlaps = aggregate(overlay.piece_overlaps(pairs), ["frame_id", "polygon_id"], "sum(area_m2) AS overlap_m2")
-        return frames, stage(overlaps.where(f"overlap_m2 > {double(overlay.SLIVER_M2)}"))
+        overlaps = aggregate(piece_overlaps(pairs), ["frame_id", "polygon_id"], "sum(area_m2) AS overlap_m2")
+        return frames, stage(overlaps.where(f"overlap_m2 > {SLIVER_M2}"))
 
     rates, (frames, overlaps) = in_parallel(spark, people_per_mercator_m2, frames_and_overlaps)
     estimates = aggregate(

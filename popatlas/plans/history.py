@@ -32,7 +32,8 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
     namesakes, just once; only narrow rows of tags are repeated per date.
     """
     polygons, points = read_features(spark, source)
-    each_date = f"explode(array({', '.join(f"DATE '{date.fromisoformat(day)}'" for day in sorted(set(dates)))})) AS as_of"
+    days = ", ".join(f"DATE '{date.fromisoformat(day)}'" for day in sorted(set(dates)))
+    each_date = f"explode(array({days})) AS as_of"
     edits = read_table(spark, source, "tag_edits").selectExpr("*", each_date).where(f"{utc_date('edited_at')} < as_of")
     winners = stage(newest(edits, ["as_of", *FEATURE]))
 
@@ -52,8 +53,10 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
         key=["polygon_id", "name"],
     )
     matches = inside.join(places, ["point_id", "name"]).join(seeking, ["as_of", "polygon_id", "name"])
+    return _by_date_and_level(density.shown_on_map(density.resolve_populations(boundaries, matches, _STATE)))
 
-    populations = density.shown_on_map(density.resolve_populations(boundaries, matches, _STATE))
+
+def _by_date_and_level(populations: DataFrame) -> DataFrame:
     per_boundary = aggregate(
         populations,
         [*_STATE, "admin_level"],

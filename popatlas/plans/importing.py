@@ -65,7 +65,7 @@ def import_points(spark: SparkSession, source: str, output: str | None = None) -
 
     Nodes too close to a pole for the map go to ``rejected_nodes``.
     """
-    tagged = stage(assembly.tagged_nodes(read_table(spark, source, "osm_nodes")).select("id", "lon", "lat", "tags"))
+    tagged = stage(assembly.tagged_nodes(read_table(spark, source, "osm_nodes")))
     tables = Store(spark, output).replace_all(
         {"map_points": assembly.point_features(tagged), "rejected_nodes": assembly.rejected_nodes(tagged)}
     )

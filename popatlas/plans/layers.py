@@ -1,12 +1,13 @@
 """Jobs that turn the density table into the styled, ordered tables that a renderer reads."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.functions.geometry import BOX, line_length, ring_area
 from popatlas.functions.sql import all_but_first, literal, total
-from popatlas.functions.style import LAYERS, Layer
+from popatlas.functions.style import CLASS_BREAKS, LAYERS, Layer
 from popatlas.operators import layers
 from popatlas.operators.declutter import DECLUTTER_ZOOM, label_boxes, with_shown
 from popatlas.operators.density import DEFAULT_COUNTRY
@@ -19,7 +20,12 @@ from popatlas.sources.tables import read_table
 
 
 def publish_map_layers(
-    spark: SparkSession, source: str, output: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
+    breaks: Sequence[float] = CLASS_BREAKS,
 ) -> DataFrame:
     """Write the seven layers, with geometry and boxes, and the legend; they replace earlier ones together.
 
@@ -36,13 +42,13 @@ def publish_map_layers(
     tables = store.replace_all(
         {
             "layer_unknown": layers.unknown(density),
-            "layer_choropleth": layers.choropleth(density),
+            "layer_choropleth": layers.choropleth(density, breaks),
             "layer_outlines": layers.outlines(density),
             "layer_borders": layers.borders(read_table(spark, source, "map_lines")),
             "layer_mask": mask,
             "layer_extreme_labels": layers.extreme_labels(density),
             "layer_labels": layers.labels(layers.label_points(density)),
-            "legend": layers.legend(density),
+            "legend": layers.legend(density, breaks),
         }
     )
     return reduce(DataFrame.union, (_listed(layer, tables[f"layer_{layer.name}"]) for layer in LAYERS))
@@ -53,9 +59,9 @@ def layer_unknown(spark: SparkSession, source: str) -> DataFrame:
     return layers.unknown(read_density(spark, source)).drop("way", *BOX)
 
 
-def layer_choropleth(spark: SparkSession, source: str) -> DataFrame:
-    """Make the green layer: every polygon with a density, in one of 14 colour classes."""
-    return layers.choropleth(read_density(spark, source)).drop("way", *BOX)
+def layer_choropleth(spark: SparkSession, source: str, *, breaks: Sequence[float] = CLASS_BREAKS) -> DataFrame:
+    """Make the green layer: every polygon with a density, in the colour class that ``breaks`` give it."""
+    return layers.choropleth(read_density(spark, source), breaks).drop("way", *BOX)
 
 
 def layer_outlines(spark: SparkSession, source: str) -> DataFrame:
@@ -113,9 +119,9 @@ def declutter_labels(spark: SparkSession, source: str, *, zoom: int = DECLUTTER_
     return labels.select("polygon_id", "population", "label", "x", "y", "shown")
 
 
-def legend_table(spark: SparkSession, source: str) -> DataFrame:
+def legend_table(spark: SparkSession, source: str, *, breaks: Sequence[float] = CLASS_BREAKS) -> DataFrame:
     """Make the legend from the map's own classes, with how much of the data falls into each."""
-    return layers.legend(read_density(spark, source))
+    return layers.legend(read_density(spark, source), breaks)
 
 
 def _listed(layer: Layer, rows: DataFrame) -> DataFrame:

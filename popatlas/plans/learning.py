@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popatlas.functions.population import population_number
-from popatlas.functions.sql import double
-from popatlas.functions.style import CLASS_FILLS
+from popatlas.functions.style import CLASS_FILLS, density_class
 from popatlas.operators import density
 from popatlas.operators.density import MUNICIPALITY
 from popatlas.operators.grouping import aggregate
@@ -15,7 +14,7 @@ from popatlas.operators.joins import points_in_polygons
 from popatlas.operators.learning import classify_held_out, fit_folds, natural_breaks, predict_held_out, with_folds
 from popatlas.runtime import small_table, stage
 from popatlas.sources.store import Store
-from popatlas.sources.tables import read_features, read_table
+from popatlas.sources.tables import read_features
 
 SETTLEMENT_KINDS = ("city", "town", "village", "hamlet")
 
@@ -29,49 +28,32 @@ def learn_population(spark: SparkSession, source: str, output: str | None = None
     median error in ln(1 + population), beside that of simply assuming the median density.
     """
     store = Store(spark, output)
-    rows = stage(
-        with_folds(stage(_municipality_features(*read_features(spark, source))), "osm_id", "label IS NOT NULL")
-    )
+    rows = with_folds(_municipality_features(*read_features(spark, source)), "osm_id", "label IS NOT NULL")
     models = fit_folds(LinearRegression(regParam=1e-4, solver="normal"), rows)
     if models[None]:
         path = store.new_artifact("population_model")
         models[None].save(path)
-        scored = predict_held_out(models | {None: LinearRegressionModel.load(path)}, rows)
-    else:
-        scored = rows.selectExpr("*", "double(NULL) AS prediction")
-    estimate = "expm1(least(greatest(prediction, 0D), ln(2147483648))) AS predicted"
-    estimates = store.replace(
-        "population_estimates", scored.selectExpr("osm_id", "population", "fold", estimate, "area_km2")
-    )
+        models[None] = LinearRegressionModel.load(path)
 
-    held_out = estimates.where("fold IS NOT NULL")
-    typical = held_out.selectExpr("percentile_approx(population / area_km2, 0.5)").scalar()
-    errors = held_out.withColumn("baseline", typical * F.col("area_km2")).selectExpr(
-        "count(*) AS n_held_out",
-        "percentile_approx(abs(log1p(predicted) - log1p(population)), 0.5) AS model_error",
-        "percentile_approx(abs(log1p(baseline) - log1p(population)), 0.5) AS baseline_error",
-    )
-    store.replace("population_model_errors", errors)
+    predicted = f"expm1(least(greatest(prediction, 0D), ln({2**31}))) AS predicted"
+    scored = predict_held_out(models, rows).selectExpr("osm_id", "population", "fold", predicted, "area_km2")
+    estimates = store.replace("population_estimates", scored)
+    store.replace("population_model_errors", _errors(estimates.where("fold IS NOT NULL")))
     return estimates.drop("area_km2")
 
 
 def learn_place_kind(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Suggest city, town, village or hamlet for each populated point; an odd kind keeps it from matching.
 
-    Each kind's populations are modelled as log-normal (Gaussian naive Bayes). Points that have one of these
-    kinds are predicted by a model that has not seen their ``fold``; ``place_kind_confusion`` counts the outcomes.
+    A naive Bayes model weighs the population, the size of the smallest boundary around the point, and whether
+    such a boundary bears the point's name. Points that have one of the four kinds are predicted by a model
+    that has not seen their ``fold``; ``place_kind_confusion`` counts the outcomes.
     """
     store = Store(spark, output)
-    sizes = read_table(spark, source, "map_points").selectExpr(
-        "osm_id", "place", f"log1p({population_number()}) AS size"
-    )
-    rows = stage(with_folds(sizes.where("size IS NOT NULL"), "osm_id", f"place IN {SETTLEMENT_KINDS}"))
-    scored = classify_held_out(rows, "size", "place").select("osm_id", "place", "fold", "predicted", "confidence")
-    kinds = store.replace("place_kinds", scored)
-    store.replace(
-        "place_kind_confusion",
-        aggregate(kinds.where("fold IS NOT NULL"), ["place", "predicted"], "count(*) AS n_points"),
-    )
+    rows = with_folds(_place_features(*read_features(spark, source)), "osm_id", f"place IN {SETTLEMENT_KINDS}")
+    kinds = store.replace("place_kinds", classify_held_out(rows, "place").drop("features"))
+    confusion = aggregate(kinds.where("fold IS NOT NULL"), ["place", "predicted"], "count(*) AS n_points")
+    store.replace("place_kind_confusion", confusion)
     return kinds
 
 
@@ -80,36 +62,52 @@ def learn_density_breaks(
 ) -> DataFrame:
     """Learn colour classes that fit the data, for regions where the fixed doubling breaks do not.
 
-    Writes ``density_classes`` and returns the class of each boundary that has exactly one population.
+    Writes ``density_classes`` and returns the class of each boundary that has exactly one population. The
+    lower bounds of all classes but the first can be given to the map jobs as their ``breaks``.
     """
     known = stage(density.known_boundaries(*read_features(spark, source)).select("osm_id", "population_per_km2"))
-    classes = [
-        (class_id, *bounds) for class_id, bounds in enumerate(natural_breaks(known, "population_per_km2", n_classes))
-    ]
-    table = Store(spark, output).replace(
-        "density_classes", small_table(spark, classes, "class_id int, class_lo double, class_hi double")
-    )
-    class_id = " + ".join(["0", *(f"int(population_per_km2 >= {double(lo)})" for _, lo, _ in classes[1:])])
-    return known.selectExpr("*", f"{class_id} AS class_id").join(table, "class_id").select(
-        *known.columns, *table.columns
-    )
+    bounds = natural_breaks(known, "population_per_km2", n_classes)
+    numbered = [(class_id, lo, hi) for class_id, (lo, hi) in enumerate(bounds)]
+    classes = small_table(spark, numbered, "class_id int, class_lo double, class_hi double")
+    Store(spark, output).replace("density_classes", classes)
+    classified = known.selectExpr("*", f"{density_class([lo for lo, _ in bounds[1:]])} AS class_id")
+    return classified.join(classes, "class_id").select(*known.columns, *classes.columns)
 
 
 def _municipality_features(polygons: DataFrame, points: DataFrame) -> DataFrame:
     parts = density.admin_features(polygons, [MUNICIPALITY]).select("polygon_id", "osm_id", "way")
-    inside = points_in_polygons(density.as_places(points).select("point_id", "place", "x", "y"), parts)
-    kinds = {"n_points": "true", "n_other": "place IS NULL"} | {
-        f"n_{kind}": f"place = '{kind}'" for kind in (*SETTLEMENT_KINDS, "suburb")
-    }
-    counts = aggregate(inside, ["osm_id"], *(f"count_if({condition}) AS {name}" for name, condition in kinds.items()))
-    terms = ["ln(area_km2)", *(f"log1p({name})" for name in kinds), "double(n_other = 0)", "pow(log1p(n_other), 2)"]
+    inside = points_in_polygons(points.selectExpr("osm_id AS point_id", "place", "way.*"), parts)
+    counted = {"n_points": "true", "n_other": "place IS NULL"}
+    counted |= {f"n_{kind}": f"place = '{kind}'" for kind in (*SETTLEMENT_KINDS, "suburb")}
+    counts = aggregate(inside, ["osm_id"], *(f"count_if({test}) AS {name}" for name, test in counted.items()))
+    terms = ["ln(area_km2)", *(f"log1p({name})" for name in counted), "double(n_other = 0)", "pow(log1p(n_other), 2)"]
     return (
         density.municipalities(polygons, points)
         .where("area_km2 > 0")
         .join(counts, "osm_id", "left")
-        .fillna(0, list(kinds))
-        .selectExpr(
-            "osm_id", "population", "area_km2", "log1p(population) AS label", f"array({', '.join(terms)}) AS features"
-        )
-        .withColumn("features", array_to_vector("features"))
+        .fillna(0, list(counted))
+        .withColumn("features", array_to_vector(F.array(*map(F.expr, terms))))
+        .selectExpr("osm_id", "population", "area_km2", "log1p(population) AS label", "features")
+    )
+
+
+def _place_features(polygons: DataFrame, points: DataFrame) -> DataFrame:
+    populated = points.where(f"{population_number()} IS NOT NULL")
+    parts = density.admin_features(polygons).selectExpr("polygon_id", "name AS boundary_name", "way_area", "way")
+    surroundings = aggregate(
+        points_in_polygons(populated.select("osm_id", "name", "way.*"), parts),
+        ["osm_id"],
+        "any(name = boundary_name) AS namesake",
+        "min(way_area) AS way_area",
+    )
+    features = f"array(log1p({population_number()}), log1p(greatest(way_area, 1E6D)), double(namesake IS TRUE))"
+    return populated.join(surroundings, "osm_id", "left").selectExpr("osm_id", "place", f"{features} AS features")
+
+
+def _errors(held_out: DataFrame) -> DataFrame:
+    median_density = held_out.selectExpr("percentile_approx(population / area_km2, 0.5)").scalar()
+    return held_out.withColumn("baseline", median_density * F.col("area_km2")).selectExpr(
+        "count(*) AS n_held_out",
+        "percentile_approx(abs(log1p(predicted) - log1p(population)), 0.5) AS model_error",
+        "percentile_approx(abs(log1p(baseline) - log1p(population)), 0.5) AS baseline_error",
     )

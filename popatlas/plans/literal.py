@@ -1,32 +1,35 @@
 """The density table for users whose consumers expect the output of the literal rules."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import density, literal
+from popatlas.operators.grouping import stacked
+from popatlas.operators.hierarchy import polygons_in_country
 from popatlas.runtime import in_parallel, stage
+from popatlas.schemas import DENSITY_FIGURES
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features
 
-RESULT = "density_literal"
+_ROWS = "density_literal_rows"
 
 
-def density_table_literal(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def density_table_literal(
+    spark: SparkSession, source: str, output: str | None = None, *, country: str | None = None
+) -> DataFrame:
     """Build the density table with the repeated rows and the tag precedence of the literal rules.
 
-    Four helper tables are written first. The result is then created, appended to branch by branch and
-    finally flagged; every run starts it anew, so a restart cannot append twice. A boundary on which a
-    database would abort the whole statement goes to ``rejected_boundaries`` instead. Rows refer to their
-    geometry by ``polygon_id``, since a boundary of n polygons can have n² of them.
+    Four helper tables are written first. The rows are then gathered branch by branch in
+    ``density_literal_rows``, which every run starts anew, so a restart cannot append twice. With their flags
+    they replace ``density_literal``. A boundary on which a database would abort the whole statement goes to
+    ``rejected_boundaries`` instead. Given a ``country``, a row comes once for each of its polygons that it lies
+    within. Rows refer to their geometry by ``polygon_id``, since n polygons can give n² rows.
     """
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
     parts, places = density.admin_features(polygons), density.numbered_places(points)
 
-    areas = store.replace(
-        "boundary_areas", density.summarise_boundaries(parts).select("osm_id", "n_polygons", "area_km2")
-    )
+    boundaries = density.summarise_boundaries(parts)
+    areas = store.replace("boundary_areas", boundaries.select("osm_id", "n_polygons", "area_km2"))
     tagged, matched, single = in_parallel(
         spark,
         lambda: store.replace("multi_polygon_tags", literal.tagged_multi_parts(parts, areas)),
@@ -40,11 +43,13 @@ def density_table_literal(spark: SparkSession, source: str, output: str | None =
         "multi_place": literal.multi_place_branch(matched, values, areas),
         "single": single,
     }
-    failing = store.replace(
-        "rejected_boundaries", literal.failing_boundaries(reduce(DataFrame.union, branches.values()))
-    )
-    for number, (part, rows) in enumerate(branches.items()):
-        result = store.append(RESULT, literal.with_densities(rows, failing), part, first=number == 0)
-    settled = result.select("osm_id").union(failing.select("osm_id"))
-    result = store.append(RESULT, literal.unknown_rows(parts, areas, settled), "unknown")
-    return store.replace(RESULT, density.flag_extremes(result))
+    failing = store.replace("rejected_boundaries", literal.failing_boundaries(stacked(branches.values())))
+    for number, (part, chosen) in enumerate(branches.items()):
+        store.append(_ROWS, literal.with_densities(chosen, failing), part, first=number == 0)
+    settled = store.read(_ROWS, DENSITY_FIGURES).select("osm_id").union(failing.select("osm_id"))
+    store.append(_ROWS, literal.unknown_rows(parts, areas, settled), "unknown")
+
+    rows = store.read(_ROWS, DENSITY_FIGURES)
+    if country is not None:
+        rows = rows.join(polygons_in_country(parts, polygons, country), "polygon_id").drop("border_id")
+    return store.replace("density_literal", density.flag_extremes(rows))

@@ -172,7 +172,8 @@ def density_outliers(spark: SparkSession, source: str, *, factor: float = 10, mi
     own, around = "(population_per_km2 + 1)", "(neighbour_median + 1)"
     return (
         known.join(surroundings, "osm_id")
-        .where(f"n_neighbours >= {min_neighbours} AND greatest({own}, {around}) >= {double(factor)} * least({own}, {around})")
+        .where(f"n_neighbours >= {int(min_neighbours)}")
+        .where(f"greatest({own}, {around}) >= {double(factor)} * least({own}, {around})")
         .selectExpr(
             "osm_id", "name", "population_per_km2", "n_neighbours", "neighbour_median", f"{own} / {around} AS ratio"
         )

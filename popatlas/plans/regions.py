@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from popatlas.functions.geometry import SLIVER_M2
 from popatlas.functions.population import population_number
 from popatlas.functions.sql import double
 from popatlas.operators import density
@@ -18,7 +19,6 @@ from popatlas.operators.graph import with_component
 from popatlas.operators.grouping import aggregate, cumulative
 from popatlas.operators.hierarchy import municipality_links, municipality_parents
 from popatlas.operators.joins import lookup
-from popatlas.operators.overlay import SLIVER_M2
 from popatlas.operators.reprojection import to_equal_area
 from popatlas.runtime import in_parallel, stage
 from popatlas.sources.tables import read_features, read_table
@@ -73,12 +73,14 @@ def weighted_density(spark: SparkSession, source: str) -> DataFrame:
     """Compare each region's plain density with the mean and median density at which its people live."""
     _, members = _regions_and_members(spark, source, [COUNTRY, STATE, DISTRICT])
     known = members.where("n_values = 1").selectExpr("*", "try_divide(population, area_km2) AS density")
+    # The weighted mean is never below the plain one, except by rounding.
+    plain, weighted = "sum(population) / sum(area_km2)", "try_divide(sum(population * density), sum(population))"
     means = aggregate(
         known,
         ["parent_id"],
         "sum(population) AS population",
-        "sum(population) / sum(area_km2) AS plain_density",
-        "try_divide(sum(population * density), sum(population)) AS weighted_density",
+        f"{plain} AS plain_density",
+        f"greatest({weighted}, {plain}) AS weighted_density",
     )
     upper_half = cumulative(known, "density", "population", ["parent_id"]).where("total > 0 AND 2 * up_to >= total")
     return means.join(aggregate(upper_half, ["parent_id"], "min(density) AS median_density"), "parent_id")
@@ -102,12 +104,11 @@ def population_grid(spark: SparkSession, source: str, *, cell_m: float = 1000) -
     """Spread known populations evenly over the European equal-area grid, so densities compare everywhere."""
     polygons, points = read_features(spark, source)
     shapes = to_equal_area(density.admin_features(polygons, [MUNICIPALITY]).select("osm_id", "way"))
-    overlaps = aggregate(
-        cut_to_cells(shapes, double(cell_m)), ["osm_id", "cell_x", "cell_y"], "sum(piece_m2) AS overlap_m2"
-    )
+    pieces = cut_to_cells(shapes, double(cell_m))
+    overlaps = aggregate(pieces, ["osm_id", "cell_x", "cell_y"], "sum(piece_m2) AS overlap_m2")
     known = density.known_boundaries(polygons, points, [MUNICIPALITY])
     return aggregate(
-        lookup(overlaps.where(f"overlap_m2 > {double(SLIVER_M2)}"), known, "osm_id"),
+        lookup(overlaps.where(f"overlap_m2 > {SLIVER_M2}"), known, "osm_id"),
         ["int(cell_x) AS cell_x", "int(cell_y) AS cell_y"],
         "int(count(*)) AS n_municipalities",
         "sum(overlap_m2) / 1E6D AS covered_km2",
@@ -120,9 +121,8 @@ def urban_clusters(spark: SparkSession, source: str, *, min_density: float = 320
     polygons, points = read_features(spark, source)
     known = density.known_boundaries(polygons, points, [MUNICIPALITY])
     dense = stage(known.where(f"population_per_km2 >= {double(min_density)}"))
-    members = stage(
-        with_component(dense, "osm_id", municipality_links(polygons.join(dense, "osm_id", "semi")), "cluster_id")
-    )
+    links = municipality_links(polygons.join(dense, "osm_id", "semi"))
+    members = stage(with_component(dense, "osm_id", links, "cluster_id"))
     clusters = aggregate(
         members,
         ["cluster_id"],
@@ -149,9 +149,8 @@ def fill_density_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
     known_range = values.selectExpr("struct(min(value) AS lo, max(value) AS hi)").scalar()
     within_range = "if(value IS NULL, NULL, least(greatest(value, known.lo), known.hi)) AS log_density"
-    return harmonic_fill(values, links).withColumn("known", known_range).selectExpr(
-        "node AS osm_id", "hops", within_range
-    )
+    filled = harmonic_fill(values, links).withColumn("known", known_range)
+    return filled.selectExpr("node AS osm_id", "hops", within_range)
 
 
 def settlement_clusters(

@@ -63,9 +63,8 @@ def features_in_window(store: Store, window: Sequence[float]) -> DataFrame:
 
 def reproject_lonlat(spark: SparkSession, source: str) -> DataFrame:
     """Convert every ring of every polygon to longitude and latitude, for use in other tools."""
-    return _rings(spread(read_table(spark, source, "map_polygons"))).selectExpr(
-        "* EXCEPT (ring)", f"transform(ring.x, x -> {longitude()}) AS lons", f"transform(ring.y, y -> {latitude()}) AS lats"
-    )
+    lons, lats = f"transform(ring.x, x -> {longitude()}) AS lons", f"transform(ring.y, y -> {latitude()}) AS lats"
+    return _rings(spread(read_table(spark, source, "map_polygons"))).selectExpr("* EXCEPT (ring)", lons, lats)
 
 
 def reproject_equal_area(spark: SparkSession, source: str, *, centre: tuple[float, float] = EUROPE_CENTRE) -> DataFrame:

@@ -1,20 +1,17 @@
 """Jobs that tell a renderer which features each tile or map request needs."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.functions.geometry import BOX, polygon_box
+from popatlas.functions.geometry import BOX, SLIVER_M2, polygon_box
 from popatlas.functions.projection import HALF_WORLD
-from popatlas.functions.sql import double, literal
+from popatlas.functions.sql import literal
 from popatlas.functions.style import LAYERS
 from popatlas.functions.tiles import METATILE, checked_zooms, each_zoom, tile_metres
 from popatlas.operators import layers, windows
 from popatlas.operators.clipping import cut_to_cells
-from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import HOLDS_OTHER_BOX, lookup
-from popatlas.operators.overlay import SLIVER_M2
 from popatlas.runtime import spread, stage
 from popatlas.sources.density import read_density, read_top_rows
 from popatlas.sources.store import Store
@@ -22,21 +19,26 @@ from popatlas.sources.tables import read_table
 
 
 def build_tile_index(
-    spark: SparkSession, source: str, output: str | None = None, *, zooms: Sequence[int] = tuple(range(13))
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    zooms: Sequence[int] = tuple(range(13)),
+    metatile: int = METATILE,
 ) -> DataFrame:
     """Assign the map's polygons and border lines to the tiles and metatiles that their boxes meet.
 
     The index has one folder per zoom; a run replaces only the ``zooms`` given and returns the whole index.
     """
     zooms = checked_zooms(zooms)
-    polygons = read_top_rows(spark, source, layers.boxes).selectExpr(
-        "'polygon' AS kind", "polygon_id AS feature_id", *BOX
+    polygons = read_top_rows(spark, source, layers.boxes)
+    lines = layers.borders(read_table(spark, source, "map_lines"))
+    features = polygons.selectExpr("'polygon' AS kind", "polygon_id AS feature_id", *BOX).union(
+        lines.selectExpr("'line' AS kind", "line_id AS feature_id", *BOX)
     )
-    lines = layers.borders(read_table(spark, source, "map_lines")).selectExpr("'line'", "line_id", *BOX)
-    index = windows.in_tiles(polygons.union(lines), zooms).selectExpr(
-        "*", f"int(x DIV {METATILE}) AS meta_x", f"int(y DIV {METATILE}) AS meta_y"
-    )
-    return Store(spark, output).replace_partitions("tile_index", index, "z", zooms)
+    metatiles = (f"int({axis} DIV {int(metatile)}) AS meta_{axis}" for axis in "xy")
+    index = windows.in_tiles(features, zooms).selectExpr("*", *metatiles)
+    return Store(spark, output).replace_zooms("tile_index", index, zooms)
 
 
 def clip_to_tiles(
@@ -45,13 +47,11 @@ def clip_to_tiles(
     """Cut the map's polygons at tile edges, so that a tile carries only its own share of a large shape."""
     zooms = checked_zooms(zooms)
     shapes = spread(read_top_rows(spark, source)).selectExpr("polygon_id", "way", each_zoom(zooms))
-    pieces = cut_to_cells(
-        shapes, tile_metres(), complex(-HALF_WORLD, HALF_WORLD)
-    ).where(f"piece_m2 > {double(SLIVER_M2)}")
-    clipped = pieces.selectExpr(
+    pieces = cut_to_cells(shapes, tile_metres(), origin=complex(-HALF_WORLD, HALF_WORLD))
+    clipped = pieces.where(f"piece_m2 > {SLIVER_M2}").selectExpr(
         "polygon_id", "z", "int(cell_x) AS x", "int(-1 - cell_y) AS y", "piece_m2 AS area_m2", "rings AS way"
     )
-    return Store(spark, output).replace_partitions("tile_polygons", clipped, "z", zooms).drop("way")
+    return Store(spark, output).replace_zooms("tile_polygons", clipped, zooms).drop("way")
 
 
 def viewport_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -71,30 +71,15 @@ def viewport_features(spark: SparkSession, source: str, output: str | None = Non
 
 def viewport_layers(spark: SparkSession, source: str) -> DataFrame:
     """Work out each map request's window and scale, the layers that it shows and their numbers of features."""
-    density = stage(
-        read_density(spark, source, lambda polygons: polygons.selectExpr("*", *polygon_box())).selectExpr(
-            "* EXCEPT (way)", "if(population IS NULL, way, NULL) AS way"
-        )
-    )
-    members = {
-        "unknown": layers.unknown_shapes(density).selectExpr(*polygon_box()),
-        "choropleth": layers.known_rows(density),
-        "outlines": layers.known_rows(density),
-        "borders": layers.borders(read_table(spark, source, "map_lines")),
-        "extreme_labels": layers.flagged_rows(density),
-        "labels": density,
-    }
-    features = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS layer", *BOX) for name, rows in members.items()))
-    weighted = aggregate(features, BOX, *(f"count_if(layer = '{name}') AS n_{name}" for name in members))
-
+    density = read_density(spark, source, lambda polygons: polygons.selectExpr("*", *polygon_box()))
+    features = layers.counts_by_box(density, read_table(spark, source, "map_lines"))
     views = windows.with_window(windows.valid_requests(read_table(spark, source, "viewports").distinct()))
-    counts = windows.sum_in_windows(views.select(*BOX).distinct(), weighted, [f"n_{name}" for name in members])
-    stack = ", ".join(
-        f"{layer.number}, int({literal(layer.max_scale)}), n_{layer.name}" for layer in LAYERS if layer.enabled
-    )
+    counts = windows.sum_in_windows(views.select(*BOX).distinct(), features)
+
+    enabled = [f"{layer.number}, int({literal(layer.max_scale)}), n_{layer.name}" for layer in LAYERS if layer.enabled]
     return (
         lookup(views, counts, list(BOX), "left")
-        .selectExpr("*", f"stack({len(members)}, {stack}) AS (layer_no, max_scale, n_features)")
+        .selectExpr("*", f"stack({len(enabled)}, {', '.join(enabled)}) AS (layer_no, max_scale, n_features)")
         .where("max_scale IS NULL OR scale_denominator < max_scale")
         .selectExpr("viewport_id", "layer_no", "scale_denominator", *BOX, "coalesce(n_features, 0) AS n_features")
     )

@@ -1,23 +1,23 @@
 """Jobs that derive from geometry alone how points and boundaries lie to each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.functions.geometry import perimeter, polygon_area, polygon_box
-from popatlas.functions.sql import double
-from popatlas.functions.style import density_class
-from popatlas.operators import overlay
-from popatlas.operators.clipping import as_pieces
+from popatlas.functions.geometry import SLIVER_M2, perimeter, polygon_area, polygon_box
+from popatlas.functions.style import CLASS_BREAKS, density_class
+from popatlas.operators.clipping import as_pieces, small_pieces
 from popatlas.operators.density import ALL_LEVELS, COUNTRY, DISTRICT, MUNICIPALITY, admin_features, known_boundaries
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.hierarchy import common_borders, containment
+from popatlas.operators.intersection import covered_areas, numbered_pieces, piece_overlaps, piece_pairs
 from popatlas.operators.joins import points_in_polygons
+from popatlas.operators.overlay import combine
 from popatlas.runtime import checkpoint, stage
 from popatlas.sources.density import read_top_rows
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
-_SLIVER = double(overlay.SLIVER_M2)
-
 
 def locate_points(spark: SparkSession, source: str) -> DataFrame:
     """Find the country, state, district and municipality that have each point strictly inside.
@@ -48,16 +48,15 @@ def boundary_adjacency(spark: SparkSession, source: str) -> DataFrame:
 def boundary_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find boundaries of one level that claim the same land, and so count its people twice."""
     parts = admin_features(read_table(spark, source, "map_polygons")).select("osm_id", "admin_level", "way")
-    pieces = checkpoint(overlay.small_pieces(parts))
-    pairs = overlay.piece_pairs(
-        *(pieces.withColumnRenamed("osm_id", f"osm_id_{side}") for side in "ab"), on=["admin_level"]
-    )
+    pieces = checkpoint(small_pieces(parts))
+    first, second = (pieces.withColumnRenamed("osm_id", f"osm_id_{side}") for side in "ab")
+    pairs = piece_pairs(first, second, on=["admin_level"])
     overlaps = aggregate(
-        overlay.piece_overlaps(pairs.where("osm_id_a < osm_id_b")),
+        piece_overlaps(pairs.where("osm_id_a < osm_id_b")),
         ["osm_id_a", "osm_id_b"],
         "max(admin_level) AS admin_level",
         "sum(area_m2) AS overlap_m2",
-    ).where(f"overlap_m2 > {_SLIVER}")
+    ).where(f"overlap_m2 > {SLIVER_M2}")
     areas = stage(aggregate(parts, ["osm_id"], f"sum({polygon_area()}) AS own_m2"))
     for side in "ab":
         overlaps = overlaps.join(areas.toDF(f"osm_id_{side}", f"own_{side}"), f"osm_id_{side}")
@@ -69,13 +68,13 @@ def coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Measure the land of each district that no municipality covers, where the map shows the district."""
     polygons = read_table(spark, source, "map_polygons")
     districts = admin_features(polygons, [DISTRICT])
-    pieces = overlay.numbered_pieces(districts.select("osm_id", "way"))
-    covers = overlay.small_pieces(admin_features(polygons, [MUNICIPALITY]).select("way"))
+    pieces = numbered_pieces(districts.select("osm_id", "way"))
+    covers = small_pieces(admin_features(polygons, [MUNICIPALITY]).select("way"))
     return (
         aggregate(districts, ["osm_id"], "max(name) AS name", f"sum({polygon_area()}) AS own_m2")
-        .join(overlay.covered_areas(pieces, overlay.piece_pairs(pieces, covers), "osm_id"), "osm_id")
+        .join(covered_areas(pieces, piece_pairs(pieces, covers), "osm_id"), "osm_id")
         .selectExpr("osm_id", "name", "own_m2 - covered_m2 AS gap_m2", "try_divide(gap_m2, own_m2) AS gap_share")
-        .where(f"gap_m2 > {_SLIVER}")
+        .where(f"gap_m2 > {SLIVER_M2}")
     )
 
 
@@ -83,13 +82,11 @@ def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
     """Tell how much of each polygon without a density the map paints over with polygons that have one."""
     density = read_top_rows(spark, source)
     unknown, known = density.where("population_per_km2 IS NULL"), density.where("population_per_km2 IS NOT NULL")
-    pieces = overlay.numbered_pieces(unknown.select("polygon_id", "way"))
-    pairs = checkpoint(
-        overlay.piece_pairs(pieces, overlay.small_pieces(known.selectExpr("polygon_id AS cover_id", "way")))
-    )
-    overlaps = aggregate(overlay.piece_overlaps(pairs), ["polygon_id", "cover_id"], "sum(area_m2) AS overlap_m2")
-    covers = stage(overlaps.where(f"overlap_m2 > {_SLIVER}"))
-    hidden = overlay.covered_areas(pieces, pairs.join(covers, ["polygon_id", "cover_id"], "semi"), "polygon_id")
+    pieces = numbered_pieces(unknown.select("polygon_id", "way"))
+    pairs = checkpoint(piece_pairs(pieces, small_pieces(known.selectExpr("polygon_id AS cover_id", "way"))))
+    overlaps = aggregate(piece_overlaps(pairs), ["polygon_id", "cover_id"], "sum(area_m2) AS overlap_m2")
+    covers = stage(overlaps.where(f"overlap_m2 > {SLIVER_M2}"))
+    hidden = covered_areas(pieces, pairs.join(covers, ["polygon_id", "cover_id"], "semi"), "polygon_id")
     return (
         unknown.selectExpr("polygon_id", "osm_id", "name", f"{polygon_area()} AS own_m2")
         .join(hidden, "polygon_id")
@@ -104,18 +101,19 @@ def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
 def merge_countries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Unite all countries into land masses, the basis for masking what lies outside a group of countries."""
     countries = admin_features(read_table(spark, source, "map_polygons"), [COUNTRY]).select("admin_level", "way")
-    masses = overlay.combine(as_pieces(countries), ["admin_level"]).drop("admin_level")
+    masses = combine(as_pieces(countries), ["admin_level"]).drop("admin_level")
     return _describe(Store(spark, output).replace("land_masses", masses))
 
 
-def dissolve_density_classes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dissolve_density_classes(
+    spark: SparkSession, source: str, output: str | None = None, *, breaks: Sequence[float] = CLASS_BREAKS
+) -> DataFrame:
     """Merge touching municipalities of one colour class into single shapes, for a lighter overview map."""
     polygons, points = read_features(spark, source)
-    classes = stage(
-        known_boundaries(polygons, points, [MUNICIPALITY]).selectExpr("osm_id", f"{density_class()} AS class_id")
-    )
+    known = known_boundaries(polygons, points, [MUNICIPALITY])
+    classes = stage(known.selectExpr("osm_id", f"{density_class(breaks)} AS class_id"))
     parts = admin_features(polygons, [MUNICIPALITY]).join(classes, "osm_id").select("class_id", "way")
-    return _describe(Store(spark, output).replace("class_areas", overlay.combine(as_pieces(parts), ["class_id"])))
+    return _describe(Store(spark, output).replace("class_areas", combine(as_pieces(parts), ["class_id"])))
 
 
 def _describe(polygons: DataFrame) -> DataFrame:

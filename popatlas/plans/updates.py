@@ -7,7 +7,7 @@ one commit, and merging the same feed again changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import assembly
-from popatlas.operators.changes import ELEMENT, apply_changes, stale_elements, winning_changes
+from popatlas.operators.changes import ELEMENT, apply_changes, elements_under, stale_elements, winning_changes
 from popatlas.operators.density import density_rows
 from popatlas.operators.edits import FEATURE, density_differences, density_update
 from popatlas.operators.elements import readable_elements, stack_elements
@@ -15,7 +15,8 @@ from popatlas.operators.grouping import newest
 from popatlas.plans.importing import describe_polygons
 from popatlas.runtime import in_parallel, small_table, stage
 from popatlas.schemas import ELEMENT_TABLES, TABLES
-from popatlas.sources.store import KeyedTable, Store
+from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.store import Store
 from popatlas.sources.tables import read_elements, read_features, read_table
 
 _APPLIED = "element_type string, id bigint, version int, outcome string"
@@ -71,9 +72,9 @@ def update_boundary_polygons(spark: SparkSession, source: str, output: str | Non
 
     def rebuild() -> tuple[DataFrame, DataFrame]:
         winners = _winners(spark, source)
-        stale = stage(stale_elements(*elements[1:], winners).where("element_type = 'relation'"))
+        stale = stale_elements(*elements[1:], winners).where("element_type = 'relation'")
         nodes, ways, relations = (apply_changes(rows, kind, winners) for kind, rows in zip(ELEMENT_TABLES, elements))
-        outlines = assembly.boundary_outlines(nodes, ways, relations.join(stale, "id", "semi"))
+        outlines = assembly.boundary_outlines(*elements_under(nodes, ways, relations.join(stale, "id", "semi")))
         store.replace("rejected_relations", outlines.rejected())
         return outlines.polygons().selectExpr("*", "true AS rebuilt"), stale.selectExpr("-id AS osm_id")
 

@@ -26,6 +26,7 @@ def start_session(name: str = "popatlas", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
@@ -89,16 +90,15 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def task_count(spark: SparkSession) -> int:
     """Return the number of partitions for a step whose cost lies in computing rather than in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores if they come from a few small files; larger inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if 0 < len(paths) < cores and sum(map(Files(rows.sparkSession).size, paths)) < cores * SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if Files(spark).small_input(rows, cores - 1, cores * SPLIT_BYTES) else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:

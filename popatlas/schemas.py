@@ -14,6 +14,10 @@ POLYGON_KEYS = ("place",)
 
 TAGS = ", ".join(f"{key} string" for key in TAG_KEYS)
 MEMBERS = "array<struct<type:string,ref:bigint,role:string>>"
+DENSITY_FIGURES = (
+    "polygon_id bigint, osm_id bigint, name string, way_area float, "
+    "population int, area_km2 double, population_per_km2 double"
+)
 _METADATA = "tags map<string,string>, version int, edited_at timestamp, user_id bigint"
 _EDIT = "version int, action string, edited_at timestamp, published_at timestamp, user_id bigint"
 
@@ -37,9 +41,6 @@ TABLES = {
         "zoom int, width int, height int, scale int"
     ),
     "map_frames": "frame_id bigint, name string, srid int, wkt string",
-    "density": (
-        "polygon_id bigint, osm_id bigint, name string, way_area float, population int, area_km2 double, "
-        f"population_per_km2 double, flags string, way {POLYGON}"
-    ),
+    "density": f"{DENSITY_FIGURES}, flags string, way {POLYGON}",
     "map_pixels": "px int, py int, osm_id bigint, population int, fill string",
 }

@@ -1,6 +1,8 @@
 """The few file-system calls that jobs need, for any storage that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -21,6 +23,12 @@ class Files:
         """Return the bytes in a file, or in all files below a folder."""
         return self._call("getContentSummary", location).getLength()
 
+    def small_input(self, rows: DataFrame, max_files: int, max_bytes: int) -> bool:
+        """Tell whether rows come from files, and from no more files and bytes than the limits."""
+        # The list stays in the JVM, since a large table has millions of files.
+        paths = rows._jdf.inputFiles()
+        return 0 < len(paths) <= max_files and sum(self.size(unquote(path)) for path in paths) <= max_bytes
+
     def modified(self, location: str) -> int:
         return self._call("getFileStatus", location).getModificationTime()
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from popatlas.kernels.pbf import DECODE_ERRORS, MAX_BLOCK_BYTES, MAX_HEADER_BYTES, decode_block, read_header
+from popatlas.operators.batches import map_batches
 from popatlas.runtime import spread, stage, task_count
 from popatlas.schemas import ELEMENT_TABLES, MEMBERS, TABLES
 from popatlas.sources.tables import has_table, read_table
@@ -42,28 +43,25 @@ def read_blocks(spark: SparkSession, source: str) -> DataFrame:
 
 def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
     """Decode blocks into the three element tables and ``damaged_blocks``, which contribute no element."""
-    schema = StructType.fromDDL(_DECODED)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_DECODED))
 
-    def as_batch(columns: dict, n_rows: int) -> pa.RecordBatch:
+    def as_batch(element_type: str | None, columns: dict) -> pa.RecordBatch:
+        n_rows = max(map(len, columns.values()))
+        columns["element_type"] = pa.repeat(element_type, n_rows)
         arrays = [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in arrow_schema]
         return pa.record_batch(arrays, schema=arrow_schema)
 
-    def decode(batches):
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            try:
-                groups = [
-                    as_batch(
-                        {"element_type": pa.repeat(element_type, len(columns["id"])), **columns}, len(columns["id"])
-                    )
-                    for element_type, columns in decode_block(block["payload"])
-                ]
-            except DECODE_ERRORS as error:
-                damage = {"file_name": [block["file_name"]], "block_no": [block["block_no"]], "reason": [str(error)]}
-                groups = [as_batch(damage, 1)]
-            yield from groups
-
-    decoded = stage(blocks.mapInArrow(decode, schema))
+    def decode(block: dict) -> list[pa.RecordBatch]:
+        try:
+            return [as_batch(*group) for group in decode_block(block["payload"])]
+        except DECODE_ERRORS as error:
+            damage = {"file_name": [block["file_name"]], "block_no": [block["block_no"]], "reason": [str(error)]}
+            return [as_batch(None, damage)]
+
+    def work(batch):
+        return (group for block in batch.to_pylist() for group in decode(block))
+
+    decoded = stage(map_batches(blocks, work, blocks.columns, _DECODED))
     tables = {
         name: decoded.where(f"element_type = '{element_type}'").select(StructType.fromDDL(TABLES[name]).names)
         for element_type, name in ELEMENT_TABLES.items()

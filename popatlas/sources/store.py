@@ -6,22 +6,23 @@ table that it is replacing. Nothing is deleted; ``Store.superseded`` names what
 remove. One job at a time may write to a table.
 """
 
+import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import matching_rows
 from popatlas.runtime import in_parallel, scratch_folder, small_table
 from popatlas.sources.files import Files
 
 SNAPSHOT = "snapshot="
 PARTIAL = "-partial"
 
+_log = logging.getLogger(__name__)
+
 
 class Store:
     """Reads and writes the tables in ``folder``, by default a new folder in the shared scratch space."""
@@ -45,23 +46,24 @@ class Store:
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable, *, keep_others: bool = True, label: str = ""
-    ) -> DataFrame:
-        """Replace the partitions where ``column`` has one of ``values``, and return the whole table.
-
-        A listed partition that gets no rows becomes empty.
-        """
+    ) -> None:
+        """Replace the partitions where ``column`` has one of ``values``; one that gets no rows becomes empty."""
         snapshot = self._new_snapshot(label) + (PARTIAL if keep_others else "")
         path = self._path(name, snapshot)
         _writer(rows).partitionBy(column).parquet(path)
         for value in values:
             self._files.make_folder(f"{path}/{column}={value}")
         self._commit(snapshot)
+
+    def replace_zooms(self, name: str, rows: DataFrame, zooms: Iterable[int]) -> DataFrame:
+        """Replace some zooms of a table that has one folder per zoom ``z``, and return the whole table."""
+        self.replace_partitions(name, rows, "z", zooms)
         return self.read(name, rows.schema)
 
-    def append(self, name: str, rows: DataFrame, part: str, *, first: bool = False) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, part: str, *, first: bool = False) -> None:
         """Add rows to a table, or begin it anew if ``first``. Appending a ``part`` again adds nothing."""
         labelled = rows.withColumn("part", F.lit(part))
-        return self.replace_partitions(name, labelled, "part", [part], keep_others=not first).drop("part")
+        self.replace_partitions(name, labelled, "part", [part], keep_others=not first)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read the current state of a table."""
@@ -115,64 +117,18 @@ class Store:
                 yield snapshot
 
     def _new_snapshot(self, label: str = "") -> str:
-        number = len(self._files.names(f"{self.folder}/_commits")) + 1
+        commits = self._files.names(f"{self.folder}/_commits")
+        number = int(commits[-1].split("-")[0]) + 1 if commits else 1
         return f"{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
 
     def _commit(self, snapshot: str) -> None:
         self._files.touch(f"{self.folder}/_commits/{snapshot}")
+        _log.info("Committed snapshot %s in %s", snapshot, self.folder)
 
     def _path(self, name: str, snapshot: str) -> str:
         return f"{self.folder}/{name}/{SNAPSHOT}{snapshot}"
 
 
-class KeyedTable:
-    """A stored table in hash buckets of its key, so that a merge rewrites only the buckets it touches.
-
-    A new table gets ``buckets``, by default one per core of the cluster, and keeps that number.
-    """
-
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], buckets: int | None = None):
-        self._store, self._name, self._schema, self._keys = store, name, schema, list(keys)
-        self._buckets = len(store.partitions(name)) or buckets or store.spark.sparkContext.defaultParallelism
-
-    def exists(self) -> bool:
-        """Tell whether the table has been written in buckets."""
-        return bool(self._store.partitions(self._name))
-
-    def create(self, rows: DataFrame, label: str = "") -> None:
-        self._write(self._with_bucket(rows), range(self._buckets), keep_others=False, label=label)
-
-    def read(self) -> DataFrame:
-        return self._store.read_or_empty(self._name, self._schema)
-
-    def merge(self, rows: DataFrame, stale: DataFrame | None = None, label: str = "") -> None:
-        """Remove the rows with a key in ``stale`` and add ``rows``, in one commit.
-
-        ``stale`` must include the keys of ``rows``, and defaults to them. Merging twice changes nothing.
-        """
-        if not self.exists():
-            self.create(rows, label)
-            return
-        stale = (rows if stale is None else stale).select(self._keys)
-        if touched := self._with_bucket(stale).agg(F.collect_set("bucket")).first()[0]:
-            stored = self._store.read(self._name, f"{self._schema}, bucket int").where(F.col("bucket").isin(touched))
-            merged = matching_rows(stored, stale, "anti").unionByName(self._with_bucket(rows))
-            self._write(merged, touched, label=label)
-
-    def accumulate(self, increments: DataFrame, label: str, *totals: str) -> None:
-        """Fold rows into those with their key by the aggregates ``totals``, unless ``label`` was just folded in."""
-        if not self._store.has_label(self._name, label):
-            earlier = matching_rows(self.read(), increments.select(self._keys), "semi")
-            self.merge(aggregate(earlier.unionByName(increments), self._keys, *totals), increments, label)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(self._keys)}), {self._buckets})) AS bucket")
-
-    def _write(self, rows: DataFrame, buckets: Iterable[int], **options) -> None:
-        balanced = rows.hint("rebalance", "bucket")
-        self._store.replace_partitions(self._name, balanced, "bucket", buckets, **options)
-
-
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Coordinates hardly repeat, and trying a dictionary on them takes a third of a polygon table's writing time."""
     return rows.write.options(**{f"parquet.enable.dictionary#way.list.element.list.element.{v}": False for v in "xy"})

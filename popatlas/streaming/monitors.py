@@ -1,10 +1,12 @@
 """Streams that watch edits and map requests: stale tiles, alerts, activity and demand.
 
 A batch that is repeated after a stop counts nothing twice: totals either come from the stream's state as
-absolute values, or are committed together with the number of their batch.
+absolute values, or are committed together with the number of their batch. Features are joined per batch
+rather than within the stream, where Spark would not split the key of a feature that is edited over and over.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from popatlas.functions.geometry import BOX, point_box, polygon_box
 from popatlas.functions.population import population_number
@@ -16,10 +18,12 @@ from popatlas.operators.edits import FEATURE
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import matching_rows, points_in_polygons
 from popatlas.runtime import in_parallel, stage
-from popatlas.sources.store import KeyedTable, Store
+from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, stream_table
 from popatlas.streaming.runner import drain
 
+_EDIT = [*FEATURE, "version"]
 _ALERTS = (
     "feature_kind string, osm_id bigint, version int, alert string, edited_at timestamp, user_id bigint, "
     "old_population int, new_population string"
@@ -33,9 +37,7 @@ def stream_expired_tiles(
     """Tell the renderer which tiles the streaming tag edits have made stale, how often and when last."""
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
-    boxes = polygons.selectExpr("'polygon' AS feature_kind", "osm_id", *polygon_box()).union(
-        points.selectExpr("'point'", "osm_id", *point_box())
-    )
+    boxes = _by_kind(polygons.selectExpr("osm_id", *polygon_box()), points.selectExpr("osm_id", *point_box()))
     tiles = stage(windows.in_tiles(boxes, [zoom]).distinct())
     table = KeyedTable(store, "stale_tiles", "x int, y int, n_edits bigint, last_edited_at timestamp", ["x", "y"])
     totals = ("sum(n_edits) AS n_edits", "max(last_edited_at) AS last_edited_at")
@@ -44,46 +46,36 @@ def stream_expired_tiles(
         per_feature = stage(aggregate(edits, FEATURE, "count(*) AS n_edits", "max(edited_at) AS last_edited_at"))
         table.accumulate(aggregate(per_feature.join(tiles, FEATURE), ["x", "y"], *totals), f"batch{number}", *totals)
 
-    drain(_distinct_edits(spark, source, files_per_batch), store, "stale_tiles", "append", expire)
+    feed = stream_table(spark, source, "tag_edits", files_per_batch)
+    drain(feed.dropDuplicates(_EDIT), store, "stale_tiles", "append", expire)
     return table.read()
 
 
 def stream_population_jumps(
-    spark: SparkSession, source: str, output: str | None = None, *, factor: float = 2, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    factor: float = 2,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise an alert when an edit loses a feature's imported population, or changes it by ``factor`` or more."""
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
-    imported = points.selectExpr("'point' AS feature_kind", "osm_id", f"{population_number()} AS old_population").union(
-        aggregate(polygons, ["osm_id"], f"max({population_number()})").selectExpr("'polygon'", "*")
-    )
-    alert = f"""CASE WHEN number IS NULL THEN 'lost'
-        WHEN number != old_population
-            AND greatest(number, old_population) >= {double(factor)} * least(number, old_population) THEN 'jump' END"""
-    alerts = (
-        stream_table(spark, source, "tag_edits", files_per_batch)
-        .where("action = 'modify'")
-        .selectExpr("*", f"{population_number()} AS number")
-        .join(stage(imported.where("old_population IS NOT NULL")), FEATURE)
-        .selectExpr(
-            *FEATURE,
-            "version",
-            f"{alert} AS alert",
-            "edited_at",
-            "user_id",
-            "old_population",
-            "population AS new_population",
-        )
-        .where("alert IS NOT NULL")
-        .dropDuplicates([*FEATURE, "version"])
-    )
-    drain(
-        alerts,
-        store,
-        "population_alerts",
-        "append",
-        lambda batch, number: store.append("population_alerts", batch, f"batch{number}"),
-    )
+    tags = _by_kind(polygons.select("osm_id", "population"), points.select("osm_id", "population"))
+    imported = stage(aggregate(tags, FEATURE, f"max({population_number()}) AS old_population").dropna())
+    new = population_number("new_population")
+    alert = f"""CASE WHEN {new} IS NULL THEN 'lost'
+        WHEN {new} != old_population
+            AND greatest({new}, old_population) >= {double(factor)} * least({new}, old_population) THEN 'jump' END"""
+
+    def raise_alerts(edits: DataFrame, number: int) -> None:
+        compared = edits.withColumnRenamed("population", "new_population").join(imported, FEATURE)
+        alerts = compared.selectExpr("*", f"{alert} AS alert").where("alert IS NOT NULL")
+        store.append("population_alerts", alerts.select(StructType.fromDDL(_ALERTS).names), f"batch{number}")
+
+    modifications = stream_table(spark, source, "tag_edits", files_per_batch).where("action = 'modify'")
+    drain(modifications.dropDuplicates(_EDIT), store, "population_alerts", "append", raise_alerts)
     return store.read_or_empty("population_alerts", _ALERTS)
 
 
@@ -93,33 +85,33 @@ def stream_edits_by_district(
     """Monitor, by day and district, how much the points that supply populations are being edited.
 
     Edits of unknown points, or of points in no district, count under a null district. A late edit corrects
-    its own day. Distinct mappers cannot be counted in a stream, so totals are kept per mapper, in
+    its own day. Counts of distinct mappers cannot be added up, so totals are kept per mapper, in
     ``edits_by_mapper``, and the days and districts that a batch touches are summed up from there.
     """
     store, keys = Store(spark, output), ["edit_day", "district_id"]
     polygons, points = read_features(spark, source)
     districts = admin_features(polygons, [DISTRICT]).selectExpr("polygon_id", "osm_id AS district_id", "way")
-    homes = stage(
-        points_in_polygons(points.select("osm_id", "way.*"), districts).select("osm_id", "district_id").distinct()
-    )
-    edits = _distinct_edits(spark, source, files_per_batch, "feature_kind = 'point'").join(homes, "osm_id", "left")
-    totals = aggregate(
-        edits,
-        [f"{utc_date('edited_at')} AS edit_day", "district_id", "user_id"],
-        "count(*) AS n_edits",
-        "count_if(action = 'delete') AS n_deletes",
-        f"count_if(action != 'delete' AND {population_number()} IS NOT NULL) AS n_with_population",
-    )
+    inside = points_in_polygons(points.select("osm_id", "way.*"), districts)
+    homes = stage(inside.select("osm_id", "district_id").distinct())
     by_mapper = KeyedTable(store, "edits_by_mapper", f"{_ACTIVITY}, user_id bigint", [*keys, "user_id"])
     by_district = KeyedTable(store, "edits_by_district", f"{_ACTIVITY}, n_mappers bigint", keys)
+    sums = [f"sum({name}) AS {name}" for name in ("n_edits", "n_deletes", "n_with_population")]
+
+    def count_edits(edits: DataFrame, number: int) -> None:
+        per_point = aggregate(
+            edits,
+            ["osm_id", f"{utc_date('edited_at')} AS edit_day", "user_id"],
+            "count(*) AS n_edits",
+            "count_if(action = 'delete') AS n_deletes",
+            f"count_if(action != 'delete' AND {population_number()} IS NOT NULL) AS n_with_population",
+        )
+        increments = stage(aggregate(per_point.join(homes, "osm_id", "left"), [*keys, "user_id"], *sums))
+        by_mapper.accumulate(increments, f"batch{number}", *sums)
+        touched = matching_rows(by_mapper.read(), increments.select(keys).distinct(), "semi")
+        by_district.merge(aggregate(touched, keys, *sums, "count(user_id) AS n_mappers"), increments)
 
-    def update(batch: DataFrame, _: int) -> None:
-        by_mapper.merge(batch)
-        touched = matching_rows(by_mapper.read(), batch.select(keys).distinct(), "semi")
-        sums = (f"sum({name}) AS {name}" for name in ("n_edits", "n_deletes", "n_with_population"))
-        by_district.merge(aggregate(touched, keys, *sums, "count(user_id) AS n_mappers"), batch)
-
-    drain(totals, store, "edits_by_district", "update", update)
+    feed = stream_table(spark, source, "tag_edits", files_per_batch).where("feature_kind = 'point'")
+    drain(feed.dropDuplicates(_EDIT), store, "edits_by_district", "append", count_edits)
     return by_district.read()
 
 
@@ -132,9 +124,8 @@ def stream_tile_demand(
     """
     store, keys = Store(spark, output), ["request_day", "z", "meta_x", "meta_y"]
     requests = stream_table(spark, source, "viewports", files_per_batch)
-    valid, invalid = (
-        part(requests).dropDuplicates(["viewport_id"]) for part in (windows.valid_requests, windows.invalid_requests)
-    )
+    valid = windows.valid_requests(requests).dropDuplicates(["viewport_id"])
+    invalid = windows.invalid_requests(requests).dropDuplicates(["viewport_id"])
     views = windows.with_window(valid).selectExpr(f"{utc_date('requested_at')} AS request_day", "zoom AS z", *BOX)
     totals = aggregate(windows.tile_ranges(views, METATILE).toDF(*keys), keys, "count(*) AS n_requests")
     table = KeyedTable(store, "tile_demand", "request_day date, z int, meta_x int, meta_y int, n_requests bigint", keys)
@@ -150,9 +141,5 @@ def stream_tile_demand(
     return table.read()
 
 
-def _distinct_edits(
-    spark: SparkSession, source: str, files_per_batch: int | None, condition: str = "true"
-) -> DataFrame:
-    return stream_table(
-        spark, source, "tag_edits", files_per_batch
-    ).where(condition).dropDuplicates([*FEATURE, "version"])
+def _by_kind(polygons: DataFrame, points: DataFrame) -> DataFrame:
+    return polygons.selectExpr("*", "'polygon' AS feature_kind").union(points.selectExpr("*", "'point'"))

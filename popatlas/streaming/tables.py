@@ -10,7 +10,8 @@ from popatlas.plans.importing import describe_points
 from popatlas.plans.updates import open_density_table
 from popatlas.runtime import stage
 from popatlas.schemas import POINT, TABLES, TAG_KEYS, TAGS
-from popatlas.sources.store import KeyedTable, Store
+from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table, stream_table
 from popatlas.streaming.runner import drain
 
@@ -35,13 +36,8 @@ def stream_points_upsert(
         table.merge(assembly.point_features(tagged, TAG_KEYS, "version"), winners.selectExpr("id AS osm_id"))
 
     feed = stream_table(spark, source, "osm_changes", files_per_batch).where("element_type = 'node'")
-    drain(
-        _highest_so_far(feed.select("id", "version", "action", "lon", "lat", "tags"), ["id"]),
-        store,
-        "points",
-        "update",
-        upsert,
-    )
+    changes = _highest_so_far(feed.select("id", "version", "action", "lon", "lat", "tags"), ["id"])
+    drain(changes, store, "points", "update", upsert)
     return describe_points(table.read())
 
 
@@ -62,17 +58,11 @@ def stream_density_refresh(
         winners.merge(edits)
         density.merge(*density_update(density.read(), polygons, points, winners.read(), edits))
 
-    drain(
-        _highest_so_far(stream_table(spark, source, "tag_edits", files_per_batch), FEATURE),
-        store,
-        "density",
-        "update",
-        refresh,
-    )
+    feed = stream_table(spark, source, "tag_edits", files_per_batch)
+    drain(_highest_so_far(feed, FEATURE), store, "density", "update", refresh)
     return density.read().drop("way")
 
 
 def _highest_so_far(stream: DataFrame, keys: list[str]) -> DataFrame:
-    return aggregate(
-        stream, keys, f"max_by(struct({', '.join(stream.columns)}), version) AS highest"
-    ).select("highest.*")
+    row = f"struct({', '.join(stream.columns)})"
+    return aggregate(stream, keys, f"max_by({row}, version) AS highest").select("highest.*")

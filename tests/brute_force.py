@@ -49,6 +49,13 @@ def distance(way: list[list[dict]], x, y):
     return np.hypot(dx - t * (bx - ax), dy - t * (by - ay)).min(axis=-1)
 
 
+def covers_line(way: list[list[dict]], line: list[dict]) -> bool:
+    """Tell whether many evenly spaced points of a line are all inside a polygon or on its rings."""
+    ax, ay, bx, by = np.array(edges([line])).T
+    x, y = np.linspace(ax, bx, 201), np.linspace(ay, by, 201)
+    return (inside(way, x, y) | (distance(way, x, y) < 1e-6)).all()
+
+
 def strips(shapes: dict):
     """Cut the plane at every vertex and crossing. Yields each strip's trapezoids from south to north.
 

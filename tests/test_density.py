@@ -1,6 +1,6 @@
 """The population rules, on cases worked out by hand."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +11,8 @@ from popatlas.plans.density import density_table, density_table_country
 from popatlas.plans.frames import frame_masks
 from popatlas.plans.layers import layer_mask
 from popatlas.plans.literal import density_table_literal
+from popatlas.plans.rendering import render_density_map
+from popatlas.sources.store import Store
 from tests import world
 from tests.brute_force import mercator
 from tests.compare import rows
@@ -67,6 +69,27 @@ def test_levels_and_place_kinds_are_parameters(spark, handmade):
     assert "Uplands" not in populations
 
 
+def test_the_one_place_rule_refuses_places_that_differ(spark, cases):
+    found = {(row["name"], row["population"]) for row in rows(density_table(spark, cases, one_place=True))}
+    assert {("two parts, places differ", None), ("two parts, one place", 31000), ("places differ", 780)} <= found
+
+
+def test_literal_rows_can_be_limited_to_a_country(spark, handmade):
+    names = Counter(row["name"] for row in rows(density_table_literal(spark, handmade, country="Testland")))
+    assert (names["Isles"], names["Wilds"], names["Bridge"], names["Lid"], names["Plug"]) == (2 * 3, 0, 0, 0, 0)
+
+
+def test_breaks_and_layer_order_are_parameters(spark, handmade, tmp_path):
+    pixels = render_density_map(spark, handmade, str(tmp_path), breaks=[100, 1000], unknown_on_top=True)
+    assert {row["fill"] for row in rows(pixels)} == {"#00ff00", "#00dd00", "#00cc00", "#ff8c00"}
+    names = {row["osm_id"]: row["name"] for row in world.features()[0]}
+    assert "Lowlands" in {names[row["osm_id"]] for row in rows(pixels)}
+    legend = rows(Store(spark, str(tmp_path)).read("legend").orderBy("class_id"))
+    assert [row["caption"] for row in legend[1:]] == ["<100", "[100-1000[", "≥ 1000"]
+    with pytest.raises(ValueError, match="rising class breaks"):
+        style.density_fill([5, 3])
+
+
 def test_a_single_density_is_flagged_as_the_minimum(spark, handmade):
     assert [row["flags"] for row in rows(density_table(spark, handmade, levels=["7"]))] == ["min"]
 
@@ -97,11 +120,12 @@ def test_equal_area_projection_meets_the_published_example():
             {"\t+5\n": 5, "-2147483648": -(2**31), "1.0": None, "5 5": None},
         ),
         (population.rounded_density("value", "2D"), "int", {5: 2, 7: 4, 19: 10, None: None}),
-        (style.density_class("value"), "int", {9: 0, 10: 1, 1199: 7, 1200: 8, 38399: 12, 38400: 13, None: None}),
-        (style.density_fill("value"), "int", {0: "#00ff00", 640: "#007700", 10**6: "#001100", None: "#ff8c00"}),
+        (style.density_class(), "int", {9: 0, 10: 1, 1199: 7, 1200: 8, 38399: 12, 38400: 13, None: None}),
+        (style.density_fill(), "int", {0: "#00ff00", 640: "#007700", 10**6: "#001100", None: "#ff8c00"}),
     ],
     ids=["number", "lenient number", "rounding", "class", "fill"],
 )
 def test_formulas(spark, formula, kind, results):
     values = spark.createDataFrame([(value,) for value in results], f"value {kind}")
+    values = values.selectExpr("*", "value AS population_per_km2")
     assert dict(values.selectExpr("value", formula).collect()) == results

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from popatlas.operators.overlay import with_validity
+from popatlas.operators.intersection import with_validity
 from popatlas.plans import importing
 from popatlas.plans.updates import update_boundary_polygons
 from popatlas.sources.pbf import decode_blocks, read_blocks

@@ -5,11 +5,11 @@ from collections import Counter
 from datetime import timedelta
 from itertools import groupby, product
 
-import numpy as np
 import pytest
 
-from popatlas.operators import assembly, layers, overlay
-from popatlas.operators.clipping import as_pieces
+from popatlas.operators import assembly, intersection, layers, overlay
+from popatlas.operators.cells import SIDE_OFFSET
+from popatlas.operators.clipping import as_pieces, small_pieces
 from popatlas.operators.clustering import cluster_points
 from popatlas.operators.declutter import label_boxes, with_shown
 from popatlas.operators.density import boundary_populations
@@ -58,7 +58,7 @@ def test_chains_of_any_length(spark):
     ]
 
 
-@pytest.mark.parametrize("offset", [0, overlay.SIDE_OFFSET])
+@pytest.mark.parametrize("offset", [0, SIDE_OFFSET])
 def test_outlines_are_joined_across_cells(spark, offset):
     chance, grid = random.Random(3), list(product(range(14), repeat=2))
     land, lakes = set(chance.sample(grid, 165)), set(chance.sample(grid, 30))
@@ -78,9 +78,9 @@ def test_outlines_are_joined_across_cells(spark, offset):
 def test_covered_area_of_a_crowded_piece(spark):
     target = small_table(spark, [(1, [world.box(0, 0, 10, 10)])], f"key int, way {POLYGON}")
     covers = small_table(spark, [([world.box(n / 10, -1, n / 10 + 1, 5)],) for n in range(41)], f"way {POLYGON}")
-    pieces = overlay.numbered_pieces(target)
-    pairs = overlay.piece_pairs(pieces, overlay.small_pieces(covers))
-    assert overlay.covered_areas(pieces, pairs, "key", cell_vertices=100).first()[1] == pytest.approx(25e6)
+    pieces = intersection.numbered_pieces(target)
+    pairs = intersection.piece_pairs(pieces, small_pieces(covers))
+    assert intersection.covered_areas(pieces, pairs, "key", cell_vertices=100).first()[1] == pytest.approx(25e6)
 
 
 def test_boxes_of_all_sizes_meet_once(spark):

@@ -15,7 +15,8 @@ from popatlas.plans.layers import legend_table
 from popatlas.plans.literal import density_table_literal
 from popatlas.plans.tiles import build_tile_index
 from popatlas.runtime import scratch_folder
-from popatlas.sources.store import KeyedTable, Store
+from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.store import Store
 from popatlas.streaming import monitors, tables
 from tests import world
 from tests.compare import assert_same_rows, rows, stated
@@ -78,7 +79,7 @@ def test_rerunning_one_zoom_replaces_only_that_zoom(spark, handmade, tmp_path):
 
 
 def test_literal_table_appends_nothing_twice_after_a_stop(spark, handmade, tmp_path):
-    with stop_after_writing("density_literal"):
+    with stop_after_writing("density_literal_rows"):
         density_table_literal(spark, handmade, str(tmp_path))
     assert_same_rows(
         rows(density_table_literal(spark, handmade, str(tmp_path))), stated(handmade, "density_table_literal")

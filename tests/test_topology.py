@@ -4,10 +4,8 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
-import pytest
-
 from popatlas.operators.frames import parse_frames
-from popatlas.operators.overlay import with_validity
+from popatlas.operators.intersection import with_validity
 from popatlas.plans import frames, regions, topology
 from popatlas.plans.density import density_table_country
 from popatlas.plans.layers import layer_mask
@@ -105,12 +103,15 @@ def test_hierarchy(outcome):
 
 @job(density_table_country)
 def test_country_keeps_the_polygons_within_it(outcome):
-    borders = set(shapes(outcome.source, admin_level="2", name="Testland"))
-    kept = [
-        row
-        for row in stated(outcome.source, "density_table")
-        if containers(outcome.source).get(row["polygon_id"], set()) & borders
-    ]
+    borders, kept = shapes(outcome.source, admin_level="2", name="Testland"), []
+    for row in stated(outcome.source, "density_table"):
+        way = boundaries(outcome.source)[row["polygon_id"]]["way"]
+        if world.area(way):
+            within = containers(outcome.source)[row["polygon_id"]] & set(borders)
+        else:
+            within = any(brute_force.covers_line(border, way[0]) for border in borders.values())
+        if within:
+            kept.append(row)
     densities = {row["population_per_km2"] for row in kept} - {None}
     flags = {max(densities, default=0): "max", min(densities, default=0): "min"}
     assert_same_rows(outcome.rows, [row | {"flags": flags.get(row["population_per_km2"])} for row in kept])

@@ -172,7 +172,8 @@ def features() -> tuple[list[dict], list[dict]]:
     boundary("Wedge", "30000", [ring((5, 5), (27, 8), (12, 17))])
     boundary("Hair", "1", [ring((20, 35), (25, 35), (22, 40.00001))])
     boundary("Dot", "100", [ring((5, 5), (5, 5), (5, 5))])
-    boundary("Dash", None, [ring((1, 1), (2, 3), (1, 1))])
+    for ends in [(1, 1, 2, 3), (60, 7, 60, 7), (65, 7, 65, 7), (33, 35, 37, 35), (2, 0, 9, 0), (30, 40, 40, 40)]:
+        boundary("Dash", None, [ring(ends[:2], ends[2:], ends[:2])])
     boundary(None, "40", [box(12, 32, 14, 34)])
     boundary(None, None, [box(14, 34, 16, 36)])
     star = [
