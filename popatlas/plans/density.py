@@ -50,6 +50,13 @@ def density_table_country(
     return Store(spark, output).replace("density", rows).drop("way")
 
 
+def density_extremes(spark: SparkSession, source: str) -> DataFrame:
+    """Name the densest and the sparsest boundaries, each once and with all ties; the map marks these."""
+    populations = stage(density.boundary_populations(*read_features(spark, source)))
+    flagged = density.flag_extremes(populations).where("flags IS NOT NULL")
+    return flagged.select("flags", "osm_id", "name", "admin_level", "population", "area_km2", "population_per_km2")
+
+
 def boundary_areas(spark: SparkSession, source: str) -> DataFrame:
     """Measure each boundary's area on the ground, and the factor by which Mercator overstates it."""
     parts = density.admin_features(read_table(spark, source, "map_polygons"))

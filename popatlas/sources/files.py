@@ -1,7 +1,9 @@
 """The few file-system calls that jobs need, for any storage that Spark can reach."""
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,6 +31,10 @@ class Files:
         paths = rows._jdf.inputFiles()
         return 0 < len(paths) <= max_files and sum(self.size(unquote(path)) for path in paths) <= max_bytes
 
+    def qualified(self, location: str) -> str:
+        """Return the full URI of an existing path."""
+        return self._call("getFileStatus", location).getPath().toString()
+
     def modified(self, location: str) -> int:
         return self._call("getFileStatus", location).getModificationTime()
 
@@ -47,3 +53,25 @@ class Files:
 
     def touch(self, location: str) -> None:
         self._call("create", location).close()
+
+
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """Open the storage behind a path from within a Python task, which has no access to Hadoop's."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://"), safe="/:@"))
+
+
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Save each row's ``content`` as ``file_name`` in a folder when the result, with ``n_bytes``, is computed."""
+    files = Files(rows.sparkSession)
+    files.make_folder(folder)
+    location = files.qualified(folder)
+
+    def save(batches):
+        file_system, path = task_file_system(location)
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                with file_system.open_output_stream(f"{path}/{name}") as file:
+                    file.write(content.as_buffer())
+            yield batch.drop_columns(["content"]).append_column("n_bytes", pc.binary_length(batch["content"]))
+
+    return rows.mapInArrow(save, rows.selectExpr("* EXCEPT (content)", "length(content) AS n_bytes").schema)

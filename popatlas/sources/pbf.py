@@ -3,10 +3,8 @@
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +13,7 @@ from popatlas.kernels.pbf import DECODE_ERRORS, MAX_BLOCK_BYTES, MAX_HEADER_BYTE
 from popatlas.operators.batches import map_batches
 from popatlas.runtime import spread, stage, task_count
 from popatlas.schemas import ELEMENT_TABLES, MEMBERS, TABLES
+from popatlas.sources.files import task_file_system
 from popatlas.sources.tables import has_table, read_table
 
 _DECODED = (
@@ -70,7 +69,7 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    file_system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe="/:@"))
+    file_system, location = task_file_system(path)
     return file_system.open_input_file(location)
 
 

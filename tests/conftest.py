@@ -1,11 +1,14 @@
 """Shared fixtures.
 
 A test marked ``job(function)`` gets that job's ``outcome`` twice: on the tables under TEST_DATA_DIR and on
-the hand-made tables of ``tests.world``. The selected jobs run side by side, each only once.
+the hand-made tables of ``tests.world``. On such small tables Spark mostly waits, so the selected jobs, and the
+tests marked ``scenario``, are all started at the beginning and run side by side.
 """
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
@@ -14,7 +17,9 @@ from popatlas.runtime import start_session
 from popatlas.sources.store import Store
 from tests import compare, world
 
-JOBS_AT_ONCE = 5
+JOBS_AT_ONCE = 6
+
+_STARTED = pytest.StashKey[Future]()
 
 
 class Outcome(NamedTuple):
@@ -31,13 +36,21 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to run the jobs on")
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a scenario that is already running instead of calling it again."""
+    if not pyfuncitem.get_closest_marker("scenario"):
+        return None
+    pyfuncitem.stash[_STARTED].result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        # On tables this small the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -60,22 +73,34 @@ def handmade(tmp_path_factory) -> str:
     return world.write_tables(tmp_path_factory.mktemp("handmade"), **world.tables())
 
 
-@pytest.fixture(scope="session")
-def running_jobs(request, spark, tmp_path_factory):
-    def run(job, source: str, output: str) -> Outcome:
-        report = job(spark, source, output) if "output" in job.__annotations__ else job(spark, source)
-        return Outcome(source, report.columns, compare.rows(report), Store(spark, output))
-
-    marked = (item for item in request.session.items if item.get_closest_marker("job"))
-    wanted = dict.fromkeys((item.get_closest_marker("job").args[0], item.callspec.params["outcome"]) for item in marked)
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        (job, tables): pool.submit(run, job, request.getfixturevalue(tables), str(tmp_path_factory.mktemp("output")))
-        for job, tables in wanted
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="session", autouse=True)
+def start_in_background(request, tmp_path_factory):
+    def argument(item, name: str):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("scenario") if name == "tmp_path" else request.getfixturevalue(name)
+
+    # A brute-force check would otherwise hold up every call that the other threads make to the JVM.
+    sys.setswitchinterval(1e-4)
+    pool, jobs = ThreadPoolExecutor(JOBS_AT_ONCE), {}
+    for item in request.session.items:
+        if marker := item.get_closest_marker("job"):
+            run = marker.args[0], request.getfixturevalue("spark"), request.getfixturevalue(argument(item, "outcome"))
+            if run not in jobs:
+                jobs[run] = pool.submit(_run_job, *run, str(tmp_path_factory.mktemp("output")))
+            item.stash[_STARTED] = jobs[run]
+        elif item.get_closest_marker("scenario"):
+            arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+            item.stash[_STARTED] = pool.submit(item.function, **arguments)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
 
 
 @pytest.fixture(params=["given", "handmade"])
-def outcome(request, running_jobs) -> Outcome:
-    return running_jobs[request.node.get_closest_marker("job").args[0], request.param].result()
+def outcome(request) -> Outcome:
+    return request.node.stash[_STARTED].result()
+
+
+def _run_job(job, spark, source: str, output: str) -> Outcome:
+    report = job(spark, source, output) if "output" in inspect.signature(job).parameters else job(spark, source)
+    return Outcome(source, report.columns, compare.rows(report), Store(spark, output))

@@ -17,6 +17,8 @@ from tests import world
 from tests.brute_force import mercator
 from tests.compare import rows
 
+pytestmark = pytest.mark.scenario
+
 # Name: polygons of 0.1° by 0.1° (78.0, 155.7 and 233.0 km² for one to three), own tag, the populations of
 # the places in the first polygon, the densities of the rows, and those under the literal rules.
 CASES = {
@@ -37,8 +39,7 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def cases(tmp_path_factory) -> str:
+def cases(folder) -> str:
     made = world.Features()
     for number, (name, (n_parts, tag, places, _, _)) in enumerate(CASES.items()):
         west = 10 + 0.2 * number
@@ -47,14 +48,14 @@ def cases(tmp_path_factory) -> str:
         made.boundary(name, tag, *parts)
         for text in places:
             made.place(name, text, mercator(west + 0.05, 51.05))
-    return world.write_tables(tmp_path_factory.mktemp("cases"), map_polygons=made.polygons, map_points=made.points)
+    return world.write_tables(folder, map_polygons=made.polygons, map_points=made.points)
 
 
 @pytest.mark.parametrize(
     ("job", "column", "sparsest"), [(density_table, 3, "nobody"), (density_table_literal, 4, "negative tag")]
 )
-def test_cases(spark, cases, job, column, sparsest):
-    found, densities = rows(job(spark, cases).orderBy("population")), defaultdict(list)
+def test_cases(spark, tmp_path, job, column, sparsest):
+    found, densities = rows(job(spark, cases(tmp_path)).orderBy("population")), defaultdict(list)
     for row in found:
         densities[row["name"]].append(row["population_per_km2"])
     assert {name: densities[name] for name in CASES} == {name: case[column] for name, case in CASES.items()}
@@ -69,8 +70,9 @@ def test_levels_and_place_kinds_are_parameters(spark, handmade):
     assert "Uplands" not in populations
 
 
-def test_the_one_place_rule_refuses_places_that_differ(spark, cases):
-    found = {(row["name"], row["population"]) for row in rows(density_table(spark, cases, one_place=True))}
+def test_the_one_place_rule_refuses_places_that_differ(spark, tmp_path):
+    table = density_table(spark, cases(tmp_path), one_place=True)
+    found = {(row["name"], row["population"]) for row in rows(table)}
     assert {("two parts, places differ", None), ("two parts, one place", 31000), ("places differ", 780)} <= found
 
 

@@ -1,17 +1,13 @@
 """Every job runs on tables without rows."""
 
-from concurrent.futures import ThreadPoolExecutor
+import pytest
 
 from popatlas.jobs import all_jobs
 from tests import world
-from tests.conftest import JOBS_AT_ONCE
 
 
-def test_no_rows_in_no_rows_out(spark, tmp_path):
+@pytest.mark.scenario
+@pytest.mark.parametrize("job", all_jobs().values())
+def test_no_rows_in_no_rows_out(spark, tmp_path, job):
     source = world.write_tables(tmp_path, **dict.fromkeys(world.SCHEMAS, []))
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        runs = {
-            name: pool.submit(lambda job: len(job(spark, source).collect()), job) for name, job in all_jobs().items()
-        }
-    results = {name: run.exception() or run.result() for name, run in runs.items()}
-    assert {name: str(result) for name, result in results.items() if result} == {"legend_table": "15"}
+    assert len(job(spark, source).collect()) == (15 if job.__name__ == "legend_table" else 0)

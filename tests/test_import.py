@@ -88,6 +88,7 @@ def test_decoded_elements_survive_another_encoding(outcome, spark, tmp_path):
     assert max(Counter((row["element_type"], row["id"], row["version"]) for row in outcome.rows).values()) == 1
 
 
+@pytest.mark.scenario
 @pytest.mark.parametrize("as_files", [False, True])
 def test_blocks_decode_to_the_elements_that_were_encoded(spark, handmade, tmp_path, as_files):
     for block in table(handmade, "pbf_blocks"):
@@ -100,6 +101,7 @@ def test_blocks_decode_to_the_elements_that_were_encoded(spark, handmade, tmp_pa
     assert [(row["file_name"], row["block_no"]) for row in rows(decoded["damaged_blocks"])] == [("region 0.osm.pbf", 2)]
 
 
+@pytest.mark.scenario
 @pytest.mark.parametrize("kept_bytes", [2, 9, 60])
 def test_a_file_that_breaks_off_keeps_its_whole_blocks(spark, tmp_path, kept_bytes):
     nodes = world.raw_elements()["osm_nodes"]
@@ -110,6 +112,7 @@ def test_a_file_that_breaks_off_keeps_its_whole_blocks(spark, tmp_path, kept_byt
     assert (decoded["osm_nodes"].count(), decoded["damaged_blocks"].count()) == (5, 1)
 
 
+@pytest.mark.scenario
 def test_tag_keys_choose_features_and_columns(spark, handmade):
     report = importing.import_extract(spark, handmade, tag_keys=["amenity", "name:de", "place"], polygon_keys=[])
     assert report.columns[2:5] == ["amenity", "name:de", "place"]
@@ -130,6 +133,7 @@ def test_repairs_cover_every_reject_and_give_valid_polygons(outcome):
     assert {-row["osm_id"] for row in checked} == {row["relation_id"] for row in outcome.rows if row["repaired"]}
 
 
+@pytest.mark.scenario
 def test_repairs_restore_the_intended_shapes(spark, handmade):
     found = {
         row["name"]: (

@@ -25,6 +25,8 @@ from popatlas.sources.tables import read_features, read_table
 from tests import world
 from tests.compare import assert_same_rows, rows, stated
 
+pytestmark = pytest.mark.scenario
+
 
 def final_plan(frame) -> str:
     frame.collect()

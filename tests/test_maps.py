@@ -1,21 +1,25 @@
 """Labels, layers, tiles and images."""
 
+import json
 import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from popatlas.operators.raster import PALETTE
-from popatlas.plans import layers, rendering, shapes
+from popatlas.plans import exports, layers, rendering, shapes
 from popatlas.plans.atlas import extract_to_map
 from popatlas.plans.tiles import clip_to_tiles
 from tests import world
-from tests.brute_force import HALF_WORLD, administrative, bounds, cell_areas, distance, inside
+from tests.brute_force import HALF_WORLD, administrative, bounds, cell_areas, distance, inside, mercator
 from tests.compare import assert_same_rows, job, pick, stated, table
 
+WHITE, RED, BLACK = 0xFFFFFF, 0xFF0000, 0
+
 
 def geometry(source: str) -> dict[int, list]:
     return {p["polygon_id"]: p["way"] for p in table(source, "map_polygons")}
@@ -143,28 +147,56 @@ def test_tile_fills(outcome):
 
 @job(rendering.render_map_images)
 def test_images_show_the_fills_under_lines_and_text(outcome):
-    white, red, black = 0xFFFFFF, 0xFF0000, 0
     images = {row["image"]: row["png"] for row in outcome.rows}
     assert len(images) == len(outcome.rows)
 
-    tiles = {name: np.full((256, 256), white) for name in images if name.startswith("tile/9/")}
+    tiles = {name: np.full((256, 256), WHITE) for name in images if name.startswith("tile/9/")}
     for (column, line), fill in painted(outcome.source, 9).items():
         tiles[f"tile/9/{column // 256}/{line // 256}"][line % 256, column % 256] = int(fill[1:], 16)
     drawn, expected = np.stack([decode_png(images[name]) for name in tiles]), np.stack(list(tiles.values()))
-    assert set(drawn[drawn != expected].tolist()) == {white, red, black}
-    assert (drawn == expected)[expected != white].mean() > 0.6
+    assert set(drawn[drawn != expected].tolist()) == {WHITE, RED, BLACK}
+    assert (drawn == expected)[expected != WHITE].mean() > 0.6
 
     requests = {row["viewport_id"]: row for row in table(outcome.source, "viewports")}
     for row in stated(outcome.source, "viewport_windows"):
         request, image = requests.pop(row["viewport_id"]), decode_png(images[f"viewport/{row['viewport_id']}"])
         assert image.shape == (request["height"] * request["scale"], request["width"] * request["scale"])
         if min(request["width"], request["height"]) >= 200:
-            assert {int(colour[1:], 16) for colour in PALETTE} - {red} <= set(
+            assert {int(colour[1:], 16) for colour in PALETTE} - {RED} <= set(
                 image[:, : 30 * request["scale"]].ravel().tolist()
             )
     assert sorted(row["viewport_id"] for row in outcome.stored("rejected_viewports")) == sorted(requests)
 
 
+@job(exports.export_map_png)
+def test_the_saved_map_shows_the_pixel_table(outcome):
+    (file,) = Path(outcome.store.folder).glob("map_png/*/map.png")
+    assert outcome.rows == [{"file_name": "map.png", "width": 900, "height": 1200, "n_bytes": file.stat().st_size}]
+    expected = np.full((1200, 900), WHITE)
+    for row in stated(outcome.source, "render_density_map"):
+        expected[row["py"], row["px"]] = int(row["fill"][1:], 16)
+    above_legend = slice(0, 1200 - 17 * 18)
+    drawn, expected = decode_png(file.read_bytes())[above_legend], expected[above_legend]
+    assert set(drawn[drawn != expected].tolist()) == {WHITE, RED, BLACK}
+    assert len(set(drawn.ravel().tolist())) > 8
+
+
+@job(exports.export_geojson)
+def test_geojson_reads_back_as_the_density_table(outcome):
+    ways, found = geometry(outcome.source), []
+    for feature in (json.loads(row["feature"]) for row in outcome.rows):
+        found.append(dict.fromkeys(["name", "population", "population_per_km2", "flags"]) | feature["properties"])
+        rings = zip(feature["geometry"]["coordinates"], ways[found[-1]["polygon_id"]], strict=True)
+        for ring_no, (degrees, stored) in enumerate(rings):
+            ring = np.array([complex(*mercator(*position).values()) for position in degrees])
+            original = np.array([complex(*vertex.values()) for vertex in stored])
+            assert min(abs(ring - original).max(), abs(ring[::-1] - original).max()) < 1e-3
+            winding = (np.conj(ring - ring[0])[:-1] * np.diff(ring)).imag.sum()
+            assert winding < 0 if ring_no else winding > -1e-3
+    expected = stated(outcome.source, "coloured_density")
+    assert_same_rows(found, [pick(row, *found[0]) for row in expected])
+
+
 @job(clip_to_tiles)
 def test_tile_pieces(outcome):
     ways = geometry(outcome.source)

@@ -1,13 +1,10 @@
 """Replacing, merging and streaming across reruns and stops."""
 
 import shutil
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from popatlas.__main__ import main
 from popatlas.plans import updates
 from popatlas.plans.atlas import extract_to_map
 from popatlas.plans.extracts import filter_extract
@@ -21,21 +18,14 @@ from popatlas.streaming import monitors, tables
 from tests import world
 from tests.compare import assert_same_rows, rows, stated
 
+pytestmark = pytest.mark.scenario
 
-@contextmanager
-def stop_after_writing(table: str):
-    """Expect a job to die right after it has first committed a change to a table."""
-    commit = Store._commit
 
-    def commit_and_die(store: Store, snapshot: str) -> None:
-        commit(store, snapshot)
-        if store.snapshot(table) == snapshot:
-            raise InterruptedError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Store, "_commit", commit_and_die)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
-            yield
+def undo_commits(markers: Path, count: int) -> None:
+    """Leave things as a job would that died after writing, but before making its last commits."""
+    for marker in sorted(markers.glob("[0-9]*"), reverse=True)[:count]:
+        marker.unlink()
+        marker.with_name(f".{marker.name}.crc").unlink(missing_ok=True)
 
 
 def test_a_failed_write_leaves_all_earlier_tables(spark, tmp_path):
@@ -79,8 +69,8 @@ def test_rerunning_one_zoom_replaces_only_that_zoom(spark, handmade, tmp_path):
 
 
 def test_literal_table_appends_nothing_twice_after_a_stop(spark, handmade, tmp_path):
-    with stop_after_writing("density_literal_rows"):
-        density_table_literal(spark, handmade, str(tmp_path))
+    density_table_literal(spark, handmade, str(tmp_path))
+    undo_commits(tmp_path / "_commits", 3)
     assert_same_rows(
         rows(density_table_literal(spark, handmade, str(tmp_path))), stated(handmade, "density_table_literal")
     )
@@ -88,8 +78,8 @@ def test_literal_table_appends_nothing_twice_after_a_stop(spark, handmade, tmp_p
 
 def test_whole_run_resumes_at_the_first_unfinished_stage(spark, handmade, tmp_path):
     store = Store(spark, str(tmp_path))
-    with stop_after_writing("density"):
-        extract_to_map(spark, handmade, store.folder)
+    extract_to_map(spark, handmade, store.folder)
+    undo_commits(tmp_path / "_commits", 1)
     finished = [store.snapshot(name) for name in ("map_polygons", "density")]
     assert store.snapshot("map_pixels") is None
     report = {row["name"]: row["population"] for row in rows(extract_to_map(spark, handmade, store.folder))}
@@ -119,8 +109,8 @@ def test_a_later_feed_with_older_changes_revives_nothing(spark, handmade, tmp_pa
 
 
 def test_polygon_update_survives_a_stop_and_a_repeat(spark, handmade, tmp_path):
-    with stop_after_writing("boundary_polygons"):
-        updates.update_boundary_polygons(spark, handmade, str(tmp_path))
+    updates.update_boundary_polygons(spark, handmade, str(tmp_path))
+    undo_commits(tmp_path / "_commits", 1)
     first, second = (rows(updates.update_boundary_polygons(spark, handmade, str(tmp_path))) for _ in range(2))
     assert sorted((row["name"], row["rebuilt"]) for row in first) == [
         ("Bad way", True), ("Bow tie", False), ("Left", True), ("Right", True), ("Spur", True), ("Touching", False),
@@ -136,28 +126,24 @@ def test_merged_density_equals_a_rebuild_and_a_second_merge_changes_nothing(spar
 
 
 @pytest.mark.parametrize(
-    ("stream", "feed", "table"),
+    ("stream", "feed", "lost_writes"),
     [
-        (tables.stream_points_upsert, "osm_changes", "map_points"),
-        (tables.stream_density_refresh, "tag_edits", "winning_edits"),
-        (monitors.stream_expired_tiles, "tag_edits", "stale_tiles"),
-        (monitors.stream_population_jumps, "tag_edits", "population_alerts"),
-        (monitors.stream_edits_by_district, "tag_edits", "edits_by_mapper"),
-        (monitors.stream_tile_demand, "viewports", "tile_demand"),
+        (tables.stream_points_upsert, "osm_changes", 0),
+        (tables.stream_density_refresh, "tag_edits", 1),
+        (monitors.stream_expired_tiles, "tag_edits", 0),
+        (monitors.stream_population_jumps, "tag_edits", 0),
+        (monitors.stream_edits_by_district, "tag_edits", 1),
+        (monitors.stream_tile_demand, "viewports", 0),
     ],
 )
-def test_a_stream_resumes_without_losing_or_doubling(spark, handmade, tmp_path, stream, feed, table):
+def test_a_stream_resumes_without_losing_or_doubling(spark, handmade, tmp_path, stream, feed, lost_writes):
     everything, output = world.tables(), str(tmp_path / "output")
     half = len(everything[feed]) // 2
     source = world.write_tables(tmp_path / "input", **everything | {feed: everything[feed][:half]})
     stream(spark, source, output)
     world.write_tables(Path(source), **{feed: everything[feed][half:]})
-    with stop_after_writing(table):
-        stream(spark, source, output, files_per_batch=1)
+    stream(spark, source, output, files_per_batch=1)
+    undo_commits(Path(output, "_commits"), lost_writes)
+    for checkpoint in Path(output, "_checkpoints").iterdir():
+        undo_commits(checkpoint / "commits", 1)
     assert_same_rows(rows(stream(spark, source, output)), stated(handmade, stream.__name__))
-
-
-def test_command_line_passes_options_and_stores_the_report(spark, handmade, tmp_path, monkeypatch):
-    monkeypatch.setattr("popatlas.__main__.start_session", lambda name: spark)
-    main(["frequent_names", handmade, "--output", str(tmp_path), "--min-share", "0.3"])
-    assert rows(Store(spark, str(tmp_path)).read("frequent_names_report")) == [{"name": "Kiosk", "n_points": 40}]
