@@ -23,7 +23,7 @@ def total(values: str) -> str:
 
 def without_repeats(items: str) -> str:
     """An array with each run of equal items reduced to one."""
-    return f"filter({items}, (item, i) -> i = 0 OR item != {items}[i - 1])"
+    return let("items", items, "filter(items, (item, i) -> i = 0 OR item != items[i - 1])")
 
 
 def all_but_last(items: str) -> str:

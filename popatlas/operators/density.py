@@ -83,7 +83,7 @@ def match_places(parts: DataFrame, places: DataFrame, *carried: str) -> DataFram
     The join key is the name together with a grid cell, so a very common name is spread over the map.
     """
     named = parts.where("name IS NOT NULL").select("polygon_id", "osm_id", "name", "way", *carried)
-    return points_in_polygons(places, named, on=["name"]).drop("x", "y")
+    return points_in_polygons(places, named, on=["name"])
 
 
 def with_matches(parts: DataFrame, places: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from popatlas.operators.density import (
     flag_extremes,
     shown_on_map,
 )
-from popatlas.operators.grouping import aggregate
+from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.intersection import polygons_within
 from popatlas.operators.joins import lookup
-from popatlas.runtime import in_parallel, spread, stage
+from popatlas.runtime import in_parallel, stage
 
 
 def polygons_in_country(parts: DataFrame, polygons: DataFrame, country: str) -> DataFrame:
@@ -76,23 +76,30 @@ def municipality_parents(polygons: DataFrame, parent_levels: Sequence[str]) -> D
 
 
 def common_borders(parts: DataFrame) -> DataFrame:
-    """Pair the boundaries of one level that have identical edges, and count and measure those edges."""
+    """Pair the boundaries of one level that have identical edges, and count and measure those edges.
+
+    Nearly every edge is used at most twice, so its lowest and highest owner are its pair and one aggregation
+    settles it. Only the owners of the other edges are joined with each other.
+    """
+    edge, pair = ["level", "ax", "ay", "bx", "by"], ["osm_id_a", "osm_id_b", "level"]
+    one_edge = ("1L AS n_edges", "hypot(bx - ax, by - ay) AS length_m")
+    totals = ("sum(n_edges) AS n_edges", "sum(length_m) AS length_m")
     owned = (
-        spread(parts.select("osm_id", "admin_level", "way"))
-        .selectExpr("osm_id", "admin_level", "explode(way) AS ring")
-        .selectExpr("osm_id", "admin_level", edges("ring"))
+        parts.selectExpr("osm_id", "try_cast(admin_level AS INT) AS level", "explode(way) AS ring")
+        .selectExpr("osm_id", "level", edges("ring"))
         .where("a != b")
-        .selectExpr("osm_id", "admin_level", "least(a, b) AS a", "greatest(a, b) AS b")
-        .selectExpr("osm_id", "admin_level", "a.x AS ax", "a.y AS ay", "b.x AS bx", "b.y AS by")
-        .distinct()
-    )
-    sides = [owned.withColumnRenamed("osm_id", name) for name in ("osm_id_a", "osm_id_b")]
-    return aggregate(
-        sides[0].join(sides[1], ["admin_level", "ax", "ay", "bx", "by"]).where("osm_id_a < osm_id_b"),
-        ["osm_id_a", "osm_id_b", "admin_level"],
-        "count(*) AS n_edges",
-        "sum(hypot(bx - ax, by - ay)) AS length_m",
+        .selectExpr("osm_id", "level", "least(a, b) AS a", "greatest(a, b) AS b")
+        .selectExpr("osm_id", "level", "a.x AS ax", "a.y AS ay", "b.x AS bx", "b.y AS by")
     )
+    uses = aggregate(owned, edge, "min(osm_id) AS osm_id_a", "max(osm_id) AS osm_id_b", "count(*) AS n_uses")
+    shared = uses.where("osm_id_a < osm_id_b").selectExpr("*", *one_edge)
+    found = stage(aggregate(shared, [*pair, f"if(n_uses > 2, struct({', '.join(edge)}), NULL) AS busy"], *totals))
+
+    owners = owned.join(found.where("busy IS NOT NULL").select("busy.*"), edge, "semi").distinct()
+    first, second = (owners.withColumnRenamed("osm_id", name) for name in ("osm_id_a", "osm_id_b"))
+    others = first.join(second, edge).where("osm_id_a < osm_id_b").selectExpr("*", *one_edge)
+    borders = aggregate(stacked([found.where("busy IS NULL"), others]), pair, *totals)
+    return borders.selectExpr("osm_id_a", "osm_id_b", "string(level) AS admin_level", "n_edges", "length_m")
 
 
 def municipality_links(polygons: DataFrame) -> DataFrame:

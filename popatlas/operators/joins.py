@@ -99,9 +99,9 @@ def points_in_polygons(
 ) -> DataFrame:
     """Pair each position ``x, y`` with the polygons that have it strictly inside: on no ring, in no hole.
 
-    The rows of ``points`` must be distinct and ``key`` must identify a polygon. The result has the columns
-    of both sides except ``way``. No polygon is copied to its points: its edges are filed in horizontal
-    bands, a candidate joins the few edges of its band, and those that a ray to the east crosses are counted.
+    The result has the columns of both sides except the geometry; they must identify a point, and ``key`` a
+    polygon. No polygon is copied to its points: its edges are filed in horizontal bands, a candidate joins
+    the few edges of its band, and those that a ray to the east crosses are counted.
     """
     vertices = "size(flatten(way))"
     bands = f"ceil(least({vertices} / {EDGES_PER_BAND}, 4 * sqrt({vertices})))"
@@ -118,7 +118,7 @@ def points_in_polygons(
         )
     )
     side = "(bx - ax) * (y - ay) - (by - ay) * (x - ax)"
-    columns = [column for column in candidates.columns if column != "band"]
+    columns = [column for column in candidates.columns if column not in ("x", "y", "band")]
     ahead = candidates.join(banded_edges, [*key, "band"]).where(
         "y >= least(ay, by) AND y <= greatest(ay, by) AND x <= greatest(ax, bx)"
     )

@@ -13,7 +13,7 @@ from popatlas.operators.hierarchy import common_borders, containment
 from popatlas.operators.intersection import covered_areas, numbered_pieces, piece_overlaps, piece_pairs
 from popatlas.operators.joins import points_in_polygons
 from popatlas.operators.overlay import combine
-from popatlas.runtime import checkpoint, stage
+from popatlas.runtime import checkpoint, spread, stage
 from popatlas.sources.density import read_top_rows
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
@@ -26,12 +26,15 @@ def locate_points(spark: SparkSession, source: str) -> DataFrame:
     """
     polygons, points = read_features(spark, source)
     positions = points.selectExpr("osm_id AS point_id", "way.*")
-    parts = admin_features(polygons, ALL_LEVELS).select("polygon_id", "osm_id", "admin_level", "way_area", "way")
+    parts = admin_features(polygons, ALL_LEVELS).selectExpr(
+        "polygon_id", "osm_id", "int(admin_level) AS level", "way_area", "way"
+    )
     holders = (
-        f"max(if(admin_level = '{level}', struct(-way_area, osm_id), NULL)).osm_id AS {title}_id"
+        f"max(if(level = {level}, struct(-way_area, osm_id), NULL)).osm_id AS {title}_id"
         for level, title in zip(ALL_LEVELS, ("country", "state", "district", "municipality"))
     )
-    found = aggregate(points_in_polygons(positions, parts), ["point_id"], *holders, "int(count(*)) AS n_polygons")
+    inside = points_in_polygons(positions, spread(parts))
+    found = aggregate(inside, ["point_id"], *holders, "int(count(*)) AS n_polygons")
     return positions.select("point_id").join(found, "point_id", "left").fillna(0, "n_polygons")
 
 
