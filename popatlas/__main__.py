@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from popatlas.jobs import all_jobs
-from popatlas.runtime import start_session
+from popatlas.runtime import start_session, temporary_scratch
 from popatlas.sources.store import Store
 
 
@@ -42,11 +42,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("popatlas").setLevel(logging.INFO)
     spark = start_session(f"popatlas {job.__name__}")
-    report = job(spark, **options)
-    if output:
-        Store(spark, output).replace(f"{job.__name__}_report", report)
-    else:
-        report.show()
+    with temporary_scratch(spark):
+        report = job(spark, **options)
+        if output:
+            Store(spark, output).replace(f"{job.__name__}_report", report)
+        else:
+            report.show()
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Where the edges of a cell meet, and how many rings wind round each side of them."""
+"""Where the edges of a cell meet, and how many rings wind around each side of them."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -90,18 +90,17 @@ def split_at_contacts(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         points += [point, point]
     edge, point = np.concatenate(on_edge), np.concatenate(points)
 
-    twins = [np.concatenate(ends) for ends in zip((every[:0], every[:0]), *close_pairs(point, point, edges.cell[edge]))]
-    node = components(*twins, len(point))
+    node = _merge_close_points(point, edges.cell[edge], is_vertex=np.arange(len(point)) < 2 * len(a))
     progress = ((point[node] - a[edge]) * np.conj(b - a)[edge]).real
     progress[: len(a)], progress[len(a) : 2 * len(a)] = -np.inf, np.inf
-    order = np.lexsort((progress, edge))
+    order = order_by(edge, progress)
     edge, node = edge[order], node[order]
     step = (edge[:-1] == edge[1:]) & (node[:-1] != node[1:])
     return point, node[:-1][step], node[1:][step], edge[1:][step]
 
 
 def winding_on_right(edges: Edges) -> np.ndarray:
-    """Count, per operand, the rings round the right-hand side of each edge; edges may meet only at their ends."""
+    """Count, per operand, the rings around the right-hand side of each edge; edges may meet only at their ends."""
     a, b, cell, weight = edges.eastward()
     middle = (a + b) / 2
     x = np.where(middle.real < b.real, middle.real, a.real)
@@ -135,3 +134,16 @@ def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     squared = along.real**2 + along.imag**2
     share = (offset.real * along.real + offset.imag * along.imag) / np.where(squared > 0, squared, 1)
     return np.abs(offset - np.clip(share, 0, 1) * along)
+
+
+def _merge_close_points(point: np.ndarray, cell: np.ndarray, is_vertex: np.ndarray) -> np.ndarray:
+    """Map each point to the one that stands for all within the tolerance of it.
+
+    That is the westernmost vertex among them, so two cells choose alike on their common side.
+    """
+    preferred = np.lexsort((point.imag, point.real, ~is_vertex))
+    none = np.zeros(0, np.int64)
+    pairs = [(none, none), *close_pairs(point[preferred], point[preferred], cell[preferred])]
+    node = np.empty_like(preferred)
+    node[preferred] = preferred[components(*map(np.concatenate, zip(*pairs)), len(point))]
+    return node

@@ -1,6 +1,6 @@
 """The area or outline of two overlaid sets of rings within a cell, and the validity of a shape.
 
-A rule says which places belong to the result, given how often each operand's rings wind round them.
+A rule says which places belong to the result, given how often each operand's rings wind around them.
 """
 
 from collections.abc import Callable, Iterator

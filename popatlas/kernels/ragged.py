@@ -99,7 +99,7 @@ class Rings(NamedTuple):
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def following(self) -> np.ndarray:
-        """For each vertex, the next one round its ring."""
+        """For each vertex, the next one along its ring."""
         starts = self.starts()
         after = np.roll(self.points, -1)
         after[starts + self.sizes - 1] = self.points[starts]

@@ -17,7 +17,7 @@ from popatlas.schemas import POLYGON
 PIECE_VERTICES = 64
 BLOCK_CELLS = 128
 
-# Cuts made only for size avoid round coordinates, so that no mapped point comes to lie on one.
+# Cuts made only for size avoid whole metres, so that no mapped point comes to lie on one.
 _UNEVEN_ORIGIN = complex(np.pi, np.pi)
 
 

@@ -10,18 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popatlas.functions.geometry import BOX, edges, polygon_box, widened_box
+from popatlas.functions.geometry import BOX, polygon_box, widened_box
 from popatlas.functions.projection import HALF_WORLD
 from popatlas.functions.sql import double
 from popatlas.operators.grouping import aggregate
 
 CELL_SIZES = (512, 8192, 131072)
 CELLS_ACROSS = 3
-EDGES_PER_BAND = 8
+STRETCH_EDGES = 16
+EDGES_PER_BAND = 32
 
-# The second box of the pairs that ``boxes_meeting`` returns, and conditions on such a pair.
+# Columns of, and conditions on, the pairs that ``boxes_meeting`` returns.
 OTHER_BOX = tuple(f"other_{side}" for side in BOX)
 BOTH_BOXES = (*BOX, *OTHER_BOX)
+COMMON_BOX = (
+    "greatest(xmin, other_xmin) AS xmin",
+    "greatest(ymin, other_ymin) AS ymin",
+    "least(xmax, other_xmax) AS xmax",
+    "least(ymax, other_ymax) AS ymax",
+)
 BOXES_MEET = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
 BOXES_OVERLAP = BOXES_MEET.replace("<=", "<")
 HOLDS_OTHER_BOX = "xmin <= other_xmin AND other_xmax <= xmax AND ymin <= other_ymin AND other_ymax <= ymax"
@@ -100,8 +107,8 @@ def points_in_polygons(
     """Pair each position ``x, y`` with the polygons that have it strictly inside: on no ring, in no hole.
 
     The result has the columns of both sides except the geometry; they must identify a point, and ``key`` a
-    polygon. No polygon is copied to its points: its edges are filed in horizontal bands, a candidate joins
-    the few edges of its band, and those that a ray to the east crosses are counted.
+    polygon. No polygon is copied to its points: short stretches of its rings are filed in horizontal bands, a
+    candidate joins the few of its band, and the edges that a ray to the east crosses are counted.
     """
     vertices = "size(flatten(way))"
     bands = f"ceil(least({vertices} / {EDGES_PER_BAND}, 4 * sqrt({vertices})))"
@@ -109,19 +116,23 @@ def points_in_polygons(
     candidates = (
         points_in_boxes(points, measured.drop("way"), on).selectExpr("*", f"{_band('y')} AS band").drop("bands", *BOX)
     )
-    banded_edges = (
+    stretches = (
         measured.selectExpr(*key, "ymin", "ymax", "bands", "explode(way) AS ring")
-        .selectExpr(*key, "ymin", "ymax", "bands", edges("ring"))
+        .selectExpr("*", f"explode(sequence(1, size(ring) - 1, {STRETCH_EDGES})) AS start")
+        .selectExpr("* EXCEPT (ring, start)", f"slice(ring, start, {STRETCH_EDGES + 1}) AS stretch")
         .selectExpr(
-            *key, "a.x AS ax", "a.y AS ay", "b.x AS bx", "b.y AS by",
-            f"explode(sequence({_band('a.y')}, {_band('b.y')})) AS band",
+            *key, "stretch.x AS xs", "stretch.y AS ys",
+            f"explode(sequence({_band('array_min(stretch.y)')}, {_band('array_max(stretch.y)')})) AS band",
         )
     )
+    ahead = (
+        candidates.join(stretches, [*key, "band"])
+        .selectExpr("*", "posexplode(ys) AS (i, by)")
+        .selectExpr("*", "get(xs, i - 1) AS ax", "get(ys, i - 1) AS ay", "get(xs, i) AS bx")
+        .where("(ay <= y AND y <= by OR by <= y AND y <= ay) AND (x <= ax OR x <= bx)")
+    )
     side = "(bx - ax) * (y - ay) - (by - ay) * (x - ax)"
     columns = [column for column in candidates.columns if column not in ("x", "y", "band")]
-    ahead = candidates.join(banded_edges, [*key, "band"]).where(
-        "y >= least(ay, by) AND y <= greatest(ay, by) AND x <= greatest(ax, bx)"
-    )
     counted = aggregate(
         ahead,
         columns,

@@ -87,7 +87,7 @@ def weighted_density(spark: SparkSession, source: str) -> DataFrame:
 
 
 def density_quantiles(spark: SparkSession, source: str, *, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimate density percentiles per level from a mergeable sketch, to judge or choose colour classes."""
+    """Estimate density percentiles per level from a mergeable sketch, to assess or choose colour classes."""
     wanted = f"array({', '.join(str(int(percentile)) for percentile in percentiles)})"
     fractions = f"array({', '.join(double(percentile / 100) for percentile in percentiles)})"
     sketches = aggregate(

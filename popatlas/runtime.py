@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -18,11 +20,14 @@ from popatlas.sources.files import Files
 
 SPLIT_BYTES = 128 * 2**20
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def start_session(name: str = "popatlas", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``settings`` adds to or overrides them."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -55,7 +60,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder in the shared scratch space."""
-    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what is staged within the block into a new folder, and remove that folder afterwards."""
+    folder = scratch_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        Files(spark).remove(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -104,5 +121,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

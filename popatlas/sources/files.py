@@ -14,9 +14,9 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _call(self, method: str, location: str):
+    def _call(self, method: str, location: str, *arguments):
         path = self._path(location)
-        return getattr(path.getFileSystem(self._configuration), method)(path)
+        return getattr(path.getFileSystem(self._configuration), method)(path, *arguments)
 
     def exists(self, location: str) -> bool:
         return self._call("exists", location)
@@ -51,6 +51,10 @@ class Files:
     def make_folder(self, location: str) -> None:
         self._call("mkdirs", location)
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._call("delete", folder, True)
+
     def touch(self, location: str) -> None:
         self._call("create", location).close()
 

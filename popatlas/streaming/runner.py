@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from popatlas.runtime import stage
+from popatlas.runtime import stage, temporary_scratch
 from popatlas.sources.store import Store
 
 
@@ -15,9 +15,14 @@ def drain(stream: DataFrame, store: Store, name: str, mode: str, handle: Callabl
     repeats the last batch under the same number, so ``handle`` must be idempotent. A batch is staged first,
     because reading it twice would run the stream's stateful operators twice.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(store.spark):
+            handle(stage(batch, store.spark), number)
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(stage(batch, store.spark), number))
+        .foreachBatch(process)
         .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

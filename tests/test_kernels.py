@@ -1,19 +1,24 @@
 """Properties of the numpy kernels, on shapes from a coarse grid, where edges touch and overlap all the time."""
 
 import cmath
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from popatlas.kernels import clipping, overlay, raster
+from popatlas.kernels.chains import close_paths
 from popatlas.kernels.crossings import Edges
 from popatlas.kernels.pbf import DECODE_ERRORS, decode_block
 from popatlas.kernels.ragged import Rings
+from popatlas.operators.cells import SIDE_OFFSET
 from tests import brute_force, pbf_writer, world
 
+NOWHERE = np.array([complex(np.nan, np.nan)])
+
 corners = st.tuples(st.integers(0, 6), st.integers(0, 6))
 triangles = st.tuples(corners, corners, corners).filter(lambda three: world.ring_area(world.ring(*three)))
 quickly = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -23,6 +28,10 @@ def as_rings(*shapes: list) -> Rings:
     return Rings.from_arrow(pa.array(shapes, world.SCHEMAS["map_polygons"]["way"]))
 
 
+def signed_areas(paths: list[list[complex]]) -> list[float]:
+    return sorted(as_rings([[{"x": v.real, "y": v.imag} for v in path] for path in paths]).signed_areas())
+
+
 def turned(three: tuple, angle: float) -> list[dict]:
     """Rotate a triangle, so that touching becomes touching up to rounding, and make it anticlockwise."""
     points = [complex(*corner) * cmath.exp(1j * angle) for corner in three]
@@ -36,14 +45,33 @@ def test_overlay_agrees_with_a_sweep(first, second, angle):
     operands = [[turned(three, angle) for three in shapes] for shapes in (first, second)]
     shapes = {(side, number): [ring] for side, rings in enumerate(operands) for number, ring in enumerate(rings)}
     areas = [({side for side, _ in over}, size) for over, size in brute_force.faces(shapes).items()]
-    edges, nowhere = Edges.of(*map(as_rings, operands)), np.array([complex(np.nan, np.nan)])
+    edges = Edges.of(*map(as_rings, operands))
 
     common = sum(size for sides, size in areas if sides == {0, 1})
     assert overlay.common_areas(edges, 1)[0] == pytest.approx(common, abs=0.01)
-    outline = [path for _, path in overlay.outlines(edges, nowhere, nowhere, overlay.in_first_only)]
+    outline = [path for _, path in overlay.outlines(edges, NOWHERE, NOWHERE, overlay.in_first_only)]
     assert all(path[0] == path[-1] and len(set(path)) == len(path) - 1 for path in outline)
-    enclosed = as_rings([[{"x": v.real, "y": v.imag} for v in path] for path in outline]).signed_areas().sum()
-    assert enclosed == pytest.approx(sum(size for sides, size in areas if sides == {0}), abs=0.01)
+    assert sum(signed_areas(outline)) == pytest.approx(sum(size for sides, size in areas if sides == {0}), abs=0.01)
+
+
+@quickly
+@given(st.lists(triangles, min_size=1, max_size=5), st.lists(triangles, max_size=3), st.sampled_from([0, 0.3, 1.1]))
+@example([((0, 0), (6, 0), (0, 6)), ((1, 0), (5, 0), (3, 1)), ((2, 0), (6, 0), (6, 6))], [], 0.3)
+def test_outlines_of_neighbouring_cells_meet_exactly(first, second, angle):
+    operands = [[turned(three, angle) for three in shapes] for shapes in (first, second)]
+    size, origin, cells = 2048.0, complex(SIDE_OFFSET, SIDE_OFFSET), defaultdict(lambda: ([], []))
+    for side, rings in enumerate(operands):
+        for source, numbers, pieces in clipping.cut(as_rings(rings), np.array([size]), origin):
+            for number, piece in zip(numbers, pieces.to_arrow(len(source)).to_pylist()):
+                # Pieces reach their cells in any order.
+                cells[complex(*number)][side].extend(piece[:: 1 if number.sum() % 2 else -1])
+
+    paths = []
+    for number, pieces in cells.items():
+        low, edges = np.array([origin + size * number]), Edges.of(*map(as_rings, pieces))
+        paths += [path for _, path in overlay.outlines(edges, low, low + size * (1 + 1j), overlay.in_first_only)]
+    whole = overlay.outlines(Edges.of(*map(as_rings, operands)), NOWHERE, NOWHERE, overlay.in_first_only)
+    assert signed_areas(close_paths(paths)) == pytest.approx(signed_areas([path for _, path in whole]), abs=0.01)
 
 
 @quickly

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,7 @@ from popatlas.plans.extracts import filter_extract
 from popatlas.plans.layers import legend_table
 from popatlas.plans.literal import density_table_literal
 from popatlas.plans.tiles import build_tile_index
-from popatlas.runtime import scratch_folder
+from popatlas.runtime import in_parallel, scratch_folder, stage, temporary_scratch
 from popatlas.sources.keyed import KeyedTable
 from popatlas.sources.store import Store
 from popatlas.streaming import monitors, tables
@@ -57,6 +58,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark)
 
 
+def test_temporary_scratch_removes_only_what_was_staged_within_it(spark):
+    before = stage(spark.range(1))
+    with temporary_scratch(spark):
+        (files,) = in_parallel(spark, lambda: stage(spark.range(2)).inputFiles())
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert before.count() == 1
+
+
 def test_rerunning_one_zoom_replaces_only_that_zoom(spark, handmade, tmp_path):
     output = str(tmp_path / "output")
     first = rows(build_tile_index(spark, handmade, output, zooms=[3, 11]))
