@@ -22,6 +22,11 @@ from popatlas.operators.intersection import polygons_within
 from popatlas.operators.joins import lookup
 from popatlas.runtime import in_parallel, stage
 
+_EDGE = ["level", "ax", "ay", "bx", "by"]
+_PAIR = ["osm_id_a", "osm_id_b", "level"]
+_ONE_EDGE = ("1L AS n_edges", "hypot(bx - ax, by - ay) AS length_m")
+_EDGE_TOTALS = ("sum(n_edges) AS n_edges", "sum(length_m) AS length_m")
+
 
 def polygons_in_country(parts: DataFrame, polygons: DataFrame, country: str) -> DataFrame:
     """Pair the ``polygon_id`` of each part with the ``border_id`` of every polygon of a country that holds it."""
@@ -76,14 +81,30 @@ def municipality_parents(polygons: DataFrame, parent_levels: Sequence[str]) -> D
 
 
 def common_borders(parts: DataFrame) -> DataFrame:
-    """Pair the boundaries of one level that have identical edges, and count and measure those edges.
+    """Pair the boundaries of one level that have identical edges, and count and measure those edges."""
+    plain, owners = _shared_edges(parts)
+    first, second = (owners.selectExpr(*_EDGE, f"osm_id AS {name}") for name in ("osm_id_a", "osm_id_b"))
+    others = first.join(second, _EDGE).where("osm_id_a < osm_id_b").selectExpr("*", *_ONE_EDGE)
+    borders = aggregate(stacked([plain, others]), _PAIR, *_EDGE_TOTALS)
+    return borders.selectExpr("osm_id_a", "osm_id_b", "string(level) AS admin_level", "n_edges", "length_m")
+
+
+def municipality_links(polygons: DataFrame) -> DataFrame:
+    """Return neighbouring municipalities as links ``a``-``b``, each pair once."""
+    return common_borders(admin_features(polygons, [MUNICIPALITY])).selectExpr("osm_id_a AS a", "osm_id_b AS b")
+
+
+def connecting_links(polygons: DataFrame) -> DataFrame:
+    """Return just enough links to connect the same municipalities: an edge's owners link to the lowest of them."""
+    plain, owners = _shared_edges(admin_features(polygons, [MUNICIPALITY]))
+    return plain.selectExpr("osm_id_a AS a", "osm_id_b AS b").union(owners.select("osm_id_a", "osm_id").distinct())
 
-    Nearly every edge is used at most twice, so its lowest and highest owner are its pair and one aggregation
-    settles it. Only the owners of the other edges are joined with each other.
+
+def _shared_edges(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the totals per pair of the edges used twice, and the owners of each edge that is used more often.
+
+    Nearly every edge is of the first kind. Its lowest and highest owner are its pair, so no join is needed.
     """
-    edge, pair = ["level", "ax", "ay", "bx", "by"], ["osm_id_a", "osm_id_b", "level"]
-    one_edge = ("1L AS n_edges", "hypot(bx - ax, by - ay) AS length_m")
-    totals = ("sum(n_edges) AS n_edges", "sum(length_m) AS length_m")
     owned = (
         parts.selectExpr("osm_id", "try_cast(admin_level AS INT) AS level", "explode(way) AS ring")
         .selectExpr("osm_id", "level", edges("ring"))
@@ -91,17 +112,9 @@ def common_borders(parts: DataFrame) -> DataFrame:
         .selectExpr("osm_id", "level", "least(a, b) AS a", "greatest(a, b) AS b")
         .selectExpr("osm_id", "level", "a.x AS ax", "a.y AS ay", "b.x AS bx", "b.y AS by")
     )
-    uses = aggregate(owned, edge, "min(osm_id) AS osm_id_a", "max(osm_id) AS osm_id_b", "count(*) AS n_uses")
-    shared = uses.where("osm_id_a < osm_id_b").selectExpr("*", *one_edge)
-    found = stage(aggregate(shared, [*pair, f"if(n_uses > 2, struct({', '.join(edge)}), NULL) AS busy"], *totals))
-
-    owners = owned.join(found.where("busy IS NOT NULL").select("busy.*"), edge, "semi").distinct()
-    first, second = (owners.withColumnRenamed("osm_id", name) for name in ("osm_id_a", "osm_id_b"))
-    others = first.join(second, edge).where("osm_id_a < osm_id_b").selectExpr("*", *one_edge)
-    borders = aggregate(stacked([found.where("busy IS NULL"), others]), pair, *totals)
-    return borders.selectExpr("osm_id_a", "osm_id_b", "string(level) AS admin_level", "n_edges", "length_m")
-
-
-def municipality_links(polygons: DataFrame) -> DataFrame:
-    """Return neighbouring municipalities as links ``a``-``b``, each pair once."""
-    return common_borders(admin_features(polygons, [MUNICIPALITY])).selectExpr("osm_id_a AS a", "osm_id_b AS b")
+    uses = aggregate(owned, _EDGE, "min(osm_id) AS osm_id_a", "max(osm_id) AS osm_id_b", "count(*) AS n_uses")
+    shared = uses.where("osm_id_a < osm_id_b").selectExpr("*", *_ONE_EDGE)
+    busy = f"if(n_uses > 2, struct({', '.join(_EDGE)}), NULL) AS busy"
+    found = stage(aggregate(shared, [*_PAIR, busy], *_EDGE_TOTALS))
+    owners = owned.join(found.where("busy IS NOT NULL").select("busy.*", "osm_id_a"), _EDGE).distinct()
+    return found.where("busy IS NULL"), owners

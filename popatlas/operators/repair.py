@@ -17,7 +17,7 @@ from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.intersection import with_validity
 from popatlas.operators.overlay import combine
-from popatlas.operators.rings import stitch_rings
+from popatlas.operators.rings import WAY_ENDS, stitch_rings
 from popatlas.runtime import stage
 from popatlas.schemas import LINE
 
@@ -61,7 +61,9 @@ def repair_outlines(members: DataFrame, max_gap_share: float = MAX_GAP_SHARE) ->
         .selectExpr("relation_id", "way_id", "first_node", "last_node", with_spare_ends)
     )
     bridges = accepted.selectExpr("relation_id", "inline(bridges)")
-    rings = stitch_rings(stage(kept.unionByName(bridges)), "relation_id", "way_id").where("size(ring) >= 4")
+    mended = stage(kept.unionByName(bridges))
+    relations = aggregate(mended, ["relation_id"], WAY_ENDS)
+    rings = stitch_rings(relations, mended, on=["relation_id", "way_id"]).where("size(ring) >= 4")
     return Repairs(
         plans.selectExpr("* EXCEPT (spurs, bridges)", "size(spurs) AS n_spurs", "size(bridges) AS n_gaps"),
         combine(rings.selectExpr("relation_id", "array(ring) AS rings"), ["relation_id"], rule=in_odd_number),

@@ -16,36 +16,29 @@ from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import points_in_polygons
 
+# The aggregate over a relation's ways that ``stitch_rings`` needs.
+WAY_ENDS = "sort_array(collect_list(struct(way_id, first_node, last_node))) AS way_ends"
 
-def stitch_rings(pieces: DataFrame, group: str, piece_id: str) -> DataFrame:
-    """Join the lines ``way`` of each group into rings, where their ``first_node`` and ``last_node`` agree.
 
-    Every node must have an even number of ends. The order of the pieces is worked out from their ids alone.
-    Returns ``group``, ``ring_id`` (unique in the group), the group's ``n_rings``, ``n_pieces`` and ``ring``.
-    """
-
-    def order_pieces(batch):
-        row = owners(batch["ends"])
-        ids, first, last = (column.to_numpy() for column in batch["ends"].flatten().flatten())
-        leader, step, backwards = chain(row, first, last)
-        yield with_columns(
-            batch, row, ["ends"], **{piece_id: ids},
-            ring_id=leader - np.searchsorted(row, row),
-            n_rings=np.bincount(row[step == 0])[row],
-            step=step,
-            backwards=backwards,
-        )
+def stitch_rings(relations: DataFrame, ways: DataFrame, on: Sequence[str] = ("way_id",)) -> DataFrame:
+    """Join the ways of each relation into rings where their end nodes agree.
 
-    ends = aggregate(pieces, [group], f"sort_array(collect_list(struct({piece_id}, first_node, last_node))) AS ends")
+    The order of the ways is worked out from ``way_ends`` alone, in which every node must occur an even number
+    of times. Only then is each ``way`` fetched, by the columns ``on``. Returns ``relation_id``, ``ring_id``
+    (unique in the relation), the relation's ``n_rings``, and the ring's ``n_ways`` and vertices, ``ring``.
+    """
     steps = map_batches(
-        ends, order_pieces, ["ends"], f"{piece_id} bigint, ring_id bigint, n_rings bigint, step int, backwards boolean"
+        relations.select("relation_id", "way_ends"),
+        _order_ways,
+        ["way_ends"],
+        "way_id bigint, ring_id bigint, n_rings bigint, step int, backwards boolean",
     )
     stretch = f"struct(step, {all_but_last('if(backwards, reverse(way), way)')} AS vertices)"
     ring = let("open", f"flatten(sort_array(collect_list({stretch})).vertices)", "concat(open, slice(open, 1, 1))")
     return aggregate(
-        steps.join(pieces.select(group, piece_id, "way"), [group, piece_id]),
-        [group, "ring_id", "n_rings"],
-        "int(count(*)) AS n_pieces",
+        steps.join(ways.select(*on, "way"), list(on)),
+        ["relation_id", "ring_id", "n_rings"],
+        "int(count(*)) AS n_ways",
         f"{ring} AS ring",
     )
 
@@ -72,3 +65,14 @@ def nest_rings(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_ring_area(rings: DataFrame) -> DataFrame:
     """Add ``ring_m2``, which ``nest_rings`` needs."""
     return rings.selectExpr("*", f"{ring_area('ring')} AS ring_m2")
+
+
+def _order_ways(batch):
+    relation = owners(batch["way_ends"])
+    way_id, first, last = (column.to_numpy() for column in batch["way_ends"].flatten().flatten())
+    leader, step, backwards = chain(relation, first, last)
+    ring_id = leader - np.searchsorted(relation, relation)
+    n_rings = np.bincount(relation[step == 0])[relation]
+    yield with_columns(
+        batch, relation, ["way_ends"], way_id=way_id, ring_id=ring_id, n_rings=n_rings, step=step, backwards=backwards
+    )

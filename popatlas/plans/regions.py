@@ -17,7 +17,7 @@ from popatlas.operators.density import COUNTRY, DISTRICT, MUNICIPALITY, STATE
 from popatlas.operators.diffusion import harmonic_fill
 from popatlas.operators.graph import with_component
 from popatlas.operators.grouping import aggregate, cumulative
-from popatlas.operators.hierarchy import municipality_links, municipality_parents
+from popatlas.operators.hierarchy import connecting_links, municipality_links, municipality_parents
 from popatlas.operators.joins import lookup
 from popatlas.operators.reprojection import to_equal_area
 from popatlas.runtime import in_parallel, stage
@@ -121,7 +121,7 @@ def urban_clusters(spark: SparkSession, source: str, *, min_density: float = 320
     polygons, points = read_features(spark, source)
     known = density.known_boundaries(polygons, points, [MUNICIPALITY])
     dense = stage(known.where(f"population_per_km2 >= {double(min_density)}"))
-    links = municipality_links(polygons.join(dense, "osm_id", "semi"))
+    links = connecting_links(polygons.join(dense, "osm_id", "semi"))
     members = stage(with_component(dense, "osm_id", links, "cluster_id"))
     clusters = aggregate(
         members,

@@ -82,22 +82,27 @@ def coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
-    """Tell how much of each polygon without a density the map paints over with polygons that have one."""
-    density = read_top_rows(spark, source)
-    unknown, known = density.where("population_per_km2 IS NULL"), density.where("population_per_km2 IS NOT NULL")
-    pieces = numbered_pieces(unknown.select("polygon_id", "way"))
-    pairs = checkpoint(piece_pairs(pieces, small_pieces(known.selectExpr("polygon_id AS cover_id", "way"))))
-    overlaps = aggregate(piece_overlaps(pairs), ["polygon_id", "cover_id"], "sum(area_m2) AS overlap_m2")
+    """Tell how much of each polygon without a density the map paints over with polygons that have one.
+
+    Copies of a shape are measured once, so that a pile of them is not compared with itself pair by pair.
+    """
+    density = read_top_rows(spark, source).selectExpr("*", "population IS NOT NULL AS known")
+    shapes = checkpoint(aggregate(density, ["known", "way"], "min(polygon_id) AS shape_id", "count(*) AS copies"))
+    unknown = shapes.where("NOT known").select("shape_id", "way")
+    known = shapes.where("known").selectExpr("shape_id AS cover_id", "copies", "way")
+
+    pieces = numbered_pieces(unknown)
+    pairs = checkpoint(piece_pairs(pieces, small_pieces(known)))
+    overlaps = aggregate(piece_overlaps(pairs), ["shape_id", "cover_id", "copies"], "sum(area_m2) AS overlap_m2")
     covers = stage(overlaps.where(f"overlap_m2 > {SLIVER_M2}"))
-    hidden = covered_areas(pieces, pairs.join(covers, ["polygon_id", "cover_id"], "semi"), "polygon_id")
-    return (
-        unknown.selectExpr("polygon_id", "osm_id", "name", f"{polygon_area()} AS own_m2")
-        .join(hidden, "polygon_id")
-        .join(covers.groupBy("polygon_id").count(), "polygon_id", "left")
-        .selectExpr(
-            "polygon_id", "osm_id", "name", "int(coalesce(count, 0)) AS n_covers",
-            "round(try_divide(covered_m2, own_m2), 4) AS hidden_share",
-        )
+    hidden = covered_areas(pieces, pairs.join(covers, ["shape_id", "cover_id"], "semi"), "shape_id")
+    findings = hidden.join(aggregate(covers, ["shape_id"], "sum(copies) AS n_covers"), "shape_id", "left")
+    return density.where("NOT known").join(unknown.join(findings, "shape_id"), "way").selectExpr(
+        "polygon_id",
+        "osm_id",
+        "name",
+        "int(coalesce(n_covers, 0)) AS n_covers",
+        f"round(try_divide(covered_m2, {polygon_area()}), 4) AS hidden_share",
     )
 
 
