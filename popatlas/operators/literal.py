@@ -31,9 +31,8 @@ def tagged_multi_parts(parts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def matched_multi_parts(parts: DataFrame, areas: DataFrame, places: DataFrame) -> DataFrame:
     """The polygons of the other multi-polygon boundaries, once per matched place and at least once."""
-    return with_matches(
-        multi_part(parts, areas).where(f"NOT {all_digits()}"), places
-    ).select(*_POLYGON, "point_population")
+    untagged = multi_part(parts, areas).where(f"NOT {all_digits()}")
+    return with_matches(untagged, places).select(*_POLYGON, "point_population")
 
 
 def unique_values(matched: DataFrame) -> DataFrame:

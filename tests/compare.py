@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -49,15 +49,14 @@ def rows(frame) -> list[dict]:
 def assert_same_rows(actual: list[dict], expected: list[dict], relative: float = 1e-7, absolute: float = 1e-6) -> None:
     """Require that the rows pair off, whatever their order."""
     __tracebackhide__ = True
+    close = partial(math.isclose, rel_tol=relative, abs_tol=absolute)
     waiting, surplus = defaultdict(list), []
     for row in sorted(expected, key=_floats):
         waiting[_exact_part(row)].append(row)
     for row in sorted(actual, key=_floats):
         candidates = waiting[_exact_part(row)]
         for index, candidate in enumerate(candidates):
-            if all(
-                math.isclose(a, b, rel_tol=relative, abs_tol=absolute) for a, b in zip(_floats(row), _floats(candidate))
-            ):
+            if all(map(close, _floats(row), _floats(candidate))):
                 del candidates[index]
                 break
         else:

@@ -25,9 +25,8 @@ def block(element_type: str, elements: list[dict], *, dense=True, packed=True, g
         if element_type == "way":
             return _bytes(3, _number(1, e["id"]) + common(e) + _deltas(8, e["refs"]))
         roles, refs, types = ([member[part] for member in e["members"]] for part in ("role", "ref", "type"))
-        members = _numbers(8, map(word, roles)) + _deltas(9, refs) + _numbers(
-            10, map(["node", "way", "relation"].index, types)
-        )
+        codes = map(["node", "way", "relation"].index, types)
+        members = _numbers(8, map(word, roles)) + _deltas(9, refs) + _numbers(10, codes)
         return _bytes(4, _number(1, e["id"]) + common(e) + members)
 
     if element_type == "node" and dense:

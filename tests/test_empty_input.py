@@ -5,9 +5,12 @@ import pytest
 from popatlas.jobs import all_jobs
 from tests import world
 
+# The legend always lists all classes, and a blank map is still an image.
+ROWS_WITHOUT_DATA = {"legend_table": 15, "export_map_png": 1}
+
 
 @pytest.mark.scenario
 @pytest.mark.parametrize("job", all_jobs().values())
 def test_no_rows_in_no_rows_out(spark, tmp_path, job):
     source = world.write_tables(tmp_path, **dict.fromkeys(world.SCHEMAS, []))
-    assert len(job(spark, source).collect()) == (15 if job.__name__ == "legend_table" else 0)
+    assert len(job(spark, source).collect()) == ROWS_WITHOUT_DATA.get(job.__name__, 0)

@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from popatlas.plans import extracts, learning, regions
 from popatlas.plans.quality import near_name_matches
+from tests import world
 from tests.brute_force import HALF_WORLD, TAG_KEYS, cell_areas, current, mercator
-from tests.compare import assert_same_rows, job, known_municipalities, pick, stated, table
+from tests.compare import assert_same_rows, job, known_municipalities, pick, rows, stated, table
 
 ENOUGH_TO_LEARN = 200
 
@@ -21,6 +23,21 @@ def known_densities(source: str) -> list[dict]:
     return [row for row in stated(source, "boundary_population") if row["n_values"] == 1]
 
 
+def municipalities_with_area(source: str) -> list[int]:
+    areas = stated(source, "boundary_areas")
+    return sorted(row["osm_id"] for row in areas if row["admin_level"] == "8" and row["area_km2"] > 0)
+
+
+def villages(folder, populations: list[int | None]) -> str:
+    """Write a row of municipalities, each with a place of its population, the larger ones towns."""
+    made = world.Features()
+    for number, population in enumerate(populations):
+        text = population and str(population)
+        made.boundary("Village", text, [world.box(10 * number, 0, 10 * number + 5, 1 + number % 7)])
+        made.place("Place", text, world.at(10 * number + 1, 0.5), "town" if (population or 0) > 999 else "village")
+    return world.write_tables(folder, map_polygons=made.polygons, map_points=made.points)
+
+
 def assert_equal_folds(labelled: list[dict], others: list[dict]) -> None:
     sizes = [sum(row["fold"] == fold for row in labelled) for fold in range(5)]
     assert sum(sizes) == len(labelled) and max(sizes) - min(sizes) <= 1
@@ -49,9 +66,10 @@ def test_near_names(outcome):
     expected = []
     for pair in stated(outcome.source, "points_inside"):
         osm_id, place = owners.get(pair["polygon_id"]), places.get(pair["point_id"])
-        if osm_id and place and names[osm_id] != place["name"] and one_edit(
-            a := fold(names[osm_id]), b := fold(place["name"])
-        ):
+        if not osm_id or not place or names[osm_id] == place["name"]:
+            continue
+        a, b = fold(names[osm_id]), fold(place["name"])
+        if one_edit(a, b):
             values = osm_id, place["point_id"], names[osm_id], place["name"], int(a != b), place["number"]
             expected.append(dict(zip(outcome.columns, values)))
     assert_same_rows(outcome.rows, expected)
@@ -81,9 +99,8 @@ def test_node_coverage(outcome):
     assert len(outcome.rows) == len(tiles)
     for row in outcome.rows:
         nodes = tiles[row["z"], row["x"], row["y"]]
-        assert (row["n_nodes"], row["last_edited_at"].timestamp()) == (
-            len(nodes), max(n["edited_at"] for n in nodes).timestamp()
-        )
+        assert row["n_nodes"] == len(nodes)
+        assert row["last_edited_at"].timestamp() == max(node["edited_at"] for node in nodes).timestamp()
         assert row["n_mappers"] == pytest.approx(len({node["user_id"] for node in nodes} - {None}), rel=0.05, abs=2)
 
 
@@ -122,8 +139,7 @@ def test_gaps_solve_the_neighbour_equations(outcome):
     known = {
         n: math.log1p(row["population"] / row["area_km2"]) for n, row in known_municipalities(outcome.source).items()
     }
-    areas = stated(outcome.source, "boundary_areas")
-    neighbours = {row["osm_id"]: set() for row in areas if row["admin_level"] == "8" and row["area_km2"] > 0}
+    neighbours = {osm_id: set() for osm_id in municipalities_with_area(outcome.source)}
     for a, b in (pick(row, "osm_id_a", "osm_id_b").values() for row in stated(outcome.source, "boundary_adjacency")):
         if a in neighbours and b in neighbours:
             neighbours[a].add(b)
@@ -133,9 +149,8 @@ def test_gaps_solve_the_neighbour_equations(outcome):
         hops |= dict.fromkeys(frontier, max(hops.values()) + 1)
     solvable = [node for node in hops if node not in known]
     matrix = [[len(neighbours[a]) * (a == b) - (b in neighbours[a]) for b in solvable] for a in solvable]
-    values = dict(
-        zip(solvable, np.linalg.solve(matrix, [sum(known.get(b, 0) for b in neighbours[a]) for a in solvable]))
-    )
+    given = [sum(known.get(b, 0) for b in neighbours[a]) for a in solvable]
+    values = dict(zip(solvable, np.linalg.solve(matrix, given)))
     expected = [{"osm_id": n, "hops": hops.get(n), "log_density": values.get(n)} for n in neighbours if n not in known]
     assert_same_rows(outcome.rows, expected)
 
@@ -143,10 +158,7 @@ def test_gaps_solve_the_neighbour_equations(outcome):
 @job(learning.learn_population)
 def test_learned_populations_beat_the_median_density(outcome):
     known = known_municipalities(outcome.source)
-    areas = stated(outcome.source, "boundary_areas")
-    assert sorted(r["osm_id"] for r in outcome.rows) == sorted(
-        r["osm_id"] for r in areas if r["admin_level"] == "8" and r["area_km2"]
-    )
+    assert sorted(row["osm_id"] for row in outcome.rows) == municipalities_with_area(outcome.source)
     assert all(0 <= row["predicted"] < math.inf for row in outcome.rows)
     labelled = [row for row in outcome.rows if row["population"] is not None]
     assert {row["osm_id"]: row["population"] for row in labelled} == {n: row["population"] for n, row in known.items()}
@@ -172,13 +184,35 @@ def test_learned_kinds_halve_the_errors_of_the_commonest_kind(outcome):
     labelled = [row for row in outcome.rows if row["place"] in kinds]
     assert_equal_folds(labelled, [row for row in outcome.rows if row["place"] not in kinds])
     confusion = Counter((row["place"], row["predicted"]) for row in labelled)
-    assert {
-        (row["place"], row["predicted"]): row["n_points"] for row in outcome.stored("place_kind_confusion")
-    } == confusion
+    reported = outcome.stored("place_kind_confusion")
+    assert {(row["place"], row["predicted"]): row["n_points"] for row in reported} == confusion
+    errors = sum(row["place"] != row["predicted"] for row in labelled)
     naive_errors = len(labelled) - max(Counter(row["place"] for row in labelled).values())
-    assert len(labelled) < ENOUGH_TO_LEARN or sum(
-        row["place"] != row["predicted"] for row in labelled
-    ) <= naive_errors / 2
+    assert len(labelled) < ENOUGH_TO_LEARN or errors <= naive_errors / 2
+
+
+@pytest.mark.scenario
+@pytest.mark.parametrize(
+    ("learn", "result"), [(learning.learn_population, "predicted"), (learning.learn_place_kind, "confidence")]
+)
+def test_an_example_affects_every_fold_but_its_own(spark, tmp_path, learn, result):
+    populations = [100 * number for number in range(1, 21)]
+    before, after = (
+        rows(learn(spark, villages(tmp_path / str(first), [first, *populations])).orderBy(F.abs("osm_id")))
+        for first in (100, 900000)
+    )
+    for old, new in zip(before[1:], after[1:], strict=True):
+        assert (new[result] == pytest.approx(old[result], rel=1e-9)) == (old["fold"] == before[0]["fold"])
+
+
+@pytest.mark.scenario
+@pytest.mark.parametrize("populations", [[None], [500, None], [500, 500, None]], ids=["none", "one", "two alike"])
+def test_learning_copes_with_hardly_any_examples(spark, tmp_path, populations):
+    source = villages(tmp_path, populations)
+    estimates = [row["predicted"] for row in rows(learning.learn_population(spark, source))]
+    assert len(estimates) == len(populations) and all(0 <= estimate < math.inf for estimate in estimates)
+    kinds = [row["predicted"] for row in rows(learning.learn_place_kind(spark, source))]
+    assert kinds == [[], [None], ["village", "village"]][len(populations) - 1]
 
 
 @job(learning.learn_density_breaks)

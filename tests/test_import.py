@@ -105,9 +105,8 @@ def test_blocks_decode_to_the_elements_that_were_encoded(spark, handmade, tmp_pa
 @pytest.mark.parametrize("kept_bytes", [2, 9, 60])
 def test_a_file_that_breaks_off_keeps_its_whole_blocks(spark, tmp_path, kept_bytes):
     nodes = world.raw_elements()["osm_nodes"]
-    (tmp_path / "cut.osm.pbf").write_bytes(
-        pbf_writer.block("node", nodes[:5]) + pbf_writer.block("node", nodes)[:kept_bytes]
-    )
+    whole, cut_short = pbf_writer.block("node", nodes[:5]), pbf_writer.block("node", nodes)[:kept_bytes]
+    (tmp_path / "cut.osm.pbf").write_bytes(whole + cut_short)
     decoded = decode_blocks(read_blocks(spark, str(tmp_path)))
     assert (decoded["osm_nodes"].count(), decoded["damaged_blocks"].count()) == (5, 1)
 
@@ -126,21 +125,17 @@ def test_tag_keys_choose_features_and_columns(spark, handmade):
 def test_repairs_cover_every_reject_and_give_valid_polygons(outcome):
     reasons = {row["relation_id"]: row["reason"] for row in outcome.rows if row["reason"] != "crossing"}
     assert reasons == {row["relation_id"]: row["reason"] for row in stated(outcome.source, "broken_boundaries")}
-    checked = rows(
-        with_validity(outcome.store.read("repaired_polygons").selectExpr("osm_id", "array(way) AS polygons"))
-    )
+    polygons = outcome.store.read("repaired_polygons")
+    checked = rows(with_validity(polygons.selectExpr("osm_id", "array(way) AS polygons")))
     assert all(row["valid"] for row in checked)
     assert {-row["osm_id"] for row in checked} == {row["relation_id"] for row in outcome.rows if row["repaired"]}
 
 
 @pytest.mark.scenario
 def test_repairs_restore_the_intended_shapes(spark, handmade):
-    found = {
-        row["name"]: (
-            row["n_nodes_skipped"], row["n_spurs"], row["n_gaps"], row["n_polygons"], round(row["area_m2"] / 1e6)
-        )
-        for row in rows(importing.repair_boundaries(spark, handmade))
-    }
+    counts = ("n_nodes_skipped", "n_spurs", "n_gaps", "n_polygons", "round(area_m2 / 1E6D)")
+    report = importing.repair_boundaries(spark, handmade).selectExpr("name", *counts)
+    found = {row[0]: row[1:] for row in report.collect()}
     assert found == {
         "Missing way": (0, 0, 1, 1, 100),
         "Bad way": (1, 0, 0, 1, 100),

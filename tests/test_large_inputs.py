@@ -55,9 +55,8 @@ def test_components_by_contraction(spark):
 
 def test_chains_of_any_length(spark):
     loop = small_table(spark, [(n, (n + 1) % 37) for n in range(37)], "a bigint, b bigint")
-    assert sorted(shortest_chains(loop).collect()) == [
-        (a, b, (b - a - 1) % 37 + 1) for a in range(37) for b in range(37)
-    ]
+    expected = [(a, b, (b - a - 1) % 37 + 1) for a in range(37) for b in range(37)]
+    assert sorted(shortest_chains(loop).collect()) == expected
 
 
 @pytest.mark.parametrize("offset", [0, SIDE_OFFSET])
@@ -71,10 +70,9 @@ def test_outlines_are_joined_across_cells(spark, offset):
         return as_pieces(small_table(spark, ((1, way) for way in ways), f"key int, way {POLYGON}"))
 
     found = overlay.combine(pieces([*land, *[min(land)] * 200]), ["key"], pieces(lakes), cell_vertices=150)
-    around, expected = set(product(range(-1, 15), repeat=2)), patches(land - lakes)
-    assert sorted((round(row["area_m2"] / 64**2, 3), len(row["way"])) for row in rows(found)) == sorted(
-        (len(patch), len(patches(around - patch))) for patch in expected
-    )
+    around = set(product(range(-1, 15), repeat=2))
+    sizes_and_rings = sorted((len(patch), len(patches(around - patch))) for patch in patches(land - lakes))
+    assert sorted((round(row["area_m2"] / 64**2, 3), len(row["way"])) for row in rows(found)) == sizes_and_rings
 
 
 def test_covered_area_of_a_crowded_piece(spark):
@@ -105,9 +103,8 @@ def test_crowds_link_only_through_points_within_reach(spark, tmp_path):
         for _ in range(40):
             made.place(None, None, world.at(x + chance.uniform(0, 0.06), y + chance.uniform(0, 0.06)))
     source = world.write_tables(tmp_path, map_points=made.points)
-    found = rows(
-        cluster_points(read_table(spark, source, "map_points").select("osm_id", "way.*"), 200, 4, crowded_cell=4)
-    )
+    points = read_table(spark, source, "map_points").select("osm_id", "way.*")
+    found = rows(cluster_points(points, reach_m=200, min_neighbours=4, crowded_cell=4))
     assert_same_rows(found, stated(source, "settlement_clusters"))
     assert sorted(Counter(row["cluster_id"] for row in found).values()) == [40, 40, 40, 80]
 

@@ -9,14 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
+from popatlas.operators.generalise import with_poles
 from popatlas.operators.raster import PALETTE
 from popatlas.plans import exports, layers, rendering, shapes
 from popatlas.plans.atlas import extract_to_map
 from popatlas.plans.tiles import clip_to_tiles
+from popatlas.runtime import checkpoint
+from popatlas.sources.tables import read_table
 from tests import world
 from tests.brute_force import HALF_WORLD, administrative, bounds, cell_areas, distance, inside, mercator
-from tests.compare import assert_same_rows, job, pick, stated, table
+from tests.compare import assert_same_rows, job, pick, rows, stated, table
 
 WHITE, RED, BLACK = 0xFFFFFF, 0xFF0000, 0
 
@@ -26,15 +30,12 @@ def geometry(source: str) -> dict[int, list]:
 
 
 def label_rows(density: list[dict], unit: str = "") -> list[dict]:
-    return [
-        row | {
-            "label": f"{row['name'] or ''}\n" + (
-                "" if row["population"] is None else f"{row['population_per_km2']:.0f}{unit}"
-            ),
-            "draw_rank": 1 + sum(other["way_area"] > row["way_area"] for other in density),
-        }
-        for row in density
-    ]
+    labelled = []
+    for row in density:
+        figure = "" if row["population"] is None else f"{row['population_per_km2']:.0f}{unit}"
+        larger = sum(other["way_area"] > row["way_area"] for other in density)
+        labelled.append(row | {"label": f"{row['name'] or ''}\n{figure}", "draw_rank": 1 + larger})
+    return labelled
 
 
 def assert_placed_inside(outcome) -> None:
@@ -51,15 +52,13 @@ def painted(source: str, zoom: int) -> dict[tuple[int, int], str]:
     """Map the (column, row) of each painted pixel of the world at a zoom to its fill."""
     ways, size, fills = geometry(source), 2 * HALF_WORLD / 2 ** (zoom + 8), {}
     density = stated(source, "coloured_density")
-    for row in sorted(
-        density, key=lambda r: (r["class_id"] is not None, -r["way_area"], r["osm_id"], r["population"] or 0)
-    ):
+    density.sort(key=lambda row: (row["class_id"] is not None, -row["way_area"], row["osm_id"], row["population"] or 0))
+    for row in density:
         xmin, ymin, xmax, ymax = bounds(ways[row["polygon_id"]][0]).values()
         columns = np.arange(int((xmin + HALF_WORLD) / size), int((xmax + HALF_WORLD) / size) + 1)
         lines = np.arange(int((HALF_WORLD - ymax) / size), int((HALF_WORLD - ymin) / size) + 1)
-        covered = inside(
-            ways[row["polygon_id"]], (columns + 0.5) * size - HALF_WORLD, HALF_WORLD - (lines[:, None] + 0.5) * size
-        )
+        x, y = (columns + 0.5) * size - HALF_WORLD, HALF_WORLD - (lines[:, None] + 0.5) * size
+        covered = inside(ways[row["polygon_id"]], x, y)
         fills |= {(int(columns[i]), int(lines[j])): row["fill"] for j, i in zip(*np.nonzero(covered))}
     return fills
 
@@ -99,10 +98,12 @@ def test_shown_labels_are_those_of_one_pass_over_the_map(outcome):
     weights = {(r["polygon_id"], r["population"]): r["way_area"] for r in stated(outcome.source, "density_table")}
     assert len(outcome.rows) == sum(world.area(ways[polygon_id]) > 0 for polygon_id, _ in weights)
     assert_placed_inside(outcome)
+
+    def turn(row: dict) -> tuple:
+        return -weights[row["polygon_id"], row["population"]], row["polygon_id"], row["population"]
+
     placed = []
-    for row in sorted(
-        outcome.rows, key=lambda r: (-weights[r["polygon_id"], r["population"]], r["polygon_id"], r["population"])
-    ):
+    for row in sorted(outcome.rows, key=turn):
         half = 3.5 * pixel * max(map(len, row["label"].split("\n")))
         free = not any(abs(row["x"] - x) < half + other and abs(row["y"] - y) < 24 * pixel for x, y, other in placed)
         assert row["shown"] == free
@@ -162,9 +163,8 @@ def test_images_show_the_fills_under_lines_and_text(outcome):
         request, image = requests.pop(row["viewport_id"]), decode_png(images[f"viewport/{row['viewport_id']}"])
         assert image.shape == (request["height"] * request["scale"], request["width"] * request["scale"])
         if min(request["width"], request["height"]) >= 200:
-            assert {int(colour[1:], 16) for colour in PALETTE} - {RED} <= set(
-                image[:, : 30 * request["scale"]].ravel().tolist()
-            )
+            in_legend = set(image[:, : 30 * request["scale"]].ravel().tolist())
+            assert {int(colour[1:], 16) for colour in PALETTE} - {RED} <= in_legend
     assert sorted(row["viewport_id"] for row in outcome.stored("rejected_viewports")) == sorted(requests)
 
 
@@ -178,7 +178,29 @@ def test_the_saved_map_shows_the_pixel_table(outcome):
     above_legend = slice(0, 1200 - 17 * 18)
     drawn, expected = decode_png(file.read_bytes())[above_legend], expected[above_legend]
     assert set(drawn[drawn != expected].tolist()) == {WHITE, RED, BLACK}
-    assert len(set(drawn.ravel().tolist())) > 8
+    beside_text = sliding_window_view(np.pad(drawn == BLACK, 2), (5, 5)).any(axis=(2, 3))
+    assert ((drawn == expected) | (drawn == RED) | beside_text).all()
+
+
+@pytest.mark.scenario
+@pytest.mark.parametrize(
+    ("centre", "zoom", "mask_country", "colours"),
+    [
+        ((40, 2), 10, None, {"green"}),
+        ((40, 2), 11, None, {"green", "white"}),
+        ((45, 10), 11, None, {"green", "white", "black"}),
+        ((40, 0), 10, None, {"green", "white", "red"}),
+        ((-15, 7), 10, None, {"orange"}),
+        ((-15, 7), 10, "Testland", {"white"}),
+    ],
+    ids=["overview", "outlines", "label", "national border", "abroad", "masked"],
+)
+def test_layers_appear_where_and_when_they_should(spark, handmade, tmp_path, centre, zoom, mask_country, colours):
+    view = (*world.degrees(*centre).values(), zoom, 20, 400, 1)
+    exports.export_map_png(spark, handmade, str(tmp_path), view=view, mask_country=mask_country)
+    middle = decode_png(next(tmp_path.glob("map_png/*/map.png")).read_bytes())[190:210]
+    names = {WHITE: "white", BLACK: "black", RED: "red", 0xFF8C00: "orange"}
+    assert {names.get(colour, "green") for colour in middle.ravel().tolist()} == colours
 
 
 @job(exports.export_geojson)
@@ -239,6 +261,13 @@ def test_poles_are_nearly_the_roomiest_spots(outcome):
         assert row["clearance_m"] >= 0.95 * (distance(way, x, y) * inside(way, x, y)).max()
 
 
+@pytest.mark.scenario
+def test_poles_do_not_depend_on_the_partitioning(spark, given):
+    polygons = read_table(spark, given, "map_polygons").select("polygon_id", "way")
+    together, apart = (rows(with_poles(checkpoint(polygons.repartition(n)))) for n in (1, 5))
+    assert_same_rows(apart, together, relative=0, absolute=0)
+
+
 @job(shapes.simplify_boundaries)
 def test_simplified_rings_stay_close_and_keep_common_borders(outcome):
     polygons = administrative(table(outcome.source, "map_polygons"), "2468")

@@ -42,9 +42,8 @@ def test_a_failed_write_leaves_all_earlier_tables(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    KeyedTable(store, "numbers", "id bigint, n int", ["id"], buckets=4).create(
-        spark.range(100).selectExpr("id", "0 AS n")
-    )
+    zeros = spark.range(100).selectExpr("id", "0 AS n")
+    KeyedTable(store, "numbers", "id bigint, n int", ["id"], buckets=4).create(zeros)
     before, table = store.partitions("numbers"), KeyedTable(store, "numbers", "id bigint, n int", ["id"])
     for _ in range(2):
         table.merge(spark.range(7, 8).selectExpr("id", "1 AS n"))
@@ -70,9 +69,8 @@ def test_rerunning_one_zoom_replaces_only_that_zoom(spark, handmade, tmp_path):
     output = str(tmp_path / "output")
     first = rows(build_tile_index(spark, handmade, output, zooms=[3, 11]))
     nothing = world.write_tables(tmp_path / "empty", map_polygons=[], map_points=[], map_lines=[])
-    assert_same_rows(
-        rows(build_tile_index(spark, nothing, output, zooms=[11])), [row for row in first if row["z"] == 3]
-    )
+    second = rows(build_tile_index(spark, nothing, output, zooms=[11]))
+    assert_same_rows(second, [row for row in first if row["z"] == 3])
     with pytest.raises(ValueError, match="zooms from 0 to 22"):
         build_tile_index(spark, handmade, output, zooms=[23])
 
@@ -80,9 +78,8 @@ def test_rerunning_one_zoom_replaces_only_that_zoom(spark, handmade, tmp_path):
 def test_literal_table_appends_nothing_twice_after_a_stop(spark, handmade, tmp_path):
     density_table_literal(spark, handmade, str(tmp_path))
     undo_commits(tmp_path / "_commits", 3)
-    assert_same_rows(
-        rows(density_table_literal(spark, handmade, str(tmp_path))), stated(handmade, "density_table_literal")
-    )
+    restarted = density_table_literal(spark, handmade, str(tmp_path))
+    assert_same_rows(rows(restarted), stated(handmade, "density_table_literal"))
 
 
 def test_whole_run_resumes_at_the_first_unfinished_stage(spark, handmade, tmp_path):

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 from popatlas.operators.frames import parse_frames
 from popatlas.operators.intersection import with_validity
@@ -59,10 +59,9 @@ def members_by_region(source: str, levels: str, known_only: bool = True) -> list
     population = {row["osm_id"]: row for row in stated(source, "boundary_population")}
     members, tags = defaultdict(list), defaultdict(lambda: dict.fromkeys(["name", "population"]))
     for pair in hierarchy(source):
-        if pair["whole"] and pair["child_level"] == "8" and (
-            population[pair["child_id"]]["n_values"] == 1 or not known_only
-        ):
-            members[pair["parent_id"]].append(population[pair["child_id"]])
+        child = population[pair["child_id"]]
+        if pair["whole"] and pair["child_level"] == "8" and (child["n_values"] == 1 or not known_only):
+            members[pair["parent_id"]].append(child)
     for polygon in administrative(boundaries(source).values(), levels):
         tags[polygon["osm_id"]] |= {key: value for key, value in polygon.items() if value is not None}
     return [(region, members[osm_id]) for osm_id, region in tags.items()]
@@ -291,16 +290,13 @@ def test_rollup(outcome):
 
 @job(regions.density_ranking)
 def test_ranking(outcome):
-    expected = [
-        {"parent_id": region["osm_id"], "side": side, "position": ahead + 1}
-        | pick(member, "osm_id", "name", "population", "population_per_km2")
-        for region, members in members_by_region(outcome.source, "24")
-        for side, sign in (("max", 1), ("min", -1))
-        for member in members
-        if (
-            ahead := sum(sign * other["population_per_km2"] > sign * member["population_per_km2"] for other in members)
-        ) < 10
-    ]
+    expected = []
+    for region, members in members_by_region(outcome.source, "24"):
+        densities = sorted(member["population_per_km2"] for member in members)
+        for member, (side, order) in product(members, [("min", densities), ("max", densities[::-1])]):
+            if (position := 1 + order.index(member["population_per_km2"])) <= 10:
+                facts = pick(member, "osm_id", "name", "population", "population_per_km2")
+                expected.append({"parent_id": region["osm_id"], "side": side, "position": position} | facts)
     assert_same_rows(outcome.rows, expected)
 
 

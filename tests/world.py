@@ -87,9 +87,8 @@ def box(x0: float, y0: float, x1: float, y1: float) -> list[dict]:
 
 def ring_area(vertices: list[dict]) -> float:
     base = vertices[0]["y"]
-    return abs(
-        math.fsum((a["x"] - b["x"]) * (a["y"] - base + (b["y"] - base)) for a, b in itertools.pairwise(vertices))
-    ) / 2
+    strips = ((a["x"] - b["x"]) * (a["y"] - base + (b["y"] - base)) for a, b in itertools.pairwise(vertices))
+    return abs(math.fsum(strips)) / 2
 
 
 def area(way: list[list[dict]]) -> float:
