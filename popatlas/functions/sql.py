@@ -1,5 +1,7 @@
 """General building blocks for SQL expressions."""
 
+from collections.abc import Iterable
+
 
 def double(value: float) -> str:
     """A double literal; a bare decimal number would be read as a DECIMAL."""
@@ -7,8 +9,14 @@ def double(value: float) -> str:
 
 
 def literal(value: str | int | bool | None) -> str:
-    """A literal for one of the library's own constants; texts from users go through ``F.lit`` instead."""
-    return "NULL" if value is None else repr(value)
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)
+
+
+def one_of(column: str, texts: Iterable[str]) -> str:
+    """Whether a column equals one of some texts; never true if there are none."""
+    return f"{column} IN ({', '.join(literal(str(text)) for text in texts) or 'NULL'})"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -45,7 +45,7 @@ BOUNDARY_FACTS = (
 
 def admin_features(features: DataFrame, levels: Sequence[str] = DENSITY_LEVELS) -> DataFrame:
     """Keep the administrative polygons or lines of some levels, which compare as text."""
-    return features.where("boundary = 'administrative'").where(F.col("admin_level").isin(*map(str, levels)))
+    return features.where(f"boundary = 'administrative' AND {one_of('admin_level', levels)}")
 
 
 def country_polygons(polygons: DataFrame, country: str) -> DataFrame:
@@ -64,7 +64,7 @@ def as_places(points: DataFrame) -> DataFrame:
 
 def settlements(points: DataFrame, kinds: Sequence[str] = PLACE_KINDS) -> DataFrame:
     """Keep the named points of the given place kinds."""
-    return as_places(points).where(F.col("place").isin(*kinds)).where("name IS NOT NULL").drop("place")
+    return as_places(points).where(f"name IS NOT NULL AND {one_of('place', kinds)}").drop("place")
 
 
 def populated_places(points: DataFrame, kinds: Sequence[str] = PLACE_KINDS) -> DataFrame:
@@ -198,8 +198,7 @@ def known_boundaries(polygons: DataFrame, points: DataFrame, levels: Sequence[st
 
 def shown_on_map(populations: DataFrame) -> DataFrame:
     """Drop the boundaries without a population, unless they are named districts or municipalities."""
-    notable = F.col("name").isNotNull() & F.col("admin_level").isin(*UNKNOWN_LEVELS)
-    return populations.where(F.col("population").isNotNull() | notable)
+    return populations.where(f"population IS NOT NULL OR name IS NOT NULL AND {one_of('admin_level', UNKNOWN_LEVELS)}")
 
 
 def unknown_boundaries(polygons: DataFrame, points: DataFrame) -> DataFrame:

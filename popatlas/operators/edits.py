@@ -1,6 +1,7 @@
 """Tag edits of imported features, and their effect on the density table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -29,14 +30,17 @@ def apply_edits(features: DataFrame, kind: str, winners: DataFrame, keys: Sequen
     )
 
 
-def density_update(
-    stored: DataFrame, polygons: DataFrame, points: DataFrame, winners: DataFrame, touched: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Return the new rows, and the ``osm_id`` of the boundaries whose rows they replace, for a density table.
+class Update(NamedTuple):
+    """New rows for a density table, and the ``osm_id`` of the boundaries whose rows they replace."""
 
-    ``polygons`` and ``points`` are as imported, ``winners`` has the winning edit of every edited feature, and
-    ``touched`` lists the features edited since ``stored`` was built. Only the boundaries that these can affect
-    are computed again; others are replaced only if a new extreme changes their flags.
+    rows: DataFrame
+    boundaries: DataFrame
+
+
+def recompute(polygons: DataFrame, points: DataFrame, winners: DataFrame, touched: DataFrame) -> Update:
+    """Compute the density rows, without flags, of just those boundaries that the ``touched`` features can affect.
+
+    ``polygons`` and ``points`` are as imported, and ``winners`` has the winning edit of every edited feature.
     """
     touched_points = points.join(touched.where("feature_kind = 'point'"), "osm_id", "semi").select("way.*")
     parts = density.admin_features(apply_edits(polygons, "polygon", winners))
@@ -47,10 +51,15 @@ def density_update(
     parts = stage(parts.join(affected, "osm_id", "semi"))
     populations = density.boundary_populations(parts, apply_edits(points, "point", winners))
     fresh = density.attach_polygons(stage(density.shown_on_map(populations)), density.density_polygons(parts))
-    kept = stored.join(affected, "osm_id", "anti").withColumnRenamed("flags", "old_flags")
-    rows = density.flag_extremes(stacked([kept, fresh]))
-    replaced = stage(affected.union(rows.where("NOT flags <=> old_flags").select("osm_id")).distinct())
-    return rows.join(replaced, "osm_id", "semi").select(stored.columns), replaced
+    return Update(fresh, affected)
+
+
+def with_new_flags(stored: DataFrame, update: Update) -> Update:
+    """Flag the rows of an update, and extend it to the stored boundaries whose flags a new extreme changes."""
+    kept = stored.join(update.boundaries, "osm_id", "anti").withColumnRenamed("flags", "old_flags")
+    rows = density.flag_extremes(stacked([kept, update.rows]))
+    replaced = stage(update.boundaries.union(rows.where("NOT flags <=> old_flags").select("osm_id")).distinct())
+    return Update(rows.join(replaced, "osm_id", "semi").select(stored.columns), replaced)
 
 
 def density_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from popatlas.operators import density
 from popatlas.operators.edits import FEATURE, apply_edits, population_runs
 from popatlas.operators.grouping import aggregate, newest
 from popatlas.operators.joins import points_in_polygons
-from popatlas.runtime import stage
+from popatlas.runtime import in_parallel, stage
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
@@ -37,9 +37,14 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
     edits = read_table(spark, source, "tag_edits").selectExpr("*", each_date).where(f"{utc_date('edited_at')} < as_of")
     winners = stage(newest(edits, ["as_of", *FEATURE]))
 
-    tagged = polygons.selectExpr("* EXCEPT (way)", each_date)
-    parts = stage(density.admin_features(apply_edits(tagged, "polygon", winners, _STATE)))
-    places = stage(density.populated_places(apply_edits(points.selectExpr("*", each_date), "point", winners, _STATE)))
+    def states(features: DataFrame, kind: str) -> DataFrame:
+        return apply_edits(features.selectExpr("*", each_date), kind, winners, _STATE)
+
+    parts, places = in_parallel(
+        spark,
+        lambda: stage(density.admin_features(states(polygons.drop("way"), "polygon"))),
+        lambda: stage(density.populated_places(states(points, "point"))),
+    )
 
     shapes = polygons.select("polygon_id", "way")
     areas = density.polygon_areas(polygons.join(parts, "polygon_id", "semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popatlas.functions.population import population_number
+from popatlas.functions.sql import one_of
 from popatlas.functions.style import CLASS_FILLS, density_class
 from popatlas.operators import density
 from popatlas.operators.density import MUNICIPALITY
@@ -50,7 +51,7 @@ def learn_place_kind(spark: SparkSession, source: str, output: str | None = None
     that has not seen their ``fold``; ``place_kind_confusion`` counts the outcomes.
     """
     store = Store(spark, output)
-    rows = with_folds(_place_features(*read_features(spark, source)), "osm_id", f"place IN {SETTLEMENT_KINDS}")
+    rows = with_folds(_place_features(*read_features(spark, source)), "osm_id", one_of("place", SETTLEMENT_KINDS))
     kinds = store.replace("place_kinds", classify_held_out(rows, "place").drop("features"))
     confusion = aggregate(kinds.where("fold IS NOT NULL"), ["place", "predicted"], "count(*) AS n_points")
     store.replace("place_kind_confusion", confusion)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from popatlas.functions.geometry import edge_distance, edges, widened_box
 from popatlas.functions.population import all_digits, population_number, population_problem, suggested_population
-from popatlas.functions.sql import double
+from popatlas.functions.sql import double, one_of
 from popatlas.operators import density
 from popatlas.operators.density import MUNICIPALITY, PLACE_KINDS
 from popatlas.operators.graph import both_ways
@@ -60,7 +60,7 @@ def unresolved_boundaries(spark: SparkSession, source: str) -> DataFrame:
     unknown, parts = _unknown_with_parts(polygons, points)
     namesakes = density.match_places(parts, density.as_places(points))
     findings = aggregate(
-        namesakes.withColumn("settlement", F.col("place").isin(*PLACE_KINDS)),
+        namesakes.selectExpr("*", f"{one_of('place', PLACE_KINDS)} AS settlement"),
         ["osm_id"],
         "count(*) AS n_namesakes",
         "count_if(settlement) AS n_settlements",

@@ -12,7 +12,7 @@ from popatlas.functions.tiles import METATILE, checked_zooms, each_zoom, tile_me
 from popatlas.operators import layers, windows
 from popatlas.operators.clipping import cut_to_cells
 from popatlas.operators.joins import HOLDS_OTHER_BOX, lookup
-from popatlas.runtime import spread, stage
+from popatlas.runtime import in_parallel, spread, stage
 from popatlas.sources.density import read_density, read_top_rows
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
@@ -60,10 +60,14 @@ def viewport_features(spark: SparkSession, source: str, output: str | None = Non
     ``whole`` tells if the box lies entirely in the window. A request that meets nothing keeps one row of
     nulls; invalid requests go to ``rejected_viewports``.
     """
-    requests = stage(read_table(spark, source, "viewports").distinct())
-    Store(spark, output).replace("rejected_viewports", windows.invalid_requests(requests))
+    requests = read_table(spark, source, "viewports").distinct()
+    polygons, _ = in_parallel(
+        spark,
+        lambda: read_top_rows(spark, source, layers.boxes),
+        lambda: Store(spark, output).replace("rejected_viewports", windows.invalid_requests(requests)),
+    )
     views = windows.with_window(windows.valid_requests(requests)).select("viewport_id", *BOX)
-    pairs = windows.features_in_windows(views, read_top_rows(spark, source, layers.boxes))
+    pairs = windows.features_in_windows(views, polygons)
     found = stage(pairs.selectExpr("viewport_id", "polygon_id", "osm_id", f"{HOLDS_OTHER_BOX} AS whole"))
     empty = views.select("viewport_id").join(found.select("viewport_id").distinct(), "viewport_id", "anti")
     return found.unionByName(empty, allowMissingColumns=True)

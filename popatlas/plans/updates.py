@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from popatlas.operators import assembly
 from popatlas.operators.changes import ELEMENT, apply_changes, elements_under, stale_elements, winning_changes
 from popatlas.operators.density import density_rows
-from popatlas.operators.edits import FEATURE, density_differences, density_update
+from popatlas.operators.edits import FEATURE, density_differences, recompute, with_new_flags
 from popatlas.operators.elements import readable_elements, stack_elements
 from popatlas.operators.grouping import newest
 from popatlas.plans.importing import describe_polygons
@@ -90,10 +90,14 @@ def upsert_density_table(spark: SparkSession, source: str, output: str | None =
     a new extreme moves flags elsewhere.
     """
     polygons, points = read_features(spark, source)
-    table = open_density_table(Store(spark, output), polygons, points)
     winners = stage(newest(read_table(spark, source, "tag_edits"), FEATURE))
+    table, update = in_parallel(
+        spark,
+        lambda: open_density_table(Store(spark, output), polygons, points),
+        lambda: recompute(polygons, points, winners, touched=winners),
+    )
     before = table.read()
-    table.merge(*density_update(before, polygons, points, winners, winners))
+    table.merge(*with_new_flags(before, update))
     return density_differences(before, table.read())
 
 

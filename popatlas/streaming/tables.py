@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import assembly
-from popatlas.operators.edits import FEATURE, density_update
+from popatlas.operators.edits import FEATURE, recompute, with_new_flags
 from popatlas.operators.elements import has_any_tag
 from popatlas.operators.grouping import aggregate
 from popatlas.plans.importing import describe_points
@@ -56,7 +56,7 @@ def stream_density_refresh(
 
     def refresh(edits: DataFrame, _: int) -> None:
         winners.merge(edits)
-        density.merge(*density_update(density.read(), polygons, points, winners.read(), edits))
+        density.merge(*with_new_flags(density.read(), recompute(polygons, points, winners.read(), touched=edits)))
 
     feed = stream_table(spark, source, "tag_edits", files_per_batch)
     drain(_highest_so_far(feed, FEATURE), store, "density", "update", refresh)
