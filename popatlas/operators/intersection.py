@@ -16,11 +16,14 @@ from popatlas.operators.batches import map_batches
 from popatlas.operators.cells import OPERANDS, bounded_cells, operand_edges
 from popatlas.operators.clipping import small_pieces, subdivide
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import BOTH_BOXES, BOXES_OVERLAP, boxes_meeting
+from popatlas.operators.joins import BOTH_BOXES, BOXES_OVERLAP, Grids, boxes_meeting
 from popatlas.runtime import checkpoint, spread
 
 AREA_CELL_VERTICES = 4_000
 
+# Comparing boxes is cheaper than shuffling geometry, so pieces go into roomy cells and are seldom repeated.
+PIECE_GRIDS = Grids((2048, 16384, 131072), 1.5)
+
 _EXTENT = f"struct({', '.join(polygon_box())})"
 
 
@@ -28,7 +31,7 @@ def piece_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Da
     """Pair the small pieces whose boxes overlap; the right piece comes back as ``other_rings``."""
     # Spark's size estimate misses that pieces are repeated per grid cell, so it must not pick a broadcast by it.
     others = right.withColumnRenamed("rings", "other_rings").hint("merge")
-    return boxes_meeting(left, others, on).where(BOXES_OVERLAP).drop(*BOTH_BOXES)
+    return boxes_meeting(left, others, on, PIECE_GRIDS).where(BOXES_OVERLAP).drop(*BOTH_BOXES)
 
 
 def piece_overlaps(pairs: DataFrame) -> DataFrame:

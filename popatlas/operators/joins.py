@@ -6,6 +6,7 @@ adaptive skew handling.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,16 @@ from popatlas.functions.projection import HALF_WORLD
 from popatlas.functions.sql import double
 from popatlas.operators.grouping import aggregate
 
-CELL_SIZES = (512, 8192, 131072)
-CELLS_ACROSS = 3
+
+class Grids(NamedTuple):
+    """Cell sizes in metres, rising, and how many cells wide a box may be in any grid but the coarsest."""
+
+    sizes: tuple[int, ...]
+    cells_across: float
+
+
+FEATURE_GRIDS = Grids((512, 8192, 131072), 3)
+
 STRETCH_EDGES = 16
 EDGES_PER_BAND = 32
 
@@ -57,18 +66,19 @@ def matching_rows(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def boxes_meeting(
-    left: DataFrame, right: DataFrame, on: Sequence[str] = (), sizes: Sequence[int] = CELL_SIZES
+    left: DataFrame, right: DataFrame, on: Sequence[str] = (), grids: Grids = FEATURE_GRIDS
 ) -> DataFrame:
     """Pair the rows whose boxes overlap or touch and whose ``on`` columns are equal, each pair once.
 
     The right box comes back as ``other_xmin`` and so on. A pair meets in the grid of its larger box: every
     box visits the grids coarser than its own, and the sign of the grid key keeps two visitors apart.
     """
-    left_grids = [[own, *(-size for size in sizes if size > own)] for own in sizes]
-    right_grids = [[-own] * (own > sizes[0]) + [size for size in sizes if size >= own] for own in sizes]
-    others = _in_cells(right, sizes, right_grids).withColumnsRenamed(dict(zip(BOX, OTHER_BOX)))
+    sizes = grids.sizes
+    left_keys = [[own, *(-size for size in sizes if size > own)] for own in sizes]
+    right_keys = [[-own] * (own > sizes[0]) + [size for size in sizes if size >= own] for own in sizes]
+    others = _in_cells(right, grids, right_keys).withColumnsRenamed(dict(zip(BOX, OTHER_BOX)))
     return (
-        _in_cells(left, sizes, left_grids)
+        _in_cells(left, grids, left_keys)
         .join(others, [*on, "grid", "grid_x", "grid_y"])
         .where(
             f"""{BOXES_MEET}
@@ -80,11 +90,12 @@ def boxes_meeting(
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair each position ``x, y`` with the boxes that hold it, edges included, and equal ``on`` columns."""
-    located = points.selectExpr("*", f"explode({_array(CELL_SIZES)}) AS grid").selectExpr(
+    sizes = FEATURE_GRIDS.sizes
+    located = points.selectExpr("*", f"explode({_array(sizes)}) AS grid").selectExpr(
         "*", f"{_cell('x')} AS grid_x", f"{_cell('y')} AS grid_y"
     )
     return (
-        located.join(_in_cells(boxes, CELL_SIZES, [[size] for size in CELL_SIZES]), [*on, "grid", "grid_x", "grid_y"])
+        located.join(_in_cells(boxes, FEATURE_GRIDS, [[size] for size in sizes]), [*on, "grid", "grid_x", "grid_y"])
         .where("x >= xmin AND x <= xmax AND y >= ymin AND y <= ymax")
         .drop("grid", "grid_x", "grid_y")
     )
@@ -142,11 +153,12 @@ def points_in_polygons(
     return counted.where("crossings % 2 = 1 AND NOT on_ring").drop("crossings", "on_ring")
 
 
-def _in_cells(boxes: DataFrame, sizes: Sequence[int], grids: list[list[int]]) -> DataFrame:
-    """Repeat each box for the cells that it meets; a box that suits ``sizes[i]`` goes into ``grids[i]``."""
-    choice = _array(grids[-1])
-    for size, chosen in reversed(list(zip(sizes, grids))[:-1]):
-        choice = f"if(greatest(xmax - xmin, ymax - ymin) <= {CELLS_ACROSS * size}, {_array(chosen)}, {choice})"
+def _in_cells(boxes: DataFrame, grids: Grids, keys: list[list[int]]) -> DataFrame:
+    """Repeat each box for the cells that it meets; a box that suits the i-th grid gets the grid keys ``keys[i]``."""
+    extent = "greatest(xmax - xmin, ymax - ymin)"
+    finer = zip(grids.sizes[:-1], keys)
+    cases = " ".join(f"WHEN {extent} <= {double(size * grids.cells_across)} THEN {_array(own)}" for size, own in finer)
+    choice = f"CASE {cases} ELSE {_array(keys[-1])} END"
     return (
         boxes.selectExpr("*", f"explode({choice}) AS grid")
         .selectExpr("*", f"explode(sequence({_cell('xmin')}, {_cell('xmax')})) AS grid_x")
