@@ -43,12 +43,12 @@ class Edges(NamedTuple):
         return Edges(np.where(turn, b, a), np.where(turn, a, b), cell, np.where(turn, -weight, weight))
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(a: np.ndarray, b: np.ndarray, cell: np.ndarray, tolerance: float = TOLERANCE) -> Iterator[tuple]:
     """Sweep from west to east for the pairs of segments in one cell whose boxes meet."""
-    west, east = np.minimum(a.real, b.real), np.maximum(a.real, b.real) + TOLERANCE
+    west, east = np.minimum(a.real, b.real), np.maximum(a.real, b.real) + tolerance
     order = order_by(cell, west)
     reach = np.searchsorted((cell + 1j * west)[order], (cell + 1j * east)[order], "right")
-    south, north = np.minimum(a.imag, b.imag)[order], np.maximum(a.imag, b.imag)[order] + TOLERANCE
+    south, north = np.minimum(a.imag, b.imag)[order], np.maximum(a.imag, b.imag)[order] + tolerance
     for i, j in expand_in_portions(np.arange(1, len(a) + 1), reach):
         meet = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]))
         yield order[i[meet]], order[j[meet]]
@@ -69,7 +69,7 @@ def crossing_points(edges: Edges, i: np.ndarray, j: np.ndarray) -> tuple[np.ndar
     return i, j, x + 1j * y
 
 
-def split_at_contacts(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def split_at_contacts(edges: Edges, tolerance: float = TOLERANCE) -> tuple[np.ndarray, ...]:
     """Split edges wherever another crosses or touches them.
 
     Returns the nodes' positions, and for each resulting segment its two nodes and the edge it came from.
@@ -80,7 +80,7 @@ def split_at_contacts(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     for i, j in close_pairs(a, b, edges.cell):
         touching = np.zeros(len(i), bool)
         for edge, vertex in ((i, a[j]), (i, b[j]), (j, a[i]), (j, b[i])):
-            near = segment_distance(vertex, a[edge], b[edge]) <= TOLERANCE
+            near = segment_distance(vertex, a[edge], b[edge]) <= tolerance
             touching |= near
             near &= (vertex != a[edge]) & (vertex != b[edge])
             on_edge.append(edge[near])
@@ -90,7 +90,7 @@ def split_at_contacts(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         points += [point, point]
     edge, point = np.concatenate(on_edge), np.concatenate(points)
 
-    node = _merge_close_points(point, edges.cell[edge], is_vertex=np.arange(len(point)) < 2 * len(a))
+    node = _merge_close_points(point, edges.cell[edge], np.arange(len(point)) < 2 * len(a), tolerance)
     progress = ((point[node] - a[edge]) * np.conj(b - a)[edge]).real
     progress[: len(a)], progress[len(a) : 2 * len(a)] = -np.inf, np.inf
     order = order_by(edge, progress)
@@ -136,14 +136,14 @@ def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     return np.abs(offset - np.clip(share, 0, 1) * along)
 
 
-def _merge_close_points(point: np.ndarray, cell: np.ndarray, is_vertex: np.ndarray) -> np.ndarray:
+def _merge_close_points(point: np.ndarray, cell: np.ndarray, is_vertex: np.ndarray, tolerance: float) -> np.ndarray:
     """Map each point to the one that stands for all within the tolerance of it.
 
     That is the westernmost vertex among them, so two cells choose alike on their common side.
     """
     preferred = np.lexsort((point.imag, point.real, ~is_vertex))
     none = np.zeros(0, np.int64)
-    pairs = [(none, none), *close_pairs(point[preferred], point[preferred], cell[preferred])]
+    pairs = [(none, none), *close_pairs(point[preferred], point[preferred], cell[preferred], tolerance)]
     node = np.empty_like(preferred)
     node[preferred] = preferred[components(*map(np.concatenate, zip(*pairs)), len(point))]
     return node

@@ -19,6 +19,8 @@ from popatlas.kernels.crossings import (
 )
 from popatlas.kernels.ragged import Rings, dense_ranks, expand, order_by
 
+MAX_TOLERANCE = 1e-4
+
 Rule = Callable[[np.ndarray], np.ndarray]
 
 
@@ -72,13 +74,24 @@ def lines_entering(lines: Rings, areas: Rings) -> np.ndarray:
     return cell[signed_distances(probes, cell, Edges.of(areas)) > TOLERANCE]
 
 
-def outlines(edges: Edges, low: np.ndarray, high: np.ndarray, rule: Rule) -> Iterator[tuple[int, list[complex]]]:
+def outlines(
+    edges: Edges, low: np.ndarray, high: np.ndarray, rule: Rule, tolerance: float = TOLERANCE
+) -> Iterator[tuple[int, list[complex]]]:
     """Trace the result in each cell as (cell, vertices), with the interior on the left.
 
     ``low`` and ``high`` are the cells' corners. Stretches along a cell's sides are left out, so a path is
     either a closed simple ring or runs from side to side and continues in the neighbouring cell.
     """
-    point, start, end, cell = _result_edges(edges, rule)
+    point, start, end, cell = _result_edges(edges, rule, tolerance)
+
+    # Vertices just about the tolerance apart can leave an outline open. A coarser tolerance merges them.
+    unbalanced = np.bincount(start, minlength=len(point)) != np.bincount(end, minlength=len(point))
+    if len(troubled := cell[unbalanced[start]]):
+        if tolerance > MAX_TOLERANCE:
+            raise ArithmeticError(f"An outline does not close at {point[unbalanced][0]}")
+        yield from outlines(edges.only(np.isin(edges.cell, troubled)), low, high, rule, 10 * tolerance)
+        start, end, cell = [column[~np.isin(cell, troubled)] for column in (start, end, cell)]
+
     a, b = point[start], point[end]
     on_side = np.zeros(len(a), bool)
     for corner in (low[cell], high[cell]):
@@ -118,9 +131,9 @@ def invalid_shapes(rings: Rings, shape_of_polygon: np.ndarray) -> np.ndarray:
     return shape_of_polygon[rings.shape[bad_ring]]
 
 
-def _result_edges(edges: Edges, rule: Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _result_edges(edges: Edges, rule: Rule, tolerance: float) -> tuple[np.ndarray, ...]:
     """Return the nodes' positions, and (start, end, cell) of the segments that have the result on their left only."""
-    point, start, end, source = split_at_contacts(edges)
+    point, start, end, source = split_at_contacts(edges, tolerance)
 
     # Coinciding segments become one that carries their net weight; a common border cancels.
     _, first, merged = np.unique(_unordered(start, end, len(point)), return_index=True, return_inverse=True)
@@ -149,8 +162,6 @@ def _sharpest_left_turns(start: np.ndarray, end: np.ndarray, direction: np.ndarr
     out_angle, in_angle = np.angle(direction), np.angle(0 - direction)
     leaving, arriving = np.lexsort((out_angle, start)), np.lexsort((in_angle, end))
     node = start[leaving]
-    if (node != end[arriving]).any():
-        raise ArithmeticError("An outline does not close; its edges are too nearly coincident to tell apart")
     first, stop = np.searchsorted(node, node), np.searchsorted(node, node, "right")
     lag = in_angle[arriving[first]] < out_angle[leaving[first]]
     successor = np.empty_like(leaving)

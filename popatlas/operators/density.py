@@ -28,6 +28,7 @@ UNKNOWN_LEVELS = (DISTRICT, MUNICIPALITY)
 # Values of the place tag whose points may lend their population to a boundary.
 PLACE_KINDS = ("municipality", "borough", "suburb", "city", "town", "village")
 
+# The main country of the sample tables; jobs take the name as ``country``.
 DEFAULT_COUNTRY = "Testland"
 
 DENSITY_COLUMNS = (
@@ -175,11 +176,11 @@ def boundary_populations(
     return resolve_populations(summarise_boundaries(parts, centre), matches, one_place=one_place)
 
 
-def one_row_per_boundary(populations: DataFrame, keys: Sequence[str] = ("osm_id",)) -> DataFrame:
+def one_row_per_boundary(populations: DataFrame) -> DataFrame:
     """Count each boundary's populations in ``n_values``, and keep the figures only if there is just one."""
     return aggregate(
         populations,
-        [*keys, "name", "admin_level", "area_km2"],
+        ["osm_id", "name", "admin_level", "area_km2"],
         "int(count(population)) AS n_values",
         "count(point_id) > 0 AS from_place",
         "if(count(population) = 1, max(population), NULL) AS population",

@@ -1,6 +1,7 @@
 """Properties of the numpy kernels, on shapes from a coarse grid, where edges touch and overlap all the time."""
 
 import cmath
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from popatlas.kernels import clipping, overlay, raster
 from popatlas.kernels.chains import close_paths
-from popatlas.kernels.crossings import Edges
+from popatlas.kernels.crossings import TOLERANCE, Edges
 from popatlas.kernels.pbf import DECODE_ERRORS, decode_block
 from popatlas.kernels.ragged import Rings
 from popatlas.operators.cells import SIDE_OFFSET
@@ -74,6 +75,17 @@ def test_outlines_of_neighbouring_cells_meet_exactly(first, second, angle):
     assert signed_areas(close_paths(paths)) == pytest.approx(signed_areas([path for _, path in whole]), abs=0.01)
 
 
+def test_outlines_close_when_vertices_are_just_the_tolerance_apart():
+    halves = [((0, 0), (4, 0), (4, 4)), ((0, 0), (4, 4), (0, 4)), ((1, 1), (3, 3), (0, 4))]
+    fan, chance = [turned(three, 0.3) for three in halves * 2], random.Random(0)
+    for _ in range(60):
+        shaken = [[{axis: chance.gauss(v[axis], TOLERANCE) for axis in "xy"} for v in ring[:-1]] for ring in fan]
+        edges = Edges.of(as_rings([[*ring, ring[0]] for ring in shaken]))
+        outline = [path for _, path in overlay.outlines(edges, NOWHERE, NOWHERE, overlay.in_first_only)]
+        assert all(path[0] == path[-1] for path in outline)
+        assert sum(signed_areas(outline)) == pytest.approx(16e6, abs=0.1)
+
+
 @quickly
 @given(st.lists(triangles, min_size=1, max_size=4), st.sampled_from([1000.0, 700.0, 1e6]))
 def test_cutting_agrees_with_clipping_to_each_cell(shapes, size):
