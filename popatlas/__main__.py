@@ -35,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job; store its report in the output folder, or show it if there is none."""
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options["output"]
     if "output" not in inspect.signature(job).parameters:

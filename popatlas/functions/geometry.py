@@ -56,6 +56,7 @@ def edges(line: str) -> str:
 
 
 def line_length(line: str = "way") -> str:
+    """The sum of a line's edge lengths."""
     return let("path", line, total(per_edge("path", "hypot(b.x - a.x, b.y - a.y)")))
 
 
@@ -74,6 +75,7 @@ def signed_area(ring: str) -> str:
 
 
 def ring_area(ring: str) -> str:
+    """The area of a closed ring, whichever way it winds."""
     return let("enclosed", f"abs({signed_area(ring)})", f"if(enclosed < {NOISE}, 0D, enclosed)")
 
 

@@ -9,6 +9,7 @@ def double(value: float) -> str:
 
 
 def literal(value: str | int | bool | None) -> str:
+    """A constant as SQL text."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return "NULL" if value is None else str(value)

@@ -28,6 +28,8 @@ DETAIL_MAX_SCALE = 400000
 
 
 class Layer(NamedTuple):
+    """A layer's place in the drawing order, and the scale denominator from which it is hidden."""
+
     number: int
     name: str
     enabled: bool = True
@@ -46,6 +48,8 @@ LAYERS = (
 
 
 class LegendEntry(NamedTuple):
+    """A class of densities from ``lo`` up to but excluding ``hi``; None where it is unbounded."""
+
     class_id: int | None
     fill: str
     lo: float | None
@@ -75,6 +79,7 @@ def density_class(breaks: Sequence[float] = CLASS_BREAKS) -> str:
 
 
 def density_fill(breaks: Sequence[float] = CLASS_BREAKS) -> str:
+    """The colour of ``population_per_km2``, orange if it is unknown."""
     return by_class(breaks, class_fills(breaks), UNKNOWN_FILL)
 
 

@@ -28,14 +28,17 @@ def each_zoom(zooms: Iterable[int]) -> str:
 
 
 def tile_x(x: str, zoom: str = "z") -> str:
+    """The tile column of a Mercator x, clamped to the world."""
     return _tile_number(f"{x} + {double(HALF_WORLD)}", zoom)
 
 
 def tile_y(y: str, zoom: str = "z") -> str:
+    """The tile row of a Mercator y, clamped to the world."""
     return _tile_number(f"{double(HALF_WORLD)} - {y}", zoom)
 
 
 def tile_metres(zoom: str = "z") -> str:
+    """The side of a tile."""
     return f"({double(2 * HALF_WORLD)} / shiftleft(1, {zoom}))"
 
 

@@ -29,7 +29,7 @@ def cut(
         present, shape = np.unique(rings.shape, return_inverse=True)
         rings, source, low, high = rings._replace(shape=shape), source[present], low[present], high[present]
 
-        corners = [(corner - origin).view(float).reshape(-1, 2) for corner in rings.boxes()]
+        corners = [(corner - origin).view(float).reshape(-1, 2) for corner in rings.boxes(len(source))]
         low, high = [np.clip(np.floor(c / size[source, None]).astype(np.int64) + _BIAS, low, high) for c in corners]
 
         done = (low == high).all(axis=1) | (np.bincount(shape, rings.sizes) <= max_vertices)

@@ -130,6 +130,7 @@ def signed_distances(points: np.ndarray, shape: np.ndarray, edges: Edges) -> np.
 
 
 def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Return the distance from each point to the segment from ``a`` to ``b``."""
     along, offset = b - a, point - a
     squared = along.real**2 + along.imag**2
     share = (offset.real * along.real + offset.imag * along.imag) / np.where(squared > 0, squared, 1)

@@ -52,7 +52,7 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
     """
     edges, shape = Edges.of(rings), np.arange(len(seeds))
     best, clearance = seeds.copy(), signed_distances(seeds, shape, edges)
-    low, high = rings.boxes()
+    low, high = rings.boxes(len(seeds))
     pending = [((low + high) / 2, np.maximum((high - low).real, (high - low).imag) / 2, shape)]
     while pending:
         centre, half_side, shape = pending.pop()

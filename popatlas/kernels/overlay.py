@@ -25,24 +25,24 @@ Rule = Callable[[np.ndarray], np.ndarray]
 
 
 def in_first_only(winding: np.ndarray) -> np.ndarray:
+    """The union of the first operand less the union of the second."""
     return (winding.real > 0) & (winding.imag <= 0)
 
 
 def in_odd_number(winding: np.ndarray) -> np.ndarray:
+    """What the first operand's rings enclose an odd number of times, whichever way they wind."""
     return winding.real % 2 == 1
 
 
-def common_areas(edges: Edges, n_cells: int) -> np.ndarray:
+def common_areas(first: Rings, second: Rings, n_cells: int) -> np.ndarray:
     """Measure what the two operands have in common in each cell.
 
     Vertical lines through all vertices and crossings divide a cell into trapezoids that are wholly in or
     out. Those thinner than the tolerance are left out, so a common border gives exactly zero.
     """
-    west, east = _common_range(edges, n_cells)
-    low = np.maximum(np.minimum(edges.a.real, edges.b.real), west)
-    high = np.minimum(np.maximum(edges.a.real, edges.b.real), east)
-    a, b, cell, weight = edges = edges.only(low < high).eastward()
-    stops = [(cell, low[low < high]), (cell, high[low < high])]
+    edges = Edges.of(first.simplified_outside(*second.boxes(n_cells)), second.simplified_outside(*first.boxes(n_cells)))
+    a, b, cell, weight = edges = edges.only(edges.a.real != edges.b.real).eastward()
+    stops = [(cell, a.real), (cell, b.real)]
     for i, j in close_pairs(a, b, cell):
         i, _, point = crossing_points(edges, i, j)
         stops.append((cell[i], point.real))
@@ -148,15 +148,6 @@ def _result_edges(edges: Edges, rule: Rule, tolerance: float) -> tuple[np.ndarra
     return point, np.where(on_left, start, end)[bounding], np.where(on_left, end, start)[bounding], cell[bounding]
 
 
-def _common_range(edges: Edges, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each edge, the limits of x between which its cell has both operands."""
-    slot = edges.cell + n_cells * (edges.weight.imag != 0)
-    west, east = np.full(2 * n_cells, np.inf), np.full(2 * n_cells, -np.inf)
-    np.minimum.at(west, slot, edges.a.real)
-    np.maximum.at(east, slot, edges.a.real)
-    return np.maximum(*west.reshape(2, -1))[edges.cell], np.minimum(*east.reshape(2, -1))[edges.cell]
-
-
 def _sharpest_left_turns(start: np.ndarray, end: np.ndarray, direction: np.ndarray) -> np.ndarray:
     """Choose each edge's successor so that areas touching at a point keep separate outlines."""
     out_angle, in_angle = np.angle(direction), np.angle(0 - direction)

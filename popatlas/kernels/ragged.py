@@ -58,10 +58,12 @@ def owners(lists: pa.ListArray) -> np.ndarray:
 
 
 def nest(counts: np.ndarray, items) -> pa.ListArray:
+    """Divide items into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), items)
 
 
 def positions(points: pa.StructArray) -> np.ndarray:
+    """Turn Arrow points into complex numbers; ``point_array`` does the reverse."""
     return points.field("x").to_numpy() + 1j * points.field("y").to_numpy()
 
 
@@ -105,10 +107,24 @@ class Rings(NamedTuple):
         after[starts + self.sizes - 1] = self.points[starts]
         return after
 
-    def boxes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return the south-west and north-east corner of each shape that has a ring."""
-        x, y, first = self.points.real, self.points.imag, self.starts()[np.diff(self.shape, prepend=-1) != 0]
-        return tuple(limit.reduceat(x, first) + 1j * limit.reduceat(y, first) for limit in (np.minimum, np.maximum))
+    def boxes(self, n_shapes: int) -> np.ndarray:
+        """Return the south-west and the north-east corners of all shapes; zero for a shape without rings."""
+        corners, leading = np.zeros((2, n_shapes), complex), np.diff(self.shape, prepend=-1) != 0
+        x, y, first = self.points.real, self.points.imag, self.starts()[leading]
+        for corner, limit in zip(corners, (np.minimum, np.maximum)):
+            corner[self.shape[leading]] = limit.reduceat(x, first) + 1j * limit.reduceat(y, first)
+        return corners
+
+    def simplified_outside(self, low: np.ndarray, high: np.ndarray) -> "Rings":
+        """Reduce each run of vertices beyond one side of its shape's box to its ends; nothing changes within."""
+        rings = self
+        for axis in (np.real, np.imag):
+            value, shape, starts = axis(rings.points), np.repeat(rings.shape, rings.sizes), rings.starts()
+            side = (value > axis(high)[shape]).astype(np.int8) - (value < axis(low)[shape])
+            kept = (side == 0) | (side != np.roll(side, 1)) | (side != np.roll(side, -1))
+            kept[starts] = kept[starts + rings.sizes - 1] = True
+            rings = Rings(rings.points[kept], np.add.reduceat(kept, starts, dtype=np.int64), rings.shape)
+        return rings
 
     def signed_areas(self) -> np.ndarray:
         ring = self.ring_of_point()

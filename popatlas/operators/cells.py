@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from popatlas.functions.geometry import point, polygon_box
 from popatlas.functions.sql import double
-from popatlas.kernels.crossings import Edges
 from popatlas.kernels.ragged import Rings
 from popatlas.operators.clipping import cut
 from popatlas.operators.grouping import aggregate, stacked
@@ -63,9 +62,9 @@ def bounded_cells(first: DataFrame, second: DataFrame | None, keys: Sequence[str
     return Cells(rows.where("size(rings) > 0"), divided=bool(settled))
 
 
-def operand_edges(batch: pa.RecordBatch) -> Edges:
-    """Return the edges of both operands, with each row as a cell of its own."""
-    return Edges.of(*(Rings.from_arrow(batch[name]) for name in OPERANDS))
+def operands(batch: pa.RecordBatch) -> list[Rings]:
+    """Return the rings of both operands, with each row as one shape."""
+    return [Rings.from_arrow(batch[name]) for name in OPERANDS]
 
 
 def cell_corners(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -51,6 +51,7 @@ def admin_features(features: DataFrame, levels: Sequence[str] = DENSITY_LEVELS)
 
 
 def country_polygons(polygons: DataFrame, country: str) -> DataFrame:
+    """Keep the polygons of the countries with exactly this name."""
     return admin_features(polygons, [COUNTRY]).where(F.col("name") == country)
 
 

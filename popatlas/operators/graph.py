@@ -13,6 +13,7 @@ TASK_LINKS = 200_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
+    """Give each link once in either direction."""
     return links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
 
 

@@ -13,7 +13,7 @@ from popatlas.functions.geometry import oriented, polygon_area, polygon_box, rec
 from popatlas.kernels import overlay
 from popatlas.kernels.ragged import Rings, owners
 from popatlas.operators.batches import map_batches
-from popatlas.operators.cells import OPERANDS, bounded_cells, operand_edges
+from popatlas.operators.cells import OPERANDS, bounded_cells, operands
 from popatlas.operators.clipping import small_pieces, subdivide
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import BOTH_BOXES, BOXES_OVERLAP, Grids, boxes_meeting
@@ -38,7 +38,7 @@ def piece_overlaps(pairs: DataFrame) -> DataFrame:
     """Replace the two pieces of each pair by ``area_m2``, the area that they have in common."""
 
     def work(batch):
-        areas = overlay.common_areas(operand_edges(batch), batch.num_rows)
+        areas = overlay.common_areas(*operands(batch), batch.num_rows)
         yield batch.drop_columns(OPERANDS).append_column("area_m2", areas)
 
     return map_batches(pairs, work, OPERANDS, "area_m2 double")
@@ -108,9 +108,9 @@ def _surroundings(polygons: DataFrame) -> DataFrame:
 
 
 def _find_strays(batch):
-    strays = overlay.common_areas(operand_edges(batch), batch.num_rows) > 0
+    strays = overlay.common_areas(*operands(batch), batch.num_rows) > 0
     flat = np.flatnonzero(batch["flat"].to_numpy(zero_copy_only=False))
-    lines, areas = (Rings.from_arrow(batch[name].take(flat)) for name in OPERANDS)
+    lines, areas = operands(batch.take(flat))
     if len(lines.points):
         strays[flat[overlay.lines_entering(lines, areas)]] = True
     yield batch.drop_columns(["flat", *OPERANDS]).append_column("strays", strays)

@@ -20,10 +20,12 @@ _ROW = ("polygon_id", "population")
 
 
 def known_rows(density: DataFrame) -> DataFrame:
+    """Keep the rows that have a density."""
     return density.where("population_per_km2 IS NOT NULL")
 
 
 def flagged_rows(density: DataFrame) -> DataFrame:
+    """Keep the rows of the densest and sparsest boundaries."""
     return density.where("flags IN ('min', 'max')")
 
 

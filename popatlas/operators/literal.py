@@ -21,6 +21,7 @@ def multi_part(parts: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def single_part(parts: DataFrame, areas: DataFrame) -> DataFrame:
+    """Keep the polygons that are their boundary's only one."""
     return parts.join(areas.where("n_polygons = 1"), "osm_id", "semi")
 
 

@@ -27,6 +27,8 @@ _BRIDGES = f"array<struct<way_id:bigint,first_node:bigint,last_node:bigint,way:{
 
 
 class Repairs(NamedTuple):
+    """What was planned for each relation, and the polygons of those that could be rescued."""
+
     actions: DataFrame
     polygons: DataFrame
 

@@ -9,6 +9,7 @@ remove. One job at a time may write to a table.
 import logging
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -83,7 +84,7 @@ class Store:
 
     def new_artifact(self, name: str) -> str:
         """Name a new folder for something that is no table, such as a model; later ones sort last."""
-        return self._path(name, self._new_snapshot())
+        return f"{self.folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def snapshot(self, name: str) -> str | None:
         """Return the id of a table's newest snapshot, or None if it was never written."""

@@ -23,6 +23,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Tell whether ``read_table`` would find a table."""
     return Files(spark).exists(_path(source, name)) or Store(spark, source).snapshot(name) is not None
 
 

@@ -11,6 +11,7 @@ _FOLDERS = ("plans/sql", "streaming/sql")
 
 
 def statement_names() -> set[str]:
+    """List all statements: those named after a job, and the fragments that they share."""
     return {file.name.removesuffix(".sql") for folder in _FOLDERS for file in (files(__package__) / folder).iterdir()}
 
 

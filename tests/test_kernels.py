@@ -49,7 +49,7 @@ def test_overlay_agrees_with_a_sweep(first, second, angle):
     edges = Edges.of(*map(as_rings, operands))
 
     common = sum(size for sides, size in areas if sides == {0, 1})
-    assert overlay.common_areas(edges, 1)[0] == pytest.approx(common, abs=0.01)
+    assert overlay.common_areas(*map(as_rings, operands), 1)[0] == pytest.approx(common, abs=0.01)
     outline = [path for _, path in overlay.outlines(edges, NOWHERE, NOWHERE, overlay.in_first_only)]
     assert all(path[0] == path[-1] and len(set(path)) == len(path) - 1 for path in outline)
     assert sum(signed_areas(outline)) == pytest.approx(sum(size for sides, size in areas if sides == {0}), abs=0.01)
