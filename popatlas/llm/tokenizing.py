@@ -3,6 +3,8 @@
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ WORDS_PER_CALL = 1024
 
 _IDS = pa.list_(pa.uint32())
 _PROBE = "One  two,\nthree's\t4.5 (Six)\r\n"
-# Latin letters, digits and signs, which every regular-expression engine classes alike.
-_PLAIN_WORD = "^[!-~¡-ɏ]+$"
+# Latin letters, digits and signs: all composed, lowered one for one, and classed alike by every pattern engine.
+_PLAIN_WORD = "^[!-~¡-įı-ɏ]+$"
+# The split pattern of the tokenizers that lower the case and mark word ends.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def token_pieces(
@@ -41,13 +45,13 @@ def token_pieces(
     ids as little-endian 32-bit numbers. A null text is empty, and so has one id. Every row is a document, also
     a repeated one or one with a null id. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": read_vocabulary(docs.sparkSession, tokenizer_file)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            # A worker keeps its copy of a broadcast, so the words that it has seen serve its next tasks too.
+            encoder = shared.value["encoder"] = shared.value.get("encoder") or Encoder(shared.value["file"])
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
                 ids, counts = encoder.encode(batch["text"][part])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
@@ -77,11 +81,11 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._whole(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
         self._drops_space = whole.equals(by_word)
-        self._pattern = _match_pattern(json.loads(definition))
+        self._merges_matches = _merges_matches(json.loads(definition))
         self._words, self._matches = _Memo(), _Memo()
         # Printable bytes stand for themselves, and the others for the further symbols in order.
-        symbols = sorted(map(ord, ByteLevel.alphabet()))
-        self._symbols = dict(zip(sorted(set(range(256)) - set(symbols)), (code for code in symbols if code > 255)))
+        symbols, self._symbols = np.array(sorted(map(ord, ByteLevel.alphabet()))), np.arange(256, dtype="<u2")
+        self._symbols[~np.isin(self._symbols, symbols)] = symbols[symbols > 255]
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the number for each text."""
@@ -96,23 +100,24 @@ class Encoder:
         return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()], _IDS)
 
     def _new_words(self, words: pa.StringArray) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & bool(self._pattern)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & self._merges_matches
+        lowered = pc.utf8_lower(words)
         for token in self._tokenizer.get_added_tokens_decoder().values():
-            is_plain &= ~pc.match_substring(words, token.content, ignore_case=token.normalized).to_numpy(False)
-        matches = [self._split(part) for part in _calls(words.filter(is_plain))]
-        plain = [self._matches.joined(pa.concat_arrays(matches), self._merged)] if matches else []
-        place = np.where(is_plain, (~is_plain).sum() + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([self._whole(words.filter(~is_plain)), *plain]).take(place)
-
-    def _split(self, words: pa.StringArray) -> pa.ListArray:
-        line = self._tokenizer.normalizer.normalize_str(" ".join(words.to_pylist()))
-        return pc.split_pattern(pa.array("\0".join(regex.findall(self._pattern, line)).split("\0 \0")), "\0")
+            is_plain &= ~pc.match_substring(lowered, token.content.lower()).to_numpy(False)
+        is_one_match = is_plain & pc.utf8_is_alpha(lowered).to_numpy(False)
+        single = nest(np.ones(is_one_match.sum(), int), lowered.filter(is_one_match))
+        matches = pa.concat_arrays([*map(_split, _calls(lowered.filter(is_plain & ~is_one_match))), single])
+        ids = pa.concat_arrays([self._whole(words.filter(~is_plain)), self._matches.joined(matches, self._merged)])
+        return ids.take(np.argsort(np.lexsort((is_one_match, is_plain)), kind="stable"))
 
     def _merged(self, matches: pa.StringArray) -> pa.ListArray:
-        tokenize, parts = self._tokenizer.model.tokenize, [pa.array([], _IDS)]
+        parts = [pa.array([], _IDS)]
         for part in _calls(matches.cast(pa.binary())):
-            spelt = b" ".join(part.to_pylist()).decode("latin-1").translate(self._symbols | {32: 32}).split(" ")
-            parts.append(pa.array([[token.id for token in tokenize(match)] for match in spelt], _IDS))
+            line = np.frombuffer(pc.binary_join(nest([len(part)], part), b" ")[0].as_py(), np.uint8)
+            spelt = self._symbols[line].tobytes().decode("utf-16-le").split(chr(self._symbols[ord(" ")]))
+            tokens = list(map(self._tokenizer.model.tokenize, spelt))
+            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+            parts.append(nest(np.fromiter(map(len, tokens), int), ids))
         return pa.concat_arrays(parts)
 
 
@@ -135,8 +140,8 @@ class _Memo:
         place[pc.index_in(self._strings, distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(self._strings))
         missing = np.flatnonzero(place[:-1] < 0)
         place[missing] = len(self._strings) + np.arange(len(missing))
-        self._strings = pa.concat_arrays([self._strings, distinct.take(missing)])
-        self._ids = pa.concat_arrays([self._ids, encode(distinct.take(missing))])
+        new = distinct.take(missing)
+        self._strings, self._ids = pa.concat_arrays([self._strings, new]), pa.concat_arrays([self._ids, encode(new)])
         return self._ids.take(place[:-1])
 
 
@@ -144,8 +149,13 @@ def _calls(strings: pa.Array) -> Iterator[pa.Array]:
     return (strings[start : start + WORDS_PER_CALL] for start in range(0, len(strings), WORDS_PER_CALL))
 
 
-def _match_pattern(definition: dict) -> str | None:
-    """The pattern, extended to the spaces between words, of a tokenizer that only normalises, matches and merges."""
+def _split(words: pa.StringArray) -> pa.ListArray:
+    matches = regex.findall(f"{_WORD_PATTERN}| ", pc.binary_join(nest([len(words)], words), " ")[0].as_py())
+    return pc.split_pattern(pa.array("\0".join(matches).split("\0 \0")), "\0")
+
+
+def _merges_matches(definition: dict) -> bool:
+    """Tell whether a tokenizer only composes and lowers a text, and merges the bytes of each match in it."""
     match definition:
         case {
             "normalizer": {
@@ -157,6 +167,6 @@ def _match_pattern(definition: dict) -> str | None:
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
-        } if all(regex.fullmatch(pattern, chr(code)) for code in range(0x250) if regex.match(_PLAIN_WORD, chr(code))):
-            return None if regex.compile(pattern).groups else f"{pattern}| "
-    return None
+        }:
+            return pattern == _WORD_PATTERN
+    return False
