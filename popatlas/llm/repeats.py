@@ -73,7 +73,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_pieces: int) -> DataFr
     stretch = f"struct(run.start AS start, substring(text, run.start + 1, run.stop - run.start + {window - 1}) AS text)"
     stretches = texts.join(suspects, _KEY).selectExpr(*_KEY, f"inline(transform(runs, run -> {stretch}))")
     cut = partial(_cut_pieces, window=window)
-    pieces = map_batches(stretches, cut, ["start", "text"], "start bigint, lead bigint, text binary")
+    pieces = map_batches(stretches, cut, ["start", "text"], "start bigint, lead bigint, text binary", max_bytes=2**22)
     pieces, n_pieces = _in_bounded_buckets(pieces, window, bucket_pieces)
     shards = pieces.selectExpr("*", f"pmod(bucket, {n_pieces // SHARD_PIECES + 1}) AS shard").groupBy("shard")
     firsts = shards.applyInArrow(
@@ -185,6 +185,8 @@ def _portions(chunks: Iterator[Runs]) -> Iterator[Runs]:
 
 
 def _cut_pieces(stretches: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """Cut stretches of suspect windows into pieces. Of equal pieces, only the earliest can hold first occurrences."""
+    stretches = stretches.sort_by([(name, "ascending") for name in (*_KEY, "start")])
     content, bounds = flat_bytes(stretches["text"])
     doc, tie, origin = (stretches[name].to_numpy() for name in (*_KEY, "start"))
     text = content.tobytes()
@@ -192,14 +194,17 @@ def _cut_pieces(stretches: pa.RecordBatch, window: int) -> Iterator[pa.RecordBat
         low, high = bounds[runs.row] + runs.start, bounds[runs.row] + runs.stop + window - 1
         pieces = pa.array([text[start:stop] for start, stop in zip(low.tolist(), high.tolist())], pa.binary())
         columns = doc[runs.row], tie[runs.row], origin[runs.row] + runs.start, runs.lead, pieces
-        yield pa.record_batch(list(columns), [*_KEY, "start", "lead", "text"])
+        yield pa.record_batch(list(columns), [*_KEY, "start", "lead", "text"]).take(_first_of_each(pieces))
+
+
+def _first_of_each(texts: pa.Array) -> np.ndarray:
+    return np.unique(texts.dictionary_encode().indices.to_numpy(), return_index=True)[1]
 
 
 def _first_occurrences(shard: pa.Table, window: int) -> pa.Table:
     """Sort the suffixes of whole buckets, and return the runs of windows that occur nowhere earlier."""
     pieces = shard.sort_by([(name, "ascending") for name in ("bucket", *_KEY, "start")]).combine_chunks()
-    copy_of = pieces["text"].chunk(0).dictionary_encode().indices.to_numpy()
-    pieces = pieces.take(np.unique(copy_of, return_index=True)[1])
+    pieces = pieces.take(_first_of_each(pieces["text"].chunk(0)))
     content, bounds = flat_bytes(pieces["text"].chunk(0))
     doc, tie, start, lead = (pieces[name].to_numpy() for name in (*_KEY, "start", "lead"))
     bucket = np.unique(pieces["bucket"].to_numpy(), return_inverse=True)[1]
