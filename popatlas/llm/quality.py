@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popatlas.functions.sql import double, let, literal
-from popatlas.llm.columns import quoted, text_of, unwrap, with_fields, wrap
+from popatlas.llm.columns import quoted, text_of, unwrap, with_fields
 from popatlas.llm.scratch import settle
 from popatlas.operators.grouping import aggregate
 from popatlas.runtime import spread
