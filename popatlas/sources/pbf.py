@@ -1,5 +1,6 @@
 """Binary OpenStreetMap extracts. Their blocks are independent, so tasks fetch and decode them in parallel."""
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -9,34 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from popatlas.kernels.pbf import DECODE_ERRORS, MAX_BLOCK_BYTES, MAX_HEADER_BYTES, decode_block, read_header
+from popatlas.kernels.pbf import DECODE_ERRORS, MAX_HEADER_BYTES, decode_block, read_header
 from popatlas.operators.batches import map_batches
 from popatlas.runtime import spread, stage, task_count
 from popatlas.schemas import ELEMENT_TABLES, MEMBERS, TABLES
 from popatlas.sources.files import task_file_system
 from popatlas.sources.tables import has_table, read_table
 
+RANGE_BYTES = 256 * 2**20
+SEARCH_BYTES = 2**20
+
+_ORIGIN = ["file_name", "block_no", "start", "n_bytes"]
+_BLOCK = "file_name string, block_no int, start bigint, n_bytes bigint"
 _DECODED = (
-    f"element_type string, {TABLES['osm_nodes']}, refs array<bigint>, members {MEMBERS}, "
-    "file_name string, block_no int, reason string"
+    f"element_type string, {TABLES['osm_nodes']}, refs array<bigint>, members {MEMBERS}, {_BLOCK}, reason string"
 )
+# The first field of a block's header, which follows the four bytes of its length.
+_TYPE_FIELD = re.compile(b"\n\x07OSMData|\n\x09OSMHeader")
 
 
-def read_blocks(spark: SparkSession, source: str) -> DataFrame:
-    """Read ``file_name``, ``block_no`` and ``payload`` from a folder's block table, or else from its files.
+def read_blocks(spark: SparkSession, source: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Read ``file_name``, ``block_no``, ``n_bytes`` and ``payload`` from a folder's block table, or else its files.
 
-    ``source`` may also be the path of one ``.osm.pbf`` file.
+    ``source`` may also be the path of one ``.osm.pbf`` file. Each task lists the blocks in ``range_bytes`` of a
+    file, with their ``start``. Bytes from an unreadable header to the next sound one are a block without payload.
     """
     if not source.endswith(".pbf") and has_table(spark, source, "pbf_blocks"):
-        return spread(read_table(spark, source, "pbf_blocks").drop("block_id"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.osm.pbf").load(source).select("path")
+        extent = "bigint(NULL) AS start", "bigint(length(payload)) AS n_bytes"
+        return spread(read_table(spark, source, "pbf_blocks").selectExpr("file_name", "block_no", *extent, "payload"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.osm.pbf").load(source).select("path", "length")
     if files.isEmpty():
         raise FileNotFoundError(f"{source} has neither a pbf_blocks table nor .osm.pbf files")
-    extents = files.mapInArrow(_locate_blocks, "path string, block_no int, start bigint, size bigint")
     return (
-        extents.repartition(task_count(spark), "path", "block_no")
+        files.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes}L)) AS low")
+        .selectExpr("*", f"low + {range_bytes} AS high")
+        .repartition(task_count(spark), "path", "low")
+        .mapInArrow(_locate_blocks, "path string, start bigint, n_bytes bigint, readable boolean")
+        .selectExpr("*", "row_number() OVER (PARTITION BY path ORDER BY start) - 1 AS block_no")
+        .repartition(task_count(spark), "path", "block_no")
         .sortWithinPartitions("path", "block_no")
-        .mapInArrow(_fetch_blocks, "file_name string, block_no int, payload binary")
+        .mapInArrow(_fetch_blocks, f"{_BLOCK}, payload binary")
     )
 
 
@@ -52,10 +65,11 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
 
     def decode(block: dict) -> list[pa.RecordBatch]:
         try:
+            if not block["payload"]:
+                raise ValueError("these bytes have no readable header")
             return [as_batch(*group) for group in decode_block(block["payload"])]
         except DECODE_ERRORS as error:
-            damage = {"file_name": [block["file_name"]], "block_no": [block["block_no"]], "reason": [str(error)]}
-            return [as_batch(None, damage)]
+            return [as_batch(None, {name: [block[name]] for name in _ORIGIN} | {"reason": [str(error)]})]
 
     def work(batch):
         return (group for block in batch.to_pylist() for group in decode(block))
@@ -65,7 +79,7 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
         name: decoded.where(f"element_type = '{element_type}'").select(StructType.fromDDL(TABLES[name]).names)
         for element_type, name in ELEMENT_TABLES.items()
     }
-    return tables | {"damaged_blocks": decoded.where("reason IS NOT NULL").select("file_name", "block_no", "reason")}
+    return tables | {"damaged_blocks": decoded.where("reason IS NOT NULL").select(*_ORIGIN, "reason")}
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -73,26 +87,43 @@ def _open(path: str) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
-def _block_extents(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
-    """Hop from header to header. An unreadable header ends the file, as one last block that will not decode."""
-    start = 0
-    while start < file.size():
-        header_size = min(int.from_bytes(file.read_at(4, start), "big"), MAX_HEADER_BYTES)
-        try:
-            size = 4 + header_size + min(read_header(file.read_at(4 + header_size, start)[4:])[1], MAX_BLOCK_BYTES)
-        except DECODE_ERRORS:
-            yield start, 4 + header_size
-            return
-        yield start, size
-        start += size
+def _declared_size(file: pa.NativeFile, start: int) -> int | None:
+    """Return the size of the block that begins at ``start``, or None if no header can be read there."""
+    header_size = int.from_bytes(file.read_at(4, start), "big") if start < file.size() else 0
+    if not 0 < header_size <= MAX_HEADER_BYTES:
+        return None
+    try:
+        return 4 + header_size + read_header(file.read_at(4 + header_size, start)[4:])[1]
+    except DECODE_ERRORS:
+        return None
+
+
+def _next_header(file: pa.NativeFile, start: int) -> int:
+    """Search for the first sound header from ``start`` on; the end of the file stands in for one."""
+    for origin in range(start, file.size(), SEARCH_BYTES):
+        for found in _TYPE_FIELD.finditer(file.read_at(SEARCH_BYTES + 16, origin), 4):
+            if _declared_size(file, origin + found.start() - 4):
+                return origin + found.start() - 4
+    return file.size()
+
+
+def _block_extents(file: pa.NativeFile, low: int, high: int) -> Iterator[tuple[int, int, bool]]:
+    """Hop from the first header in a range to the first beyond it. A size is trusted if it leads to a header."""
+    start, stop = low and _next_header(file, low), _next_header(file, high)
+    size = _declared_size(file, start)
+    while start < stop:
+        following = size and _declared_size(file, start + size)
+        end = start + size if following else min(_next_header(file, start + 1), start + (size or file.size()))
+        yield start, min(end, stop) - start, size is not None
+        start, size = end, following or _declared_size(file, end)
 
 
 def _locate_blocks(batches):
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with _open(path) as file:
-            starts, sizes = zip(*_block_extents(file))
-        numbers = pa.array(range(len(starts)), pa.int32())
-        yield pa.record_batch({"path": [path] * len(starts), "block_no": numbers, "start": starts, "size": sizes})
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        with _open(part["path"]) as file:
+            extents = [(part["path"], *extent) for extent in _block_extents(file, part["low"], part["high"])]
+        if extents:
+            yield pa.record_batch(list(map(pa.array, zip(*extents))), ["path", "start", "n_bytes", "readable"])
 
 
 def _fetch_blocks(batches):
@@ -104,6 +135,8 @@ def _fetch_blocks(batches):
                     {
                         "file_name": [path.rpartition("/")[2]],
                         "block_no": pa.array([extent["block_no"]], pa.int32()),
-                        "payload": [file.read_at(extent["size"], extent["start"])],
+                        "start": [extent["start"]],
+                        "n_bytes": [extent["n_bytes"]],
+                        "payload": [file.read_at(extent["n_bytes"], extent["start"]) if extent["readable"] else b""],
                     }
                 )
