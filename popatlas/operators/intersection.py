@@ -29,8 +29,7 @@ _EXTENT = f"struct({', '.join(polygon_box())})"
 
 def piece_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair the small pieces whose boxes overlap; the right piece comes back as ``other_rings``."""
-    # Spark's size estimate misses that pieces are repeated per grid cell, so it must not pick a broadcast by it.
-    others = right.withColumnRenamed("rings", "other_rings").hint("merge")
+    others = right.withColumnRenamed("rings", "other_rings")
     return boxes_meeting(left, others, on, PIECE_GRIDS).where(BOXES_OVERLAP).drop(*BOTH_BOXES)
 
 

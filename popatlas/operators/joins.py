@@ -2,7 +2,8 @@
 
 A box is filed in the grid whose cells are about its own size, so it falls into few cells and a cell holds
 few boxes, whether they are islets or countries. Cells that are crowded all the same are split by Spark's
-adaptive skew handling.
+adaptive skew handling. Spark's size estimates miss that rows are repeated per cell, so these joins are told
+not to pick a broadcast by them.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from popatlas.functions.geometry import BOX, polygon_box, widened_box
 from popatlas.functions.projection import HALF_WORLD
-from popatlas.functions.sql import double
+from popatlas.functions.sql import double, literal
 from popatlas.operators.grouping import aggregate
 
 
@@ -28,6 +29,10 @@ FEATURE_GRIDS = Grids((512, 8192, 131072), 3)
 
 STRETCH_EDGES = 16
 EDGES_PER_BAND = 32
+# However few its vertices, a polygon has a band for each such height, up to a number, to spread its points.
+BAND_METRES, MAX_PLAIN_BANDS = 4096, 256
+
+PUSHED_KEYS = 2000
 
 # Columns of, and conditions on, the pairs that ``boxes_meeting`` returns.
 OTHER_BOX = tuple(f"other_{side}" for side in BOX)
@@ -65,6 +70,16 @@ def matching_rows(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"wanted_{column}" for column in keys.columns)), F.expr(same), how)
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Prepare a join with a staged batch: if that has few keys, the scan of ``rows`` skips pages without any."""
+    values = [value for (value,) in batch.selectExpr(f"string({key})").distinct().limit(PUSHED_KEYS + 1).collect()]
+    if len(values) > PUSHED_KEYS:
+        return rows
+    kind = batch.schema[key].dataType.simpleString()
+    listed = ", ".join(f"CAST({literal(value)} AS {kind})" for value in values if value is not None)
+    return rows.where(f"{key} IN ({listed or 'NULL'})" + (f" OR {key} IS NULL" if None in values else ""))
+
+
 def boxes_meeting(
     left: DataFrame, right: DataFrame, on: Sequence[str] = (), grids: Grids = FEATURE_GRIDS
 ) -> DataFrame:
@@ -79,7 +94,7 @@ def boxes_meeting(
     others = _in_cells(right, grids, right_keys).withColumnsRenamed(dict(zip(BOX, OTHER_BOX)))
     return (
         _in_cells(left, grids, left_keys)
-        .join(others, [*on, "grid", "grid_x", "grid_y"])
+        .join(others.hint("merge"), [*on, "grid", "grid_x", "grid_y"])
         .where(
             f"""{BOXES_MEET}
             AND grid_x = {_cell("greatest(xmin, other_xmin)")} AND grid_y = {_cell("greatest(ymin, other_ymin)")}"""
@@ -94,8 +109,9 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ())
     located = points.selectExpr("*", f"explode({_array(sizes)}) AS grid").selectExpr(
         "*", f"{_cell('x')} AS grid_x", f"{_cell('y')} AS grid_y"
     )
+    filed = _in_cells(boxes, FEATURE_GRIDS, [[size] for size in sizes])
     return (
-        located.join(_in_cells(boxes, FEATURE_GRIDS, [[size] for size in sizes]), [*on, "grid", "grid_x", "grid_y"])
+        located.join(filed.hint("merge"), [*on, "grid", "grid_x", "grid_y"])
         .where("x >= xmin AND x <= xmax AND y >= ymin AND y <= ymax")
         .drop("grid", "grid_x", "grid_y")
     )
@@ -123,7 +139,8 @@ def points_in_polygons(
     """
     vertices = "size(flatten(way))"
     bands = f"ceil(least({vertices} / {EDGES_PER_BAND}, 4 * sqrt({vertices})))"
-    measured = polygons.selectExpr("*", *polygon_box(), f"coalesce({bands}, 1) AS bands")
+    by_height = f"least(floor((ymax - ymin) / {BAND_METRES}), {MAX_PLAIN_BANDS})"
+    measured = polygons.selectExpr("*", *polygon_box()).selectExpr("*", f"greatest({bands}, {by_height}, 1) AS bands")
     candidates = (
         points_in_boxes(points, measured.drop("way"), on).selectExpr("*", f"{_band('y')} AS band").drop("bands", *BOX)
     )
@@ -137,7 +154,7 @@ def points_in_polygons(
         )
     )
     ahead = (
-        candidates.join(stretches, [*key, "band"])
+        candidates.join(stretches.hint("merge"), [*key, "band"])
         .selectExpr("*", "posexplode(ys) AS (i, by)")
         .selectExpr("*", "get(xs, i - 1) AS ax", "get(ys, i - 1) AS ay", "get(xs, i) AS bx")
         .where("(ay <= y AND y <= by OR by <= y AND y <= ay) AND (x <= ax OR x <= bx)")
