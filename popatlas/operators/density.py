@@ -5,6 +5,7 @@ one per boundary and value; the geometry is joined back once, at the end.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,22 @@ BOUNDARY_FACTS = (
 )
 
 
+class Rules(NamedTuple):
+    """The choices by which a density table is made; ``literal`` marks one with the repeats of the literal rules."""
+
+    levels: Sequence[str] = DENSITY_LEVELS
+    place_kinds: Sequence[str] = PLACE_KINDS
+    centre: tuple[float, float] = EUROPE_CENTRE
+    one_place: bool = False
+    country: str | None = None
+    literal: bool = False
+
+    def populations(self, polygons: DataFrame, points: DataFrame) -> DataFrame:
+        """Return the boundaries that the table shows, once for each population."""
+        settled = boundary_populations(polygons, points, self.levels, self.place_kinds, self.centre, self.one_place)
+        return shown_on_map(settled)
+
+
 def admin_features(features: DataFrame, levels: Sequence[str] = DENSITY_LEVELS) -> DataFrame:
     """Keep the administrative polygons or lines of some levels, which compare as text."""
     return features.where(f"boundary = 'administrative' AND {one_of('admin_level', levels)}")
@@ -230,9 +247,3 @@ def top_rows(density: DataFrame) -> DataFrame:
     """Keep each polygon once, in its row of the highest population, which is drawn over the others."""
     highest = stage(aggregate(density, ["osm_id"], "max(population) AS highest"))
     return density.join(highest, "osm_id").where("population <=> highest").drop("highest")
-
-
-def density_rows(polygons: DataFrame, points: DataFrame, levels: Sequence[str] = DENSITY_LEVELS, **rules) -> DataFrame:
-    """Build the density table, one row per polygon and population; ``rules`` go to ``boundary_populations``."""
-    populations = stage(shown_on_map(boundary_populations(polygons, points, levels, **rules)))
-    return attach_polygons(flag_extremes(populations), density_polygons(polygons, levels)).select(*DENSITY_COLUMNS)

@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from popatlas.functions.geometry import polygon_box
+from popatlas.functions.geometry import BOX, polygon_box
 from popatlas.functions.population import population_number
 from popatlas.operators import density
 from popatlas.operators.grouping import aggregate, stacked
-from popatlas.operators.joins import points_in_boxes
+from popatlas.operators.hierarchy import polygons_in_country
+from popatlas.operators.joins import boxes_meeting, narrowed, points_in_boxes
 from popatlas.runtime import stage
 from popatlas.schemas import TAG_KEYS
 
@@ -37,21 +38,41 @@ class Update(NamedTuple):
     boundaries: DataFrame
 
 
-def recompute(polygons: DataFrame, points: DataFrame, winners: DataFrame, touched: DataFrame) -> Update:
+class Imported(NamedTuple):
+    """The features before any edit, in the forms in which an update looks them up."""
+
+    polygons_by_id: DataFrame
+    polygon_boxes: DataFrame
+    points_by_id: DataFrame
+    points_by_name: DataFrame
+
+    @classmethod
+    def of(cls, polygons: DataFrame, points: DataFrame) -> "Imported":
+        return cls(polygons, polygons.selectExpr("osm_id", *TAG_KEYS, *polygon_box()), points, points)
+
+
+def recompute(imported: Imported, winners: DataFrame, touched: DataFrame, rules: density.Rules) -> Update:
     """Compute the density rows, without flags, of just those boundaries that the ``touched`` features can affect.
 
-    ``polygons`` and ``points`` are as imported, and ``winners`` has the winning edit of every edited feature.
+    ``winners`` has the winning edit of every edited feature. ``touched`` is staged, and has the new edits and
+    those that they supersede.
     """
-    touched_points = points.join(touched.where("feature_kind = 'point'"), "osm_id", "semi").select("way.*")
-    parts = density.admin_features(apply_edits(polygons, "polygon", winners))
-    without_own_tag = parts.where(f"{population_number()} IS NULL").selectExpr("osm_id", *polygon_box())
-    around_points = points_in_boxes(touched_points, without_own_tag)
-    affected = stage(stacked([around_points, touched.where("feature_kind = 'polygon'")]).select("osm_id").distinct())
+    boxes = apply_edits(imported.polygon_boxes, "polygon", winners)
+    affected = stage(_affected_boundaries(imported, boxes, touched, rules))
+    polygons = apply_edits(_with_ids(imported.polygons_by_id, affected), "polygon", winners)
+    parts = stage(density.admin_features(polygons, rules.levels))
+
+    names = parts.where(f"{population_number()} IS NULL").select("name").dropna()
+    renamed = stage(winners.where("feature_kind = 'point'").join(names.distinct(), "name", "semi").select("osm_id"))
+    namesakes = narrowed(imported.points_by_name, names, "name").join(renamed, "osm_id", "anti")
+    points = apply_edits(namesakes.unionByName(_with_ids(imported.points_by_id, renamed)), "point", winners)
 
-    parts = stage(parts.join(affected, "osm_id", "semi"))
-    populations = density.boundary_populations(parts, apply_edits(points, "point", winners))
-    fresh = density.attach_polygons(stage(density.shown_on_map(populations)), density.density_polygons(parts))
-    return Update(fresh, affected)
+    shown = density.density_polygons(parts, rules.levels)
+    if rules.country is not None:
+        country = stage(density.country_polygons(boxes, rules.country).select("osm_id").distinct())
+        borders = apply_edits(_with_ids(imported.polygons_by_id, country), "polygon", winners)
+        shown = shown.join(stage(polygons_in_country(shown, borders, rules.country)), "polygon_id", "semi")
+    return Update(density.attach_polygons(stage(rules.populations(parts, points)), shown), affected)
 
 
 def with_new_flags(stored: DataFrame, update: Update) -> Update:
@@ -59,7 +80,7 @@ def with_new_flags(stored: DataFrame, update: Update) -> Update:
     kept = stored.join(update.boundaries, "osm_id", "anti").withColumnRenamed("flags", "old_flags")
     rows = density.flag_extremes(stacked([kept, update.rows]))
     replaced = stage(update.boundaries.union(rows.where("NOT flags <=> old_flags").select("osm_id")).distinct())
-    return Update(rows.join(replaced, "osm_id", "semi").select(stored.columns), replaced)
+    return Update(_with_ids(rows, replaced).select(stored.columns), replaced)
 
 
 def density_differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,6 +124,22 @@ def population_runs(edits: DataFrame, version_block: int = VERSION_BLOCK) -> Dat
     return runs.where(f"NOT ({at_rim})").unionByName(across_blocks).drop("run_no")
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return narrowed(rows, ids, "osm_id").join(ids, "osm_id", "semi")
+
+
+def _affected_boundaries(imported: Imported, boxes: DataFrame, touched: DataFrame, rules: density.Rules) -> DataFrame:
+    """Those edited, those without a tag around an edited point, and those within a border that came or went."""
+    parts, edited = density.admin_features(boxes, rules.levels), touched.where("feature_kind = 'polygon'")
+    places = _with_ids(imported.points_by_id, touched.where("feature_kind = 'point'")).select("way.*")
+    found = [edited, points_in_boxes(places, parts.where(f"{population_number()} IS NULL").select("osm_id", *BOX))]
+    if rules.country is not None:
+        versions = stacked([edited, imported.polygon_boxes.join(edited, "osm_id", "semi")])
+        borders = imported.polygon_boxes.join(density.country_polygons(versions, rules.country), "osm_id", "semi")
+        found.append(boxes_meeting(parts.select("osm_id", *BOX), borders.select(*BOX)))
+    return stacked(rows.select("osm_id") for rows in found).distinct()
+
+
 def _merge_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_version)"
     begins = f"NOT population <=> lag(population, 1, -1) {in_order} OR lag(valid_to) {in_order} IS NOT NULL"

@@ -8,14 +8,13 @@ from popatlas.functions.geometry import edges, polygon_area
 from popatlas.operators.density import (
     ALL_LEVELS,
     DENSITY_COLUMNS,
+    Rules,
     MUNICIPALITY,
     admin_features,
     attach_polygons,
-    boundary_populations,
     country_polygons,
     density_polygons,
     flag_extremes,
-    shown_on_map,
 )
 from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.intersection import polygons_within
@@ -34,13 +33,19 @@ def polygons_in_country(parts: DataFrame, polygons: DataFrame, country: str) ->
     return polygons_within(parts.select("polygon_id", "way"), borders, flat_too=True)
 
 
-def country_density_rows(polygons: DataFrame, points: DataFrame, country: str) -> DataFrame:
-    """Build the density table from the polygons that lie within one polygon of a country."""
-    parts = density_polygons(polygons)
+def density_rows(polygons: DataFrame, points: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Build the density table, one row per polygon and population.
+
+    If the rules name a country, it has only the polygons that lie within one polygon of that country.
+    """
+    parts = density_polygons(polygons, rules.levels)
+    if rules.country is None:
+        populations = stage(rules.populations(polygons, points))
+        return attach_polygons(flag_extremes(populations), parts).select(*DENSITY_COLUMNS)
     populations, inside = in_parallel(
         polygons.sparkSession,
-        lambda: stage(shown_on_map(boundary_populations(polygons, points))),
-        lambda: stage(polygons_in_country(parts, polygons, country)),
+        lambda: stage(rules.populations(polygons, points)),
+        lambda: stage(polygons_in_country(parts, polygons, rules.country)),
     )
     kept = parts.join(inside, "polygon_id", "semi")
     present = populations.join(kept.select("osm_id").distinct(), "osm_id", "semi")

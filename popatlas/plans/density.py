@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.functions.projection import EUROPE_CENTRE
 from popatlas.operators import density
-from popatlas.operators.density import DEFAULT_COUNTRY, DENSITY_LEVELS, PLACE_KINDS
+from popatlas.operators.density import DEFAULT_COUNTRY, DENSITY_LEVELS, PLACE_KINDS, Rules
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.hierarchy import country_density_rows
 from popatlas.operators.joins import lookup
 from popatlas.runtime import stage
+from popatlas.sources.density import write_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features, read_table
 
@@ -31,23 +31,30 @@ def density_table(
     ``one_place``, a boundary of several polygons takes a place's population only if no other place matches.
     Areas are measured in the equal-area projection around ``centre``. Writes ``density``, one row per polygon
     and population with the polygon's geometry. Named districts and municipalities without a population stay,
-    with nulls.
+    with nulls. The choices made here are stored with the table, and later merges follow them.
     """
-    polygons, points = read_features(spark, source)
-    rows = density.density_rows(polygons, points, levels, place_kinds=place_kinds, centre=centre, one_place=one_place)
-    return Store(spark, output).replace("density", rows).drop("way")
+    return write_density(Store(spark, output), source, Rules(levels, place_kinds, centre, one_place)).drop("way")
 
 
 def density_table_country(
-    spark: SparkSession, source: str, output: str | None = None, *, country: str = DEFAULT_COUNTRY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    country: str = DEFAULT_COUNTRY,
+    levels: Sequence[str] = DENSITY_LEVELS,
+    place_kinds: Sequence[str] = PLACE_KINDS,
+    centre: tuple[float, float] = EUROPE_CENTRE,
+    one_place: bool = False,
 ) -> DataFrame:
     """Build the density table of one country, so that foreign areas of the extract cannot be its extremes.
 
     Keeps the polygons that lie wholly within a polygon of the country and replaces ``density`` by them.
-    Nothing is clipped: populations and areas remain those of the whole boundaries.
+    Nothing is clipped: populations and areas remain those of the whole boundaries. The other options are those
+    of ``density_table``.
     """
-    rows = country_density_rows(*read_features(spark, source), country)
-    return Store(spark, output).replace("density", rows).drop("way")
+    rules = Rules(levels, place_kinds, centre, one_place, country)
+    return write_density(Store(spark, output), source, rules).drop("way")
 
 
 def density_extremes(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that turn the density table into the styled, ordered tables that a renderer reads."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,14 +11,15 @@ from popatlas.functions.sql import all_but_first, literal, total
 from popatlas.functions.style import CLASS_BREAKS, LAYERS, Layer
 from popatlas.operators import layers
 from popatlas.operators.declutter import DECLUTTER_ZOOM, label_boxes, with_shown
-from popatlas.operators.density import DEFAULT_COUNTRY
+from popatlas.operators.density import DEFAULT_COUNTRY, Rules
 from popatlas.operators.grouping import aggregate
 from popatlas.runtime import in_parallel
-from popatlas.schemas import TABLES
-from popatlas.sources.density import read_density
+from popatlas.sources.density import read_density, stored_rules, write_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def publish_map_layers(
     spark: SparkSession,
@@ -32,13 +34,12 @@ def publish_map_layers(
     The density table that they were made from is stored beside them. Reports the rows of all layers, with
     whether the layer is enabled and the scale denominator from which it is hidden.
     """
-    store = Store(spark, output)
-    mask, _ = in_parallel(
+    store, rules = Store(spark, output), stored_rules(Store(spark, source)) or Rules()
+    mask, density = in_parallel(
         spark,
         lambda: layers.mask(read_table(spark, source, "map_polygons"), country),
-        lambda: store.replace("density", read_density(spark, source)),
+        lambda: write_density(store, source, rules, read_density(spark, source)),
     )
-    density = store.read("density", TABLES["density"])
     tables = store.replace_all(
         {
             "layer_unknown": layers.unknown(density),
@@ -51,6 +52,8 @@ def publish_map_layers(
             "legend": layers.legend(density, breaks),
         }
     )
+    if tables["layer_mask"].isEmpty():
+        _log.warning("The mask is empty, as there is no country named %r; pass its name as `country`", country)
     return reduce(DataFrame.union, (_listed(layer, tables[f"layer_{layer.name}"]) for layer in LAYERS))
 
 

@@ -7,6 +7,7 @@ from popatlas.operators.grouping import stacked
 from popatlas.operators.hierarchy import polygons_in_country
 from popatlas.runtime import in_parallel, stage
 from popatlas.schemas import DENSITY_FIGURES
+from popatlas.sources.density import write_density
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_features
 
@@ -14,7 +15,7 @@ _ROWS = "density_literal_rows"
 
 
 def density_table_literal(
-    spark: SparkSession, source: str, output: str | None = None, *, country: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, country: str | None = None, for_map: bool = False
 ) -> DataFrame:
     """Build the density table with the repeated rows and the tag precedence of the literal rules.
 
@@ -22,7 +23,8 @@ def density_table_literal(
     ``density_literal_rows``, which every run starts anew, so a restart cannot append twice. With their flags
     they replace ``density_literal``. A boundary on which a database would abort the whole statement goes to
     ``rejected_boundaries`` instead. Given a ``country``, a row comes once for each of its polygons that it lies
-    within. Rows refer to their geometry by ``polygon_id``, since n polygons can give n² rows.
+    within. Geometry is joined last, since n polygons can give n² rows. With ``for_map`` the rows also replace
+    ``density``, from which the map jobs draw.
     """
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
@@ -52,4 +54,8 @@ def density_table_literal(
     rows = store.read(_ROWS, DENSITY_FIGURES)
     if country is not None:
         rows = rows.join(polygons_in_country(parts, polygons, country), "polygon_id").drop("border_id")
-    return store.replace("density_literal", density.flag_extremes(rows))
+    shaped = density.flag_extremes(rows).join(parts.select("polygon_id", "way"), "polygon_id")
+    stored = store.replace("density_literal", shaped)
+    if for_map:
+        write_density(store, source, density.Rules(country=country, literal=True), stored)
+    return stored.drop("way")

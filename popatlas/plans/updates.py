@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import assembly
 from popatlas.operators.changes import ELEMENT, apply_changes, elements_under, stale_elements, winning_changes
-from popatlas.operators.density import density_rows
-from popatlas.operators.edits import FEATURE, density_differences, recompute, with_new_flags
+from popatlas.operators.edits import FEATURE, Imported, density_differences, recompute, with_new_flags
 from popatlas.operators.elements import readable_elements, stack_elements
 from popatlas.operators.grouping import newest
 from popatlas.plans.importing import describe_polygons
 from popatlas.runtime import in_parallel, small_table, stage
 from popatlas.schemas import ELEMENT_TABLES, TABLES
+from popatlas.sources.density import open_density_table, rules_for_merging
 from popatlas.sources.keyed import KeyedTable
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_elements, read_features, read_table
@@ -86,28 +86,23 @@ def update_boundary_polygons(spark: SparkSession, source: str, output: str | Non
 def upsert_density_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge all tag edits since the import into the stored density table, and report the rows that changed.
 
-    The table ends up equal to a full rebuild: an edited point can change a boundary that was not edited, and
-    a new extreme moves flags elsewhere.
+    The table ends up equal to a full rebuild by the rules that it was made with: an edited point can change a
+    boundary that was not edited, and a new extreme moves flags elsewhere.
     """
-    polygons, points = read_features(spark, source)
+    store = Store(spark, output)
+    rules = rules_for_merging(store)
     winners = stage(newest(read_table(spark, source, "tag_edits"), FEATURE))
+    # An earlier merge may have applied any of the edits that make a polygon the country's border.
+    touched = winners if rules.country is None else read_table(spark, source, "tag_edits")
     table, update = in_parallel(
         spark,
-        lambda: open_density_table(Store(spark, output), polygons, points),
-        lambda: recompute(polygons, points, winners, touched=winners),
+        lambda: open_density_table(store, source, rules),
+        lambda: recompute(Imported.of(*read_features(spark, source)), winners, touched, rules),
     )
     before = table.read()
     table.merge(*with_new_flags(before, update))
     return density_differences(before, table.read())
 
 
-def open_density_table(store: Store, polygons: DataFrame, points: DataFrame) -> KeyedTable:
-    """Return the stored density table for merging, building it first if there is none."""
-    table = KeyedTable(store, "density", TABLES["density"], ["osm_id"])
-    if not table.exists():
-        table.create(density_rows(polygons, points))
-    return table
-
-
 def _winners(spark: SparkSession, source: str) -> DataFrame:
     return winning_changes(read_table(spark, source, "osm_changes"), stack_elements(*read_elements(spark, source)))

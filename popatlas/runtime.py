@@ -20,6 +20,8 @@ from popatlas.sources.files import Files
 
 SPLIT_BYTES = 128 * 2**20
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,6 +34,8 @@ def start_session(name: str = "popatlas", settings: dict[str, str] | None = None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

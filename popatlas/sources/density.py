@@ -1,36 +1,103 @@
-"""The density table as the input of the map jobs.
+"""The density table as it is stored, and as the input of the map jobs.
 
-It is read from the source folder if that has one, and otherwise derived from the features. ``shape`` reduces
-the geometry to what the job needs, such as a box or a label point. When the table is derived, that happens
-once per polygon and before any join, so the polygons themselves are never shuffled.
+It is written together with ``density_rules``, labelled with the state of the features that it was made from and
+of those in its own folder. Map jobs read it from the source folder, unless there is none or the features there
+have changed since; then they derive it, by the same rules.
+
+``shape`` reduces the geometry to what the job needs, such as a box or a label point. When the table is derived,
+that happens once per polygon and before any join, so the polygons themselves are never shuffled.
 """
 
+import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import density
+from popatlas.operators.density import Rules
 from popatlas.operators.grouping import first_per_key
-from popatlas.runtime import stage
-from popatlas.sources.tables import has_table, read_features, read_table
+from popatlas.operators.hierarchy import density_rows
+from popatlas.runtime import small_table, stage
+from popatlas.schemas import TABLES
+from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.store import Store
+from popatlas.sources.tables import FEATURE_TABLES, fingerprint, has_table, read_features, read_table
 
 Shape = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
+
+def write_density(store: Store, source: str, rules: Rules, rows: DataFrame | None = None) -> DataFrame:
+    """Replace the stored table, by default with the rows that the rules give for the source's features."""
+    rows = density_rows(*read_features(store.spark, source), rules) if rows is None else rows
+    recorded = small_table(store.spark, [(json.dumps(rules._asdict()),)], "rules string")
+    labels = f"{_state(store, 'from', source)}-{_state(store, 'beside', store.folder)}"
+    return store.replace_all({"density": rows, "density_rules": recorded}, labels)["density"]
+
+
+def stored_rules(store: Store) -> Rules | None:
+    if store.snapshot("density_rules") is None:
+        return None
+    return Rules(**json.loads(store.read("density_rules", "rules string").first()[0]))
+
+
+def is_made_from(store: Store, source: str, rules: Rules) -> bool:
+    """Tell whether the stored table stems from the present features of a source, by these rules."""
+    same_features = store.has_label("density_rules", _state(store, "from", source))
+    return same_features and json.dumps(stored_rules(store)) == json.dumps(rules)
+
+
+def rules_for_merging(store: Store) -> Rules:
+    """Return the rules by which the stored table is kept current; raise if it has none that allow that."""
+    rules = stored_rules(store)
+    if store.snapshot("density") and (rules is None or rules.literal):
+        raise ValueError(f"Edits cannot be merged into the density table in {store.folder}; run density_table first")
+    return rules or Rules()
+
+
+def open_density_table(store: Store, source: str, rules: Rules) -> KeyedTable:
+    """Return the stored table for merging. It is built first if it is missing or stems from other features."""
+    if not is_made_from(store, source, rules):
+        write_density(store, source, rules)
+    return KeyedTable(store, "density", TABLES["density"], ["osm_id"])
+
 
 def read_density(spark: SparkSession, source: str, shape: Shape = lambda polygons: polygons) -> DataFrame:
     """Return all rows of the density table."""
-    if has_table(spark, source, "density"):
-        return shape(read_table(spark, source, "density"))
+    if (stored := _stored_density(spark, source)) is not None:
+        return shape(stored)
     polygons, points = read_features(spark, source)
-    populations = stage(density.shown_on_map(density.boundary_populations(polygons, points)))
+    populations = stage(Rules().populations(polygons, points))
     return density.attach_polygons(density.flag_extremes(populations), shape(density.density_polygons(polygons)))
 
 
 def read_top_rows(spark: SparkSession, source: str, shape: Shape = lambda polygons: polygons) -> DataFrame:
     """Return each polygon of the density table once, with its highest population, which is drawn on top."""
-    if has_table(spark, source, "density"):
-        return shape(density.top_rows(read_table(spark, source, "density")))
+    if (stored := _stored_density(spark, source)) is not None:
+        return shape(density.top_rows(stored))
     polygons, points = read_features(spark, source)
-    populations = density.shown_on_map(density.boundary_populations(polygons, points))
-    highest = stage(first_per_key(populations, ["osm_id"], "population DESC"))
+    highest = stage(first_per_key(Rules().populations(polygons, points), ["osm_id"], "population DESC"))
     return density.attach_polygons(highest, shape(density.density_polygons(polygons)))
+
+
+def _stored_density(spark: SparkSession, source: str) -> DataFrame | None:
+    if not has_table(spark, source, "density"):
+        return None
+    store = Store(spark, source)
+    if store.snapshot("density_rules"):
+        outdated = not store.has_label("density_rules", _state(store, "beside", source))
+    else:
+        written = store.snapshot("density")
+        outdated = written and any((store.snapshot(name) or "") > written for name in FEATURE_TABLES)
+    if not outdated:
+        return read_table(spark, source, "density")
+    if (rules := stored_rules(store)) is None or rules.literal:
+        raise ValueError(f"The density table in {source} is older than the features there; build it again")
+    _log.warning("The features in %s have changed, so their densities are derived again", source)
+    return density_rows(*read_features(spark, source), rules)
+
+
+def _state(store: Store, role: str, folder: str) -> str:
+    return role + fingerprint(store.spark, folder, FEATURE_TABLES)

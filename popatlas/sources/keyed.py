@@ -1,35 +1,37 @@
-"""Stored tables that change by key, for updates and streams."""
+"""Stored tables that updates and streams change, or look up, by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import matching_rows
+from popatlas.operators.joins import matching_rows, narrowed
+from popatlas.runtime import stage
 from popatlas.sources.store import Store
 
+MAX_DELTAS = 16
 
-class KeyedTable:
-    """A stored table in hash buckets of its key, so that a merge rewrites only the buckets it touches.
 
-    A new table gets ``buckets``, by default one per core of the cluster, and keeps that number.
-    """
+class KeyedTable:
+    """A stored table to which a merge adds only its own rows, and the keys that they replace."""
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], buckets: int | None = None):
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS):
         self._store, self._name, self._schema, self._keys = store, name, schema, list(keys)
-        self._buckets = len(store.partitions(name)) or buckets or store.spark.sparkContext.defaultParallelism
+        self._max_deltas = max_deltas
 
     def exists(self) -> bool:
-        """Tell whether the table has been written in buckets."""
-        return bool(self._store.partitions(self._name))
+        return self._store.snapshot(self._name) is not None
 
     def create(self, rows: DataFrame, label: str = "") -> None:
-        self._write(self._with_bucket(rows), range(self._buckets), label)
+        self._store.replace_all({self._name: rows.sortWithinPartitions(self._keys)}, label)
 
     def read(self) -> DataFrame:
         return self._store.read_or_empty(self._name, self._schema)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """Read the rows that agree with a row of the staged table ``keys``, whose first column prunes the scan."""
+        return matching_rows(narrowed(self.read(), keys, keys.columns[0]), keys.distinct(), "semi")
+
     def merge(self, rows: DataFrame, stale: DataFrame | None = None, label: str = "") -> None:
         """Remove the rows with a key in ``stale`` and add ``rows``, in one commit.
 
@@ -38,23 +40,23 @@ class KeyedTable:
         if not self.exists():
             self.create(rows, label)
             return
-        stale = (rows if stale is None else stale).select(self._keys)
-        if touched := self._with_bucket(stale).agg(F.collect_set("bucket")).first()[0]:
-            stored = self._store.read(self._name, f"{self._schema}, bucket int").where(F.col("bucket").isin(touched))
-            merged = matching_rows(stored, stale, "anti").unionByName(self._with_bucket(rows))
-            self._write(merged, touched, label)
+        if self._store.partitions(self._name):
+            # Deltas need a table without partition folders beneath them.
+            self.create(self.read())
+        self._store.add_delta(self._name, rows, (rows if stale is None else stale).select(self._keys).distinct(), label)
+        self._store.compact(self._name, self._schema, self._keys, self._max_deltas, label)
 
     def accumulate(self, increments: DataFrame, label: str, *totals: str) -> None:
-        """Fold one row per key into the table by the aggregates ``totals``, unless ``label`` was just folded in."""
+        """Fold a staged row per key into the table by the aggregates ``totals``, unless ``label`` just was."""
         if not self.exists():
             self.create(increments, label)
         elif not self._store.has_label(self._name, label):
-            earlier = matching_rows(self.read(), increments.select(self._keys), "semi")
+            earlier = self.rows_of(increments.select(self._keys))
             self.merge(aggregate(earlier.unionByName(increments), self._keys, *totals), increments, label)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(self._keys)}), {self._buckets})) AS bucket")
 
-    def _write(self, rows: DataFrame, buckets: Sequence[int], label: str) -> None:
-        balanced, keep_others = rows.hint("rebalance", "bucket"), len(buckets) < self._buckets
-        self._store.replace_partitions(self._name, balanced, "bucket", buckets, keep_others=keep_others, label=label)
+def lookup_table(store: Store, name: str, inputs: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Return a stored table sorted by ``key``, for ``narrowed``. It is built once per fingerprint of its ``inputs``."""
+    if not store.has_label(name, inputs):
+        store.replace_all({name: stage(build()).sort(key)}, inputs)
+    return store.read(name)

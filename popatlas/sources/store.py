@@ -4,11 +4,13 @@ A write goes to a new folder, ``<table>/snapshot=<id>``, and counts once the emp
 exists. A job that stops half way therefore leaves the earlier tables in force, and a job may read the
 table that it is replacing. Nothing is deleted; ``Store.superseded`` names what a retention policy may
 remove. One job at a time may write to a table.
+
+A merge writes a *delta*: its rows, and in ``<table>_stale`` the keys whose earlier rows no longer count.
 """
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -21,6 +23,9 @@ from popatlas.sources.files import Files
 
 SNAPSHOT = "snapshot="
 PARTIAL = "-partial"
+DELTA = "-delta"
+# A delta that stands for all earlier ones too.
+FOLDED = f"-folded{DELTA}"
 
 _log = logging.getLogger(__name__)
 
@@ -39,12 +44,26 @@ class Store:
 
     def replace_all(self, tables: dict[str, DataFrame], label: str = "") -> dict[str, DataFrame]:
         """Replace several tables in one commit; see ``has_label`` for the label."""
-        snapshot = self._new_snapshot(label)
-        paths = {name: self._path(name, snapshot) for name in tables}
-        in_parallel(self.spark, *(partial(_writer(rows).parquet, paths[name]) for name, rows in tables.items()))
-        self._commit(snapshot)
+        paths = self._write(tables, self._new_snapshot(label))
         return {name: self.spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
 
+    def add_delta(self, name: str, rows: DataFrame, stale: DataFrame, label: str = "") -> None:
+        """Hide a table's rows that agree with a row of ``stale`` on its columns, and add ``rows``, in one commit."""
+        self._write({name: rows, f"{name}_stale": stale}, self._new_snapshot(label) + DELTA)
+
+    def compact(self, name: str, schema: str, keys: Sequence[str], max_deltas: int, label: str = "") -> None:
+        """Fold more than ``max_deltas`` deltas into one, or into the table once they outweigh half of it."""
+        *deltas, base = self._current(name)
+        if len(deltas) <= max_deltas:
+            return
+        sizes = [self._files.size(self._path(table, delta)) for delta in deltas for table in (name, f"{name}_stale")]
+        if 2 * sum(sizes) > self._files.size(self._path(name, base)):
+            self.replace_all({name: self.read(name, schema).sort(*keys)}, label)
+        else:
+            stale = self._scan(f"{name}_stale", [self._path(f"{name}_stale", delta) for delta in deltas])
+            rows, stale = self._resolve(name, deltas, schema).sort(*keys), stale.select(*keys).distinct()
+            self._write({name: rows, f"{name}_stale": stale}, self._new_snapshot(label) + FOLDED)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable, *, keep_others: bool = True, label: str = ""
     ) -> None:
@@ -68,15 +87,9 @@ class Store:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read the current state of a table."""
-        snapshot = self.snapshot(name)
-        if snapshot is None:
+        if not (snapshots := self._current(name)):
             raise FileNotFoundError(f"There is no table {name} in {self.folder}")
-        paths = list(self.partitions(name).values()) or [self._path(name, snapshot)]
-        reader = self.spark.read.option("basePath", f"{self.folder}/{name}")
-        if schema is None:
-            return reader.parquet(*paths).drop("snapshot")
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return reader.schema(declared).parquet(*paths).select(declared.names)
+        return self._resolve(name, snapshots, schema)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table that a stream may not have written to yet."""
@@ -108,13 +121,45 @@ class Store:
     def superseded(self, name: str) -> list[str]:
         """List the snapshot folders of a table from which no current row is read."""
         in_use = {path.rpartition("/")[0] for path in self.partitions(name).values()}
+        in_use.update(self._path(name, snapshot) for snapshot in self._current(name))
         older = [self._path(name, snapshot) for snapshot in self._committed(name)][1:]
         return [path for path in older if path not in in_use]
 
-    def _committed(self, name: str) -> Iterator[str]:
+    def _current(self, name: str) -> list[str]:
+        """List the deltas in force, newest first, and last the snapshot that they apply to."""
+        snapshots = []
+        for snapshot in self._committed(name):
+            snapshots.append(snapshot)
+            if snapshot.endswith(FOLDED):
+                snapshots.append(next(self._committed(name, deltas=False)))
+            if not snapshots[-1].endswith(DELTA):
+                break
+        return snapshots
+
+    def _resolve(self, name: str, snapshots: list[str], schema: StructType | str | None) -> DataFrame:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        paths = list(self.partitions(name).values()) or [self._path(name, snapshot) for snapshot in snapshots]
+        rows = self._scan(name, paths, declared)
+        if deltas := [self._path(f"{name}_stale", snapshot) for snapshot in snapshots if snapshot.endswith(DELTA)]:
+            stale = self._scan(f"{name}_stale", deltas)
+            same_key = [rows[key].eqNullSafe(stale[key]) for key in stale.columns if key != "snapshot"]
+            rows = rows.join(stale, [*same_key, rows["snapshot"] < stale["snapshot"]], "anti")
+        return rows.drop("snapshot") if declared is None else rows.select(declared.names)
+
+    def _scan(self, name: str, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self.folder}/{name}")
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+
+    def _write(self, tables: dict[str, DataFrame], snapshot: str) -> dict[str, str]:
+        paths = {name: self._path(name, snapshot) for name in tables}
+        in_parallel(self.spark, *(partial(_writer(rows).parquet, paths[name]) for name, rows in tables.items()))
+        self._commit(snapshot)
+        return paths
+
+    def _committed(self, name: str, deltas: bool = True) -> Iterator[str]:
         for entry in reversed(self._files.names(f"{self.folder}/{name}")):
             snapshot = entry.removeprefix(SNAPSHOT)
-            if self._files.exists(f"{self.folder}/_commits/{snapshot}"):
+            if (deltas or not snapshot.endswith(DELTA)) and self._files.exists(f"{self.folder}/_commits/{snapshot}"):
                 yield snapshot
 
     def _new_snapshot(self, label: str = "") -> str:

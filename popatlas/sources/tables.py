@@ -13,6 +13,8 @@ from popatlas.schemas import ELEMENT_TABLES, TABLES
 from popatlas.sources.files import Files
 from popatlas.sources.store import Store
 
+FEATURE_TABLES = ["map_polygons", "map_points"]
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one table of a source folder."""
@@ -66,7 +68,7 @@ def fingerprint(spark: SparkSession, source: str, names: list[str], *settings) -
         else Store(spark, source).snapshot(name)
         for name in names
     ]
-    return hashlib.sha256(repr((source, states, settings)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:16]
 
 
 def _path(source: str, name: str) -> str:

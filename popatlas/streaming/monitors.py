@@ -16,11 +16,11 @@ from popatlas.operators import windows
 from popatlas.operators.density import DISTRICT, admin_features
 from popatlas.operators.edits import FEATURE
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.joins import matching_rows, points_in_polygons
+from popatlas.operators.joins import narrowed, points_in_polygons
 from popatlas.runtime import in_parallel, stage
-from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.keyed import KeyedTable, lookup_table
 from popatlas.sources.store import Store
-from popatlas.sources.tables import read_features, stream_table
+from popatlas.sources.tables import FEATURE_TABLES, fingerprint, read_features, stream_table
 from popatlas.streaming.runner import drain
 
 _EDIT = [*FEATURE, "version"]
@@ -38,13 +38,14 @@ def stream_expired_tiles(
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
     boxes = _by_kind(polygons.selectExpr("osm_id", *polygon_box()), points.selectExpr("osm_id", *point_box()))
-    tiles = stage(windows.in_tiles(boxes, [zoom]).distinct())
+    boxes = lookup_table(store, "feature_boxes", fingerprint(spark, source, FEATURE_TABLES), "osm_id", lambda: boxes)
     table = KeyedTable(store, "stale_tiles", "x int, y int, n_edits bigint, last_edited_at timestamp", ["x", "y"])
     totals = ("sum(n_edits) AS n_edits", "max(last_edited_at) AS last_edited_at")
 
     def expire(edits: DataFrame, number: int) -> None:
         per_feature = stage(aggregate(edits, FEATURE, "count(*) AS n_edits", "max(edited_at) AS last_edited_at"))
-        table.accumulate(aggregate(per_feature.join(tiles, FEATURE), ["x", "y"], *totals), f"batch{number}", *totals)
+        tiles = windows.in_tiles(narrowed(boxes, per_feature, "osm_id").join(per_feature, FEATURE), [zoom]).distinct()
+        table.accumulate(stage(aggregate(tiles, ["x", "y"], *totals)), f"batch{number}", *totals)
 
     feed = stream_table(spark, source, "tag_edits", files_per_batch)
     drain(feed.dropDuplicates(_EDIT), store, "stale_tiles", "append", expire)
@@ -63,14 +64,17 @@ def stream_population_jumps(
     store = Store(spark, output)
     polygons, points = read_features(spark, source)
     tags = _by_kind(polygons.select("osm_id", "population"), points.select("osm_id", "population"))
-    imported = stage(aggregate(tags, FEATURE, f"max({population_number()}) AS old_population").dropna())
+    numbers = aggregate(tags, FEATURE, f"max({population_number()}) AS old_population")
+    inputs = fingerprint(spark, source, FEATURE_TABLES)
+    imported = lookup_table(store, "imported_populations", inputs, "osm_id", numbers.dropna)
     new = population_number("new_population")
     alert = f"""CASE WHEN {new} IS NULL THEN 'lost'
         WHEN {new} != old_population
             AND greatest({new}, old_population) >= {double(factor)} * least({new}, old_population) THEN 'jump' END"""
 
     def raise_alerts(edits: DataFrame, number: int) -> None:
-        compared = edits.withColumnRenamed("population", "new_population").join(imported, FEATURE)
+        compared = narrowed(imported, edits, "osm_id").join(edits, FEATURE)
+        compared = compared.withColumnRenamed("population", "new_population")
         alerts = compared.selectExpr("*", f"{alert} AS alert").where("alert IS NOT NULL")
         store.append("population_alerts", alerts.select(StructType.fromDDL(_ALERTS).names), f"batch{number}")
 
@@ -91,8 +95,9 @@ def stream_edits_by_district(
     store, keys = Store(spark, output), ["edit_day", "district_id"]
     polygons, points = read_features(spark, source)
     districts = admin_features(polygons, [DISTRICT]).selectExpr("polygon_id", "osm_id AS district_id", "way")
-    inside = points_in_polygons(points.select("osm_id", "way.*"), districts)
-    homes = stage(inside.select("osm_id", "district_id").distinct())
+    inside = points_in_polygons(points.select("osm_id", "way.*"), districts).select("osm_id", "district_id")
+    inputs = fingerprint(spark, source, FEATURE_TABLES)
+    homes = lookup_table(store, "point_districts", inputs, "osm_id", inside.distinct)
     by_mapper = KeyedTable(store, "edits_by_mapper", f"{_ACTIVITY}, user_id bigint", [*keys, "user_id"])
     by_district = KeyedTable(store, "edits_by_district", f"{_ACTIVITY}, n_mappers bigint", keys)
     sums = [f"sum({name}) AS {name}" for name in ("n_edits", "n_deletes", "n_with_population")]
@@ -105,9 +110,10 @@ def stream_edits_by_district(
             "count_if(action = 'delete') AS n_deletes",
             f"count_if(action != 'delete' AND {population_number()} IS NOT NULL) AS n_with_population",
         )
-        increments = stage(aggregate(per_point.join(homes, "osm_id", "left"), [*keys, "user_id"], *sums))
+        located = per_point.join(narrowed(homes, edits, "osm_id"), "osm_id", "left")
+        increments = stage(aggregate(located, [*keys, "user_id"], *sums))
         by_mapper.accumulate(increments, f"batch{number}", *sums)
-        touched = matching_rows(by_mapper.read(), increments.select(keys).distinct(), "semi")
+        touched = by_mapper.rows_of(increments.select(keys))
         by_district.merge(aggregate(touched, keys, *sums, "count(user_id) AS n_mappers"), increments)
 
     feed = stream_table(spark, source, "tag_edits", files_per_batch).where("feature_kind = 'point'")

@@ -1,18 +1,21 @@
 """Streams that keep the point table and the density table current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.operators import assembly
-from popatlas.operators.edits import FEATURE, recompute, with_new_flags
+from popatlas.operators.edits import FEATURE, Imported, recompute, with_new_flags
 from popatlas.operators.elements import has_any_tag
 from popatlas.operators.grouping import aggregate
+from popatlas.operators.joins import narrowed
 from popatlas.plans.importing import describe_points
-from popatlas.plans.updates import open_density_table
-from popatlas.runtime import stage
+from popatlas.runtime import in_parallel, stage
 from popatlas.schemas import POINT, TABLES, TAG_KEYS, TAGS
-from popatlas.sources.keyed import KeyedTable
+from popatlas.sources.density import open_density_table, rules_for_merging
+from popatlas.sources.keyed import KeyedTable, lookup_table
 from popatlas.sources.store import Store
-from popatlas.sources.tables import read_features, read_table, stream_table
+from popatlas.sources.tables import FEATURE_TABLES, fingerprint, read_features, read_table, stream_table
 from popatlas.streaming.runner import drain
 
 
@@ -28,9 +31,11 @@ def stream_points_upsert(
     table = KeyedTable(store, "map_points", f"osm_id bigint, version int, {TAGS}, way {POINT}", ["osm_id"])
     if not table.exists():
         table.create(assembly.point_features(assembly.tagged_nodes(nodes), TAG_KEYS, "version"))
+    highest = partial(aggregate, nodes, ["id"], "max(version) AS imported")
+    versions = lookup_table(store, "node_versions", fingerprint(spark, source, ["osm_nodes"]), "id", highest)
 
     def upsert(changes: DataFrame, _: int) -> None:
-        beaten = nodes.join(changes.selectExpr("id", "version AS offered"), "id").where("version >= offered")
+        beaten = narrowed(versions, changes, "id").join(changes, "id").where("imported >= version")
         winners = stage(changes.join(beaten, "id", "anti"))
         tagged = winners.where("action != 'delete'").where(has_any_tag())
         table.merge(assembly.point_features(tagged, TAG_KEYS, "version"), winners.selectExpr("id AS osm_id"))
@@ -47,17 +52,31 @@ def stream_density_refresh(
     """Keep the density table and its flags current while tag edits stream in.
 
     ``winning_edits`` holds the highest edit of each feature. After every batch the boundaries that its edits
-    can affect are computed again from those.
+    can affect are computed again from those, by the table's own rules. Their features are fetched from sorted
+    copies, which the first run stores.
     """
-    store = Store(spark, output)
-    polygons, points = read_features(spark, source)
-    density = open_density_table(store, polygons, points)
-    winners = KeyedTable(store, "winning_edits", TABLES["tag_edits"], FEATURE)
+    store, inputs = Store(spark, output), fingerprint(spark, source, FEATURE_TABLES)
+    rules = rules_for_merging(store)
+
+    def sorted_copy(name: str, rows: DataFrame) -> DataFrame:
+        return lookup_table(store, name, inputs, "name" if name == "points_by_name" else "osm_id", lambda: rows)
+
+    forms = Imported.of(*read_features(spark, source))._asdict()
+    density = open_density_table(store, source, rules)
+    imported = Imported(*in_parallel(spark, *(partial(sorted_copy, *form) for form in forms.items())))
+    winners = KeyedTable(store, "winning_edits", TABLES["tag_edits"], ["osm_id", "feature_kind"])
+
+    def merge(current: DataFrame, touched: DataFrame) -> None:
+        density.merge(*with_new_flags(density.read(), recompute(imported, current, touched, rules)))
 
     def refresh(edits: DataFrame, _: int) -> None:
+        current = winners.read().join(edits, FEATURE, "anti").unionByName(edits)
+        merge(current, stage(edits.unionByName(winners.rows_of(edits.select("osm_id", "feature_kind")))))
         winners.merge(edits)
-        density.merge(*with_new_flags(density.read(), recompute(polygons, points, winners.read(), touched=edits)))
 
+    # A table that was built anew after the last batch lacks the edits so far.
+    if winners.exists() and store.snapshot("density") == store.snapshot("density_rules"):
+        merge(winners.read(), winners.read())
     feed = stream_table(spark, source, "tag_edits", files_per_batch)
     drain(_highest_so_far(feed, FEATURE), store, "density", "update", refresh)
     return density.read().drop("way")

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from popatlas.plans import updates
@@ -12,7 +13,7 @@ from popatlas.plans.extracts import filter_extract
 from popatlas.plans.layers import legend_table
 from popatlas.plans.literal import density_table_literal
 from popatlas.plans.tiles import build_tile_index
-from popatlas.runtime import in_parallel, scratch_folder, stage, temporary_scratch
+from popatlas.runtime import in_parallel, scratch_folder, small_table, stage, temporary_scratch
 from popatlas.sources.keyed import KeyedTable
 from popatlas.sources.store import Store
 from popatlas.streaming import monitors, tables
@@ -40,19 +41,33 @@ def test_a_failed_write_leaves_all_earlier_tables(spark, tmp_path):
     assert (store.read("a").count(), len(store.superseded("a"))) == (3, 1)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    zeros = spark.range(100).selectExpr("id", "0 AS n")
-    KeyedTable(store, "numbers", "id bigint, n int", ["id"], buckets=4).create(zeros)
-    before, table = store.partitions("numbers"), KeyedTable(store, "numbers", "id bigint, n int", ["id"])
+def test_a_merge_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(Store(spark, str(tmp_path)), "numbers", "id bigint, n int", ["id"])
+    table.create(spark.range(100_000).selectExpr("id", "0 AS n"))
     for _ in range(2):
-        table.merge(spark.range(7, 8).selectExpr("id", "1 AS n"))
-    assert dict(table.read().collect()) == {number: int(number == 7) for number in range(100)}
-    assert len(set(store.partitions("numbers").values()) - set(before.values())) == 1
-    table.merge(table.read().limit(0), spark.range(100))
+        before = set(tmp_path.rglob("*.parquet"))
+        table.merge(spark.range(0, 100_000, 1000).selectExpr("id", "1 AS n"))
+        written = set(tmp_path.rglob("*.parquet")) - before
+        assert sum(pq.read_metadata(file).num_rows for file in written) == 100 + 100
+    assert table.read().selectExpr("count(*)", "count_if(n = int(id % 1000 = 0))").first() == (100_000, 100_000)
+    table.merge(table.read().limit(0), spark.range(100_000))
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize(("n_rows", "rewritten"), [(3, True), (100_000, False)])
+def test_deltas_are_folded_or_merged_into_the_table(spark, tmp_path, n_rows, rewritten):
+    store, schema = Store(spark, str(tmp_path)), "id bigint, n bigint"
+    table = KeyedTable(store, "numbers", schema, ["id"], max_deltas=2)
+    table.create(spark.range(n_rows).selectExpr("id", "0L AS n"))
+    first = store.snapshot("numbers")
+    table.merge(table.read().limit(0), spark.range(1))
+    for batch in (0, 1, 1, 2, 3, 3):
+        table.accumulate(small_table(spark, [(1, 1), (None, 10)], schema), f"batch{batch}", "sum(n) AS n")
+    assert dict(table.read().where("id IS NULL OR id < 3").collect()) == {1: 4, 2: 0, None: 40}
+    assert any(path.endswith(first) for path in store.superseded("numbers")) == rewritten
+    assert not [file for file in table.read().inputFiles() for path in store.superseded("numbers") if path in file]
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark)
 
@@ -127,7 +142,7 @@ def test_polygon_update_survives_a_stop_and_a_repeat(spark, handmade, tmp_path):
 def test_merged_density_equals_a_rebuild_and_a_second_merge_changes_nothing(spark, handmade, tmp_path):
     assert not updates.upsert_density_table(spark, handmade, str(tmp_path)).isEmpty()
     assert updates.upsert_density_table(spark, handmade, str(tmp_path)).isEmpty()
-    stored = Store(spark, str(tmp_path)).read("density").drop("way", "bucket")
+    stored = Store(spark, str(tmp_path)).read("density").drop("way")
     assert_same_rows(rows(stored), stated(handmade, "stream_density_refresh"))
 
 
@@ -153,3 +168,5 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, handmade, tmp_path,
     for checkpoint in Path(output, "_checkpoints").iterdir():
         undo_commits(checkpoint / "commits", 1)
     assert_same_rows(rows(stream(spark, source, output)), stated(handmade, stream.__name__))
+    for lookup in ("node_versions", "points_by_name", "feature_boxes", "imported_populations", "point_districts"):
+        assert len(list(Path(output).glob(f"{lookup}/snapshot=*"))) <= 1
