@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from popatlas.functions.geometry import line_length
+from popatlas.functions.geometry import SLIVER_M2, line_length
 from popatlas.functions.sql import double, total
 from popatlas.kernels.mending import Step, nearest_pairs, surplus_ways
 from popatlas.kernels.overlay import in_odd_number
 from popatlas.operators.assembly import Outlines
 from popatlas.operators.batches import map_batches
+from popatlas.operators.clipping import small_pieces
 from popatlas.operators.grouping import aggregate
-from popatlas.operators.intersection import with_validity
+from popatlas.operators.intersection import piece_overlaps, piece_pairs, with_validity
 from popatlas.operators.overlay import combine
 from popatlas.operators.rings import WAY_ENDS, stitch_rings
-from popatlas.runtime import stage
+from popatlas.runtime import checkpoint, stage
 from popatlas.schemas import LINE
 
 MAX_GAP_SHARE = 0.5
@@ -34,9 +35,17 @@ class Repairs(NamedTuple):
 
 
 def faulty_relations(outlines: Outlines) -> DataFrame:
-    """List the rejected relations, and with reason 'crossing' those that assemble into an invalid polygon."""
-    checked = with_validity(outlines.polygons().selectExpr("-osm_id AS relation_id", "array(way) AS polygons"))
-    tangled = checked.where("NOT valid").selectExpr("relation_id", "'crossing' AS fault").distinct()
+    """List the rejected relations, and with reason 'crossing' those whose polygons are invalid or overlap."""
+    shapes = outlines.polygons().selectExpr("-osm_id AS relation_id", "polygon_id", "array(way) AS polygons")
+    checked = checkpoint(with_validity(shapes))
+    with_several = outlines.rings.where("n_rings > 1").select("relation_id").distinct()
+    sound = checked.where("valid").join(with_several, "relation_id", "semi")
+    pieces = checkpoint(small_pieces(sound.selectExpr("relation_id", "polygon_id", "polygons[0] AS way")))
+    pairs = piece_pairs(pieces, pieces.withColumnRenamed("polygon_id", "other_id"), on=["relation_id"])
+    overlaps = piece_overlaps(pairs.where("polygon_id < other_id"))
+    doubled = aggregate(overlaps, ["relation_id"], f"sum(area_m2) <= {SLIVER_M2} AS valid")
+    findings = checked.select("relation_id", "valid").union(doubled)
+    tangled = findings.where("NOT valid").selectExpr("relation_id", "'crossing' AS fault").distinct()
     return (
         outlines.relations.join(tangled, "relation_id", "left")
         .selectExpr("relation_id", "tags", "coalesce(reason, fault) AS reason")

@@ -8,7 +8,7 @@ from popatlas.operators.intersection import with_validity
 from popatlas.plans import importing
 from popatlas.plans.updates import update_boundary_polygons
 from popatlas.sources.pbf import decode_blocks, read_blocks
-from tests import pbf_writer, world
+from tests import pbf_reader, pbf_writer, world
 from tests.brute_force import Extract, bounds, current, five_tags, length
 from tests.compare import assert_same_rows, job, rows, stated, table
 
@@ -53,9 +53,9 @@ def test_updated_polygons_equal_a_new_import(outcome):
 
 
 @job(importing.import_extract)
-def test_extract_gives_every_feature_once(outcome, spark):
-    decoded = decode_blocks(read_blocks(spark, outcome.source))
-    extract, expected = Extract(*(rows(decoded[name]) for name in ELEMENT_TABLES)), []
+def test_extract_gives_every_feature_once(outcome):
+    decoded = pbf_reader.elements(table(outcome.source, "pbf_blocks"))
+    extract, expected = Extract(*(decoded[name] for name in ELEMENT_TABLES)), []
 
     def expect(kind: str, osm_id: int, element: dict, way: list[list[dict]]) -> None:
         if tags := five_tags(element):
@@ -77,6 +77,60 @@ def test_extract_gives_every_feature_once(outcome, spark):
     assert_same_rows(outcome.rows, expected, absolute=1e-4)
     for name, key in (("map_polygons", "polygon_id"), ("map_lines", "line_id")):
         assert max(Counter(row[key] for row in outcome.stored(name)).values()) == 1
+    polar = [number for number, node in extract.nodes.items() if five_tags(node) and number not in extract.position]
+    assert sorted(row["node_id"] for row in outcome.stored("rejected_nodes")) == sorted(polar)
+    broken = [number for number, way in extract.ways.items() if five_tags(way) and not extract.path(number)]
+    assert sorted(row["way_id"] for row in outcome.stored("rejected_ways")) == sorted(broken) != []
+
+
+@job(importing.decode_extract)
+def test_decoded_elements_are_those_of_a_plain_reader(outcome):
+    expected = pbf_reader.elements(table(outcome.source, "pbf_blocks"))
+    for name in ELEMENT_TABLES:
+        by_version = {(row["id"], row["version"]): row for row in outcome.stored(name)}
+        assert by_version == {(row["id"], row["version"]): row for row in expected[name]}
+    damaged = sorted((row["file_name"], row["block_no"]) for row in outcome.stored("damaged_blocks"))
+    assert damaged == sorted(expected["damaged_blocks"])
+
+
+@pytest.mark.scenario
+@pytest.mark.parametrize(("place", "value"), [(0, 0x7F), (4, 0xFF), (14, 0x01), (14, 0xFF)])
+def test_a_bad_header_costs_only_its_own_block(spark, tmp_path, place, value):
+    nodes = world.raw_elements()["osm_nodes"]
+    blocks = [bytearray(pbf_writer.block("node", nodes[start : start + 5])) for start in range(0, 20, 5)]
+    # The second header is deliberately corrupted.
+    blocks[1][place] = value
+    (tmp_path / "a.osm.pbf").write_bytes(b"".join(blocks))
+    listed = [{"file_name": "a.osm.pbf", "block_no": n, "payload": bytes(block)} for n, block in enumerate(blocks)]
+    from_table = decode_blocks(read_blocks(spark, world.write_tables(tmp_path / "table", pbf_blocks=listed)))
+    from_file = decode_blocks(read_blocks(spark, str(tmp_path / "a.osm.pbf"), range_bytes=37 + 100 * place))
+    assert from_file["osm_nodes"].count() == 15
+    assert rows(from_file["osm_nodes"].sort("id")) == rows(from_table["osm_nodes"].sort("id"))
+    skipped = from_file["damaged_blocks"].selectExpr("min(start)", "sum(n_bytes)").first()
+    assert skipped == (len(blocks[0]), len(blocks[1]))
+
+
+@pytest.mark.scenario
+def test_blocks_of_any_size_are_read(spark, tmp_path):
+    nodes = world.raw_elements()["osm_nodes"][:3]
+    huge = [node | {"tags": {"note": "x" * 2**25}} for node in nodes]
+    blocks = [pbf_writer.block("node", [huge[n]], packed=bool(n)) for n in (0, 1)]
+    (tmp_path / "a.osm.pbf").write_bytes(b"".join([*blocks, pbf_writer.block("node", nodes[2:])]))
+    decoded = decode_blocks(read_blocks(spark, str(tmp_path), range_bytes=2**24))
+    assert (decoded["osm_nodes"].count(), decoded["damaged_blocks"].count()) == (3, 0)
+
+
+@pytest.mark.scenario
+def test_crossing_outer_rings_are_reported_and_untangled(spark, tmp_path):
+    corners = [(x + shift, y + shift) for shift in (0, 8) for x, y in ((0, 0), (10, 0), (10, 10), (0, 10))]
+    nodes = [{"id": n + 1, "version": 1} | world.degrees(*corner) for n, corner in enumerate(corners)]
+    ways = [{"id": n + 1, "version": 1, "refs": [4 * n + step % 4 + 1 for step in range(5)]} for n in (0, 1)]
+    members = [{"type": "way", "ref": way["id"], "role": "outer"} for way in ways]
+    relation = {"id": 1, "version": 1, "members": members, "tags": {"type": "boundary", "name": "Twice"}}
+    source = world.write_tables(tmp_path, osm_nodes=nodes, osm_ways=ways, osm_relations=[relation])
+    (report,) = rows(importing.repair_boundaries(spark, source))
+    assert (report["reason"], report["n_polygons"]) == ("crossing", 2)
+    assert report["area_m2"] == pytest.approx(2 * (100 - 4) * 1e6, rel=1e-4)
 
 
 @job(importing.decode_extract)
