@@ -62,3 +62,19 @@ def close_paths(paths: list[list[complex]]) -> list[list[complex]]:
             raise ArithmeticError(f"An outline breaks off at the side of a cell, at {walk[-1]}")
         rings += simple_loops(walk)
     return rings
+
+
+def order_paths(heads: np.ndarray, tails: np.ndarray) -> list[list[int]]:
+    """From their ends alone, list the numbers of the paths that make up each ring of ``close_paths``."""
+    tokens = [[head, complex(np.inf, i), tail] for i, (head, tail) in enumerate(zip(heads.tolist(), tails.tolist()))]
+    return [[int(token.imag) for token in ring[1::2]] for ring in close_paths(tokens)]
+
+
+def unpinched(ring: np.ndarray) -> list[np.ndarray]:
+    """Divide a closed ring into simple ones at the vertices that it passes more than once."""
+    _, vertex, visits = np.unique(ring, return_inverse=True, return_counts=True)
+    knots = np.flatnonzero(visits[vertex] > 1)
+    return [
+        np.concatenate([*(ring[knots[i] : knots[i + 1]] for i in paths), ring[knots[paths[:1]]]])
+        for paths in order_paths(ring[knots[:-1]], ring[knots[1:]])
+    ]

@@ -3,9 +3,12 @@
 import numpy as np
 
 from popatlas.kernels.crossings import Edges, segment_distance, signed_distances
-from popatlas.kernels.ragged import Rings
+from popatlas.kernels.ragged import Rings, expand, portions
 
 SQUARES_AT_ONCE = 1024
+# A polygon is a sliver if its squared perimeter exceeds its area this many times for each edge.
+SLIVER_RATIO = 100
+RESOLUTION_M = 1e-8
 
 _QUADRANTS = np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j])
 
@@ -48,12 +51,20 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
     """Find in each polygon a position whose clearance is at least ``accuracy`` times the greatest there is.
 
     ``seeds`` lie inside the polygons. Squares are quartered for as long as they might hold a position that
-    is enough better than the best one known.
+    is enough better than the best one known. A sliver would need squares all along it, and is searched otherwise.
     """
     edges, shape = Edges.of(rings), np.arange(len(seeds))
     best, clearance = seeds.copy(), signed_distances(seeds, shape, edges)
     low, high = rings.boxes(len(seeds))
-    pending = [((low + high) / 2, np.maximum((high - low).real, (high - low).imag) / 2, shape)]
+    is_outer = np.diff(rings.shape, prepend=-1) != 0
+    area = np.bincount(rings.shape, np.abs(rings.signed_areas()) * np.where(is_outer, 1, -1))
+    is_sliver = np.bincount(edges.cell, np.abs(edges.b - edges.a)) ** 2 > SLIVER_RATIO * np.bincount(edges.cell) * area
+    for i in np.flatnonzero(is_sliver):
+        own = edges.only(edges.cell == i)
+        offset, clearance[i] = _sliver_pole(own.a - seeds[i], own.b - seeds[i], clearance[i], accuracy)
+        best[i] += offset
+    low, high, shape = low[~is_sliver], high[~is_sliver], shape[~is_sliver]
+    pending = [((low + high) / 2, np.maximum((high - low).real, (high - low).imag) / 2, shape)] if len(shape) else []
     while pending:
         centre, half_side, shape = pending.pop()
         centre = (centre[:, None] + half_side[:, None] / 2 * _QUADRANTS).ravel()
@@ -69,3 +80,42 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
         for part in (hopeful[turn == number] for number in np.unique(turn)):
             pending.append((centre[part], half_side[part], shape[part]))
     return best, clearance
+
+
+def _sliver_pole(a: np.ndarray, b: np.ndarray, clearance: float, accuracy: float) -> tuple[complex, float]:
+    """Improve on the origin's clearance by halving trapezoids that tile the polygon.
+
+    The mean distance to two edges bounds the clearance, and being convex it is greatest at a corner. Between
+    opposite sides of a strip that bound is tight however long the strip is.
+    """
+    best, pending = 0j, [_trapezoids(a, b)]
+    while pending:
+        cells = pending.pop()
+        for part in portions(np.full(len(cells), len(a)), 20 * SQUARES_AT_ONCE):
+            corners = cells[part]
+            to_centre = segment_distance(corners.mean(axis=1)[:, None], a, b)
+            if (found := to_centre.min(axis=1)).max() > clearance:
+                best, clearance = corners[found.argmax()].mean(), found.max()
+            to_corners = segment_distance(corners[:, :, None], a, b)
+            to_nearest = np.take_along_axis(to_corners, to_centre.argmin(axis=1)[:, None, None], axis=2)
+            bound = (to_corners + to_nearest).max(axis=1).min(axis=1) / 2
+            if len(hopeful := corners[accuracy * bound > clearance + RESOLUTION_M]):
+                pending.append(_halves(hopeful))
+    return best, clearance
+
+
+def _trapezoids(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cut a polygon at the height of every vertex; returns the four corners of each part."""
+    levels = np.unique(a.imag)
+    edge, slab = expand(*(np.searchsorted(levels, limit(a.imag, b.imag)) for limit in (np.minimum, np.maximum)))
+    start, along = a[edge], (b - a)[edge]
+    low, high = (start + (levels[slab + side] - start.imag) / along.imag * along for side in (0, 1))
+    west, east = np.lexsort(((low + high).real, slab)).reshape(-1, 2).T
+    return np.stack([low[west], low[east], high[east], high[west]], axis=1)
+
+
+def _halves(corners: np.ndarray) -> np.ndarray:
+    """Cut quadrilaterals through their longest side and the one opposite."""
+    longest = np.abs(np.roll(corners, -1, axis=1) - corners).argmax(axis=1)
+    p, q, r, s = np.take_along_axis(corners, (longest[:, None] + np.arange(4)) % 4, axis=1).T
+    return np.hstack([[p, (p + q) / 2, (r + s) / 2, s], [(p + q) / 2, q, r, (r + s) / 2]]).T

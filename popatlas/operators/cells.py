@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from popatlas.functions.geometry import point, polygon_box
-from popatlas.functions.sql import double
+from popatlas.functions.sql import double, let
 from popatlas.kernels.ragged import Rings
 from popatlas.operators.clipping import cut
 from popatlas.operators.grouping import aggregate, stacked
@@ -17,8 +17,9 @@ from popatlas.runtime import checkpoint, stage, stage_counted, task_count
 CELL = ["cell_size", "cell_x", "cell_y"]
 OPERANDS = ["rings", "other_rings"]
 
-# Cell sides lie this far past whole metres, where vertices hardly ever are; any that are there get moved.
+# Cell sides lie this far past whole metres, where vertices hardly ever are; any that are there step aside.
 SIDE_OFFSET = 41475559 / 2**26
+SIDE_STEP = 1e-5
 MAX_DIVISIONS = 256
 
 
@@ -74,6 +75,21 @@ def cell_corners(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return south_west, south_west + size * (1 + 1j)
 
 
+def without_cuts(vertices: str) -> str:
+    """An open ring as it was before cell sides cut its edges, and made its vertices step aside."""
+    before, after = "path[pmod(i - 1, size(path))]", "path[(i + 1) % size(path)]"
+    dx, dy = f"({after}.x - {before}.x)", f"({after}.y - {before}.y)"
+    straight = f"abs({dx} * (v.y - {before}.y) - {dy} * (v.x - {before}.x)) <= 1E-6D * hypot({dx}, {dy})"
+    corners = f"filter(path, (v, i) -> NOT (({_on_side('v.x')} OR {_on_side('v.y')}) AND {straight}))"
+    sides = {v: f"floor({v}) + {double(SIDE_OFFSET)}" for v in ("v.x", "v.y")}
+    x, y = (f"if({v} = {side} + {double(SIDE_STEP)}, {side}, {v})" for v, side in sides.items())
+    return let("path", vertices, f"transform({corners}, v -> {point(x, y)})")
+
+
+def _on_side(coordinate: str) -> str:
+    return f"{coordinate} - floor({coordinate}) = {double(SIDE_OFFSET)}"
+
+
 def _crowded_cells(pieces: DataFrame, cell: list[str], max_vertices: int, fineness: int) -> DataFrame:
     load = aggregate(
         pieces.selectExpr(*cell, "size(flatten(rings)) AS vertices", *polygon_box("rings")),
@@ -94,6 +110,6 @@ def _without_copies(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _off_cell_sides(pieces: DataFrame) -> DataFrame:
-    x, y = (f"if({v} - floor({v}) = {double(SIDE_OFFSET)}, {v} + 1E-5D, {v})" for v in ("v.x", "v.y"))
+    x, y = (f"if({_on_side(v)}, {v} + {double(SIDE_STEP)}, {v})" for v in ("v.x", "v.y"))
     moved = f"transform(rings, ring -> transform(ring, v -> {point(x, y)})) AS rings"
     return pieces.selectExpr("* EXCEPT (rings)", moved)

@@ -11,12 +11,14 @@ from popatlas.operators import assembly, intersection, layers, overlay
 from popatlas.operators.cells import SIDE_OFFSET
 from popatlas.operators.clipping import as_pieces, small_pieces
 from popatlas.operators.clustering import cluster_points
-from popatlas.operators.declutter import label_boxes, with_shown
+from popatlas.operators.declutter import block_margins, label_boxes, with_boxes, with_shown
 from popatlas.operators.density import boundary_populations
 from popatlas.operators.diffusion import harmonic_fill
 from popatlas.operators.edits import population_runs
+from popatlas.operators.generalise import with_poles
 from popatlas.operators.graph import connected_components, shortest_chains
-from popatlas.operators.joins import boxes_meeting
+from popatlas.operators.joins import boxes_meeting, narrowed, points_in_polygons
+from popatlas.operators.windows import in_tiles
 from popatlas.plans.shapes import window_scan
 from popatlas.runtime import small_table
 from popatlas.schemas import POLYGON
@@ -73,6 +75,9 @@ def test_outlines_are_joined_across_cells(spark, offset):
     around = set(product(range(-1, 15), repeat=2))
     sizes_and_rings = sorted((len(patch), len(patches(around - patch))) for patch in patches(land - lakes))
     assert sorted((round(row["area_m2"] / 64**2, 3), len(row["way"])) for row in rows(found)) == sizes_and_rings
+    undivided = overlay.combine(pieces(land), ["key"], pieces(lakes))
+    in_cells, whole = (sorted(shapes.selectExpr("explode(way)").collect()) for shapes in (found, undivided))
+    assert in_cells == whole
 
 
 def test_covered_area_of_a_crowded_piece(spark):
@@ -127,6 +132,47 @@ def test_crowded_label_blocks_take_several_passes(spark, handmade):
     assert {row["shown"] for row in at_once} == {True, False}
 
 
+def test_long_labels_leave_the_block_size_alone(spark):
+    chance = random.Random(7)
+    spots = [(n, "x" * (8 if n % 40 else 255), chance.uniform(0, 4000), chance.uniform(0, 400)) for n in range(400)]
+    labels = with_boxes(small_table(spark, spots, "turn int, label string, x double, y double"))
+    assert block_margins(labels) == pytest.approx(block_margins(labels.where("length(label) = 8")))
+    shown = []
+    for turn, text, x, y in spots:
+        if not any(abs(x - east) < 3.5 * len(text + other) and abs(y - north) < 24 for _, other, east, north in shown):
+            shown.append((turn, text, x, y))
+    assert sorted(with_shown(labels).where("shown").select(*labels.columns[:4]).collect()) == shown
+
+
+def test_slivers_get_their_poles_quickly(spark):
+    mm = 1e-6
+    bent = world.ring((0, 0), (10, 0), (10, 10), (10 - 3 * mm, 10), (10 - 3 * mm, mm), (0, mm))
+    slanted = world.ring((0, 0), (6, 8), (6 - 0.8 * mm, 8 + 0.6 * mm), (-0.8 * mm, 0.6 * mm))
+    wedge = world.ring((0, 0), (9, 0), (9, 2 * mm))
+    slivers = [(0.5, world.box(0, 0, 10, mm)), (1.5, bent), (0.5, slanted), (1.0, wedge)]
+    table = small_table(spark, [(widest, [ring]) for widest, ring in slivers], f"widest_mm double, way {POLYGON}")
+    shares = [1000 * row["clearance_m"] / row["widest_mm"] for row in rows(with_poles(table))]
+    assert len(shares) == 4 and all(0.95 <= share < 1.04 for share in shares)
+
+
+def test_the_tiles_of_one_box_are_spread_over_tasks(spark):
+    box = small_table(spark, [(1.0, 1.0, 99_000.0, 99_000.0)], "xmin double, ymin double, xmax double, ymax double")
+    tiles = in_tiles(box, [18]).selectExpr("x", "y", "spark_partition_id() AS task")
+    n_tiles, n_distinct, n_tasks = tiles.selectExpr("count(*)", "count(DISTINCT x, y)", "count(DISTINCT task)").first()
+    assert n_tiles == n_distinct == 648**2 and n_tasks >= 8
+
+
+def test_spatial_joins_broadcast_no_exploded_side(spark, given):
+    polygons, points = read_features(spark, given)
+    pairs = points_in_polygons(points.select("osm_id", "way.*"), polygons.select("polygon_id", "way"))
+    assert "Broadcast" not in final_plan(pairs)
+
+
+def test_the_keys_of_a_batch_reach_the_parquet_scan(spark, given):
+    batch = spark.range(20).toDF("osm_id")
+    assert "PushedFilters: [In(osm_id" in final_plan(narrowed(read_table(spark, given, "map_points"), batch, "osm_id"))
+
+
 def test_runs_continue_across_blocks_of_versions(spark, tmp_path):
     chance = random.Random(6)
     texts = [text for _ in range(40) for text in [chance.choice(["1", "2", None])] * chance.choice([1, 1, 2, 11])]
