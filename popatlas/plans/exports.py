@@ -9,9 +9,10 @@ from popatlas.functions.projection import latitude, longitude
 from popatlas.functions.style import ATTRIBUTION, CLASS_BREAKS, density_fill
 from popatlas.operators import layers
 from popatlas.operators.density import DENSITY_COLUMNS
-from popatlas.operators.images import map_images
+from popatlas.operators.images import map_images, tile_windows
 from popatlas.operators.windows import DEFAULT_VIEW, View, with_window
-from popatlas.runtime import spread
+from popatlas.plans.rendering import PYRAMID_ZOOMS
+from popatlas.runtime import spread, stage
 from popatlas.sources.density import read_density
 from popatlas.sources.files import write_files
 from popatlas.sources.store import Store
@@ -30,15 +31,40 @@ def export_map_png(
 ) -> DataFrame:
     """Draw one finished map, with borders, marked extremes, legend and attribution, and save it as a PNG file.
 
-    ``view`` is longitude, latitude, zoom, width, height and scale. Every run writes a new folder in ``map_png``.
+    ``view`` is longitude, latitude, zoom, width, height and scale. Every run writes a new folder in ``map_png``,
+    and the exact text and pixel of each label to ``map_file_labels``.
     """
-    window = with_window(spark.range(1).selectExpr("'map' AS image", "true AS framed", *View(*view).columns()))
+    names = "'map' AS image", "'map' AS sheet", "true AS framed"
+    window = with_window(spark.range(1).selectExpr(*names, *View(*view).columns()))
     mask = layers.mask(read_table(spark, source, "map_polygons"), mask_country) if mask_country else None
     density, lines = read_density(spark, source), read_table(spark, source, "map_lines")
-    image = map_images(window, density, lines, mask, breaks, attribution)
-    files = image.selectExpr("concat(image, '.png') AS file_name", "width", "height", "png AS content")
+    picture, labels = map_images(window, density, lines, mask, breaks, attribution)
+    files = picture.selectExpr("concat(image, '.png') AS file_name", "width", "height", "png AS content")
     store = Store(spark, output)
-    return store.replace("map_files", write_files(files, store.new_artifact("map_png")))
+    saved = write_files(files, store.new_artifact("map_png"))
+    return store.replace_all({"map_files": saved, "map_file_labels": labels})["map_files"]
+
+
+def export_tiles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    zooms: Sequence[int] = PYRAMID_ZOOMS,
+    breaks: Sequence[float] = CLASS_BREAKS,
+    mask_country: str | None = None,
+) -> DataFrame:
+    """Save every tile that has a boundary as <z>/<x>/<y>.png, the layout that web maps load from any file host.
+
+    Every run writes a new folder in ``tiles``, and the exact text and pixel of each label to ``tile_labels``.
+    """
+    mask = layers.mask(read_table(spark, source, "map_polygons"), mask_country) if mask_country else None
+    density, lines = stage(read_density(spark, source)), read_table(spark, source, "map_lines")
+    pictures, labels = map_images(tile_windows(density, zooms), density, lines, mask, breaks, ATTRIBUTION)
+    files = pictures.selectExpr("concat(replace(image, 'tile/'), '.png') AS file_name", "png AS content")
+    store = Store(spark, output)
+    saved = write_files(files, store.new_artifact("tiles"))
+    return store.replace_all({"tile_files": saved, "tile_labels": labels})["tile_files"]
 
 
 def export_geojson(
@@ -56,5 +82,6 @@ def export_geojson(
     figures = ", ".join(column for column in DENSITY_COLUMNS if column != "way")
     properties = f"struct({figures}, {density_fill(breaks)} AS fill) AS properties"
     folder = Store(spark, output).new_artifact("density_geojson")
-    density.selectExpr(f"to_json(struct('Feature' AS type, {properties}, geometry))").write.text(folder)
+    feature = f"to_json(struct('Feature' AS type, {properties}, geometry), map('ignoreNullFields', 'false'))"
+    density.selectExpr(feature).write.text(folder)
     return spark.read.text(folder).toDF("feature")

@@ -74,6 +74,7 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
         file_system, path = task_file_system(location)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
+                file_system.create_dir(f"{path}/{name}".rpartition("/")[0])
                 with file_system.open_output_stream(f"{path}/{name}") as file:
                     file.write(content.as_buffer())
             yield batch.drop_columns(["content"]).append_column("n_bytes", pc.binary_length(batch["content"]))

@@ -65,11 +65,12 @@ def painted(source: str, zoom: int) -> dict[tuple[int, int], str]:
 
 def decode_png(data: bytes) -> np.ndarray:
     assert data[:8] == b"\x89PNG\r\n\x1a\n"
-    chunks, at = {}, 8
+    chunks, at = defaultdict(bytes), 8
     while at < len(data):
         end = at + 8 + int.from_bytes(data[at : at + 4])
         assert zlib.crc32(data[at + 4 : end]) == int.from_bytes(data[end : end + 4])
-        chunks[data[at + 4 : at + 8]], at = data[at + 8 : end], end + 4
+        chunks[data[at + 4 : at + 8]] += data[at + 8 : end]
+        at = end + 4
     width, height = struct.unpack(">II", chunks[b"IHDR"][:8])
     colours = np.array([int.from_bytes(chunks[b"PLTE"][i : i + 3]) for i in range(0, len(chunks[b"PLTE"]), 3)])
     return colours[np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)[:, 1:]]
@@ -156,7 +157,12 @@ def test_images_show_the_fills_under_lines_and_text(outcome):
         tiles[f"tile/9/{column // 256}/{line // 256}"][line % 256, column % 256] = int(fill[1:], 16)
     drawn, expected = np.stack([decode_png(images[name]) for name in tiles]), np.stack(list(tiles.values()))
     assert set(drawn[drawn != expected].tolist()) == {WHITE, RED, BLACK}
-    assert (drawn == expected)[expected != WHITE].mean() > 0.6
+    # The letter beside a halo may lie on the next tile.
+    letters = np.pad(drawn == BLACK, ((0, 0), (1, 1), (1, 1)), constant_values=True)
+    beside_text = sliding_window_view(letters, (3, 3), axis=(1, 2)).any(axis=(3, 4))
+    assert ((drawn == expected) | (drawn == RED) | beside_text).all()
+    with_text = {name for name, image in zip(tiles, drawn) if (image == BLACK).any()}
+    assert with_text <= {row["image"] for row in outcome.stored("map_labels")}
 
     requests = {row["viewport_id"]: row for row in table(outcome.source, "viewports")}
     for row in stated(outcome.source, "viewport_windows"):
@@ -168,6 +174,17 @@ def test_images_show_the_fills_under_lines_and_text(outcome):
     assert sorted(row["viewport_id"] for row in outcome.stored("rejected_viewports")) == sorted(requests)
 
 
+@job(exports.export_tiles)
+def test_tiles_are_saved_by_zoom_column_and_row(outcome):
+    (folder,) = Path(outcome.store.folder).glob("tiles/*")
+    files = {str(file.relative_to(folder)): file.stat().st_size for file in folder.rglob("*.png")}
+    assert files == {row["file_name"]: row["n_bytes"] for row in outcome.rows}
+    tiles = {name: decode_png((folder / name).read_bytes()) for name in files if name.startswith("8/")}
+    for (column, line), fill in painted(outcome.source, 8).items():
+        colour = tiles[f"8/{column // 256}/{line // 256}.png"][line % 256, column % 256]
+        assert colour in (int(fill[1:], 16), WHITE, RED, BLACK)
+
+
 @job(exports.export_map_png)
 def test_the_saved_map_shows_the_pixel_table(outcome):
     (file,) = Path(outcome.store.folder).glob("map_png/*/map.png")
@@ -207,7 +224,7 @@ def test_layers_appear_where_and_when_they_should(spark, handmade, tmp_path, cen
 def test_geojson_reads_back_as_the_density_table(outcome):
     ways, found = geometry(outcome.source), []
     for feature in (json.loads(row["feature"]) for row in outcome.rows):
-        found.append(dict.fromkeys(["name", "population", "population_per_km2", "flags"]) | feature["properties"])
+        found.append(feature["properties"])
         rings = zip(feature["geometry"]["coordinates"], ways[found[-1]["polygon_id"]], strict=True)
         for ring_no, (degrees, stored) in enumerate(rings):
             ring = np.array([complex(*mercator(*position).values()) for position in degrees])
@@ -216,6 +233,7 @@ def test_geojson_reads_back_as_the_density_table(outcome):
             winding = (np.conj(ring - ring[0])[:-1] * np.diff(ring)).imag.sum()
             assert winding < 0 if ring_no else winding > -1e-3
     expected = stated(outcome.source, "coloured_density")
+    assert all({"name", "population", "population_per_km2", "flags"} <= set(properties) for properties in found)
     assert_same_rows(found, [pick(row, *found[0]) for row in expected])
 
 
