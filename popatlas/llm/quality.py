@@ -23,6 +23,8 @@ MAX_RULES = 12
 # Before any evidence, a rule counts as right in these shares of so many votes on good and on bad texts: it
 # seldom objects to a good text, and notices only one kind of bad.
 PRIOR_ACCURACY, PRIOR_VOTES = {1: 0.99, -1: 0.3}, 10
+# No rule is believed to catch more of the bad texts than this, or the commonest kind would excuse all others.
+MAX_RECALL = 0.5
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = (*BASE_MEASURES, "n_lines", "n_distinct_words", "n_distinct_pairs", "n_stutters")
@@ -99,7 +101,7 @@ def assess_quality(
     votes = ", ".join(f"CASE WHEN {rule.bad} THEN -1 WHEN {rule.good} THEN 1 ELSE 0 END" for rule in rules)
     voted = settle(_measure(texts)).selectExpr("*", f"array({votes}) AS votes", f"{BASE_FAILED} AS base_failed")
     tally = aggregate(voted.where("NOT base_failed"), ["votes"], "count(DISTINCT text_hash)")
-    model = fit_label_model({tuple(votes): count for votes, count in sorted(tally.collect())}, len(rules))
+    model = fit_label_model({tuple(votes): count for votes, count in sorted(tally.collect())}, len(rules), MAX_RECALL)
 
     terms = [
         f"CASE votes[{index}] WHEN 1 THEN {double(adds[1])} WHEN -1 THEN {double(adds[-1])} ELSE 0 END"
@@ -117,7 +119,9 @@ def drop_low_quality(docs: DataFrame, text_column: str = "text", rules: Sequence
     return assess_quality(nested, rules=rules, keep=["document"]).where("kept").select("document.*")
 
 
-def fit_label_model(tally: Mapping[tuple[int, ...], int], n_rules: int, max_steps: int = 200) -> LabelModel:
+def fit_label_model(
+    tally: Mapping[tuple[int, ...], int], n_rules: int, max_recall: float = 1.0, max_steps: int = 200
+) -> LabelModel:
     """Estimate accuracies by expectation-maximisation from the counts of vote combinations.
 
     Good texts are taken to be the majority, and no rule to be worse than chance. That settles which class is
@@ -134,7 +138,7 @@ def fit_label_model(tally: Mapping[tuple[int, ...], int], n_rules: int, max_step
         good = {votes: count * belief[votes] for votes, count in tally.items()}
         bad = {votes: count - good[votes] for votes, count in tally.items()}
         on_good = [max(0.5, _accuracy(good, rule, 1)) for rule in range(n_rules)]
-        on_bad = [max(1 - on_good[rule], _accuracy(bad, rule, -1)) for rule in range(n_rules)]
+        on_bad = [max(1 - on_good[rule], min(max_recall, _accuracy(bad, rule, -1))) for rule in range(n_rules)]
         model = LabelModel(max(0.6, (sum(good.values()) + 1) / (sum(tally.values()) + 2)), on_good, on_bad)
     return model
 
