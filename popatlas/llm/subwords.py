@@ -11,8 +11,8 @@ import numpy as np
 
 SHORTEST, LONGEST = 3, 6
 CHUNK_CHARS = 2**16
-LEARNING_RATE = 4.0
-LEAST_STEPS = 2000
+LEARNING_RATE = 8.0
+LEAST_STEPS = 3500
 PRIOR_TEXTS = 8
 
 _SPACE = np.uint32(ord(" "))
@@ -77,7 +77,7 @@ def bag_of(text: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(
-    texts: Sequence[bytes], labels: Sequence[int], n_buckets: int = 2**20, dims: int = 8, epochs: int = 3, seed: int = 0
+    texts: Sequence[bytes], labels: Sequence[int], n_buckets: int = 2**20, dims: int = 8, epochs: int = 5, seed: int = 0
 ) -> SubwordModel:
     """Fit embeddings, weights and bias together by stochastic gradient descent on the cross-entropy.
 
