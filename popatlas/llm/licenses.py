@@ -40,8 +40,8 @@ SPELLINGS = {
 }
 
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)[ \t]*+[0-9]{4}|©).*+"
-    r"(?:\n[^\p{L}\p{N}]*+all rights reserved)?"
+    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)[ \t]*+[0-9]{4}|©).*+"
+    r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved)?"
 )
 
 
@@ -82,7 +82,7 @@ def scan_licenses(
 
 def canonical(text: str) -> str:
     """A text in lower case and one spelling, without copyright lines, and with only letters, digits and newlines."""
-    plain = rf"replace(replace(lower({text_of(text)}), '\r\n', '\n'), '&', 'and')"
+    plain = rf"replace(replace(replace(lower({text_of(text)}), '\r\n', '\n'), '\r', '\n'), '&', 'and')"
     for pattern in (_COPYRIGHT_LINE, r"[^\p{L}\p{N}\n]+"):
         plain = f"regexp_replace({plain}, {literal(pattern)}, '')"
     for spelling, preferred in SPELLINGS.items():
