@@ -35,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![0-9]+[a-z])|[A-Z]+(?![a-z])|[0-9][a-z0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A reference with this many digits names no character, and may be too long for int().
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -64,7 +66,7 @@ def page_blocks(html: str) -> list[tuple]:
     """
     page = _Page()
     # As in a browser, a marked section is a comment, and a tag or comment that the page ends in is dropped.
-    page.feed(html.replace("<![", "<! [") + "<br>")
+    page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html).replace("<![", "<! [") + "<br>")
     page.end_block()
     core = _find_core(page, _mark_regions(page))
     for element in page.elements:

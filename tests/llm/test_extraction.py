@@ -85,6 +85,7 @@ def test_odd_rows(spark):
         ("<article>a &lt;b&gt;\n &#233;<i>c</i>&nbsp;d<br>e<script>'<p>x'</script><!-- y --><![z", "a <b> éc d\ne"),
         (ONE, ONE),
         (ONE, ONE),
+        (f"{ONE}&#{'9' * 5000};", f"{ONE}\ufffd"),
         ("</p></div>" + "<div><b>" * 20_000 + ONE, ONE),
         (f"<article>{f'<p>{ONE}' * 20_000}", "\n".join([ONE] * 20_000)),
     ]
