@@ -21,7 +21,7 @@ from popatlas.functions.sql import let
 from popatlas.kernels.ragged import expand
 from popatlas.llm.anchors import Runs, anchor_places, anchored_runs, flat_bytes
 from popatlas.llm.columns import bytes_of, document_key, quoted, unwrap, wrap
-from popatlas.llm.scratch import settle
+from popatlas.llm.scratch import settle, settle_only
 from popatlas.llm.suffix_sort import WORD_BYTES, deep_shallow_ranks
 from popatlas.operators.batches import map_batches
 from popatlas.operators.grouping import aggregate, stacked
@@ -57,7 +57,7 @@ def remove_repeats(
         raise ValueError(f"min_length must be at least {WORD_BYTES}")
     key = document_key(id_column, text_column)
     texts = docs.selectExpr(*key, f"{bytes_of(quoted(text_column))} AS text")
-    spans = settle(_repeated_spans(texts, min_length, bucket_pieces))
+    spans = settle_only(docs.sparkSession, partial(_repeated_spans, texts, min_length, bucket_pieces))
     marked = wrap(docs, *key).join(spans, _KEY, "left").selectExpr("given", "coalesce(spans, array()) AS spans")
     text = bytes_of(f"given.{quoted(text_column)}")
     return unwrap(
@@ -90,7 +90,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_pieces: int) -> DataFr
 
 def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """List for each document the ``runs`` of windows whose anchor occurs more than once in the corpus."""
-    listed = partial(_list_anchors, window=window)
+    # What a task lists depends on the order of its rows, which must therefore be the same when it is run again.
+    texts, listed = texts.sortWithinPartitions(_KEY), partial(_list_anchors, window=window)
     anchors = map_batches(texts, listed, ["text"], "anchor bigint, run bigint, seen boolean", max_bytes=2**26)
     shared = anchors.selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS uses").where("seen OR uses > 1")
     starts, stops = (f"sort_array(transform(runs, run -> run {part} {2**32}))" for part in ("DIV", "%"))

@@ -1,12 +1,12 @@
 """Scratch tables for steps whose shuffles are as large as the corpus."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.runtime import scratch_folder
+from popatlas.runtime import scratch_folder, temporary_scratch
 
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,8 +15,18 @@ _lock = threading.Lock()
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a compressed table in the shared folder, free the shuffles behind it, and read it back."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def settle_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of ``build``, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
+    with temporary_scratch(spark):
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
     with _releasing_shuffles(spark):
         rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -36,7 +36,7 @@ def simhash_groups(
     max_distance: int = 4,
     block_codes: int = BLOCK_CODES,
 ) -> DataFrame:
-    """Return each row's id, its ``fingerprint`` in hex, and ``component_id``, the lowest id that it is linked to.
+    """Return each row's integer id, its ``fingerprint`` in hex, and ``component_id``, the lowest id linked to it.
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Texts without words,
     null included, have the fingerprint zero. Repeated rows and ids each get their row. A null id joins a
