@@ -17,7 +17,7 @@ from popatlas.operators.cells import OPERANDS, bounded_cells, operands
 from popatlas.operators.clipping import small_pieces, subdivide
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import BOTH_BOXES, BOXES_OVERLAP, Grids, boxes_meeting
-from popatlas.runtime import checkpoint, spread
+from popatlas.runtime import checkpoint, spread, stage
 
 AREA_CELL_VERTICES = 4_000
 
@@ -63,22 +63,28 @@ def polygons_within(
     Shared edges and equal shapes pass; covering a hole or bridging a bay does not. An inner polygon must lie
     in the outer's box and miss the rest of that box, which has pieces only along the border. Inner polygons
     without area take part only with ``flat_too``. Returns the columns of both sides except ``way``; they must
-    tell the polygons apart, and ``condition`` may refer to them.
+    tell the polygons apart without nulls, and ``condition`` may refer to them.
     """
-    columns = [column for column in (*inner.columns, *outer.columns) if column != "way"]
-    inner = inner.selectExpr("*", f"{_EXTENT} AS guest")
-    guests = small_pieces(inner).selectExpr("*", "false AS flat")
-    if flat_too:
-        flat = inner.where(f"{polygon_area()} = 0")
-        guests = guests.unionByName(flat.selectExpr("* EXCEPT (way)", "way AS rings", "true AS flat", *polygon_box()))
-
-    pairs = piece_pairs(guests, _surroundings(outer)).where(
-        f"""({condition}) AND guest.xmin >= host.xmin AND guest.xmax <= host.xmax
+    inner_key, outer_key = ([column for column in side.columns if column != "way"] for side in (inner, outer))
+    columns = inner_key + outer_key
+    outside = checkpoint(_surroundings(outer).selectExpr("*", "size(rings) > 0 AS at_border"))
+    boxes = inner.selectExpr(*inner_key, f"{_EXTENT} AS guest", f"{polygon_area()} = 0 AS flat")
+    met = boxes_meeting(boxes.selectExpr("*", "guest.*"), outside.drop("rings"), grids=PIECE_GRIDS).where(
+        f"""({condition}) AND ({flat_too} OR NOT flat) AND guest.xmin >= host.xmin AND guest.xmax <= host.xmax
         AND guest.ymin >= host.ymin AND guest.ymax <= host.ymax"""
     )
-    tested = pairs.selectExpr(*columns, "flat", "if(size(other_rings) = 0, other_rings, rings) AS rings", "other_rings")
-    findings = map_batches(tested, _find_strays, ["flat", *OPERANDS], "strays boolean")
-    return aggregate(findings, columns, "any(strays) AS strays").where("NOT strays").drop("strays")
+    candidates = stage(aggregate(met, columns, "any(at_border) AS at_border"))
+
+    # Only the polygons whose box meets a piece of the outside are cut and compared.
+    doubtful = inner.join(candidates.where("at_border").select(inner_key), inner_key, "semi")
+    guests = small_pieces(doubtful).selectExpr("*", "false AS flat")
+    if flat_too:
+        flat = doubtful.where(f"{polygon_area()} = 0")
+        guests = guests.unionByName(flat.selectExpr("* EXCEPT (way)", "way AS rings", "true AS flat", *polygon_box()))
+    pairs = piece_pairs(guests, outside.where("at_border")).join(candidates.select(columns), columns, "semi")
+    shapes = ["flat", *OPERANDS]
+    findings = map_batches(pairs.select(*columns, *shapes), _find_strays, shapes, "strays boolean")
+    return candidates.select(columns).join(findings.where("strays").distinct(), columns, "anti")
 
 
 def with_validity(shapes: DataFrame) -> DataFrame:

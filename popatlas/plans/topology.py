@@ -86,8 +86,10 @@ def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
 
     Copies of a shape are measured once, so that a pile of them is not compared with itself pair by pair.
     """
-    density = read_top_rows(spark, source).selectExpr("*", "population IS NOT NULL AS known")
-    shapes = checkpoint(aggregate(density, ["known", "way"], "min(polygon_id) AS shape_id", "count(*) AS copies"))
+    digest = "struct(xxhash64(1, way) AS high, xxhash64(2, way) AS low) AS shape_id"
+    density = read_top_rows(spark, source, lambda polygons: polygons.selectExpr("*", digest))
+    density = density.selectExpr("*", "population IS NOT NULL AS known")
+    shapes = checkpoint(aggregate(density, ["known", "shape_id"], "first(way) AS way", "count(*) AS copies"))
     unknown = shapes.where("NOT known").select("shape_id", "way")
     known = shapes.where("known").selectExpr("shape_id AS cover_id", "copies", "way")
 
@@ -97,12 +99,13 @@ def hidden_unknown_areas(spark: SparkSession, source: str) -> DataFrame:
     covers = stage(overlaps.where(f"overlap_m2 > {SLIVER_M2}"))
     hidden = covered_areas(pieces, pairs.join(covers, ["shape_id", "cover_id"], "semi"), "shape_id")
     findings = hidden.join(aggregate(covers, ["shape_id"], "sum(copies) AS n_covers"), "shape_id", "left")
-    return density.where("NOT known").join(unknown.join(findings, "shape_id"), "way").selectExpr(
+    measured = density.where("NOT known").selectExpr("*", f"{polygon_area()} AS area_m2")
+    return measured.join(findings, "shape_id").selectExpr(
         "polygon_id",
         "osm_id",
         "name",
         "int(coalesce(n_covers, 0)) AS n_covers",
-        f"round(try_divide(covered_m2, {polygon_area()}), 4) AS hidden_share",
+        "round(try_divide(covered_m2, area_m2), 4) AS hidden_share",
     )
 
 
