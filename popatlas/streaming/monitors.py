@@ -18,6 +18,7 @@ from popatlas.operators.edits import FEATURE
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import narrowed, points_in_polygons
 from popatlas.runtime import in_parallel, stage
+from popatlas.schemas import TABLES
 from popatlas.sources.keyed import KeyedTable, lookup_table
 from popatlas.sources.store import Store
 from popatlas.sources.tables import FEATURE_TABLES, fingerprint, read_features, stream_table
@@ -67,20 +68,21 @@ def stream_population_jumps(
     numbers = aggregate(tags, FEATURE, f"max({population_number()}) AS old_population")
     inputs = fingerprint(spark, source, FEATURE_TABLES)
     imported = lookup_table(store, "imported_populations", inputs, "osm_id", numbers.dropna)
+    table = KeyedTable(store, "population_alerts", _ALERTS, _EDIT)
     new = population_number("new_population")
     alert = f"""CASE WHEN {new} IS NULL THEN 'lost'
         WHEN {new} != old_population
             AND greatest({new}, old_population) >= {double(factor)} * least({new}, old_population) THEN 'jump' END"""
 
-    def raise_alerts(edits: DataFrame, number: int) -> None:
+    def raise_alerts(edits: DataFrame, _: int) -> None:
         compared = narrowed(imported, edits, "osm_id").join(edits, FEATURE)
         compared = compared.withColumnRenamed("population", "new_population")
         alerts = compared.selectExpr("*", f"{alert} AS alert").where("alert IS NOT NULL")
-        store.append("population_alerts", alerts.select(StructType.fromDDL(_ALERTS).names), f"batch{number}")
+        table.merge(alerts.select(StructType.fromDDL(_ALERTS).names))
 
     modifications = stream_table(spark, source, "tag_edits", files_per_batch).where("action = 'modify'")
     drain(modifications.dropDuplicates(_EDIT), store, "population_alerts", "append", raise_alerts)
-    return store.read_or_empty("population_alerts", _ALERTS)
+    return table.read()
 
 
 def stream_edits_by_district(
@@ -135,14 +137,11 @@ def stream_tile_demand(
     views = windows.with_window(valid).selectExpr(f"{utc_date('requested_at')} AS request_day", "zoom AS z", *BOX)
     totals = aggregate(windows.tile_ranges(views, METATILE).toDF(*keys), keys, "count(*) AS n_requests")
     table = KeyedTable(store, "tile_demand", "request_day date, z int, meta_x int, meta_y int, n_requests bigint", keys)
-
-    def quarantine(batch: DataFrame, number: int) -> None:
-        store.append("rejected_requests", batch, f"batch{number}")
-
+    rejected = KeyedTable(store, "rejected_requests", f"{TABLES['viewports']}, reason string", ["viewport_id"])
     in_parallel(
         spark,
         lambda: drain(totals, store, "tile_demand", "update", lambda batch, _: table.merge(batch)),
-        lambda: drain(invalid, store, "rejected_requests", "append", quarantine),
+        lambda: drain(invalid, store, "rejected_requests", "append", lambda batch, _: rejected.merge(batch)),
     )
     return table.read()
 

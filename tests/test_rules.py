@@ -14,6 +14,7 @@ from popatlas.plans.shapes import window_scan
 from popatlas.plans.updates import upsert_density_table
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
+from popatlas.streaming.monitors import stream_tile_demand
 from popatlas.streaming.tables import stream_density_refresh
 from tests import world
 from tests.compare import assert_same_rows, rows, stated
@@ -80,6 +81,13 @@ def test_the_literal_table_can_be_drawn_but_not_merged_into(spark, handmade, tmp
         upsert_density_table(spark, handmade, str(tmp_path))
 
 
+def test_invalid_requests_are_quarantined_once_with_their_fault(spark, handmade, tmp_path):
+    stream_tile_demand(spark, handmade, str(tmp_path))
+    rejected = Store(spark, str(tmp_path)).read("rejected_requests").select("viewport_id", "reason")
+    faults = ["bad_zoom", "missing_field", "bad_size", "beyond_map", "missing_field"]
+    assert sorted(rejected.collect()) == list(enumerate(faults, 11))
+
+
 def test_the_whole_run_redoes_the_densities_for_other_rules(spark, handmade, tmp_path):
     for place_kinds, population in ((["town"], None), (["village"], 1560)):
         report = extract_to_map(spark, handmade, str(tmp_path), place_kinds=place_kinds)
