@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -85,14 +85,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, by default in their own session.
 
     Unlike a checkpoint, a table has a measured size. Spark can then tell whether it is small enough to
-    broadcast, and size estimates do not compound from one pass of a loop to the next.
+    broadcast, and size estimates do not compound from one pass of a loop to the next. Readers that filter on
+    the columns ``folders`` skip the other rows entirely.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=list(folders) or None)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

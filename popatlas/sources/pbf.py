@@ -74,7 +74,7 @@ def decode_blocks(blocks: DataFrame) -> dict[str, DataFrame]:
     def work(batch):
         return (group for block in batch.to_pylist() for group in decode(block))
 
-    decoded = stage(map_batches(blocks, work, blocks.columns, _DECODED))
+    decoded = stage(map_batches(blocks, work, blocks.columns, _DECODED), folders=["element_type"])
     tables = {
         name: decoded.where(f"element_type = '{element_type}'").select(StructType.fromDDL(TABLES[name]).names)
         for element_type, name in ELEMENT_TABLES.items()
