@@ -10,6 +10,7 @@ from popatlas.kernels.ragged import Rings, cross, expand_in_portions, order_by
 
 # Positions closer than this many metres are the same; doubles resolve about 4e-9 m at the map's edge.
 TOLERANCE = 1e-7
+RUN_EDGES = 32
 
 
 class Edges(NamedTuple):
@@ -115,18 +116,39 @@ def winding_on_right(edges: Edges) -> np.ndarray:
     return winding + np.where(edges.a > edges.b, weight, 0)
 
 
-def signed_distances(points: np.ndarray, shape: np.ndarray, edges: Edges) -> np.ndarray:
-    """Return each point's distance to the edges of its shape, negative outside; ``edges`` are in shape order."""
-    distances = []
-    for point, edge in expand_in_portions(*(np.searchsorted(edges.cell, shape, side) for side in ("left", "right"))):
-        p, a, b = points[point], edges.a[edge], edges.b[edge]
-        nearest = np.minimum.reduceat(segment_distance(p, a, b), np.flatnonzero(np.diff(point, prepend=-1)))
-        level = np.flatnonzero((a.imag > p.imag) != (b.imag > p.imag))
-        along = b[level] - a[level]
-        to_the_east = level[(cross(along, p[level] - a[level]) > 0) == (along.imag > 0)]
-        inside = np.bincount(point[to_the_east] - point[0], minlength=len(nearest)) % 2
-        distances.append(np.where(inside, nearest, -nearest))
-    return np.concatenate(distances)
+class DistanceField:
+    """Distances to the edges of shapes, which must be in shape order.
+
+    Edges are boxed in short runs. A point is measured only against the runs that may be nearest to it, and
+    those that a ray to the east may cross.
+    """
+
+    def __init__(self, edges: Edges):
+        self._edges = edges
+        place = np.arange(len(edges.cell)) - np.searchsorted(edges.cell, edges.cell)
+        first = np.flatnonzero(place % RUN_EDGES == 0)
+        self._bounds, self._shape = np.append(first, len(place)), edges.cell[first]
+        self._west, self._south, self._east, self._north = (
+            limit.reduceat(limit(axis(edges.a), axis(edges.b)), first)
+            for limit in (np.minimum, np.maximum)
+            for axis in (np.real, np.imag)
+        )
+
+    def signed(self, points: np.ndarray, shape: np.ndarray) -> np.ndarray:
+        """Return each point's distance to the edges of its shape, negative outside."""
+        nearest, crossings = np.full(len(points), np.inf), np.zeros(len(points), np.int64)
+        for point, run in expand_in_portions(*(np.searchsorted(self._shape, shape, end) for end in ("left", "right"))):
+            x, y = points[point].real, points[point].imag
+            np.minimum.at(nearest, point, np.abs(points[point] - self._edges.a[self._bounds[run]]))
+            dx, dy = x - x.clip(self._west[run], self._east[run]), y - y.clip(self._south[run], self._north[run])
+            wanted = (np.hypot(dx, dy) <= nearest[point]) | (dy == 0) & (dx <= 0)
+            for pair, edge in expand_in_portions(self._bounds[run[wanted]], self._bounds[run[wanted] + 1]):
+                owner = point[wanted][pair]
+                p, a, b = points[owner], self._edges.a[edge], self._edges.b[edge]
+                np.minimum.at(nearest, owner, segment_distance(p, a, b))
+                level = (a.imag > p.imag) != (b.imag > p.imag)
+                np.add.at(crossings, owner[level & ((cross(b - a, p - a) > 0) == (b.imag > a.imag))], 1)
+        return np.where(crossings % 2, nearest, -nearest)
 
 
 def segment_distance(point: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

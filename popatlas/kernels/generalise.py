@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from popatlas.kernels.crossings import Edges, segment_distance, signed_distances
+from popatlas.kernels.crossings import DistanceField, Edges, segment_distance
 from popatlas.kernels.ragged import Rings, expand, portions
 
 SQUARES_AT_ONCE = 1024
@@ -54,7 +54,8 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
     is enough better than the best one known. A sliver would need squares all along it, and is searched otherwise.
     """
     edges, shape = Edges.of(rings), np.arange(len(seeds))
-    best, clearance = seeds.copy(), signed_distances(seeds, shape, edges)
+    field = DistanceField(edges)
+    best, clearance = seeds.copy(), field.signed(seeds, shape)
     low, high = rings.boxes(len(seeds))
     is_outer = np.diff(rings.shape, prepend=-1) != 0
     area = np.bincount(rings.shape, np.abs(rings.signed_areas()) * np.where(is_outer, 1, -1))
@@ -69,7 +70,7 @@ def poles(rings: Rings, seeds: np.ndarray, accuracy: float) -> tuple[np.ndarray,
         centre, half_side, shape = pending.pop()
         centre = (centre[:, None] + half_side[:, None] / 2 * _QUADRANTS).ravel()
         half_side, shape = half_side.repeat(4) / 2, shape.repeat(4)
-        found = signed_distances(centre, shape, edges)
+        found = field.signed(centre, shape)
         np.maximum.at(clearance, shape, found)
         leading = found == clearance[shape]
         best[shape[leading]] = centre[leading]

@@ -10,10 +10,10 @@ import numpy as np
 from popatlas.kernels.chains import components, simple_loops
 from popatlas.kernels.crossings import (
     TOLERANCE,
+    DistanceField,
     Edges,
     close_pairs,
     crossing_points,
-    signed_distances,
     split_at_contacts,
     winding_on_right,
 )
@@ -71,7 +71,7 @@ def lines_entering(lines: Rings, areas: Rings) -> np.ndarray:
     own = source < n_own
     probes = np.concatenate([lines.points, (point[start[own]] + point[end[own]]) / 2])
     cell = np.concatenate([edges.cell[:n_own], edges.cell[source[own]]])
-    return cell[signed_distances(probes, cell, Edges.of(areas)) > TOLERANCE]
+    return cell[DistanceField(Edges.of(areas)).signed(probes, cell) > TOLERANCE]
 
 
 def outlines(
