@@ -2,6 +2,8 @@
 
 import numpy as np
 
+PRICINGS_PER_SIZE = 20
+
 _TINY = 1e-9
 
 
@@ -27,9 +29,12 @@ def solve_relaxation(
     """
     # Slightly uneven demands leave no ties in the ratio test, so the method cannot cycle.
     demand = demand + 1e-5 * (1 + np.random.default_rng(0).random(len(sizes)))
-    patterns, uses = _first_basis(sizes, demand, capacity)
-    inverse, bound = np.linalg.inv(patterns.T), sizes @ demand / capacity
-    while uses.sum() - bound > max(gap * bound, slack):
+    patterns, inverse, uses = _first_basis(sizes, demand, capacity)
+    bound = sizes @ demand / capacity
+    # Every basis meets the demand, so if rounding errors should stall the method, the last one serves.
+    for _ in range(PRICINGS_PER_SIZE * len(sizes)):
+        if uses.sum() - bound <= max(gap * bound, slack):
+            break
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         if (dearest := (columns @ prices).max()) <= 1 + _TINY:
@@ -42,11 +47,10 @@ def solve_relaxation(
             held = np.flatnonzero(columns[entering])
             direction = inverse[:, held] @ columns[entering, held]
             leaving = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > _TINY).argmin()
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > _TINY**1.5)
-            inverse[touched] -= np.outer(direction[touched], row)
-            uses, prices = np.maximum(uses - step * direction, 0), prices - gains[entering] * row
-            uses[leaving], inverse[leaving], patterns[leaving] = step, row, columns[entering]
+            _pivot(inverse, direction, leaving)
+            step = uses[leaving] / direction[leaving]
+            uses, prices = np.maximum(uses - step * direction, 0), prices - gains[entering] * inverse[leaving]
+            uses[leaving], patterns[leaving] = step, columns[entering]
     return patterns.astype(np.int64), uses
 
 
@@ -78,16 +82,28 @@ def _topped_up(pattern: np.ndarray, sizes: np.ndarray, left: np.ndarray, capacit
     return pattern
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fill patterns greedily. Each is used until a size runs out, which makes them linearly independent."""
-    patterns, uses, left = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), demand.copy()
-    for index, pattern in enumerate(patterns):
-        room = capacity
-        while len(fitting := np.flatnonzero((left >= 0) & (sizes <= room))):
-            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fill patterns greedily. Each is used until a size runs out, which makes them linearly independent.
+
+    Their inverse is built by pivots. OpenBLAS's own can deadlock in a process that has forked, as to start Spark.
+    """
+    patterns, inverse, uses, left = np.eye(len(sizes)), np.eye(len(sizes)), np.zeros(len(sizes)), demand.copy()
+    for _ in sizes:
+        pattern, room = np.zeros(len(sizes)), capacity
+        while len(fitting := np.flatnonzero((left >= 0) & (pattern == 0) & (sizes <= room))):
+            largest = fitting[-1]
+            pattern[largest] = min(room // sizes[largest], max(1, int(demand[largest])))
+            room -= pattern[largest] * sizes[largest]
         held = np.flatnonzero(pattern)
         scarcest = held[(left[held] / pattern[held]).argmin()]
-        uses[index] = left[scarcest] / pattern[scarcest]
-        left[held] = np.maximum(left[held] - uses[index] * pattern[held], 0)
+        patterns[scarcest], uses[scarcest] = pattern, left[scarcest] / pattern[scarcest]
+        _pivot(inverse, inverse[:, held] @ pattern[held], scarcest)
+        left[held] = np.maximum(left[held] - uses[scarcest] * pattern[held], 0)
         left[scarcest] = -1
-    return patterns, uses
+    return patterns, inverse, uses
+
+
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    row, touched = inverse[leaving] / direction[leaving], np.flatnonzero(np.abs(direction) > _TINY**1.5)
+    inverse[touched] -= np.outer(direction[touched], row)
+    inverse[leaving] = row

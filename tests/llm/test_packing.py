@@ -2,6 +2,8 @@
 
 import os
 import struct
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -77,6 +79,14 @@ def test_relaxation_reaches_a_textbook_optimum():
     assert sum(pattern * uses for pattern, uses in plan).tolist() == demand.tolist()
 
 
+def test_planning_works_in_a_fresh_process_that_has_forked():
+    script = (
+        "import subprocess, numpy as np; from popatlas.llm.cutting_stock import whole_patterns;"
+        "subprocess.run('true', preexec_fn=int); whole_patterns(np.arange(1, 501), np.arange(500, 0, -1), 512)"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
+
+
 @pytest.mark.scenario
 @pytest.mark.parametrize(
     "lengths, capacity, n_sequences, cuts",
