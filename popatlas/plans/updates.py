@@ -80,7 +80,7 @@ def update_boundary_polygons(spark: SparkSession, source: str, output: str | Non
 
     _, (rows, stale_ids) = in_parallel(spark, first_import, rebuild)
     table.merge(rows, stale_ids)
-    return describe_polygons(table.read(), "rebuilt")
+    return describe_polygons(table.read().fillna({"rebuilt": False}), "rebuilt")
 
 
 def upsert_density_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from popatlas.plans import updates
 from popatlas.plans.atlas import extract_to_map
 from popatlas.plans.extracts import filter_extract
+from popatlas.plans.importing import import_boundary_polygons
 from popatlas.plans.layers import legend_table
 from popatlas.plans.literal import density_table_literal
 from popatlas.plans.tiles import build_tile_index
@@ -129,7 +130,10 @@ def test_a_later_feed_with_older_changes_revives_nothing(spark, handmade, tmp_pa
     assert_same_rows(rows(updates.apply_osm_changes(spark, source, output)), merged)
 
 
-def test_polygon_update_survives_a_stop_and_a_repeat(spark, handmade, tmp_path):
+@pytest.mark.parametrize("imported_before", [False, True])
+def test_polygon_update_survives_a_stop_and_a_repeat(spark, handmade, tmp_path, imported_before):
+    if imported_before:
+        import_boundary_polygons(spark, handmade, str(tmp_path))
     updates.update_boundary_polygons(spark, handmade, str(tmp_path))
     undo_commits(tmp_path / "_commits", 1)
     first, second = (rows(updates.update_boundary_polygons(spark, handmade, str(tmp_path))) for _ in range(2))
