@@ -17,8 +17,8 @@ from popatlas.runtime import small_table
 
 # Lengths are rounded up to this many sizes, the rows of the linear program.
 N_SIZES = 512
-# Pieces of one length are ranked in lanes of about this many.
-LANE_PIECES = 1000
+# Pieces of one length are ranked in lanes of about this many, so a common length has many lanes of its own.
+LANE_PIECES = 100
 MAX_LANES = 10_000
 
 
@@ -79,7 +79,7 @@ def lay_out(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
     # The plan has a few rows per size, however many pieces there are.
     slots = F.broadcast(small_table(pieces.sparkSession, plan_slots(histogram, grain, max_padding), schema))
     placed = (
-        _ranked(pieces, grain, int(min(MAX_LANES, histogram.max() // LANE_PIECES + 1)))
+        _ranked(pieces, grain, histogram)
         .join(slots, "size")
         .where("rank >= first_rank AND rank < stop_rank")
         .selectExpr("piece", "length", "origin + (rank - first_rank) DIV together * stride AS position")
@@ -122,10 +122,12 @@ def plan_slots(histogram: np.ndarray, grain: int, max_padding: float) -> list[tu
     return [tuple(map(int, slot)) for slot in slots if slot[1] < slot[2]]
 
 
-def _ranked(pieces: DataFrame, grain: int, n_lanes: int) -> DataFrame:
+def _ranked(pieces: DataFrame, grain: int, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each ``size`` from 0, longest first, without gathering a common length in one task."""
     lane = ["length", "lane"]
-    laned = pieces.selectExpr("*", f"pmod(xxhash64(turn), {n_lanes}) AS lane")
+    n_lanes = enumerate(np.minimum(histogram // LANE_PIECES + 1, MAX_LANES).tolist())
+    laned = pieces.join(F.broadcast(small_table(pieces.sparkSession, n_lanes, "length long, n_lanes long")), "length")
+    laned = laned.selectExpr("* EXCEPT (n_lanes)", "pmod(xxhash64(turn), n_lanes) AS lane")
     offsets = (
         aggregate(laned, lane, "count(*) AS n")
         .selectExpr("*", f"(length + {grain - 1}) DIV {grain} AS size")
