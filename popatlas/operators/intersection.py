@@ -14,7 +14,7 @@ from popatlas.kernels import overlay
 from popatlas.kernels.ragged import Rings, owners
 from popatlas.operators.batches import map_batches
 from popatlas.operators.cells import OPERANDS, bounded_cells, operands
-from popatlas.operators.clipping import small_pieces, subdivide
+from popatlas.operators.clipping import as_pieces, small_pieces, subdivide
 from popatlas.operators.grouping import aggregate
 from popatlas.operators.joins import BOTH_BOXES, BOXES_OVERLAP, Grids, boxes_meeting
 from popatlas.runtime import checkpoint, spread, stage
@@ -68,23 +68,22 @@ def polygons_within(
     inner_key, outer_key = ([column for column in side.columns if column != "way"] for side in (inner, outer))
     columns = inner_key + outer_key
     outside = checkpoint(_surroundings(outer).selectExpr("*", "size(rings) > 0 AS at_border"))
-    boxes = inner.selectExpr(*inner_key, f"{_EXTENT} AS guest", f"{polygon_area()} = 0 AS flat")
-    met = boxes_meeting(boxes.selectExpr("*", "guest.*"), outside.drop("rings"), grids=PIECE_GRIDS).where(
-        f"""({condition}) AND ({flat_too} OR NOT flat) AND guest.xmin >= host.xmin AND guest.xmax <= host.xmax
+    inner = inner.selectExpr("*", f"{_EXTENT} AS guest", f"{polygon_area()} = 0 AS flat")
+    may_fit = f"""({condition}) AND guest.xmin >= host.xmin AND guest.xmax <= host.xmax
         AND guest.ymin >= host.ymin AND guest.ymax <= host.ymax"""
-    )
+    boxes = inner.where(f"{flat_too} OR NOT flat").selectExpr(*inner_key, "guest", "guest.*")
+    met = boxes_meeting(boxes, outside.drop("rings"), grids=PIECE_GRIDS).where(may_fit)
     candidates = stage(aggregate(met, columns, "any(at_border) AS at_border"))
 
     # Only the polygons whose box meets a piece of the outside are cut and compared.
     doubtful = inner.join(candidates.where("at_border").select(inner_key), inner_key, "semi")
-    guests = small_pieces(doubtful).selectExpr("*", "false AS flat")
+    guests = subdivide(as_pieces(doubtful.drop("flat"))).selectExpr("*", "false AS flat")
     if flat_too:
-        flat = doubtful.where(f"{polygon_area()} = 0")
-        guests = guests.unionByName(flat.selectExpr("* EXCEPT (way)", "way AS rings", "true AS flat", *polygon_box()))
-    pairs = piece_pairs(guests, outside.where("at_border")).join(candidates.select(columns), columns, "semi")
-    shapes = ["flat", *OPERANDS]
-    findings = map_batches(pairs.select(*columns, *shapes), _find_strays, shapes, "strays boolean")
-    return candidates.select(columns).join(findings.where("strays").distinct(), columns, "anti")
+        guests = guests.unionByName(doubtful.where("flat").selectExpr("* EXCEPT (way)", "way AS rings", *polygon_box()))
+    pairs = piece_pairs(guests, outside.where("at_border")).where(may_fit).select(*columns, "flat", *OPERANDS)
+    findings = map_batches(pairs, _find_strays, ["flat", *OPERANDS], "strays boolean")
+    findings = findings.unionByName(candidates.selectExpr(*columns, "false AS strays"))
+    return aggregate(findings, columns, "any(strays) AS strays").where("NOT strays").drop("strays")
 
 
 def with_validity(shapes: DataFrame) -> DataFrame:
