@@ -4,18 +4,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from popatlas.jobs import all_jobs
 from popatlas.runtime import start_session, temporary_scratch
 from popatlas.sources.store import Store
 
 
-def build_parser() -> argparse.ArgumentParser:
+def job_parser(program: str, description: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """Make a sub-command of each job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser("popatlas", description="Population density tables and maps on Spark.")
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("%", " percent")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -34,9 +34,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def build_parser() -> argparse.ArgumentParser:
+    """Make the parser of the map jobs."""
+    return job_parser("popatlas", "Population density tables and maps on Spark.", all_jobs())
+
+
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job; store its report in the output folder, or show it if there is none."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, output = options.pop("job"), options["output"]
     if "output" not in inspect.signature(job).parameters:
         del options["output"]

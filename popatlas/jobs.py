@@ -4,17 +4,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from popatlas import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable]:
-    """Find the public functions of the job packages that take a session and a source folder."""
+    """Find the jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_source and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """Find a module's own public functions that take a session and a source folder, and need nothing else."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if required == ["spark", "source"] and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
     return jobs
