@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from popatlas.kernels.chains import components
 from popatlas.kernels.ragged import lengths, nest, portions, with_columns
+from popatlas.llm.cliques import SAMPLE_VECTORS, clique_numbers, crowd_centres, unit_vectors
 from popatlas.llm.columns import quoted, unwrap, wrap
 from popatlas.llm.scratch import settle
 from popatlas.llm.tiles import in_tiles
@@ -25,6 +26,7 @@ from popatlas.operators.joins import lookup
 CELL_ROWS = 1024
 NUMBERS_AT_ONCE = 2**19
 
+_SPACE = ["label", "dims"]
 _USABLE = "label IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 _DIGEST = "struct(xxhash64(1, label, vector) AS high, xxhash64(2, label, vector) AS low) AS digest"
 
@@ -39,6 +41,7 @@ def embedding_groups(
     confidence: float = 6.0,
     miss_rate: float = 1e-6,
     cell_rows: int = CELL_ROWS,
+    sample_vectors: int = SAMPLE_VECTORS,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors of one label whose cosine reaches ``threshold``, and add what the links mean for each row.
@@ -51,13 +54,16 @@ def embedding_groups(
     cosine. Only pairs within ``confidence`` standard errors of the threshold are computed, in double
     precision, so no link is false. Pairs never leave their task, and copies are compared once.
 
+    A crowd of near copies that would fill half a cell is located in a sample of ``sample_vectors``. Links among
+    those close enough to its centre are certain, and are counted without comparing them. The sample changes
+    only the cost.
+
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with
     nothing; nor do vectors of different lengths. A repeated row is a copy like any other. A null id takes
     part in links, but names no component and is not kept.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    search = _Search(threshold, confidence, miss_rate, seed)
     is_single = vectors.selectExpr(quoted(vector_column)).dtypes[0][1] == "array<float>"
     rows = wrap(
         vectors,
@@ -67,7 +73,10 @@ def embedding_groups(
     )
     distinct = aggregate(rows.where(_USABLE), ["label", "vector"], "count(*) AS copies", "min(id) AS lowest")
     nodes = settle(distinct.selectExpr("*", _DIGEST, "size(vector) AS dims", "monotonically_increasing_id() AS node"))
-    found = settle(_link_in_cells(nodes, search, cell_rows))
+    centres = crowd_centres(nodes, threshold, cell_rows // 2, sample_vectors)
+    search = _Search(threshold, confidence, miss_rate, seed, centres)
+    coded = settle(_with_codes(nodes, search, cell_rows))
+    found = settle(_link_in_cells(coded, search, cell_rows).unionByName(_link_in_cliques(coded)))
 
     members = nodes.select("node", "digest", "copies", "lowest")
     members = members.join(aggregate(found, ["node"], "sum(n_links) AS n_links"), "node", "left")
@@ -100,16 +109,28 @@ def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray
     return signs / (factors[:, None] * math.sqrt(signs.shape[1])).astype(np.float32) @ rotated.T
 
 
-def _link_in_cells(nodes: DataFrame, search: "_Search", cell_rows: int) -> DataFrame:
-    """Return for each tile and linked ``node`` its ``n_links`` there, and a ``root`` that it is connected to."""
-    space = ["label", "dims"]
-    planes = aggregate(nodes, space, f"floor(log2(count(*) / {cell_rows})) + 1 AS n_planes").where("n_planes > 0")
-    sized = nodes.select(*space, "node", "copies", "vector").join(settle(planes), space, "left").fillna({"n_planes": 0})
-    coded = map_batches(sized, search.encode, ["n_planes"], "code binary, factor double, cells array<bigint>")
+def _with_codes(nodes: DataFrame, search: "_Search", cell_rows: int) -> DataFrame:
+    """Add each vector's ``code`` and correction ``factor``, its ``clique``, and its ``cells``, one per division."""
+    planes = aggregate(nodes, _SPACE, f"floor(log2(count(*) / {cell_rows})) + 1 AS n_planes").where("n_planes > 0")
+    sized = nodes.select(*_SPACE, "node", "copies", "vector").join(settle(planes), _SPACE, "left")
+    added = "code binary, factor double, clique int, cells array<bigint>"
+    return map_batches(sized.fillna({"n_planes": 0}), search.encode, ["n_planes"], added)
+
+
+def _link_in_cliques(coded: DataFrame) -> DataFrame:
+    """Return for each ``node`` of a clique its ``n_links`` to the others, and the clique's ``root``."""
+    clique = [*_SPACE, "clique"]
+    members = coded.where("clique IS NOT NULL").select(*clique, "node", "copies")
+    totals = aggregate(members, clique, "min(node) AS root", "sum(copies) AS n_rows")
+    return lookup(members, totals, clique).selectExpr("node", "root", "n_rows - copies AS n_links")
+
+
+def _link_in_cells(coded: DataFrame, search: "_Search", cell_rows: int) -> DataFrame:
+    """Return for each tile and linked ``node`` its ``n_links`` beyond its clique, and a ``root`` connected to it."""
     entries = coded.selectExpr("*", "posexplode(cells) AS (division, cell)").selectExpr(
         "* EXCEPT (cells)", "slice(cells, 1, division) AS earlier"
     )
-    tiles = in_tiles(entries, [*space, "division", "cell"], "node", 2 * cell_rows)
+    tiles = in_tiles(entries, [*_SPACE, "division", "cell"], "node", 2 * cell_rows, "clique")
     return tiles.applyInArrow(lambda tile: search.link(tile), "node bigint, root bigint, n_links bigint")
 
 
@@ -119,13 +140,14 @@ class _Search:
     confidence: float
     miss_rate: float
     seed: int
+    centres: dict[int, np.ndarray]
     rotations: dict[int, np.ndarray] = field(default_factory=dict)
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shapes = np.stack([lengths(batch["vector"]), batch["n_planes"].to_numpy()], axis=1)
         for dims, n_planes in np.unique(shapes, axis=0).tolist():
             rows = np.flatnonzero((shapes == (dims, n_planes)).all(axis=1))
-            unit = _unit_vectors(batch["vector"].take(rows))
+            unit = unit_vectors(batch["vector"].take(rows))
             codes, factors = quantise(self._rotate(unit))
             together = (1 - math.acos(self.threshold) / math.pi) ** n_planes
             n_divisions = math.ceil(math.log(self.miss_rate, 1 - together)) if together < 1 else 1
@@ -137,11 +159,12 @@ class _Search:
                 ["n_planes"],
                 code=pa.array(map(bytes, codes), pa.binary()),
                 factor=factors,
+                clique=clique_numbers(unit, self.centres.get(dims), self.threshold),
                 cells=nest(np.full(len(rows), n_divisions), cells.ravel()),
             )
 
     def link(self, tile: pa.Table) -> pa.Table:
-        unit, node, copies = _unit_vectors(tile["vector"].combine_chunks()), tile["node"], tile["copies"].to_numpy()
+        unit, node, copies = unit_vectors(tile["vector"].combine_chunks()), tile["node"], tile["copies"].to_numpy()
         root, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for a, b in self._undecided(tile, self._rotate(unit).astype(np.float32)):
             parts = portions(np.full(len(a), unit.shape[1]), NUMBERS_AT_ONCE)
@@ -153,7 +176,8 @@ class _Search:
         return pa.table({"node": node, "root": node.take(root), "n_links": n_links}).filter(n_links > 0)
 
     def _undecided(self, tile: pa.Table, rotated: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """List the pairs that the codes cannot rule out, unless they met in an earlier division."""
+        """List the pairs that the codes cannot rule out, unless they share a clique or an earlier cell."""
+        clique = tile["clique"].fill_null(-1).to_numpy()
         block, factors = tile["block"].to_numpy(), tile["factor"].to_numpy()
         codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
         earlier = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -165,7 +189,7 @@ class _Search:
             rows = left[part]
             a, b = np.nonzero(estimate_cosines(codes[rows], factors[rows], rotated[right]) >= least[rows, None])
             a, b = rows[a], right[b]
-            new = (a < b) | (block[a] != block[b])
+            new = ((a < b) | (block[a] != block[b])) & ((clique[a] != clique[b]) | (clique[a] < 0))
             for cells in earlier.T:
                 a, b = a[new], b[new]
                 new = cells[a] != cells[b]
@@ -176,10 +200,3 @@ class _Search:
         if (dims := unit.shape[1]) not in self.rotations:
             self.rotations[dims] = random_rotation(dims, self.seed)
         return unit @ self.rotations[dims]
-
-
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Scaling by the largest component first keeps the squares within range."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -8,17 +8,37 @@ from popatlas.llm.scratch import settle
 from popatlas.operators.grouping import aggregate
 
 
-def in_tiles(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int) -> GroupedData:
+def in_tiles(
+    rows: DataFrame, keys: Sequence[str], member: str, block_rows: int, clique: str = "CAST(NULL AS INT)"
+) -> GroupedData:
     """Group rows so that any two with equal ``keys`` meet, in groups of at most two blocks of about ``block_rows``.
 
     A crowded bucket is dealt into blocks by its ``member`` column. Each row's ``block`` is one of its tile's
     ``low`` and ``high``; an ordinary bucket is the single tile 0, 0.
+
+    Rows with the same ``clique`` need not meet. A crowded bucket's largest clique gets blocks of its own, which
+    are paired only with the other blocks, so its tiles grow with its size and not with the square.
     """
-    sizes = aggregate(rows, keys, f"ceil(count(*) / {block_rows}) AS n_blocks")
+    counts = aggregate(rows, [*keys, f"{clique} AS clique"], "count(*) AS n")
+    largest = "max(struct(n, clique)) FILTER (WHERE clique IS NOT NULL) AS largest"
+    crowded = (
+        aggregate(counts, keys, "sum(n) AS n", largest)
+        .where(f"n > {block_rows}")
+        .selectExpr(
+            *keys,
+            "largest.clique AS apart",
+            f"ceil(coalesce(largest.n, 0) / {block_rows}) AS n_apart",
+            f"ceil((n - coalesce(largest.n, 0)) / {block_rows}) AS n_mixed",
+        )
+    )
+    draw = f"xxhash64({member})"
+    block = f"if({clique} = apart, n_mixed + pmod({draw}, n_apart), pmod({draw}, n_mixed)) AS block"
+    other = f"explode(sequence(0, n_mixed + if({clique} = apart, 0, n_apart) - 1)) AS other"
     return (
-        rows.join(settle(sizes.where("n_blocks > 1")), list(keys), "left")
-        .fillna({"n_blocks": 1})
-        .selectExpr("*", f"pmod(xxhash64({member}), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (n_blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        rows.join(settle(crowded), list(keys), "left")
+        .fillna({"n_mixed": 1, "n_apart": 0})
+        .where("n_mixed > 0")
+        .selectExpr("* EXCEPT (apart, n_apart, n_mixed)", block, other)
+        .selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy(*keys, "low", "high")
     )
