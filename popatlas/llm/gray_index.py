@@ -10,9 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from popatlas.kernels.chains import components
+
 FAN_OUT = 4
 PAIRS_AT_ONCE = 8192
 
+_CHILD_A, _CHILD_B = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
+_MIXED = -1
+
 
 class Level(NamedTuple):
     mask: np.ndarray
@@ -37,26 +42,55 @@ def build_levels(codes: np.ndarray) -> list[Level]:
     return levels
 
 
-def close_pairs(codes: np.ndarray, allowances: Sequence[tuple[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Find, in portions, the pairs of codes that differ within each (mask, n) of ``allowances`` in at most n bits."""
-    order = np.argsort(gray_rank(codes))
-    levels = build_levels(codes[order])
-    child_a, child_b = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
+class GrayIndex:
+    """An index over codes. Two are *close* if they differ within each (mask, n) of ``allowances`` in at most n bits."""
+
+    def __init__(self, codes: np.ndarray, allowances: Sequence[tuple[int, int]]):
+        self._order = np.argsort(gray_rank(codes))
+        self._levels = build_levels(codes[self._order])
+        self._allowances = allowances
+        self.skip_within(np.arange(len(codes)))
+
+    def close_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Find the positions of close codes, in portions."""
+        top = np.zeros(1, np.int64)
+        return self._descend(len(self._levels) - 1, top, top)
 
-    def descend(height: int, a: np.ndarray, b: np.ndarray):
+    def skip_within(self, groups: np.ndarray) -> None:
+        """From now on, also in a running search, leave out pairs of codes that have the same number in ``groups``."""
+        self._groups = [groups[self._order]]
+        for _ in self._levels[1:]:
+            below = self._groups[-1]
+            first = np.arange(0, len(below), FAN_OUT)
+            lowest, highest = np.minimum.reduceat(below, first), np.maximum.reduceat(below, first)
+            self._groups.append(np.where(lowest == highest, lowest, _MIXED))
+
+    def roots(self) -> np.ndarray:
+        """For each code, the lowest position that a chain of close pairs leads to.
+
+        Nodes whose codes are already connected are not compared, so a crowd of near copies never lists its pairs.
+        """
+        root = np.arange(len(self._order))
+        for a, b in self.close_pairs():
+            if (root[a] != root[b]).any():
+                root = components(root[a], root[b], len(root))[root]
+                self.skip_within(root)
+        return root
+
+    def _descend(self, height: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        group = self._groups[height]
+        is_open = (group[a] != group[b]) | (group[a] == _MIXED)
+        a, b = a[is_open], b[is_open]
         if height == 0:
-            yield order[a[a < b]], order[b[a < b]]
+            yield self._order[a], self._order[b]
             return
-        mask, pattern = levels[height - 1]
-        a, b = (a[:, None] * FAN_OUT + child_a).ravel(), (b[:, None] * FAN_OUT + child_b).ravel()
+        mask, pattern = self._levels[height - 1]
+        a, b = (a[:, None] * FAN_OUT + _CHILD_A).ravel(), (b[:, None] * FAN_OUT + _CHILD_B).ravel()
         present = (a <= b) & (b < len(mask))
         a, b = a[present], b[present]
         differences = (pattern[a] ^ pattern[b]) & mask[a] & mask[b]
-        for bits, allowed in allowances:
+        for bits, allowed in self._allowances:
             near = np.bitwise_count(differences & np.uint64(bits)) <= allowed
             a, b, differences = a[near], b[near], differences[near]
         for start in range(0, len(a), PAIRS_AT_ONCE):
-            yield from descend(height - 1, a[start : start + PAIRS_AT_ONCE], b[start : start + PAIRS_AT_ONCE])
-
-    root = np.zeros(1, np.int64)
-    return descend(len(levels) - 1, root, root)
+            yield from self._descend(height - 1, a[start : start + PAIRS_AT_ONCE], b[start : start + PAIRS_AT_ONCE])

@@ -11,9 +11,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from popatlas.kernels.chains import components
 from popatlas.llm.columns import bytes_of, document_key, map_values, quoted, unwrap, wrap
-from popatlas.llm.gray_index import close_pairs
+from popatlas.llm.gray_index import GrayIndex
 from popatlas.llm.scratch import settle
 from popatlas.llm.tiles import in_tiles
 from popatlas.operators.graph import connected_components
@@ -94,10 +93,7 @@ def hamming_links(codes: DataFrame, max_distance: int, block_codes: int = BLOCK_
     def span(tile: pa.Table) -> pa.Table:
         ends = accumulate(np.roll(widths, -tile["rotation"][0].as_py()).tolist())
         allowances = [(2**64 - 2 ** (64 - end), allowed) for allowed, end in enumerate(ends)]
-        code, root = tile["code"].to_numpy(), np.arange(len(tile))
-        for a, b in close_pairs(tile["turned"].to_numpy().view(np.uint64), allowances):
-            if (root[a] != root[b]).any():
-                root = components(root[a], root[b], len(root))[root]
+        code, root = tile["code"].to_numpy(), GrayIndex(tile["turned"].to_numpy().view(np.uint64), allowances).roots()
         linked = code != code[root]
         return pa.table({"a": code[linked], "b": code[root][linked]})
 

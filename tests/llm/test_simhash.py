@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from popatlas.llm.gray_index import close_pairs, gray_rank
+from popatlas.llm.gray_index import GrayIndex, gray_rank
 from popatlas.llm.queries import simhash_duplicates
 from popatlas.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
 from popatlas.runtime import small_table
@@ -54,8 +54,19 @@ def test_gray_neighbours_differ_in_one_bit():
 @pytest.mark.parametrize("n_codes", [2, 17, 700])
 def test_index_finds_exactly_the_close_pairs(n_codes):
     codes = clustered_codes(n_codes, n_codes)
-    found = [pair for a, b in close_pairs(np.array(codes, np.uint64), [(2**64 - 1, 4)]) for pair in zip(a, b)]
+    index = GrayIndex(np.array(codes, np.uint64), [(2**64 - 1, 4)])
+    found = [pair for a, b in index.close_pairs() for pair in zip(a, b)]
     assert sorted(tuple(sorted(pair)) for pair in found) == sorted(all_close(codes, 4))
+    assert index.roots().tolist() == lowest_reachable(list(range(len(codes))), found)
+
+
+def test_pairs_within_a_known_group_are_skipped():
+    codes = np.arange(256, dtype=np.uint64)
+    groups = (codes >= 200).astype(int)
+    index = GrayIndex(codes, [(2**64 - 1, 2)])
+    index.skip_within(groups)
+    found = sorted(tuple(sorted(pair)) for a, b in index.close_pairs() for pair in zip(a, b))
+    assert found == sorted((a, b) for a, b in all_close(codes.tolist(), 2) if groups[a] != groups[b])
 
 
 @pytest.mark.scenario
