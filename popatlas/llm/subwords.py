@@ -17,6 +17,8 @@ PRIOR_TEXTS = 8
 
 _SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Whether each ASCII character belongs to a word; the last entry stands for all other characters.
+_IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
 
 
 class SubwordModel(NamedTuple):
@@ -34,14 +36,16 @@ class SubwordModel(NamedTuple):
 def subword_buckets(text: str, n_buckets: int) -> Iterator[np.ndarray]:
     """Hash the subwords of a padded text, chunk by chunk, into one row per length and one column per start.
 
-    White space marks both ends of a word. An n-gram that has white space inside gets bucket 0.
+    White space and ASCII punctuation mark both ends of a word alike. An n-gram with such a mark inside gets bucket 0.
     """
     shift = np.uint32(33 - n_buckets.bit_length())
     for start in range(0, len(text), CHUNK_CHARS):
         size = min(CHUNK_CHARS, len(text) - start)
         chunk = text[start : start + size + LONGEST].ljust(size + LONGEST)
-        chars = np.maximum(np.frombuffer(chunk.encode("utf-32-le"), "<u4"), _SPACE)
-        hashes, in_word, whole = chars[:size] * _MULTIPLIER, chars != _SPACE, np.ones(size, bool)
+        chars = np.frombuffer(chunk.encode("utf-32-le"), "<u4")
+        in_word = _IN_WORD.take(chars, mode="clip")
+        chars = np.maximum(chars * in_word, _SPACE)
+        hashes, whole = chars[:size] * _MULTIPLIER, np.ones(size, bool)
         buckets = np.empty((LONGEST - SHORTEST + 1, size), np.uint32)
         for last in range(1, LONGEST):
             hashes = ((hashes >> 15) ^ hashes ^ chars[last : last + size]) * _MULTIPLIER

@@ -27,6 +27,13 @@ def test_unseen_misspellings_share_subwords(model):
     assert (scores >= 0.5).tolist() == [False, True, True]
 
 
+def test_punctuation_does_not_hide_a_word(model):
+    texts = [b"you wretched gnashwit", b"you...*wretched*_gnashwit!!!"]
+    plain, dressed = probabilities(texts, *model.log_odds())
+    assert dressed == pytest.approx(plain)
+    assert all(map(np.array_equal, *(bag_of(text, 2**18) for text in texts)))
+
+
 def test_scores_are_the_softmax_of_the_mean_embedding(model):
     texts = [b"", b"a", b"gnashwit", b"\xff", (prose(1, 20_000) + " gnashwit" * 500).encode(), prose(2, 9).encode()]
     for text, score in zip(texts, probabilities(texts, *model.log_odds())):
