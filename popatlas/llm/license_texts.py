@@ -1,4 +1,4 @@
-"""A starter catalogue for licence scans: short licences in full, and usual notices, under their SPDX identifiers."""
+"""A starter catalogue for licence scans, by SPDX identifier: short licences, digests of long ones, usual notices."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,12 +92,38 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 FULL_TEXTS = [
     ("MIT", _MIT),
     ("ISC", _ISC.format(condition=_ISC_CONDITION)),
+    ("ISC", _ISC.format(condition=_ISC_CONDITION).replace("and/or", "and")),
     ("0BSD", _ISC.format(condition="")),
     *(("BSD-2-Clause", _BSD.format(*marks, endorsement="")) for marks in _BULLETS),
     *(("BSD-3-Clause", _BSD.format(*marks, endorsement=_BSD_ENDORSEMENT.format(*marks))) for marks in _BULLETS),
     ("Zlib", _ZLIB),
 ]
 
+# Digests, by ``license_digests``, of the published texts of long licences. Further ones are those of the text
+# without its appendix, cut at "END OF TERMS AND CONDITIONS". They must be renewed if the canonical form changes.
+DIGESTS = [
+    ("Apache-2.0", "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("Apache-2.0", "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Apache-2.0", "8fc89300d6144d798e99174525314a7abbea202e511feb0823b819c3612a6376"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"),
+    ("GFDL-1.2-only", "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3-only", "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0-only", "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49"),
+    ("GPL-1.0-only", "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1"),
+    ("GPL-2.0-only", "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f"),
+    ("GPL-2.0-only", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-3.0-only", "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64"),
+    ("GPL-3.0-only", "45edc86f292eec71dbadca392f1f18bdfd5bb6a6282344d9638992b552d27a42"),
+    ("LGPL-2.0-only", "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.0-only", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
+    ("LGPL-2.1-only", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-2.1-only", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-3.0-only", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "0681c93d88621f00c0fd4af9e1a2cbc5561de76df757c144199d57a7baf7a2ce"),
+    ("MPL-2.0", "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61"),
+]
+
 # Each names its licence in the first paragraph, which therefore counts as a notice on its own.
 HEADERS = [
     ("Apache-2.0", _APACHE_HEADER),
@@ -136,7 +162,7 @@ LEAD_INS = ("Available under", "Distributed under", "Licensed under", "Released
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Return the catalogue as a table of ``license`` and ``text``; add rows to it to recognise more."""
+    """Return the catalogue as a table of ``license`` and either ``text`` or ``digest``; add rows to recognise more."""
     rows = [*FULL_TEXTS, *HEADERS, ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
     rows += [(key, f"{title}\n\n{text}") for key, text in FULL_TEXTS for title in NAMES[key]]
     rows += [(key, text.split("\n\n")[0]) for key, text in HEADERS]
@@ -144,4 +170,5 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         rows.append((key, f"SPDX-License-Identifier: {key}"))
         for lead_in in LEAD_INS:
             rows += [(key, f"{lead_in} {article} {name}") for name in (key, *names) for article in ("", "a", "the")]
-    return small_table(spark, rows, "license string, text string")
+    entries = [(key, text, None) for key, text in rows] + [(key, None, digest) for key, digest in DIGESTS]
+    return small_table(spark, entries, "license string, text string, digest string")

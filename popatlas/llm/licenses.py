@@ -1,6 +1,6 @@
 """Recognising licence texts and notices by the digest of their canonical form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popatlas.functions.sql import let, literal
@@ -50,16 +50,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, in a catalogue of licences.
 
-    ``known`` has the columns ``license`` and ``text``, and defaults to ``known_licenses``. The result has the id,
+    ``known`` is a table that ``license_digests`` accepts, by default ``known_licenses``. The result has the id,
     the ``digest`` of the entire canonical text, the ``license`` that this text is, if any, and the sorted
     ``notices`` that its paragraphs and lines are. A text with any word added or changed does not match.
 
     A null text is empty, and an empty canonical text matches nothing. Rows equal in id, null included, and in
     canonical text give one row. Other columns are ignored.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    entries = known.selectExpr("license", f"{_digest(canonical('text'))} AS digest").where("digest != sha2('', 256)")
-    catalogue = settle(aggregate(entries, ["digest"], "min(license) AS license"))
+    catalogue = settle(license_digests(known_licenses(docs.sparkSession) if known is None else known))
     if catalogue.count() <= BROADCAST_DIGESTS:
         catalogue = F.broadcast(catalogue)
 
@@ -80,6 +78,25 @@ def scan_licenses(
     ).toDF(id_column, "digest", "license", "notices")
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """Reduce rows of a ``license`` with its ``text``, or else its ready ``digest``, to one row per digest.
+
+    Either of the two columns may be absent. Empty texts are left out; of several names for one text the lowest stays.
+    """
+    sources = {"digest": "digest", "text": _digest(canonical("text"))}
+    given = [digest for column, digest in sources.items() if column in known.columns]
+    if not given:
+        raise ValueError("A catalogue of licences needs a column named text or digest")
+    entries = known.selectExpr("license", f"coalesce({', '.join(given)}) AS digest").where("digest != sha2('', 256)")
+    return aggregate(entries, ["digest"], "min(license) AS license")
+
+
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a catalogue from a folder with a file ``<identifier>.txt`` per licence, the layout of the SPDX list."""
+    name = r"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '\.txt$', '') AS license"
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").selectExpr(name, "value AS text")
+
+
 def canonical(text: str) -> str:
     """A text in lower case and one spelling, without copyright lines, and with only letters, digits and newlines."""
     plain = rf"replace(replace(replace(lower({text_of(text)}), '\r\n', '\n'), '\r', '\n'), '&', 'and')"

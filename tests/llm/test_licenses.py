@@ -1,17 +1,21 @@
 """Licence scans on reworded licences. All copyright holders are made up for the tests."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from popatlas.llm.license_texts import FULL_TEXTS, HEADERS
-from popatlas.llm.licenses import scan_licenses
+from popatlas.llm.license_texts import DIGESTS, FULL_TEXTS, HEADERS
+from popatlas.llm.licenses import license_digests, read_license_folder, scan_licenses
 from popatlas.llm.queries import document_licenses
 from popatlas.runtime import small_table
 from tests.compare import rows, table
 from tests.llm.samples import documents, prose, with_clashes
 
 TEXTS = dict(FULL_TEXTS + HEADERS)
+# Where Debian and its relatives keep the published texts of long licences.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -20,6 +24,12 @@ NOTICES = {
     "Released under the MIT License.": "MIT",
 }
 
+needs_system_texts = pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+
+
+def terms_of(text: str) -> str:
+    return "".join(text.partition(END_OF_TERMS)[:2])
+
 
 @pytest.mark.scenario
 def test_notices_in_the_given_documents(spark, given):
@@ -51,6 +61,38 @@ def test_only_immaterial_differences_are_ignored(spark):
     assert [row["license"] for row in found] == [name for name, _ in cases]
 
 
+@needs_system_texts
+def test_stored_digests_are_those_of_the_published_texts(spark):
+    texts = [file.read_text() for file in SYSTEM_TEXTS.iterdir()]
+    texts += [cut for text in texts for cut in (terms_of(text), text.partition(END_OF_TERMS)[0])]
+    known = small_table(spark, [("", text) for text in set(texts)], "license string, text string")
+    assert {digest for _, digest in DIGESTS} <= {row["digest"] for row in rows(license_digests(known))}
+
+
+@needs_system_texts
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for file, name in files.items():
+        text = (SYSTEM_TEXTS / file).read_text()
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2031 Ada Example")
+        commented = textwrap.indent(text.replace("icense", "icence"), "# ").replace("\n", "\r\n")
+        cases += [(name, variant) for variant in (text, filled_in, terms_of(text), commented)]
+        cases.append((None, text.replace(" not ", " ", 1)))
+    found = rows(scan_licenses(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])).sort("doc_id"))
+    assert [row["license"] for row in found] == [name for name, _ in cases]
+
+
+@pytest.mark.scenario
+def test_catalogue_from_a_folder_can_be_kept_as_digests(spark, tmp_path):
+    files = {"Own-1.0+.txt": "Use it\n\nanywhere.", "Own 2.txt": "Use it here.", "index.html": "Licences"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    known = license_digests(read_license_folder(spark, str(tmp_path)))
+    found = rows(scan_licenses(documents(spark, enumerate(files.values())), known).sort("doc_id"))
+    assert [row["license"] for row in found] == ["Own-1.0+", "Own 2", None]
+
+
 @pytest.mark.scenario
 def test_odd_rows(spark):
     long = f"{prose(1, 200_000)}\n\n{TEXTS['MPL-2.0']}\n\n// SPDX-License-Identifier: MIT"
