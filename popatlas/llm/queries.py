@@ -6,7 +6,7 @@ from popatlas.llm.bpe import round_trip
 from popatlas.llm.chat import format_chats
 from popatlas.llm.embeddings import embedding_groups
 from popatlas.llm.extraction import extract_main_text, fit_block_classifier
-from popatlas.llm.licenses import scan_licenses
+from popatlas.llm.licenses import read_license_folder, scan_licenses
 from popatlas.llm.packing import pack_documents
 from popatlas.llm.quality import BASE_MEASURES, assess_quality
 from popatlas.llm.repeats import remove_repeats
@@ -31,9 +31,13 @@ def toxicity_model(docs: DataFrame, source: str) -> SubwordModel:
     return fit_toxicity(docs, read_corpus_table(docs.sparkSession, source, "labels").where(f"NOT {HELD_OUT}"))
 
 
-def document_licenses(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each document which licence it is, and which licence notices it carries."""
-    return scan_licenses(read_corpus_table(spark, source, "documents"))
+def document_licenses(spark: SparkSession, source: str, *, license_folder: str | None = None) -> DataFrame:
+    """Tell for each document which licence it is, and which licence notices it carries.
+
+    The files ``<identifier>.txt`` of ``license_folder`` replace the built-in catalogue.
+    """
+    known = read_license_folder(spark, license_folder) if license_folder else None
+    return scan_licenses(read_corpus_table(spark, source, "documents"), known)
 
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +64,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, source: str, rank_file: str = RANK_FILE) -> DataFrame:
+def token_round_trip(spark: SparkSession, source: str, *, rank_file: str = RANK_FILE) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the decoded bytes."""
     return round_trip(read_corpus_table(spark, source, "documents"), rank_file).selectExpr(
         "doc_id",
@@ -93,7 +97,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *BASE_MEASURES, "base_failed", "kept", "quality")
 
 
-def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
+def packed_pieces(spark: SparkSession, source: str, *, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """Pack all documents into sequences of 2048 ids, and report each piece's place and checksum."""
     packed = pack_documents(read_corpus_table(spark, source, "documents"), tokenizer_file, END_ID)
     return with_checksums(packed).drop("token_bytes")
