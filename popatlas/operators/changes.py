@@ -26,12 +26,12 @@ def winning_changes(changes: DataFrame, stored_versions: DataFrame) -> DataFrame
 
 
 def apply_changes(elements: DataFrame, element_type: str, winners: DataFrame) -> DataFrame:
-    """Return one element table with the winning changes in place of the rows that they beat."""
+    """Put the winning changes in place of the rows that they beat in one element table; null lists become empty."""
     own = winners.where(f"element_type = '{element_type}'")
-    states = own.where("action != 'delete'").selectExpr(
+    states = own.where("action != 'delete'").select(elements.columns)
+    return elements.join(own, "id", "anti").unionByName(states).selectExpr(
         *(f"coalesce({name}, array()) AS {name}" if name in ("refs", "members") else name for name in elements.columns)
     )
-    return elements.join(own, "id", "anti").unionByName(states)
 
 
 def stale_elements(ways: DataFrame, relations: DataFrame, winners: DataFrame) -> DataFrame:

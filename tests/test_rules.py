@@ -11,7 +11,7 @@ from popatlas.plans.layers import layer_choropleth, layer_labels
 from popatlas.plans.literal import density_table_literal
 from popatlas.plans.rendering import render_density_map
 from popatlas.plans.shapes import window_scan
-from popatlas.plans.updates import upsert_density_table
+from popatlas.plans.updates import apply_osm_changes, upsert_density_table
 from popatlas.sources.store import Store
 from popatlas.sources.tables import read_table
 from popatlas.streaming.monitors import stream_tile_demand
@@ -119,3 +119,11 @@ def test_another_region_window_and_map_centre(spark, handmade):
 
     view = {"centre": tuple(world.degrees(-15, 7).values()), "zoom": 12, "size": (4, 3), "scale": 1}
     assert [row["fill"] for row in rows(render_density_map(spark, handmade, **view))] == ["#ff8c00"] * 12
+
+
+def test_null_lists_become_empty_whether_a_stored_row_or_a_change_wins(spark, tmp_path):
+    kinds, bare = ("node", "way", "relation"), {"id": 1, "version": 1}
+    feed = [bare | {"id": 2, "element_type": kind, "action": "create"} for kind in kinds]
+    source = world.write_tables(tmp_path, osm_changes=feed, **{f"osm_{kind}s": [bare] for kind in kinds})
+    merged = apply_osm_changes(spark, source).sort("id", "element_type").select("lon", "refs", "members", "tags")
+    assert merged.collect() == [(None, None, None, []), (None, None, [], []), (None, [], None, [])] * 2
