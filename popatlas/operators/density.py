@@ -45,6 +45,8 @@ BOUNDARY_FACTS = (
     "greatest(double(sum(area_km2)), 0D) AS area_km2",
 )
 
+_EXTREMES = "struct(min(population_per_km2) AS lo, max(population_per_km2) AS hi) AS extremes"
+
 
 class Rules(NamedTuple):
     """The choices by which a density table is made; ``literal`` marks one with the repeats of the literal rules."""
@@ -228,9 +230,12 @@ def unknown_boundaries(polygons: DataFrame, points: DataFrame) -> DataFrame:
 
 def flag_extremes(rows: DataFrame) -> DataFrame:
     """Set ``flags`` to 'min' on every row of the lowest density, else to 'max' on those of the highest."""
-    extremes = rows.selectExpr("struct(min(population_per_km2) AS lo, max(population_per_km2) AS hi)").scalar()
-    flags = "CASE population_per_km2 WHEN extremes.lo THEN 'min' WHEN extremes.hi THEN 'max' END"
-    return rows.withColumn("extremes", extremes).withColumn("flags", F.expr(flags)).drop("extremes")
+    return _flagged(rows.withColumn("extremes", rows.selectExpr(_EXTREMES).scalar()))
+
+
+def flag_extremes_per(rows: DataFrame, key: str) -> DataFrame:
+    """Set ``flags`` as ``flag_extremes`` does, but among the rows of each key."""
+    return _flagged(lookup(rows, aggregate(rows, [key], _EXTREMES), key))
 
 
 def density_polygons(polygons: DataFrame, levels: Sequence[str] = DENSITY_LEVELS) -> DataFrame:
@@ -247,3 +252,8 @@ def top_rows(density: DataFrame) -> DataFrame:
     """Keep each polygon once, in its row of the highest population, which is drawn over the others."""
     highest = stage(aggregate(density, ["osm_id"], "max(population) AS highest"))
     return density.join(highest, "osm_id").where("population <=> highest").drop("highest")
+
+
+def _flagged(rows: DataFrame) -> DataFrame:
+    flags = "CASE population_per_km2 WHEN extremes.lo THEN 'min' WHEN extremes.hi THEN 'max' END"
+    return rows.withColumn("flags", F.expr(flags)).drop("extremes")

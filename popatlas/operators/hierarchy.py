@@ -8,13 +8,14 @@ from popatlas.functions.geometry import edges, polygon_area
 from popatlas.operators.density import (
     ALL_LEVELS,
     DENSITY_COLUMNS,
-    Rules,
     MUNICIPALITY,
+    Rules,
     admin_features,
     attach_polygons,
     country_polygons,
     density_polygons,
     flag_extremes,
+    flag_extremes_per,
 )
 from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.intersection import polygons_within
@@ -52,6 +53,20 @@ def density_rows(polygons: DataFrame, points: DataFrame, rules: Rules = Rules())
     return attach_polygons(flag_extremes(present), kept).select(*DENSITY_COLUMNS)
 
 
+def density_rows_per_country(polygons: DataFrame, points: DataFrame, borders: DataFrame, rules: Rules) -> DataFrame:
+    """Build the density table of each ``country`` that has polygons in ``borders``, all in one pass."""
+    parts = density_polygons(polygons, rules.levels)
+    outer = borders.selectExpr("polygon_id AS border_id", "country", "way")
+    populations, inside = in_parallel(
+        polygons.sparkSession,
+        lambda: stage(rules.populations(polygons, points)),
+        lambda: stage(polygons_within(parts.select("polygon_id", "osm_id", "way"), outer, flat_too=True)),
+    )
+    kept = stage(attach_polygons(populations, inside.drop("border_id").distinct()))
+    flagged = flag_extremes_per(kept, "country")
+    return parts.join(flagged, ["polygon_id", "osm_id"]).select("country", *DENSITY_COLUMNS)
+
+
 def containment(
     polygons: DataFrame,
     child_levels: Sequence[str] = ALL_LEVELS[1:],

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from popatlas.functions import style
 from popatlas.functions.geometry import BOX, interior_point, line_box, point_box, polygon_box, rectangle
@@ -103,16 +103,14 @@ def labels(located: DataFrame) -> DataFrame:
 
 def legend(density: DataFrame, breaks: Sequence[float] = style.CLASS_BREAKS) -> DataFrame:
     """Return every class of the map, empty ones too, with its number of rows and of boundaries."""
-    columns = "class_id int, fill string, lo double, hi double, caption string"
-    classes = small_table(density.sparkSession, style.legend_entries(breaks), columns)
-    usage = aggregate(
-        density,
-        [f"{style.density_fill(breaks)} AS fill"],
-        "count(*) AS n_rows",
-        "count(DISTINCT osm_id) AS n_boundaries",
-    )
-    counts = ["n_rows", "n_boundaries"]
-    return classes.join(usage, "fill", "left").fillna(0, counts).select(*classes.columns, *counts)
+    return _with_usage(_classes(density.sparkSession, breaks), density, [], breaks)
+
+
+def legends(density: DataFrame, maps: DataFrame, breaks: Sequence[float] = style.CLASS_BREAKS) -> DataFrame:
+    """Return a ``legend`` for each row of ``maps``, whose columns tell which density rows belong to it."""
+    classes = _classes(density.sparkSession, breaks).selectExpr("collect_list(struct(*))").scalar()
+    entries = maps.withColumn("classes", classes).selectExpr(*maps.columns, "inline(classes)")
+    return _with_usage(entries, density, maps.columns, breaks)
 
 
 def counts_by_box(density: DataFrame, lines: DataFrame) -> DataFrame:
@@ -133,3 +131,19 @@ def counts_by_box(density: DataFrame, lines: DataFrame) -> DataFrame:
     ]
     counts = (f"count_if(`{layer.name}`) AS n_{layer.name}" for layer in style.LAYERS if layer.enabled)
     return aggregate(stacked(memberships), BOX, *counts)
+
+
+def _classes(spark: SparkSession, breaks: Sequence[float]) -> DataFrame:
+    columns = "class_id int, fill string, lo double, hi double, caption string"
+    return small_table(spark, style.legend_entries(breaks), columns)
+
+
+def _with_usage(classes: DataFrame, density: DataFrame, keys: Sequence[str], breaks: Sequence[float]) -> DataFrame:
+    usage = aggregate(
+        density,
+        [*keys, f"{style.density_fill(breaks)} AS fill"],
+        "count(*) AS n_rows",
+        "count(DISTINCT osm_id) AS n_boundaries",
+    )
+    counts = ["n_rows", "n_boundaries"]
+    return classes.join(usage, [*keys, "fill"], "left").fillna(0, counts).select(*classes.columns, *counts)
