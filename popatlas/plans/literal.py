@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from popatlas.operators import density, literal
-from popatlas.operators.grouping import stacked
-from popatlas.operators.hierarchy import polygons_in_country
+from popatlas.functions.style import density_fill
+from popatlas.operators import density, layers, literal, maps
+from popatlas.operators.grouping import aggregate, first_per_key, stacked
+from popatlas.operators.hierarchy import density_rows, polygons_in_country
+from popatlas.operators.windows import DEFAULT_VIEW, View
 from popatlas.runtime import in_parallel, stage
 from popatlas.schemas import DENSITY_FIGURES
 from popatlas.sources.density import write_density
@@ -59,3 +61,56 @@ def density_table_literal(
     if for_map:
         write_density(store, source, density.Rules(country=country, literal=True), stored)
     return stored.drop("way")
+
+
+def compare_literal_map(
+    spark: SparkSession, source: str, output: str | None = None, *, view: View = DEFAULT_VIEW
+) -> DataFrame:
+    """Draw the map from the literal density table, and show where it differs from that of the clean table.
+
+    Stores ``density_literal``, makes its five layers ``literal_layer_*`` from the stored geometry, and paints
+    ``literal_pixels`` and ``clean_pixels``. Reports for each polygon of either table, and for each side, its number
+    of rows, the colour of its highest population and the pixels that show it; ``differs`` compares the last two.
+    """
+    store, view = Store(spark, output), View(*view)
+    _, clean = in_parallel(
+        spark,
+        lambda: density_table_literal(spark, source, store.folder),
+        lambda: stage(density_rows(*read_features(spark, source))),
+    )
+    stored = store.read("density_literal")
+    tables = store.replace_all(
+        {
+            "literal_layer_unknown": layers.unknown(stored),
+            "literal_layer_choropleth": layers.choropleth(stored),
+            "literal_layer_outlines": layers.outlines(stored),
+            "literal_layer_extreme_labels": layers.extreme_labels(stored),
+            "literal_layer_labels": layers.labels(layers.label_points(stored)),
+            "literal_pixels": _painted(stored, view),
+            "clean_pixels": _painted(clean, view),
+        }
+    )
+    both = _looks(stored, tables["literal_pixels"], "literal").join(
+        _looks(clean, tables["clean_pixels"], "clean"), ["polygon_id", "osm_id"], "full"
+    )
+    return both.fillna(0).selectExpr(
+        "polygon_id", "osm_id", "literal_rows", "clean_rows", "literal_fill", "clean_fill",
+        "literal_pixels", "clean_pixels", "literal_vertices",
+        "NOT literal_fill <=> clean_fill OR literal_pixels != clean_pixels AS differs",
+    )
+
+
+def _painted(rows: DataFrame, view: View) -> DataFrame:
+    return maps.window_pixels(maps.in_view(first_per_key(rows, ["polygon_id"], "population DESC"), view))
+
+
+def _looks(rows: DataFrame, pixels: DataFrame, side: str) -> DataFrame:
+    """Sum up how each polygon appears in one density table and on its map."""
+    return aggregate(
+        stacked([rows.selectExpr("*", "size(flatten(way)) AS n_vertices"), pixels]),
+        ["polygon_id", "osm_id"],
+        f"count_if(px IS NULL) AS {side}_rows",
+        f"count(px) AS {side}_pixels",
+        f"sum(n_vertices) AS {side}_vertices",
+        "max(population_per_km2) AS population_per_km2",
+    ).selectExpr("* EXCEPT (population_per_km2)", f"{density_fill()} AS {side}_fill")
