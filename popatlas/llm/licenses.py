@@ -39,6 +39,14 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
+# The words before and after the places in which permissive licences name their owner.
+OWNER_SLOTS = (
+    ("neither the name of", "nor the names of"),
+    ("this software is provided by", "as is and any"),
+    ("in no event shall", "be liable for any"),
+)
+MAX_OWNER_CHARS = 80
+
 _COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}\n©(]*+(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)[ \t]*+[0-9]{4}|©).*+"
     r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved)?"
@@ -52,7 +60,8 @@ def scan_licenses(
 
     ``known`` is a table that ``license_digests`` accepts, by default ``known_licenses``. The result has the id,
     the ``digest`` of the entire canonical text, the ``license`` that this text is, if any, and the sorted
-    ``notices`` that its paragraphs and lines are. A text with any word added or changed does not match.
+    ``notices`` that its paragraphs and lines are. The owner's name may be filled in; a text with any other word
+    added or changed does not match.
 
     A null text is empty, and an empty canonical text matches nothing. Rows equal in id, null included, and in
     canonical text give one row. Other columns are ignored.
@@ -98,12 +107,15 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical(text: str) -> str:
-    """A text in lower case and one spelling, without copyright lines, and with only letters, digits and newlines."""
+    """A text's letters, digits and newlines, in lower case and one spelling, without copyright lines and owners."""
     plain = rf"replace(replace(replace(lower({text_of(text)}), '\r\n', '\n'), '\r', '\n'), '&', 'and')"
     for pattern in (_COPYRIGHT_LINE, r"[^\p{L}\p{N}\n]+"):
         plain = f"regexp_replace({plain}, {literal(pattern)}, '')"
     for spelling, preferred in SPELLINGS.items():
         plain = f"replace({plain}, '{spelling}', '{preferred}')"
+    for slot in OWNER_SLOTS:
+        before, after = (words.replace(" ", r"\n*+") for words in slot)
+        plain = f"regexp_replace({plain}, {literal(f'(?s)({before}).{{1,{MAX_OWNER_CHARS}}}?({after})')}, '$1$2')"
     return rf"regexp_replace({plain}, 'copyright(\n*)owner', 'copyright$1holder')"
 
 

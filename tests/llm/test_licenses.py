@@ -1,5 +1,6 @@
 """Licence scans on reworded licences. All copyright holders are made up for the tests."""
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -61,6 +62,23 @@ def test_only_immaterial_differences_are_ignored(spark):
     assert [row["license"] for row in found] == [name for name, _ in cases]
 
 
+@pytest.mark.scenario
+def test_owners_may_be_named_in_the_clauses(spark):
+    def owned_by(owner: str) -> str:
+        slots = "the copyright holder|THE COPYRIGHT HOLDERS AND CONTRIBUTORS|THE COPYRIGHT HOLDER OR CONTRIBUTORS"
+        return re.sub(slots, owner, TEXTS["BSD-3-Clause"])
+
+    cases = [
+        ("BSD-3-Clause", owned_by("Example & Söhne, Inc.")),
+        ("BSD-3-Clause", "\n".join(owned_by("the Example Project").split())),
+        ("MIT", TEXTS["MIT"].replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "ADA EXAMPLE")),
+        (None, owned_by("Example Ltd").replace("without specific", "without")),
+        (None, owned_by(prose(1, 40))),
+    ]
+    found = rows(scan_licenses(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])).sort("doc_id"))
+    assert [row["license"] for row in found] == [name for name, _ in cases]
+
+
 @needs_system_texts
 def test_stored_digests_are_those_of_the_published_texts(spark):
     texts = [file.read_text() for file in SYSTEM_TEXTS.iterdir()]
