@@ -43,7 +43,7 @@ SPELLINGS = {
 OWNER_SLOTS = (
     ("neither the name of", "nor the names of"),
     ("this software is provided by", "as is and any"),
-    ("in no event shall", "be liable for any"),
+    ("event shall", "be liable for any"),
 )
 MAX_OWNER_CHARS = 80
 
@@ -113,9 +113,11 @@ def canonical(text: str) -> str:
         plain = f"regexp_replace({plain}, {literal(pattern)}, '')"
     for spelling, preferred in SPELLINGS.items():
         plain = f"replace({plain}, '{spelling}', '{preferred}')"
-    for slot in OWNER_SLOTS:
-        before, after = (words.replace(" ", r"\n*+") for words in slot)
-        plain = f"regexp_replace({plain}, {literal(f'(?s)({before}).{{1,{MAX_OWNER_CHARS}}}?({after})')}, '$1$2')"
+    for before, after in OWNER_SLOTS:
+        # Java skips through a text quickly only if the pattern opens with four or more letters outside any group.
+        first, rest = before.split(" ", 1)
+        pattern = f"{first}( {rest})(?s).{{1,{MAX_OWNER_CHARS}}}?({after})".replace(" ", r"\n*+")
+        plain = f"regexp_replace({plain}, {literal(pattern)}, '{first}$1$2')"
     return rf"regexp_replace({plain}, 'copyright(\n*)owner', 'copyright$1holder')"
 
 
