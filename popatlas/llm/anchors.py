@@ -38,8 +38,12 @@ def anchor_places(window: int) -> int:
     return 2 ** ((2 * window // 3).bit_length() - 1)
 
 
-def anchored_runs(content: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[Runs]:
-    """Divide all windows of all texts into runs, a chunk of the bytes at a time."""
+def anchored_runs(content: np.ndarray, bounds: np.ndarray, window: int, flanked: bool = False) -> Iterator[Runs]:
+    """Divide all windows of all texts into runs, a chunk of the bytes at a time.
+
+    At least half of a window's other bytes lie on one side of its anchor. If ``flanked``, runs also end where
+    that side changes, and ``anchor`` is the hash of the anchor together with that half.
+    """
     places = anchor_places(window)
     length, size = window - places + 1, min(len(content), CHUNK_WINDOWS + window)
     powers, inverses = (np.cumprod(np.full(size, pow(_MULTIPLIER, sign, 2**64), np.uint64)) for sign in (1, -1))
@@ -54,10 +58,17 @@ def anchored_runs(content: np.ndarray, bounds: np.ndarray, window: int) -> Itera
             lowest = np.minimum(lowest[: -(2**step)], lowest[2**step :])
 
         begins = np.concatenate([[True], lowest[1:] != lowest[:-1]])
+        if flanked:
+            looks_back = (lowest & low_bits) >= position[: len(lowest)] + np.uint64(places // 2)
+            begins[1:] |= looks_back[1:] != looks_back[:-1]
         begins[bounds[slice(*np.searchsorted(bounds, [origin, origin + len(lowest)]))] - origin] = True
         start = np.flatnonzero(begins)
         row = np.searchsorted(bounds, origin + start, "right") - 1
         stop = np.minimum(np.append(start[1:], len(lowest)), bounds[row + 1] - window + 1 - origin)
         row, start, stop = (values[start < stop] for values in (row, start, stop))
         place, shift = (lowest[start] & low_bits).astype(np.int64), origin - bounds[row]
-        yield Runs(row, start + shift, stop + shift, place - start, hashes[place].view(np.int64))
+        anchor = hashes[place]
+        if flanked:
+            low = place - looks_back[start] * (places // 2)
+            anchor = (sums[low + length + places // 2] - sums[low]) * inverses[low] + looks_back[start] * anchor
+        yield Runs(row, start + shift, stop + shift, place - start, anchor.view(np.int64))

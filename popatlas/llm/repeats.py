@@ -3,14 +3,15 @@
 A *window* is the first ``min_length`` bytes of a suffix. Equal windows have the same anchor, so the suffix
 array falls into one bucket per anchor:
 
-1. Only anchors are shuffled at first. A suffix whose anchor is unique is alone in its bucket and stays.
+1. Only hashes are shuffled at first, of each anchor with its longer flank. A suffix whose hash is unique stays.
+   Anchors alone would not do: they are as short as stock phrases, of which a larger corpus repeats ever more.
 2. The others travel to their buckets as *pieces*, runs of windows that share their bytes.
 3. A crowded bucket is divided by more of the bytes around the anchor, until it is small or holds one string.
 4. Each bucket is sorted deep-shallow. Of equal neighbours, the earliest is the first occurrence.
 5. Windows that travelled and are no first occurrence are cut from their documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from popatlas.functions.sql import let
-from popatlas.kernels.ragged import expand
+from popatlas.kernels.ragged import expand, nest
 from popatlas.llm.anchors import Runs, anchor_places, anchored_runs, flat_bytes
 from popatlas.llm.columns import bytes_of, document_key, quoted, unwrap, wrap
 from popatlas.llm.scratch import settle, settle_only
@@ -29,9 +30,13 @@ from popatlas.runtime import spread
 
 BUCKET_PIECES = 4096
 SHARD_PIECES = 8192
+SHARD_ANCHORS = 400_000
 RUNS_AT_ONCE = 300_000
 
 _KEY = ["doc", "tie"]
+_PARCEL = "shard bigint, entries binary"
+_SUSPECT = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("run", "<i8")])
+_LISTED = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("seen", "?"), ("run", "<i8"), ("anchor", "<i8")])
 
 
 def remove_repeats(
@@ -69,7 +74,7 @@ def remove_repeats(
 
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_pieces: int) -> DataFrame:
-    suspects = settle(_suspect_windows(spread(texts), window))
+    suspects = settle(_suspect_windows(texts, window))
     stretch = f"struct(run.start AS start, substring(text, run.start + 1, run.stop - run.start + {window - 1}) AS text)"
     stretches = texts.join(suspects, _KEY).selectExpr(*_KEY, f"inline(transform(runs, run -> {stretch}))")
     cut = partial(_cut_pieces, window=window)
@@ -89,13 +94,15 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_pieces: int) -> DataFr
 
 
 def _suspect_windows(texts: DataFrame, window: int) -> DataFrame:
-    """List for each document the ``runs`` of windows whose anchor occurs more than once in the corpus."""
+    """List for each document the ``runs`` of windows whose flanked anchor occurs more than once in the corpus."""
+    n_bytes = texts.selectExpr("sum(length(text))").first()[0] or 0
+    n_shards = 3 * n_bytes // anchor_places(window) // SHARD_ANCHORS + 1
     # What a task lists depends on the order of its rows, which must therefore be the same when it is run again.
-    texts, listed = texts.sortWithinPartitions(_KEY), partial(_list_anchors, window=window)
-    anchors = map_batches(texts, listed, ["text"], "anchor bigint, run bigint, seen boolean", max_bytes=2**26)
-    shared = anchors.selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS uses").where("seen OR uses > 1")
-    starts, stops = (f"sort_array(transform(runs, run -> run {part} {2**32}))" for part in ("DIV", "%"))
-    return aggregate(shared, _KEY, "collect_set(run) AS runs").selectExpr(*_KEY, f"{_united(starts, stops)} AS runs")
+    texts, listed = spread(texts).sortWithinPartitions(_KEY), partial(_list_anchors, window=window, n_shards=n_shards)
+    parcels = map_batches(texts, listed, texts.columns, _PARCEL, max_bytes=2**26)
+    shared = parcels.groupBy("shard").applyInArrow(lambda shard: _shared_anchors(shard, n_shards // 2 + 1), _PARCEL)
+    listed_runs = "doc bigint, tie bigint, runs array<struct<start:bigint,stop:bigint>>"
+    return shared.groupBy("shard").applyInArrow(_runs_by_document, listed_runs)
 
 
 def _in_bounded_buckets(pieces: DataFrame, window: int, bucket_pieces: int) -> tuple[DataFrame, int]:
@@ -157,13 +164,14 @@ def _between_spans(whole_characters: bool) -> str:
     return f"array_join(transform(sequence(0, size(spans)), i -> {gap}), '')"
 
 
-def _list_anchors(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _list_anchors(texts: pa.RecordBatch, window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Emit each run as ``start`` × 2³² + ``stop``, with whether its anchor was already ``seen`` twice here.
 
     One run per portion is enough to tell other tasks of an anchor. The rest are joined up and get keys of
-    their own, so the commonest anchor brings its partition one row per portion.
+    their own, so the commonest anchor brings its shard one entry per portion. A portion's entries for one
+    shard travel as one row, which spares Spark sorting a row for every few bytes of the corpus.
     """
-    for runs in _portions(anchored_runs(*flat_bytes(texts["text"]), window)):
+    for runs in _portions(anchored_runs(*flat_bytes(texts["text"]), window, flanked=True)):
         number = pa.array(runs.anchor).dictionary_encode().indices.to_numpy()
         is_first = np.diff(np.maximum.accumulate(number), prepend=-1) > 0
         head = np.flatnonzero(is_first | np.roll(is_first, 1) | (np.diff(runs.row, prepend=-1) != 0))
@@ -171,7 +179,46 @@ def _list_anchors(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
         doc, tie = (texts[name].to_numpy()[runs.row[head]] for name in _KEY)
         anchor = np.where(is_first[head], runs.anchor[head], (doc ^ tie ^ run) + head)
         seen = np.bincount(number)[number[head]] > 1
-        yield pa.record_batch({"doc": doc, "tie": tie, "anchor": anchor, "run": run, "seen": seen})
+        yield _parcels((anchor >> 24) % n_shards, (doc, tie, seen, run, anchor), _LISTED)
+
+
+def _shared_anchors(shard: pa.Table, n_shards: int) -> pa.Table:
+    """Address to their documents the runs whose anchor was seen twice in one portion, or comes from several."""
+    entries = _entries(shard, _LISTED)
+    number = pa.array(entries["anchor"].copy()).dictionary_encode().indices.to_numpy()
+    shared = np.flatnonzero(entries["seen"] | (np.bincount(number)[number] > 1))
+    doc, tie, run = (entries[name][shared] for name in _SUSPECT.names)
+    return pa.table(_parcels((doc ^ tie) % n_shards, (doc, tie, run), _SUSPECT))
+
+
+def _runs_by_document(shard: pa.Table) -> pa.Table:
+    """Put each document's runs in order and unite them; those of a repeated row overlap."""
+    entries = _entries(shard, _SUSPECT)
+    order = np.lexsort([entries[name] for name in reversed(_SUSPECT.names)])
+    doc, tie, run = (entries[name][order] for name in _SUSPECT.names)
+    start, stop = np.divmod(run, 2**32)
+    opens = np.append(True, (doc[1:] != doc[:-1]) | (tie[1:] != tie[:-1]))
+    stop = np.maximum.accumulate(np.cumsum(opens) << 32 | stop) % 2**32
+    begins = opens | (start > np.roll(stop, 1))
+    runs = pa.StructArray.from_arrays([start[begins], stop[np.roll(begins, -1)]], ["start", "stop"])
+    counts = np.diff(np.flatnonzero(opens[begins]), append=len(runs))
+    return pa.table({"doc": doc[opens], "tie": tie[opens], "runs": nest(counts, runs)})
+
+
+def _parcels(shard: np.ndarray, columns: Sequence[np.ndarray], layout: np.dtype) -> pa.RecordBatch:
+    """Pack the entries for each shard into one row."""
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    entries = np.empty(len(order), layout)
+    for name, column in zip(layout.names, columns):
+        entries[name] = column[order]
+    first = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    bounds = (np.append(first, len(order)) * layout.itemsize).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, *map(pa.py_buffer, (bounds, entries.view("u1")))])
+    return pa.record_batch({"shard": shard[order[first]], "entries": packed})
+
+
+def _entries(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+    return flat_bytes(parcels["entries"].combine_chunks())[0].view(layout)
 
 
 def _portions(chunks: Iterator[Runs]) -> Iterator[Runs]:

@@ -5,13 +5,15 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
 from popatlas.llm.queries import repeated_passages
-from popatlas.llm.repeats import remove_repeats
+from popatlas.llm.repeats import _list_anchors, _runs_by_document, _shared_anchors, _suspect_windows, remove_repeats
 from popatlas.llm.suffix_sort import deep_shallow_ranks
 from tests.compare import assert_same_rows, rows, table
 from tests.llm.samples import documents, prose, with_clashes
@@ -118,3 +120,37 @@ def test_texts_under_one_id_keep_one_copy_of_a_passage(spark):
 @pytest.mark.scenario
 def test_empty_table(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
+
+
+def framed(number: int, middle: str) -> bytes:
+    """Put a text between noise that is made up for the test."""
+    noise = hashlib.shake_128(bytes([number])).hexdigest(120)
+    return (noise[:120] + middle + noise[120:]).encode()
+
+
+@pytest.mark.scenario
+def test_a_stock_phrase_sends_no_text_to_the_sort(spark):
+    texts = [(n, 0, framed(n, prose(n % 8, 40)[:50])) for n in range(64)]
+    assert rows(_suspect_windows(spark.createDataFrame(texts, "doc bigint, tie bigint, text binary"), 100)) == []
+
+
+def test_suspect_windows_do_not_depend_on_the_number_of_shards():
+    texts = [framed(n, prose(n % 8, 40) if n < 16 else "") for n in range(24)]
+    batch = pa.record_batch({"doc": range(-4, 20), "tie": [-7] * 24, "text": texts})
+
+    def shards(parcels: pa.Table) -> list[pa.Table]:
+        return [parcels.filter(pc.field("shard") == shard) for shard in parcels["shard"].unique()]
+
+    def suspects(n_shards: int) -> list[dict]:
+        listed = pa.Table.from_batches(_list_anchors(batch, 100, n_shards))
+        shared = pa.concat_tables(_shared_anchors(shard, n_shards) for shard in shards(listed))
+        return pa.concat_tables(map(_runs_by_document, shards(shared))).sort_by("doc").to_pylist()
+
+    assert [row["doc"] for row in suspects(1)] == list(range(-4, 12))
+    assert suspects(300) == suspects(1)
+
+
+@pytest.mark.scenario
+def test_a_repeated_row_is_no_repeat_of_itself(spark):
+    docs = [(1, prose(6, 300))] * 3 + [(2, prose(6, 300)[400:900])] * 2
+    assert_exact(documents(spark, docs).repartition(3), docs, 100)
