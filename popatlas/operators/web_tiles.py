@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from popatlas.functions import style
 from popatlas.functions.geometry import BOX, polygon_box
@@ -86,10 +85,9 @@ def draw(scene: Scene, tiles: DataFrame) -> DataFrame:
     strokes = raster.stroke_marks(stretches, round_pen=True).distinct()
 
     # Labels go onto a second sheet below the tile, so that one pass paints it both without and with them.
-    lowered = {ends: F.transform(ends, lambda pixel: pixel + _BLANK.size) for ends in ("starts", "stops")}
-    marks = stacked([areas, strokes, raster.text_marks(wanted(scene.labels)).withColumns(lowered)])
-    sheets = marks.withColumn("canvas", F.col("canvas").withField("height", F.lit(2 * TILE_PIXELS)))
-    return raster.paint(sheets, TILE, ["stacking", "colour"], _picture, PICTURE).where("png IS NOT NULL").drop("strip")
+    marks = stacked([areas, strokes, raster.text_marks(wanted(scene.labels))])
+    pictures = raster.paint(marks, TILE, ["stacking", "colour"], _picture, PICTURE, text_apart=True)
+    return pictures.where("png IS NOT NULL").drop("strip")
 
 
 def recoloured(tiles: DataFrame) -> DataFrame:
