@@ -25,7 +25,7 @@ from popatlas.operators.grouping import aggregate, stacked
 from popatlas.operators.images import line_stretches, placed_labels
 from popatlas.operators.maps import area_pieces
 from popatlas.operators.raster import PALETTE, canvas_of, palette_number
-from popatlas.operators.windows import tile_ranges, with_tile_window
+from popatlas.operators.windows import shapes_in_windows, tile_ranges, with_tile_window
 from popatlas.runtime import stage
 
 TILE = ["z", "x", "y"]
@@ -37,6 +37,7 @@ PICTURE = "pixels binary, colours array<struct<colour:string,n_pixels:bigint,pos
 # The first zoom that shows outlines and ordinary labels.
 DETAIL_ZOOM = int(2 * HALF_WORLD / (TILE_PIXELS * PIXEL_METRES * style.DETAIL_MAX_SCALE)).bit_length()
 
+_LINE_SHOWN = f"max_scale IS NULL OR z >= {DETAIL_ZOOM}"
 _ROUNDING_PX = 0.001
 _BLANK = np.zeros((TILE_PIXELS, TILE_PIXELS), np.uint8)
 
@@ -72,22 +73,25 @@ def compose(density: DataFrame, lines: DataFrame, zooms: Sequence[int], breaks:
 
 
 def draw(scene: Scene, tiles: DataFrame) -> DataFrame:
-    """Return the ``PICTURE`` of each of the staged ``tiles`` that is not all white beneath its labels."""
+    """Add the ``PICTURE`` to each of the staged ``tiles``; it is null if the tile is all white beneath its labels.
 
-    def wanted(placed: DataFrame) -> DataFrame:
-        return with_tile_window(placed.join(tiles, TILE, "semi")).selectExpr(*placed.columns, canvas_of())
+    The tiles go to the shapes, so a shape is shuffled once however many zooms show it.
+    """
+    widened = (f"{side} {sign} pixel_m AS {side}" for side, sign in zip(BOX, "--++"))
+    blank = with_tile_window(tiles).selectExpr(*tiles.columns, canvas_of(), "0 AS colour", "0L AS strip")
+    canvases = with_tile_window(tiles).selectExpr(*TILE, canvas_of(), *widened)
+    styled = [*TILE, "canvas", "stacking", "colour"]
 
-    needed = wanted(_on_tiles(scene.polygons.selectExpr("polygon_id", *polygon_box()), scene.zooms, reach_px=0.5))
-    polygons = scene.polygons.join(stage(needed.select("polygon_id").distinct()), "polygon_id", "semi")
-    areas = raster.fill_marks(wanted(_on_tiles(area_pieces(polygons, scene.breaks), scene.zooms)))
-    stretches = wanted(_lines_on_tiles(line_stretches(polygons, scene.lines), scene.zooms))
-    # On an overview, the many stretches within one pixel give the same mark.
-    strokes = raster.stroke_marks(stretches, round_pen=True).distinct()
+    pieces = shapes_in_windows(canvases, area_pieces(scene.polygons, scene.breaks))
+    areas = raster.fill_marks(pieces.where(raster.covers_a_pixel("other_", _ROUNDING_PX)).select(*styled, "rings"))
+    stretches = shapes_in_windows(canvases, line_stretches(scene.polygons, scene.lines)).where(_LINE_SHOWN)
+    strokes = raster.stroke_marks(stretches.select(*styled, "way"), round_pen=True)
+    labels = with_tile_window(scene.labels.join(tiles, TILE, "semi")).selectExpr(*scene.labels.columns, canvas_of())
 
     # Labels go onto a second sheet below the tile, so that one pass paints it both without and with them.
-    marks = stacked([areas, strokes, raster.text_marks(wanted(scene.labels))])
-    pictures = raster.paint(marks, TILE, ["stacking", "colour"], _picture, PICTURE, text_apart=True)
-    return pictures.where("png IS NOT NULL").drop("strip")
+    marks, order = stacked([blank, areas, strokes, raster.text_marks(labels)]), ["stacking", "colour"]
+    carried = tiles.drop(*TILE).columns
+    return raster.paint(marks, TILE, order, _picture, PICTURE, carried=carried, text_apart=True).drop("strip")
 
 
 def recoloured(tiles: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def _on_tiles(features: DataFrame, zooms: Sequence[int], reach_px: float = 0, sh
 
 
 def _lines_on_tiles(stretches: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    return _on_tiles(stretches, zooms, 0.5, f"max_scale IS NULL OR z >= {DETAIL_ZOOM}").drop("max_scale")
+    return _on_tiles(stretches, zooms, 0.5, _LINE_SHOWN).drop("max_scale")
 
 
 def _summed(*placed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from popatlas.functions.style import CLASS_BREAKS
 from popatlas.functions.tiles import checked_zooms
+from popatlas.operators.density import COUNTRY, admin_features, stage_for_drawing
 from popatlas.operators.edits import FEATURE, apply_edits
 from popatlas.operators.grouping import newest
 from popatlas.operators.hierarchy import density_rows
@@ -61,8 +62,9 @@ def refresh_web_tiles(spark: SparkSession, source: str, output: str | None = Non
     def edited_scene() -> Scene:
         winners = stage(newest(read_table(spark, source, "tag_edits"), FEATURE))
         polygons, points = read_features(spark, source)
-        density = density_rows(apply_edits(polygons, "polygon", winners), apply_edits(points, "point", winners), rules)
-        return compose(stage(density), read_table(spark, source, "map_lines"), zooms, breaks)
+        boundaries = stage(admin_features(apply_edits(polygons, "polygon", winners), [COUNTRY, *rules.levels]))
+        density = density_rows(boundaries, apply_edits(points, "point", winners), rules)
+        return compose(stage_for_drawing(density), read_table(spark, source, "map_lines"), zooms, breaks)
 
     _, scene = in_parallel(spark, first_set, edited_scene)
     redrawn = tiles.update(scene)
@@ -71,4 +73,5 @@ def refresh_web_tiles(spark: SparkSession, source: str, output: str | None = Non
 
 
 def _imported_scene(spark: SparkSession, source: str, zooms: Sequence[int], breaks: Sequence[float]) -> Scene:
-    return compose(stage(read_density(spark, source)), read_table(spark, source, "map_lines"), zooms, breaks)
+    density = stage_for_drawing(read_density(spark, source))
+    return compose(density, read_table(spark, source, "map_lines"), zooms, breaks)

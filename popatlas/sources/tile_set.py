@@ -59,11 +59,13 @@ class TileSet:
         stored = self._images.read().where(F.col("z").isin(list(scene.zooms)))
         compared = scene.signatures.join(stored.selectExpr(*TILE, "signature AS old_signature"), TILE, "full")
         outdated = stage(compared.where("NOT signature <=> old_signature").drop("old_signature"))
-        drawn = stage(outdated.join(draw(scene, outdated), TILE, "left"))
-        earlier = stored.join(outdated, TILE, "semi").selectExpr(*TILE, "pixels AS old_pixels", "png AS old_png")
-        both = drawn.join(earlier, TILE, "left")
+        drawn = stage(draw(scene, outdated))
+        earlier = stored.selectExpr(*TILE, "pixels AS old_pixels", "sha2(png, 256) AS old_digest")
+        both = drawn.selectExpr(*TILE, "pixels", "sha2(png, 256) AS digest").join(
+            earlier.join(outdated.select(TILE), TILE), TILE, "left"
+        )
         if not outdated.isEmpty():
-            changed = both.where("NOT png <=> old_png").select(TILE)
+            changed = both.where("NOT digest <=> old_digest").select(TILE)
             self._store.replace(_PENDING, self._pending().union(changed).distinct())
             self._images.merge(drawn.where("signature IS NOT NULL"), outdated)
         self._remember(scene)

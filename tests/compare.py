@@ -1,6 +1,7 @@
 """Comparing tables as bags of rows, with a tolerance for floating-point columns."""
 
 import math
+import re
 from collections import defaultdict
 from functools import cache, partial
 from pathlib import Path
@@ -83,3 +84,9 @@ def _floats(value) -> list[float]:
     if isinstance(value, list):
         return [number for item in value for number in _floats(item)]
     return [value] if isinstance(value, float) else []
+
+
+def shuffled_columns(frame) -> list[set[str]]:
+    """List the names of the columns in each shuffle that is planned for a DataFrame."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from popatlas.functions.style import CLASS_BREAKS
 from popatlas.kernels.raster import round_stroke_runs
-from popatlas.operators.web_tiles import BLANK_PNG, compose
+from popatlas.operators.web_tiles import BLANK_PNG, compose, draw
 from popatlas.plans.web_map import publish_web_tiles, refresh_web_tiles
 from popatlas.runtime import stage
 from popatlas.sources.density import read_density
@@ -21,7 +22,7 @@ from popatlas.sources.tables import read_table
 from popatlas.sources.tile_set import TileSet
 from tests import world
 from tests.brute_force import HALF_WORLD, TAG_KEYS, bounds, distance, inside
-from tests.compare import assert_same_rows, job, pick, rows, stated, table
+from tests.compare import assert_same_rows, job, pick, rows, shuffled_columns, stated, table
 from tests.test_maps import BLACK, WHITE, decode_png, geometry
 
 POSITIONS = np.arange(256 * 256).reshape(256, 256)
@@ -192,3 +193,11 @@ def test_a_run_finishes_a_stopped_one_and_leaves_other_zooms_alone(spark, tmp_pa
     assert {row["z"] for row in rows(publish_web_tiles(spark, later, output, zooms=[9]))} == {9}
     assert shown(output) == overview | shown(fresh)
     assert stopped.settings().zooms == [8, 9]
+
+
+@pytest.mark.scenario
+def test_shapes_are_not_shuffled_once_per_zoom(spark, tmp_path):
+    source = islands(tmp_path)
+    scene = compose(stage(read_density(spark, source)), read_table(spark, source, "map_lines"), [9, 10], CLASS_BREAKS)
+    shuffles = shuffled_columns(draw(scene, stage(scene.signatures)))
+    assert ["z" in columns for columns in shuffles if "rings" in columns] == [False]
