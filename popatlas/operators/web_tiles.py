@@ -133,13 +133,20 @@ def _picture(sheets: np.ndarray, _: dict) -> dict:
     ground[ground == palette_number(style.BACKGROUND)] = 0
     if not ground.any():
         return {}
-    counts, sums = np.bincount(ground.ravel()), np.bincount(ground.ravel(), np.arange(ground.size))
+    counts, sums = _colour_totals(ground.ravel())
     return {
         "pixels": zlib.compress(ground, 1),
-        "colours": [(PALETTE[colour], counts[colour], int(sums[colour])) for colour in np.flatnonzero(counts)],
+        "colours": [(PALETTE[colour], int(counts[colour]), int(sums[colour])) for colour in np.flatnonzero(counts)],
         "png": png_file(np.where(labels, labels, ground), PALETTE),
     }
 
 
+def _colour_totals(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the pixels of each colour and sum their positions, a run at a time."""
+    start = np.concatenate([[0], np.flatnonzero(pixels[1:] != pixels[:-1]) + 1])
+    length = np.diff(start, append=len(pixels))
+    return np.bincount(pixels[start], length), np.bincount(pixels[start], length * (2 * start + length - 1) // 2)
+
+
 def _unpacked(pixels: bytes | None) -> np.ndarray:
     return _BLANK.ravel() if pixels is None else np.frombuffer(zlib.decompress(pixels), np.uint8)

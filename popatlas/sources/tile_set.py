@@ -77,8 +77,9 @@ class TileSet:
         files.make_folder(f"{self._store.folder}/{_UNFINISHED}")
         location, pending = files.qualified(self._store.folder), self._pending()
         if not pending.isEmpty():
-            contents = pending.join(self.pictures().join(pending, TILE, "semi"), TILE, "left").selectExpr(PATH, "png")
-            blanked = _write_tiles(contents.repartition(task_count(spark)), location)
+            pictures = self.pictures().join(pending, TILE, "semi")
+            contents = pending.repartition(task_count(spark), *TILE).join(pictures, TILE, "left")
+            blanked = _write_tiles(contents.selectExpr(PATH, "png"), location)
             earlier = self._store.read_or_empty(_BLANK, "path string").join(pending.selectExpr(PATH), "path", "anti")
             self._store.replace_all({_BLANK: earlier.union(blanked), _PENDING: pending.limit(0)})
         file_system, root = task_file_system(location)

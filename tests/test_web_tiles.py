@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from popatlas.functions.style import CLASS_BREAKS
 from popatlas.kernels.raster import round_stroke_runs
-from popatlas.operators.web_tiles import BLANK_PNG, compose, draw
+from popatlas.operators.web_tiles import BLANK_PNG, _colour_totals, compose, draw
 from popatlas.plans.web_map import publish_web_tiles, refresh_web_tiles
 from popatlas.runtime import stage
 from popatlas.sources.density import read_density
@@ -201,3 +201,9 @@ def test_shapes_are_not_shuffled_once_per_zoom(spark, tmp_path):
     scene = compose(stage(read_density(spark, source)), read_table(spark, source, "map_lines"), [9, 10], CLASS_BREAKS)
     shuffles = shuffled_columns(draw(scene, stage(scene.signatures)))
     assert ["z" in columns for columns in shuffles if "rings" in columns] == [False]
+
+
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=60))
+def test_colour_totals_by_runs_equal_those_by_pixels(colours):
+    expected = np.bincount(colours), np.bincount(colours, np.arange(len(colours)))
+    assert np.array_equal(_colour_totals(np.array(colours, np.uint8)), expected)
