@@ -49,7 +49,10 @@ def stale_elements(ways: DataFrame, relations: DataFrame, winners: DataFrame) ->
 
 
 def elements_under(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Reduce nodes and ways to those that a few relations consist of, so that the rest is never shuffled."""
-    relations = stage(relations)
+    """Reduce nodes and ways to those that a few relations consist of, so that the rest is never shuffled.
+
+    All three are staged, so no task holds the buffers of these joins and those of the assembly at once.
+    """
+    nodes, relations = nodes.select("id", "version", "lon", "lat"), stage(relations)
     ways = stage(ways.join(relations.selectExpr(f"explode({member_ids('way')}) AS id").distinct(), "id", "semi"))
-    return nodes.join(ways.selectExpr("explode(refs) AS id").distinct(), "id", "semi"), ways, relations
+    return stage(nodes.join(ways.selectExpr("explode(refs) AS id").distinct(), "id", "semi")), ways, relations

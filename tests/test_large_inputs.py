@@ -9,6 +9,7 @@ import pytest
 
 from popatlas.operators import assembly, intersection, layers, overlay
 from popatlas.operators.cells import SIDE_OFFSET
+from popatlas.operators.changes import elements_under
 from popatlas.operators.clipping import as_pieces, small_pieces
 from popatlas.operators.clustering import cluster_points
 from popatlas.operators.declutter import block_margins, label_boxes, with_boxes, with_shown
@@ -20,10 +21,10 @@ from popatlas.operators.graph import connected_components, shortest_chains
 from popatlas.operators.joins import boxes_meeting, narrowed, points_in_polygons
 from popatlas.operators.windows import in_tiles
 from popatlas.plans.shapes import window_scan
-from popatlas.runtime import small_table
+from popatlas.runtime import by_key, small_table
 from popatlas.schemas import POLYGON
 from popatlas.sources.density import read_density
-from popatlas.sources.tables import read_features, read_table
+from popatlas.sources.tables import read_elements, read_features, read_table
 from tests import world
 from tests.compare import assert_same_rows, rows, stated
 
@@ -206,3 +207,10 @@ def test_populations_need_only_equi_joins_and_no_python(spark, given):
 
 def test_the_window_reaches_the_parquet_scan(spark, given):
     assert final_plan(window_scan(spark, given)).count("PushedFilters: [IsNotNull(xmin)") == 3
+
+
+def test_nodes_are_sifted_before_they_are_traced_in_bounded_tasks(spark, handmade):
+    nodes, _, _ = elements_under(*read_elements(spark, handmade))
+    assert "Join" not in final_plan(nodes)
+    tasks = by_key(spark.range(6000), "id", task_rows=100).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 6000 and max(Counter(tasks).values()) < 150
