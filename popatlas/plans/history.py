@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from popatlas.functions.population import population_number
 from popatlas.functions.sql import utc_date
@@ -29,7 +30,7 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
     """Summarise the density table per level as it stood at the start (UTC) of each date.
 
     Edits change tags but not shapes. So every area is measured, and every place tested against its
-    namesakes, just once; only narrow rows of tags are repeated per date.
+    namesakes, just once; only narrow rows of tags are repeated per date, and only for points that can be places.
     """
     polygons, points = read_features(spark, source)
     days = ", ".join(f"DATE '{date.fromisoformat(day)}'" for day in sorted(set(dates)))
@@ -40,23 +41,28 @@ def density_by_month(spark: SparkSession, source: str, *, dates: Sequence[str] =
     def states(features: DataFrame, kind: str) -> DataFrame:
         return apply_edits(features.selectExpr("*", each_date), kind, winners, _STATE)
 
+    edited_points = winners.where("feature_kind = 'point'").select("osm_id")
+    possible = density.populated_places(points).selectExpr("point_id AS osm_id").union(edited_points).distinct()
     parts, places = in_parallel(
         spark,
         lambda: stage(density.admin_features(states(polygons.drop("way"), "polygon"))),
-        lambda: stage(density.populated_places(states(points, "point"))),
+        lambda: stage(density.populated_places(states(points.join(possible, "osm_id", "semi"), "point"))),
     )
 
-    shapes = polygons.select("polygon_id", "way")
-    areas = density.polygon_areas(polygons.join(parts, "polygon_id", "semi"))
-    boundaries = aggregate(parts.join(areas, "polygon_id"), _STATE, *density.BOUNDARY_FACTS)
-
+    # Polygons that were imported as boundaries are measured where they are read; only the others need a join.
+    imported = F.coalesce(F.expr(density.is_admin()), F.lit(False))
+    measured = polygons.where(imported).unionByName(polygons.where(~imported).join(parts, "polygon_id", "semi"))
     seeking = parts.where(f"{population_number()} IS NULL")
-    inside = points_in_polygons(
-        places.select("point_id", "name", "x", "y").distinct(),
-        shapes.join(seeking.select("polygon_id", "name").distinct(), "polygon_id"),
-        on=["name"],
-        key=["polygon_id", "name"],
+    sought = seeking.select("polygon_id", "name").distinct().join(places.select("name").distinct(), "name")
+    areas, shapes = in_parallel(
+        spark,
+        lambda: stage(density.polygon_areas(measured)),
+        lambda: stage(polygons.select("polygon_id", "way").join(sought, "polygon_id")),
     )
+    boundaries = aggregate(parts.join(areas, "polygon_id"), _STATE, *density.BOUNDARY_FACTS)
+
+    positions = places.select("point_id", "name", "x", "y").distinct()
+    inside = points_in_polygons(positions, shapes, on=["name"], key=["polygon_id", "name"])
     matches = inside.join(places, ["point_id", "name"]).join(seeking, ["as_of", "polygon_id", "name"])
     return _by_date_and_level(density.shown_on_map(density.resolve_populations(boundaries, matches, _STATE)))
 

@@ -20,13 +20,14 @@ from popatlas.operators.generalise import with_poles
 from popatlas.operators.graph import connected_components, shortest_chains
 from popatlas.operators.joins import boxes_meeting, narrowed, points_in_polygons
 from popatlas.operators.windows import in_tiles
+from popatlas.plans.history import density_by_month
 from popatlas.plans.shapes import window_scan
 from popatlas.runtime import by_key, small_table
 from popatlas.schemas import POLYGON
 from popatlas.sources.density import read_density
 from popatlas.sources.tables import read_elements, read_features, read_table
 from tests import world
-from tests.compare import assert_same_rows, rows, stated
+from tests.compare import assert_same_rows, rows, shuffled_columns, stated
 
 pytestmark = pytest.mark.scenario
 
@@ -214,3 +215,10 @@ def test_nodes_are_sifted_before_they_are_traced_in_bounded_tasks(spark, handmad
     assert "Join" not in final_plan(nodes)
     tasks = by_key(spark.range(6000), "id", task_rows=100).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 6000 and max(Counter(tasks).values()) < 150
+
+
+def test_monthly_densities_are_summed_without_shuffling_polygons_again(spark, handmade):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles = shuffled_columns(density_by_month(session, handmade))
+    assert shuffles and not any("way" in columns for columns in shuffles)
